@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocksight.plans import stock
+from stocksight.plans import customers, orders, stock
 from stocksight.sources.tables import read_tables
 
 STOCK_IN = ("warehouse_stock", "pack", "item", "language_text")
@@ -62,3 +62,111 @@ def pack_stock_running_balance(spark, base_dir) -> DataFrame:
 
 def warehouse_pack_holdings(spark, base_dir) -> DataFrame:
     return stock.warehouse_pack_holdings(_t(spark, base_dir, ("warehouse_stock",)))
+
+
+# Customers and payments
+
+CUSTOMER_ORDERS = ("sales_order", "customer_master")
+CUSTOMER_PAYMENTS = ("customer_payment", "customer_master")
+CUSTOMER_BOTH = ("sales_order", "customer_payment", "customer_master")
+
+
+def customer_payment_totals(spark, base_dir) -> DataFrame:
+    return customers.customer_payment_totals(_t(spark, base_dir, CUSTOMER_PAYMENTS))
+
+
+def customer_order_totals(spark, base_dir) -> DataFrame:
+    return customers.customer_order_totals(_t(spark, base_dir, CUSTOMER_ORDERS))
+
+
+def customer_orders_vs_payments(spark, base_dir) -> DataFrame:
+    return customers.customer_orders_vs_payments(_t(spark, base_dir, CUSTOMER_BOTH))
+
+
+def customer_balance(spark, base_dir) -> DataFrame:
+    return customers.customer_balance(_t(spark, base_dir, CUSTOMER_BOTH))
+
+
+def top_customers_by_payment(spark, base_dir, k=10) -> DataFrame:
+    return customers.top_customers_by_payment(_t(spark, base_dir, CUSTOMER_BOTH), k)
+
+
+def collections_monthly(spark, base_dir) -> DataFrame:
+    return customers.collections_monthly(_t(spark, base_dir, CUSTOMER_PAYMENTS))
+
+
+def customer_monthly_activity(spark, base_dir) -> DataFrame:
+    return customers.customer_monthly_activity(_t(spark, base_dir, CUSTOMER_BOTH))
+
+
+def monthly_orders_vs_collections(spark, base_dir) -> DataFrame:
+    return customers.monthly_orders_vs_collections(
+        _t(spark, base_dir, ("sales_order", "customer_payment")))
+
+
+def payment_dedup(spark, base_dir) -> DataFrame:
+    return customers.payment_dedup(_t(spark, base_dir, ("customer_payment",)))
+
+
+def customer_code_duplicates(spark, base_dir) -> DataFrame:
+    return customers.customer_code_duplicates(_t(spark, base_dir, ("customer_master",)))
+
+
+# Orders
+
+HEADERS = ("sales_order", "account_owner", "language_text")
+LINES = ("sales_order_detail", "customer_master", "pack", "language_text")
+SALES = ("sales_order", "sales_order_detail", "employee", "pack", "item",
+         "language_text")
+
+
+def orders_by_employee(spark, base_dir) -> DataFrame:
+    return orders.orders_by_employee(_t(spark, base_dir, ("sales_order", "employee")))
+
+
+def order_headers(spark, base_dir, language_id=2) -> DataFrame:
+    return orders.order_headers(_t(spark, base_dir, HEADERS), language_id)
+
+
+def order_headers_with_updater(spark, base_dir, language_id=2) -> DataFrame:
+    return orders.order_headers_with_updater(_t(spark, base_dir, HEADERS), language_id)
+
+
+def order_lines(spark, base_dir, language_id=2) -> DataFrame:
+    return orders.order_lines(_t(spark, base_dir, LINES), language_id)
+
+
+def order_status_monthly(spark, base_dir) -> DataFrame:
+    return orders.order_status_monthly(_t(spark, base_dir, ("sales_order",)))
+
+
+def orders_per_employee_monthly(spark, base_dir) -> DataFrame:
+    return orders.orders_per_employee_monthly(
+        _t(spark, base_dir, ("sales_order", "employee")))
+
+
+def sales_by_order_taker(spark, base_dir, language_id=2) -> DataFrame:
+    return orders.sales_by_order_taker(_t(spark, base_dir, SALES), language_id)
+
+
+def monthly_overview(spark, base_dir, language_id=2) -> DataFrame:
+    names = tuple(dict.fromkeys(SALES + STOCK_IN + CUSTOMER_PAYMENTS))
+    return orders.monthly_overview(_t(spark, base_dir, names), language_id)
+
+
+def monthly_sales_by_item(spark, base_dir) -> DataFrame:
+    return orders.monthly_sales_by_item(
+        _t(spark, base_dir, ("sales_order", "sales_order_detail", "pack")))
+
+
+def order_total_reconciliation(spark, base_dir) -> DataFrame:
+    return orders.order_total_reconciliation(
+        _t(spark, base_dir, ("sales_order", "sales_order_detail")))
+
+
+def late_entered_orders(spark, base_dir, days=30) -> DataFrame:
+    return orders.late_entered_orders(_t(spark, base_dir, ("sales_order",)), days)
+
+
+def order_header_latest(spark, base_dir) -> DataFrame:
+    return orders.order_header_latest(_t(spark, base_dir, ("sales_order",)))
