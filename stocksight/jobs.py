@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocksight.plans import customers, orders, stock
+from stocksight.operators import profiling, ranking
+from stocksight.plans import charts, customers, exports, orders, quality, stock
 from stocksight.sources.tables import read_tables
 
 STOCK_IN = ("warehouse_stock", "pack", "item", "language_text")
@@ -170,3 +171,71 @@ def late_entered_orders(spark, base_dir, days=30) -> DataFrame:
 
 def order_header_latest(spark, base_dir) -> DataFrame:
     return orders.order_header_latest(_t(spark, base_dir, ("sales_order",)))
+
+
+# Cleaned exports and chart datasets
+
+def _cleaned_lines(spark, base_dir) -> DataFrame:
+    return exports.cleaned_order_lines(_t(spark, base_dir, LINES))
+
+
+def _cleaned_headers(spark, base_dir) -> DataFrame:
+    return exports.cleaned_order_headers(_t(spark, base_dir, HEADERS))
+
+
+def product_sales(spark, base_dir) -> DataFrame:
+    return charts.product_sales(_cleaned_lines(spark, base_dir))
+
+
+def top_products_by_sales(spark, base_dir, k=10) -> DataFrame:
+    return charts.top_products_by_sales(_cleaned_lines(spark, base_dir), k)
+
+
+def top_products_by_frequency(spark, base_dir, k=10) -> DataFrame:
+    return charts.top_products_by_frequency(_cleaned_lines(spark, base_dir), k)
+
+
+def orders_per_creator(spark, base_dir) -> DataFrame:
+    return charts.orders_per_creator(_cleaned_headers(spark, base_dir))
+
+
+def pack_price_histogram(spark, base_dir, bins=30) -> DataFrame:
+    return charts.pack_price_histogram(_cleaned_lines(spark, base_dir), bins)
+
+
+def gross_total_histogram(spark, base_dir, bins=20) -> DataFrame:
+    return charts.gross_total_histogram(_cleaned_headers(spark, base_dir), bins)
+
+
+def pack_price_density(spark, base_dir, bins=30, grid=200) -> DataFrame:
+    return charts.pack_price_density(_cleaned_lines(spark, base_dir), bins, grid)
+
+
+def gross_total_density(spark, base_dir, bins=20, grid=200) -> DataFrame:
+    return charts.gross_total_density(_cleaned_headers(spark, base_dir), bins, grid)
+
+
+def number_rows(spark, base_dir) -> DataFrame:
+    return exports.numbered_order_lines(_t(spark, base_dir, LINES))
+
+
+def profile_columns(spark, base_dir, table="sales_order") -> DataFrame:
+    return profiling.profile_columns(_t(spark, base_dir, (table,))[table])
+
+
+def preview_rows(spark, base_dir, table="sales_order_detail", n=5) -> DataFrame:
+    return ranking.preview_rows(_t(spark, base_dir, (table,))[table], n)
+
+
+# Extract quality
+
+def reference_integrity_report(spark, base_dir) -> DataFrame:
+    return quality.reference_integrity_report(_t(spark, base_dir, (
+        "sales_order", "sales_order_detail", "stock_history_arc",
+        "stock_transaction", "warehouse_stock", "customer_master",
+        "account_owner", "language_text", "pack", "item", "employee")))
+
+
+def localized_product_catalog(spark, base_dir) -> DataFrame:
+    return quality.localized_product_catalog(
+        _t(spark, base_dir, ("pack", "item", "language_text")))
