@@ -11,9 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocksight.operators import profiling, ranking
-from stocksight.plans import charts, customers, exports, orders, quality, stock
-from stocksight.sources.tables import read_tables
+from stocksight.operators import cleaning, profiling, ranking
+from stocksight.plans import (approx, charts, clusters, customers, exports, forecast,
+                             orders, quality, stock)
+from stocksight.session import fresh_dir
+from stocksight.sources import extracts, workbooks
+from stocksight.sources.tables import SCHEMAS, read_tables
+from stocksight.sources.versioned import read_current, write_version
 
 STOCK_IN = ("warehouse_stock", "pack", "item", "language_text")
 STOCK_OUT = ("stock_history_arc", "stock_transaction", "pack", "item",
@@ -175,44 +179,44 @@ def order_header_latest(spark, base_dir) -> DataFrame:
 
 # Cleaned exports and chart datasets
 
-def _cleaned_lines(spark, base_dir) -> DataFrame:
+def cleaned_order_lines(spark, base_dir) -> DataFrame:
     return exports.cleaned_order_lines(_t(spark, base_dir, LINES))
 
 
-def _cleaned_headers(spark, base_dir) -> DataFrame:
+def cleaned_order_headers(spark, base_dir) -> DataFrame:
     return exports.cleaned_order_headers(_t(spark, base_dir, HEADERS))
 
 
 def product_sales(spark, base_dir) -> DataFrame:
-    return charts.product_sales(_cleaned_lines(spark, base_dir))
+    return charts.product_sales(cleaned_order_lines(spark, base_dir))
 
 
 def top_products_by_sales(spark, base_dir, k=10) -> DataFrame:
-    return charts.top_products_by_sales(_cleaned_lines(spark, base_dir), k)
+    return charts.top_products_by_sales(cleaned_order_lines(spark, base_dir), k)
 
 
 def top_products_by_frequency(spark, base_dir, k=10) -> DataFrame:
-    return charts.top_products_by_frequency(_cleaned_lines(spark, base_dir), k)
+    return charts.top_products_by_frequency(cleaned_order_lines(spark, base_dir), k)
 
 
 def orders_per_creator(spark, base_dir) -> DataFrame:
-    return charts.orders_per_creator(_cleaned_headers(spark, base_dir))
+    return charts.orders_per_creator(cleaned_order_headers(spark, base_dir))
 
 
 def pack_price_histogram(spark, base_dir, bins=30) -> DataFrame:
-    return charts.pack_price_histogram(_cleaned_lines(spark, base_dir), bins)
+    return charts.pack_price_histogram(cleaned_order_lines(spark, base_dir), bins)
 
 
 def gross_total_histogram(spark, base_dir, bins=20) -> DataFrame:
-    return charts.gross_total_histogram(_cleaned_headers(spark, base_dir), bins)
+    return charts.gross_total_histogram(cleaned_order_headers(spark, base_dir), bins)
 
 
 def pack_price_density(spark, base_dir, bins=30, grid=200) -> DataFrame:
-    return charts.pack_price_density(_cleaned_lines(spark, base_dir), bins, grid)
+    return charts.pack_price_density(cleaned_order_lines(spark, base_dir), bins, grid)
 
 
 def gross_total_density(spark, base_dir, bins=20, grid=200) -> DataFrame:
-    return charts.gross_total_density(_cleaned_headers(spark, base_dir), bins, grid)
+    return charts.gross_total_density(cleaned_order_headers(spark, base_dir), bins, grid)
 
 
 def number_rows(spark, base_dir) -> DataFrame:
@@ -239,3 +243,174 @@ def reference_integrity_report(spark, base_dir) -> DataFrame:
 def localized_product_catalog(spark, base_dir) -> DataFrame:
     return quality.localized_product_catalog(
         _t(spark, base_dir, ("pack", "item", "language_text")))
+
+
+# Stored outputs: cleaned exports, validated lines, merged headers, exports
+
+def clean_order_headers(spark, base_dir, out_dir=None, language_id=2) -> DataFrame:
+    """Clean the order header export and store it with a profile of its input.
+
+    ``<out>/profile`` holds the column profile of the uncleaned headers and
+    ``<out>/cleaned`` the cleaned rows, which are returned as stored.
+    """
+    raw = orders.order_headers(_t(spark, base_dir, HEADERS), language_id, sort=False)
+    out = out_dir or fresh_dir(spark, "clean_order_headers")
+    write_version(profiling.profile_columns(raw), f"{out}/profile")
+    write_version(cleaning.clean_order_headers(raw), f"{out}/cleaned")
+    return read_current(spark, f"{out}/cleaned")
+
+
+def clean_order_lines(spark, base_dir, out_dir=None, language_id=2) -> DataFrame:
+    """Clean the order line export and store it, also as 'Cleaned Data' workbooks.
+
+    The cleaned rows are stored once as Parquet (``<out>/cleaned``); the
+    workbooks (``<out>/workbooks``) are written from that stored copy, so
+    the cleaning runs a single time.
+    """
+    out = out_dir or fresh_dir(spark, "clean_order_lines")
+    cleaned = exports.cleaned_order_lines(_t(spark, base_dir, LINES), language_id)
+    write_version(cleaned, f"{out}/cleaned")
+    stored = read_current(spark, f"{out}/cleaned")
+    workbooks.write_workbooks(stored, f"{out}/workbooks", "Cleaned Data")
+    return stored
+
+
+def write_workbooks(spark, base_dir, out_dir=None) -> DataFrame:
+    """Write the cleaned order lines as workbooks and read every row back."""
+    lines = cleaned_order_lines(spark, base_dir)
+    out = out_dir or fresh_dir(spark, "workbooks")
+    workbooks.write_workbooks(lines, out, "Cleaned Data")
+    return workbooks.read_workbooks(spark, out, lines.schema, "Cleaned Data")
+
+
+def validate_order_lines(spark, base_dir, out_dir=None) -> DataFrame:
+    """Store accepted and quarantined order lines; return the quarantined ones."""
+    t = _t(spark, base_dir, ("sales_order_detail", "sales_order", "pack"))
+    accepted, quarantined = quality.validate_order_lines(t)
+    out = out_dir or fresh_dir(spark, "validated_order_lines")
+    write_version(accepted, f"{out}/accepted")
+    write_version(quarantined, f"{out}/quarantined")
+    return read_current(spark, f"{out}/quarantined")
+
+
+def merge_order_headers(spark, table_dir: str, updates: DataFrame) -> DataFrame:
+    """Merge order header versions into the table at ``table_dir``.
+
+    The table holds one current row per OrderID.  New orders are inserted
+    and older versions replaced; merging the same rows again changes
+    nothing.  Returns the table's new current version.
+    """
+    current = read_current(spark, table_dir, SCHEMAS["sales_order"])
+    rows = updates if current is None else current.unionByName(updates)
+    write_version(orders.latest_versions(rows), table_dir)
+    return read_current(spark, table_dir, SCHEMAS["sales_order"])
+
+
+def order_header_latest(spark, base_dir, table_dir=None) -> DataFrame:
+    """Upsert every order header version into one current row per order."""
+    table = table_dir or fresh_dir(spark, "order_header_latest")
+    return merge_order_headers(spark, table, _t(spark, base_dir, ("sales_order",))
+                               ["sales_order"])
+
+
+def export_report(spark, base_dir, report="order_headers", out_dir=None) -> DataFrame:
+    """Run the named report and store it under ``<out>/<report>``.
+
+    Each export becomes the report folder's new current version, replacing
+    the earlier export for readers; the stored rows are returned.
+    """
+    if report not in REPORTS:
+        raise KeyError(f"unknown report {report!r}; choose from {sorted(REPORTS)}")
+    out = out_dir or fresh_dir(spark, "exports")
+    write_version(REPORTS[report](spark, base_dir), f"{out}/{report}")
+    return read_current(spark, f"{out}/{report}")
+
+
+def load_raw_extracts(spark, base_dir, out_dir=None) -> DataFrame:
+    """Check every raw extract against its schema and store it for the reports."""
+    return extracts.load_raw_extracts(spark, base_dir,
+                                      out_dir or fresh_dir(spark, "raw_extracts"))
+
+
+# Approximate statistics, delivery areas and demand forecast
+
+def approx_distinct_customers_monthly(spark, base_dir) -> DataFrame:
+    return approx.approx_distinct_customers_monthly(_t(spark, base_dir, ("sales_order",)))
+
+
+def approx_pack_price_quantiles(spark, base_dir) -> DataFrame:
+    return approx.approx_pack_price_quantiles(_t(spark, base_dir, ("sales_order_detail",)))
+
+
+def approx_gross_total_median_monthly(spark, base_dir) -> DataFrame:
+    return approx.approx_gross_total_median_monthly(_t(spark, base_dir, ("sales_order",)))
+
+
+def approx_top_packs_by_lines(spark, base_dir) -> DataFrame:
+    return approx.approx_top_packs_by_lines(_t(spark, base_dir, ("sales_order_detail",)))
+
+
+def order_location_clusters(spark, base_dir, k=8) -> DataFrame:
+    return clusters.order_location_clusters(_t(spark, base_dir, HEADERS), k)
+
+
+def item_demand_forecast(spark, base_dir, history=12) -> DataFrame:
+    return forecast.item_demand_forecast(_t(spark, base_dir, STOCK_OUT), history)
+
+
+# Reports that ``export_report`` can store, by name.
+REPORTS = {
+    "stock_in_monthly": stock_in_monthly,
+    "stock_out_monthly": stock_out_monthly,
+    "stock_movement_monthly": stock_movement_monthly,
+    "stock_movement_monthly_by_language": stock_movement_monthly_by_language,
+    "stock_movement_daily": stock_movement_daily,
+    "pack_net_movement_monthly": pack_net_movement_monthly,
+    "pack_stock_running_balance": pack_stock_running_balance,
+    "warehouse_pack_holdings": warehouse_pack_holdings,
+    "customer_payment_totals": customer_payment_totals,
+    "customer_order_totals": customer_order_totals,
+    "customer_orders_vs_payments": customer_orders_vs_payments,
+    "customer_balance": customer_balance,
+    "top_customers_by_payment": top_customers_by_payment,
+    "collections_monthly": collections_monthly,
+    "customer_monthly_activity": customer_monthly_activity,
+    "monthly_orders_vs_collections": monthly_orders_vs_collections,
+    "payment_dedup": payment_dedup,
+    "customer_code_duplicates": customer_code_duplicates,
+    "orders_by_employee": orders_by_employee,
+    "order_headers": order_headers,
+    "order_headers_with_updater": order_headers_with_updater,
+    "order_lines": order_lines,
+    "order_status_monthly": order_status_monthly,
+    "orders_per_employee_monthly": orders_per_employee_monthly,
+    "sales_by_order_taker": sales_by_order_taker,
+    "monthly_overview": monthly_overview,
+    "monthly_sales_by_item": monthly_sales_by_item,
+    "order_total_reconciliation": order_total_reconciliation,
+    "late_entered_orders": late_entered_orders,
+    "product_sales": product_sales,
+    "top_products_by_sales": top_products_by_sales,
+    "top_products_by_frequency": top_products_by_frequency,
+    "orders_per_creator": orders_per_creator,
+    "pack_price_histogram": pack_price_histogram,
+    "gross_total_histogram": gross_total_histogram,
+    "pack_price_density": pack_price_density,
+    "gross_total_density": gross_total_density,
+    "number_rows": number_rows,
+    "profile_columns": profile_columns,
+    "preview_rows": preview_rows,
+    "reference_integrity_report": reference_integrity_report,
+    "localized_product_catalog": localized_product_catalog,
+    "approx_distinct_customers_monthly": approx_distinct_customers_monthly,
+    "approx_pack_price_quantiles": approx_pack_price_quantiles,
+    "approx_gross_total_median_monthly": approx_gross_total_median_monthly,
+    "approx_top_packs_by_lines": approx_top_packs_by_lines,
+    "order_location_clusters": order_location_clusters,
+    "item_demand_forecast": item_demand_forecast,
+}
+
+
+# Reference SQL (DuckDB) of the jobs above whose stored rows equal a report.
+WRITE_WORKBOOKS_SQL = exports.CLEAN_ORDER_LINES_SQL
+EXPORT_REPORT_SQL = orders.ORDER_HEADERS_SQL

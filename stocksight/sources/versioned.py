@@ -1,0 +1,72 @@
+"""Versioned table folders: write a new version, then move a pointer.
+
+A stored report or merged table lives in a folder of immutable versions::
+
+    <table>/v000001-1a2b3c4d/part-*.parquet
+    <table>/v000002-5e6f7a8b/part-*.parquet
+    <table>/_LATEST              -> "v000002-5e6f7a8b"
+
+A writer finishes its version completely and only then replaces the
+``_LATEST`` pointer (write to a temporary name, then rename), so readers
+always see a complete version and a failed or repeated run never damages
+the current one.  Nothing is deleted; old versions stay until an operator
+prunes them.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+POINTER = "_LATEST"
+
+
+def _fs(path: str):
+    from pyarrow import fs
+    if "://" in path and not path.startswith("file:"):
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), path.removeprefix("file:")
+
+
+def current_version(table_dir: str) -> str | None:
+    """Name of the current version of ``table_dir``, or None if it has none."""
+    from pyarrow import fs
+    filesystem, base = _fs(table_dir)
+    info = filesystem.get_file_info(f"{base}/{POINTER}")
+    if info.type != fs.FileType.File:
+        return None
+    with filesystem.open_input_stream(f"{base}/{POINTER}") as f:
+        return f.read().decode().strip() or None
+
+
+def _next_number(table_dir: str) -> int:
+    name = current_version(table_dir)
+    return int(name[1:7]) + 1 if name else 1
+
+
+def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet") -> str:
+    """Store ``df`` as the next version of ``table_dir`` and make it current."""
+    table_dir = table_dir.rstrip("/")
+    name = f"v{_next_number(table_dir):06d}-{uuid.uuid4().hex[:8]}"
+    df.write.format(fmt).save(f"{table_dir}/{name}")
+    filesystem, base = _fs(table_dir)
+    temp = f"{base}/_pointer-{uuid.uuid4().hex}"
+    with filesystem.open_output_stream(temp) as out:
+        out.write(name.encode())
+    filesystem.move(temp, f"{base}/{POINTER}")
+    return f"{table_dir}/{name}"
+
+
+def read_current(spark: SparkSession, table_dir: str,
+                 schema: T.StructType | None = None,
+                 fmt: str = "parquet") -> DataFrame | None:
+    """The current version of ``table_dir``; None when nothing was stored."""
+    name = current_version(table_dir)
+    if name is None:
+        return None
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(f"{table_dir.rstrip('/')}/{name}")
