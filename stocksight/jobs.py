@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stocksight.operators import cleaning, profiling, ranking
 from stocksight.plans import (approx, charts, clusters, customers, exports, forecast,
                              orders, quality, stock)
+from stocksight import streaming
 from stocksight.session import fresh_dir
 from stocksight.sources import extracts, workbooks
 from stocksight.sources.tables import SCHEMAS, read_tables
@@ -414,3 +415,79 @@ REPORTS = {
 # Reference SQL (DuckDB) of the jobs above whose stored rows equal a report.
 WRITE_WORKBOOKS_SQL = exports.CLEAN_ORDER_LINES_SQL
 EXPORT_REPORT_SQL = orders.ORDER_HEADERS_SQL
+
+
+# Streaming jobs, run once over the extracts in ``base_dir``
+
+def _stream_once(spark, start, table_dir) -> None:
+    query = start(f"{table_dir}/_checkpoint")
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+
+
+def _stored(spark, table_dir, schema) -> DataFrame:
+    return read_current(spark, table_dir) or spark.createDataFrame([], schema)
+
+
+def incremental_order_ingest(spark, base_dir, table_dir=None) -> DataFrame:
+    table = table_dir or fresh_dir(spark, "order_ingest")
+    _stream_once(spark, lambda ckpt: streaming.incremental_order_ingest(
+        spark, base_dir, table, ckpt, "sales_order.parquet"), table)
+    return spark.read.schema(SCHEMAS["sales_order"]).parquet(table)
+
+
+def order_header_upsert_stream(spark, base_dir, table_dir=None) -> DataFrame:
+    table = table_dir or fresh_dir(spark, "order_header_upserts")
+    _stream_once(spark, lambda ckpt: streaming.order_header_upsert_stream(
+        spark, base_dir, table, ckpt, "sales_order.parquet"), table)
+    return _stored(spark, table, SCHEMAS["sales_order"])
+
+
+def order_status_monthly_stream(spark, base_dir, table_dir=None) -> DataFrame:
+    table = table_dir or fresh_dir(spark, "order_status_monthly")
+    _stream_once(spark, lambda ckpt: streaming.order_status_monthly_stream(
+        spark, base_dir, table, ckpt, "sales_order.parquet"), table)
+    return _stored(spark, table, "OrderMonth string, Received_Orders bigint, "
+                   "Approved_Orders bigint, Shipped_Orders bigint, "
+                   "Delivered_Orders bigint, Returned_Orders bigint")
+
+
+def stock_out_monthly_stream(spark, base_dir, table_dir=None) -> DataFrame:
+    table = table_dir or fresh_dir(spark, "stock_out_monthly")
+    static = _t(spark, base_dir, ("stock_transaction", "pack", "item", "language_text"))
+    _stream_once(spark, lambda ckpt: streaming.stock_out_monthly_stream(
+        spark, base_dir, static, table, ckpt, "stock_history_arc.parquet"), table)
+    return _stored(spark, table, "Month string, ItemID bigint, ItemCode string, "
+                   "Description string, Total_Sold decimal(38,9)")
+
+
+def collections_monthly_stream(spark, base_dir, table_dir=None) -> DataFrame:
+    table = table_dir or fresh_dir(spark, "collections_monthly")
+    master = _t(spark, base_dir, ("customer_master",))["customer_master"]
+    _stream_once(spark, lambda ckpt: streaming.collections_monthly_stream(
+        spark, base_dir, master, table, ckpt, "customer_payment.parquet"), table)
+    return _stored(spark, table, "Month string, CustomerID bigint, "
+                   "CustomerCode string, Total_Collected decimal(38,9)")
+
+
+def order_lines_stream_dedup(spark, base_dir, out_dir=None) -> DataFrame:
+    out = out_dir or fresh_dir(spark, "order_lines_dedup")
+    _stream_once(spark, lambda ckpt: streaming.order_lines_stream_dedup(
+        spark, base_dir, out, ckpt, "sales_order_detail.parquet"), out)
+    return spark.read.schema(SCHEMAS["sales_order_detail"]).parquet(out)
+
+
+def daily_order_intake_stream(spark, base_dir, table_dir=None) -> DataFrame:
+    table = table_dir or fresh_dir(spark, "daily_order_intake")
+    _stream_once(spark, lambda ckpt: streaming.daily_order_intake_stream(
+        spark, base_dir, table, ckpt, "sales_order.parquet"), table)
+    return _stored(spark, table, "Day date, Orders bigint, Gross_Amount decimal(38,9)")
+
+
+def late_order_alerts_stream(spark, base_dir, out_dir=None, days=30) -> DataFrame:
+    out = out_dir or fresh_dir(spark, "late_order_alerts")
+    _stream_once(spark, lambda ckpt: streaming.late_order_alerts_stream(
+        spark, base_dir, out, ckpt, days, "sales_order.parquet"), out)
+    return spark.read.schema("OrderID bigint, OrderDate timestamp_ntz, "
+                             "CreatedDate timestamp_ntz, DelayDays bigint").parquet(out)

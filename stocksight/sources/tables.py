@@ -89,10 +89,39 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+# Extract paths whose footer schema was already checked in this process,
+# keyed by path and modification time.
+_VERIFIED: set[tuple[str, int]] = set()
+
+
+def _stamp(path: str) -> tuple[str, int] | None:
+    try:
+        from pyarrow import fs
+        if "://" in path and not path.startswith("file:"):
+            filesystem, local = fs.FileSystem.from_uri(path)
+        else:
+            filesystem, local = fs.LocalFileSystem(), path.removeprefix("file:")
+        info = filesystem.get_file_info(local)
+        return None if info.mtime_ns is None else (path, info.mtime_ns)
+    except (ImportError, OSError, ValueError):
+        return None
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one extract from ``base_dir`` and check it against its schema."""
-    df = spark.read.parquet(table_path(base_dir, name))
-    return check_schema(df, name)
+    """Read one extract from ``base_dir`` and check it against its schema.
+
+    The first read of an extract infers its schema from the file footer and
+    checks it; later reads of the unchanged extract pass the declared
+    schema directly and skip the inference.
+    """
+    path = table_path(base_dir, name)
+    stamp = _stamp(path)
+    if stamp is not None and stamp in _VERIFIED:
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    df = check_schema(spark.read.parquet(path), name)
+    if stamp is not None:
+        _VERIFIED.add(stamp)
+    return df
 
 
 def read_tables(spark: SparkSession, base_dir: str,
