@@ -143,9 +143,9 @@ def stock_out_monthly_stream(spark: SparkSession, source: str, tables: dict,
              .select("TransactionID", "PackID", "QuantityChange"))
     dates = tables["stock_transaction"].select(
         "TransactionID", month_key("TransactionDate").alias("Month"))
-    labelled = (moves.join(dates, "TransactionID", "left")
-                .join(tables["pack"].select("PackID", "ItemID"), "PackID")
-                .join(stock.item_categories(tables), "ItemID"))
+    labelled = stock.label_items(
+        moves.join(dates, "TransactionID", "left")
+        .join(tables["pack"].select("PackID", "ItemID"), "PackID"), tables)
     totals = (labelled.groupBy("Month", "ItemID", "ItemCode", "Description")
               .agg(total("QuantityChange").alias("Total_Sold")))
     return _complete_to_versions(totals, table_dir, checkpoint, available_now,
