@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocksight.operators import cleaning, profiling, ranking
 from stocksight.plans import (approx, charts, clusters, customers, exports, forecast,
+                             operations,
                              orders, quality, stock)
 from stocksight import streaming
 from stocksight.session import fresh_dir
@@ -491,3 +492,26 @@ def late_order_alerts_stream(spark, base_dir, out_dir=None, days=30) -> DataFram
         spark, base_dir, out, ckpt, days, "sales_order.parquet"), out)
     return spark.read.schema("OrderID bigint, OrderDate timestamp_ntz, "
                              "CreatedDate timestamp_ntz, DelayDays bigint").parquet(out)
+
+
+# Operational reports
+
+def order_lead_time_monthly(spark, base_dir) -> DataFrame:
+    return operations.order_lead_time_monthly(_t(spark, base_dir, ("sales_order",)))
+
+
+def pack_sales_vs_stock_out_monthly(spark, base_dir) -> DataFrame:
+    return operations.pack_sales_vs_stock_out_monthly(_t(spark, base_dir, (
+        "sales_order", "sales_order_detail", "stock_history_arc", "stock_transaction")))
+
+
+def top_order_takers_monthly(spark, base_dir, k=3) -> DataFrame:
+    return operations.top_order_takers_monthly(
+        _t(spark, base_dir, ("sales_order", "employee")), k)
+
+
+REPORTS.update({
+    "order_lead_time_monthly": order_lead_time_monthly,
+    "pack_sales_vs_stock_out_monthly": pack_sales_vs_stock_out_monthly,
+    "top_order_takers_monthly": top_order_takers_monthly,
+})

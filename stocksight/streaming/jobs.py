@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stocksight.functions import day_key, month_key, total
+from stocksight.operators.aggregates import conditional_counts
 from stocksight.plans import customers, orders, stock
 from stocksight.sources.tables import SCHEMAS
 from stocksight.sources.versioned import read_current, write_version
@@ -117,11 +118,9 @@ def order_status_monthly_stream(spark: SparkSession, source: str, table_dir: str
                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running monthly order-status counts; every batch stores the full table."""
     rows = extract_stream(spark, source, "sales_order", pattern, max_files_per_trigger)
-    status = F.col("OrderStatusID")
     counts = (rows.filter(F.col("OrderDate").isNotNull())
               .groupBy(month_key("OrderDate").alias("OrderMonth"))
-              .agg(*[F.count(F.when(status == F.lit(s), F.col("OrderID"))).alias(n)
-                     for s, n in orders.STATUS_COLUMNS.items()]))
+              .agg(*conditional_counts("OrderStatusID", orders.STATUS_COLUMNS, "OrderID")))
     return _complete_to_versions(counts, table_dir, checkpoint, available_now,
                                  interval, "order_status_monthly_stream")
 
