@@ -74,7 +74,8 @@ def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
         F.sum("c").alias("Frequency"))
     bin_ = F.col("Bin")
     all_bins = spark.range(bins).select(F.col("id").cast("int").alias("Bin"))
-    return (all_bins.join(per_bin, "Bin", "left")
+    # per_bin has at most ``bins`` rows, a bound set by the parameter.
+    return (all_bins.join(F.broadcast(per_bin), "Bin", "left")
             .select("Bin", (lo_ + bin_ * w_).alias("Lower"),
                     F.when(bin_ == last, F.lit(hi))
                     .otherwise(lo_ + (bin_ + 1) * w_).alias("Upper"),

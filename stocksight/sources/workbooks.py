@@ -60,6 +60,8 @@ def _encode_text(s: str) -> str:
 
 
 def _decode_text(s: str) -> str:
+    if "_x" not in s:
+        return s
     return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), s)
 
 
@@ -213,42 +215,128 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     return out
 
 
-def iter_sheet(stream, sheet=0):
+class _SheetParser:
+    """Event-driven parse of sheet XML into rows of raw cell values.
+
+    Tags are dispatched through a table keyed by the raw tag name (with or
+    without a namespace prefix), and column letters are cached, keeping
+    the per-cell work to a few dictionary lookups.
+    """
+
+    def __init__(self, strings: list[str]):
+        import xml.parsers.expat
+        self.strings = strings
+        self.rows: list[list] = []
+        self.row: list = []
+        self.cell_type = "n"
+        self.cell_col = 0
+        self.text: list[str] = []
+        self.in_value = False
+        self.columns: dict[str, int] = {}
+        self.starts: dict = {}
+        self.ends: dict = {}
+        self.parser = xml.parsers.expat.ParserCreate()
+        self.parser.buffer_text = True
+        self.parser.StartElementHandler = self.start
+        self.parser.EndElementHandler = self.end
+        self.parser.CharacterDataHandler = self.data
+
+    def _handlers(self, name):
+        local = name.rsplit(":", 1)[-1]
+        start = {"c": self._start_cell, "v": self._start_value, "t": self._start_value,
+                 "row": self._start_row}.get(local)
+        end = {"c": self._end_cell, "v": self._end_value, "t": self._end_value,
+               "row": self._end_row}.get(local)
+        self.starts[name], self.ends[name] = start, end
+        return start, end
+
+    def start(self, name, attrs):
+        handler = self.starts.get(name, False)
+        if handler is False:
+            handler = self._handlers(name)[0]
+        if handler is not None:
+            handler(attrs)
+
+    def end(self, name):
+        handler = self.ends.get(name, False)
+        if handler is False:
+            handler = self._handlers(name)[1]
+        if handler is not None:
+            handler()
+
+    def data(self, text):
+        if self.in_value:
+            self.text.append(text)
+
+    def _start_row(self, attrs):
+        self.row = []
+
+    def _end_row(self):
+        self.rows.append(self.row)
+
+    def _start_value(self, attrs):
+        self.in_value = True
+
+    def _end_value(self):
+        self.in_value = False
+
+    def _start_cell(self, attrs):
+        ref = attrs.get("r")
+        if ref:
+            letters = ref.rstrip("0123456789")
+            col = self.columns.get(letters)
+            if col is None:
+                col = self.columns[letters] = _column_index(letters)
+            self.cell_col = col
+        else:
+            self.cell_col = len(self.row)
+        self.cell_type = attrs.get("t", "n")
+        self.text = []
+
+    def _end_cell(self):
+        text = self.text
+        kind = self.cell_type
+        if kind == "inlineStr":
+            val = _decode_text("".join(text))
+        elif not text:
+            val = None
+        elif kind == "n":
+            raw = "".join(text).strip()
+            val = int(raw) if _INTEGER.fullmatch(raw) else float(raw)
+        elif kind == "s":
+            val = self.strings[int("".join(text))]
+        elif kind in ("str", "e"):
+            val = _decode_text("".join(text))
+        elif kind == "b":
+            val = "".join(text).strip() == "1"
+        else:
+            val = _decode_text("".join(text))
+        row = self.row
+        while len(row) < self.cell_col:
+            row.append(None)
+        row.append(val)
+
+
+_INTEGER = re.compile(r"-?\d+")
+
+
+def iter_sheet(stream, sheet=0, chunk: int = 1 << 20):
     """Yield each row of a sheet as a list of raw cell values.
 
     A value is a str (text), float/int (number), bool, or None for an
-    empty cell; skipped cells are filled with None.
+    empty cell; skipped cells are filled with None.  The sheet XML is
+    parsed incrementally, so memory stays bounded by one chunk of rows.
     """
     with zipfile.ZipFile(stream) as zf:
-        strings = _shared_strings(zf)
-        path = _sheet_path(zf, sheet)
-        for _, el in ET.iterparse(zf.open(path)):
-            if el.tag != f"{_NS}row":
-                continue
-            values: list = []
-            for c in el.iter(f"{_NS}c"):
-                ref = c.get("r")
-                idx = _column_index(ref) if ref else len(values)
-                while len(values) < idx:
-                    values.append(None)
-                kind = c.get("t", "n")
-                v = c.find(f"{_NS}v")
-                if kind == "inlineStr":
-                    val = _decode_text("".join(t.text or "" for t in c.iter(f"{_NS}t")))
-                elif v is None or v.text is None:
-                    val = None
-                elif kind == "s":
-                    val = strings[int(v.text)]
-                elif kind in ("str", "e"):
-                    val = _decode_text(v.text)
-                elif kind == "b":
-                    val = v.text.strip() == "1"
-                else:
-                    text = v.text.strip()
-                    val = int(text) if re.fullmatch(r"-?\d+", text) else float(text)
-                values.append(val)
-            el.clear()
-            yield values
+        handler = _SheetParser(_shared_strings(zf))
+        with zf.open(_sheet_path(zf, sheet)) as xml:
+            while True:
+                block = xml.read(chunk)
+                handler.parser.Parse(block, not block)
+                yield from handler.rows
+                handler.rows = []
+                if not block:
+                    break
 
 
 def _to_int(v, bits):
