@@ -46,7 +46,6 @@ EXCEL_EPOCH = dt.datetime(1899, 12, 30)
 
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
-_PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
 # Characters XML 1.0 cannot carry, plus carriage return (which parsers
 # normalise) and underscores that would read as an escape, are written in

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from stocksight import jobs
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 REPORTS = ["stock_movement_monthly", "customer_orders_vs_payments", "order_headers",
@@ -30,3 +36,4 @@ def test_filters_and_columns_reach_the_scan(spark, smallest):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(OrderDate)]" in plan
     assert "ReadSchema: struct<OrderID:bigint,OrderStatusID:int,OrderDate:timestamp_ntz>" in plan
+    assert "BroadcastHashJoin" not in plan and "SortMergeJoin" not in plan
