@@ -132,9 +132,11 @@ def stock_out_monthly_stream(spark: SparkSession, source: str, tables: dict,
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running monthly stock-out totals per item and category text.
 
-    Movements stream in; transactions, packs, items and texts are static
-    tables joined to each micro-batch (the catalogues broadcast).  A
-    movement whose transaction is missing counts under a NULL month.
+    Movements stream in; transactions and packs are static tables joined
+    to each micro-batch.  The running state is one total per (Month,
+    ItemID); item codes and category texts are attached when each batch's
+    result is stored.  A movement whose transaction is missing counts under
+    a NULL month.
     """
     moves = (extract_stream(spark, source, "stock_history_arc", pattern,
                             max_files_per_trigger)
@@ -142,13 +144,16 @@ def stock_out_monthly_stream(spark: SparkSession, source: str, tables: dict,
              .select("TransactionID", "PackID", "QuantityChange"))
     dates = tables["stock_transaction"].select(
         "TransactionID", month_key("TransactionDate").alias("Month"))
-    labelled = stock.label_items(
-        moves.join(dates, "TransactionID", "left")
-        .join(tables["pack"].select("PackID", "ItemID"), "PackID"), tables)
-    totals = (labelled.groupBy("Month", "ItemID", "ItemCode", "Description")
-              .agg(total("QuantityChange").alias("Total_Sold")))
-    return _complete_to_versions(totals, table_dir, checkpoint, available_now,
-                                 interval, "stock_out_monthly_stream")
+    per_item = (moves.join(dates, "TransactionID", "left")
+                .join(tables["pack"].select("PackID", "ItemID"), "PackID")
+                .groupBy("Month", "ItemID")
+                .agg(F.sum("QuantityChange").alias("QuantityChange")))
+
+    def finish(batch: DataFrame) -> DataFrame:
+        return stock.label_totals(batch, tables, "Month", "QuantityChange",
+                                  "Total_Sold")
+    return _complete_to_versions(per_item, table_dir, checkpoint, available_now,
+                                 interval, "stock_out_monthly_stream", finish)
 
 
 def collections_monthly_stream(spark: SparkSession, source: str,
