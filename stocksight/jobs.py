@@ -10,6 +10,7 @@ write below the session's shared folder and return the stored rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stocksight.operators import cleaning, profiling, ranking
 from stocksight.plans import (approx, charts, clusters, customers, exports, forecast,
@@ -19,7 +20,8 @@ from stocksight import streaming
 from stocksight.session import fresh_dir
 from stocksight.sources import extracts, workbooks
 from stocksight.sources.tables import SCHEMAS, read_tables
-from stocksight.sources.versioned import read_current, write_version
+from stocksight.sources.versioned import (PART, read_current, read_partitions,
+                                          write_partitions, write_version)
 
 STOCK_IN = ("warehouse_stock", "pack", "item", "language_text")
 STOCK_OUT = ("stock_history_arc", "stock_transaction", "pack", "item",
@@ -175,10 +177,6 @@ def late_entered_orders(spark, base_dir, days=30) -> DataFrame:
     return orders.late_entered_orders(_t(spark, base_dir, ("sales_order",)), days)
 
 
-def order_header_latest(spark, base_dir) -> DataFrame:
-    return orders.order_header_latest(_t(spark, base_dir, ("sales_order",)))
-
-
 # Cleaned exports and chart datasets
 
 def cleaned_order_lines(spark, base_dir) -> DataFrame:
@@ -295,17 +293,31 @@ def validate_order_lines(spark, base_dir, out_dir=None) -> DataFrame:
     return read_current(spark, f"{out}/quarantined")
 
 
-def merge_order_headers(spark, table_dir: str, updates: DataFrame) -> DataFrame:
+# Width of the OrderID ranges the merged header table is partitioned by.
+ORDER_RANGE = 100_000
+
+
+def merge_order_headers(spark, table_dir: str, updates: DataFrame,
+                        range_width: int = ORDER_RANGE) -> DataFrame:
     """Merge order header versions into the table at ``table_dir``.
 
-    The table holds one current row per OrderID.  New orders are inserted
-    and older versions replaced; merging the same rows again changes
-    nothing.  Returns the table's new current version.
+    The table holds one current row per OrderID, partitioned by OrderID
+    range.  A merge reads and rewrites only the ranges its updates touch
+    (orders are numbered as they are entered, so new orders and fresh
+    edits land in the latest ranges) and carries every other range
+    forward by reference.  New orders are inserted and older versions
+    replaced; merging the same rows again changes nothing.  Rows with a
+    NULL OrderID are not merged.  Returns the table's current rows.
     """
-    current = read_current(spark, table_dir, SCHEMAS["sales_order"])
-    rows = updates if current is None else current.unionByName(updates)
-    write_version(orders.latest_versions(rows), table_dir)
-    return read_current(spark, table_dir, SCHEMAS["sales_order"])
+    schema = SCHEMAS["sales_order"]
+    part = F.floor(F.col("OrderID") / F.lit(range_width)).cast("bigint")
+    rows = updates.filter(F.col("OrderID").isNotNull()).select(*schema.names)
+    touched = [r[0] for r in rows.select(part.alias("p")).distinct().collect()]
+    if touched:
+        current = read_partitions(spark, table_dir, schema, touched)
+        merged = orders.latest_versions(current.unionByName(rows))
+        write_partitions(merged.withColumn(PART, part), table_dir)
+    return read_partitions(spark, table_dir, schema)
 
 
 def order_header_latest(spark, base_dir, table_dir=None) -> DataFrame:
@@ -442,7 +454,7 @@ def order_header_upsert_stream(spark, base_dir, table_dir=None) -> DataFrame:
     table = table_dir or fresh_dir(spark, "order_header_upserts")
     _stream_once(spark, lambda ckpt: streaming.order_header_upsert_stream(
         spark, base_dir, table, ckpt, "sales_order.parquet"), table)
-    return _stored(spark, table, SCHEMAS["sales_order"])
+    return read_partitions(spark, table, SCHEMAS["sales_order"])
 
 
 def order_status_monthly_stream(spark, base_dir, table_dir=None) -> DataFrame:

@@ -70,3 +70,73 @@ def read_current(spark: SparkSession, table_dir: str,
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(f"{table_dir.rstrip('/')}/{name}")
+
+
+# Partitioned tables: a version rewrites only some partitions.
+#
+#     <table>/v000007-1a2b3c4d/_part=12/part-*.parquet
+#     <table>/v000007-1a2b3c4d/_MANIFEST.json   {"12": "v000007-...", "11": "v000005-..."}
+#
+# The manifest of the current version names, for every partition, the
+# version folder holding its rows, so untouched partitions are carried
+# forward by reference instead of being rewritten.
+
+MANIFEST = "_MANIFEST.json"
+PART = "_part"
+
+
+def _manifest(table_dir: str, version: str | None) -> dict[str, str]:
+    import json
+    if version is None:
+        return {}
+    filesystem, base = _fs(table_dir)
+    with filesystem.open_input_stream(f"{base}/{version}/{MANIFEST}") as f:
+        return json.loads(f.read().decode())
+
+
+def _written_parts(table_dir: str, version: str) -> set[str]:
+    from pyarrow import fs
+    filesystem, base = _fs(table_dir)
+    infos = filesystem.get_file_info(fs.FileSelector(f"{base}/{version}"))
+    prefix = f"{PART}="
+    return {i.base_name[len(prefix):] for i in infos
+            if i.type == fs.FileType.Directory and i.base_name.startswith(prefix)}
+
+
+def write_partitions(df: DataFrame, table_dir: str) -> str:
+    """Store ``df`` (rows carrying a ``_part`` column) as the next version.
+
+    The partitions present in ``df`` replace their earlier rows; every
+    other partition keeps the rows of the version that last wrote it.
+    """
+    table_dir = table_dir.rstrip("/")
+    previous = current_version(table_dir)
+    name = f"v{_next_number(table_dir):06d}-{uuid.uuid4().hex[:8]}"
+    df.write.partitionBy(PART).parquet(f"{table_dir}/{name}")
+    manifest = _manifest(table_dir, previous)
+    manifest.update({part: name for part in _written_parts(table_dir, name)})
+    import json
+    filesystem, base = _fs(table_dir)
+    with filesystem.open_output_stream(f"{base}/{name}/{MANIFEST}") as out:
+        out.write(json.dumps(manifest, sort_keys=True).encode())
+    temp = f"{base}/_pointer-{uuid.uuid4().hex}"
+    with filesystem.open_output_stream(temp) as out:
+        out.write(name.encode())
+    filesystem.move(temp, f"{base}/{POINTER}")
+    return f"{table_dir}/{name}"
+
+
+def read_partitions(spark: SparkSession, table_dir: str, schema: T.StructType,
+                    parts=None) -> DataFrame:
+    """Current rows of a partitioned table, optionally only ``parts``.
+
+    Returns an empty DataFrame when nothing was stored yet.
+    """
+    table_dir = table_dir.rstrip("/")
+    manifest = _manifest(table_dir, current_version(table_dir))
+    wanted = manifest if parts is None else {
+        str(p): manifest[str(p)] for p in parts if str(p) in manifest}
+    paths = [f"{table_dir}/{version}/{PART}={part}" for part, version in sorted(wanted.items())]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)

@@ -88,24 +88,30 @@ def order_header_upsert_stream(spark: SparkSession, source: str, table_dir: str,
                                checkpoint: str, pattern: str = "*.parquet",
                                available_now: bool = True,
                                interval: str = "1 minute",
-                               max_files_per_trigger: int | None = None) -> StreamingQuery:
+                               max_files_per_trigger: int | None = None,
+                               merge=None) -> StreamingQuery:
     """Merge streaming order header versions into a table keyed by OrderID.
 
-    Each micro-batch is reduced to its latest version per order and merged
-    with the table's current version (the later version wins whatever the
-    arrival order); the merged table is written as the next version.  The
-    merge is idempotent, so a batch replayed after a failure changes
-    nothing.  Rows with a NULL OrderID are not merged.
+    Each micro-batch is merged with the table by ``merge(spark, table_dir,
+    batch)`` (by default the OrderID-range merge of ``jobs``): the later
+    version wins whatever the arrival order, and only the ranges the batch
+    touches are rewritten.  The merge is idempotent, so a batch replayed
+    after a failure changes nothing.  Rows with a NULL OrderID are not
+    merged.
     """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        current = read_current(session, table_dir, SCHEMAS["sales_order"])
-        rows = batch if current is None else current.unionByName(batch)
-        write_version(orders.latest_versions(rows), table_dir)
+    if merge is None:
+        from stocksight.jobs import merge_order_headers as merge
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            merge(batch.sparkSession, table_dir, batch)
+        finally:
+            batch.unpersist()
 
     updates = extract_stream(spark, source, "sales_order", pattern, max_files_per_trigger)
     writer = (updates.filter(F.col("OrderID").isNotNull())
-              .writeStream.foreachBatch(merge)
+              .writeStream.foreachBatch(apply)
               .option("checkpointLocation", checkpoint)
               .queryName("order_header_upsert_stream"))
     return _trigger(writer, available_now, interval).start()

@@ -69,3 +69,20 @@ def test_merge_is_idempotent(spark, odd):
     full = jobs.merge_order_headers(spark, table, so)
     again = jobs.merge_order_headers(spark, table, so)
     assert again.exceptAll(full).count() == 0 and full.exceptAll(again).count() == 0
+
+
+def test_merge_rewrites_only_touched_ranges(spark, odd):
+    from stocksight.sources.versioned import _manifest, current_version
+    table = os.path.join(_tmp(), "ranges")
+    so = read_tables(spark, odd, ("sales_order",))["sales_order"]
+    ids = sorted(r.OrderID for r in so.select("OrderID").dropna().distinct().collect())
+    cut = ids[len(ids) // 2]
+    width = max(1, (ids[-1] - ids[0]) // 4)
+    jobs.merge_order_headers(spark, table, so, range_width=width)
+    before = _manifest(table, current_version(table))
+    late = so.filter(F.col("OrderID") >= cut)
+    jobs.merge_order_headers(spark, table, late, range_width=width)
+    after = _manifest(table, current_version(table))
+    untouched = {p for p in before if int(p) < cut // width}
+    assert untouched and all(after[p] == before[p] for p in untouched)
+    assert any(after[p] != before[p] for p in after if int(p) >= cut // width)

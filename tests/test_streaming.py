@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from stocksight import jobs
 from stocksight.sources.tables import read_table
-from stocksight.sources.versioned import read_current
+from stocksight.sources.tables import SCHEMAS
+from stocksight.sources.versioned import read_current, read_partitions
 from stocksight.streaming import jobs as stream_jobs
 from tests.oracle import assert_same_rows, duck
 
@@ -102,7 +103,7 @@ def test_upsert_stream_keeps_latest_version_whatever_the_order(spark, odd):
         _move_in(staged, landing, piece)
         _run(stream_jobs.order_header_upsert_stream(spark, landing, out, ckpt,
                                                      max_files_per_trigger=1))
-    merged = read_current(spark, out)
+    merged = read_partitions(spark, out, SCHEMAS["sales_order"])
     batch = jobs.order_header_latest(spark, odd, os.path.join(root, "batch"))
     keys = ["OrderID", "UpdatedDate", "OrderStatusID", "CreatedDate"]
     assert_same_rows(merged.select(*keys).collect(), batch.select(*keys).collect(),
