@@ -54,7 +54,12 @@ _NEEDS_ESCAPE = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\r\ufffe\uffff]|_(?=x[0-9
 _ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
 
 
+_PLAIN = re.compile("[&<>\x00-\x08\x0b\x0c\x0e-\x1f\r\ufffe\uffff]|_x")
+
+
 def _encode_text(s: str) -> str:
+    if not _PLAIN.search(s):
+        return s
     return escape(_NEEDS_ESCAPE.sub(lambda m: f"_x{ord(m.group(0)):04X}_", s))
 
 
@@ -157,17 +162,59 @@ def _text_cell(ref: str, text: str) -> str:
             f'{_encode_text(text)}</t></is></c>')
 
 
-def write_workbook(stream, sheet_name: str, header: list[str], rows) -> None:
-    """Write one workbook with a header row and ``rows`` to a binary stream."""
+def _number_cell(ref: str, value) -> str:
+    return "" if value is None else f'<c r="{ref}"><v>{value}</v></c>'
+
+
+def _double_cell(ref: str, value) -> str:
+    if value is None:
+        return ""
+    if value != value or value in (float("inf"), float("-inf")):
+        return _text_cell(ref, repr(value))
+    return f'<c r="{ref}"><v>{value!r}</v></c>'
+
+
+def _string_cell(ref: str, value) -> str:
+    if value is None:
+        return ""
+    return (f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">'
+            f'{_encode_text(value)}</t></is></c>')
+
+
+def cell_writers(schema: T.StructType) -> list:
+    """One cell formatter per column, chosen once from the column type."""
+    out = []
+    for f in schema.fields:
+        t = f.dataType
+        if isinstance(t, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+            out.append(_number_cell)
+        elif isinstance(t, (T.DoubleType, T.FloatType)):
+            out.append(_double_cell)
+        elif isinstance(t, T.StringType):
+            out.append(_string_cell)
+        else:
+            out.append(_cell)
+    return out
+
+
+def write_workbook(stream, sheet_name: str, header: list[str], rows,
+                   writers: list | None = None) -> None:
+    """Write one workbook with a header row and ``rows`` to a binary stream.
+
+    ``writers`` gives one cell formatter per column (see
+    :func:`cell_writers`); by default each value's Python type decides.
+    """
     letters = [_column_letters(i) for i in range(len(header))]
-    with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED) as zf:
+    writers = writers or [_cell] * len(header)
+    columns = list(zip(letters, writers))
+    with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as zf:
         zf.writestr("[Content_Types].xml", _CONTENT_TYPES)
         zf.writestr("_rels/.rels", _ROOT_RELS)
         zf.writestr("xl/workbook.xml", _workbook_xml(sheet_name))
         zf.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
         zf.writestr("xl/styles.xml", _STYLES)
         with zf.open("xl/worksheets/sheet1.xml", "w") as sheet:
-            out = io.TextIOWrapper(sheet, encoding="utf-8")
+            out = io.TextIOWrapper(sheet, encoding="utf-8", write_through=False)
             out.write('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
                       '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
                       '<sheetData>')
@@ -175,8 +222,9 @@ def write_workbook(stream, sheet_name: str, header: list[str], rows) -> None:
                 _text_cell(f"{letters[i]}1", name) for i, name in enumerate(header))
                 + "</row>")
             for r, row in enumerate(rows, start=2):
-                out.write(f'<row r="{r}">' + "".join(
-                    _cell(f"{letters[i]}{r}", v) for i, v in enumerate(row)) + "</row>")
+                n = str(r)
+                out.write(f'<row r="{n}">' + "".join(
+                    [w(c + n, v) for (c, w), v in zip(columns, row)]) + "</row>")
             out.write("</sheetData></worksheet>")
             out.flush()
             out.detach()
@@ -465,6 +513,7 @@ class _Written(WriterCommitMessage):
 class _Writer(DataSourceWriter):
     def __init__(self, schema: T.StructType, options: dict):
         self.header = [f.name for f in schema.fields]
+        self.writers = cell_writers(schema)
         self.path = options["path"].rstrip("/")
         self.sheet = options.get("sheetName", "Sheet1")
         self.max_rows = int(options.get("maxRows", MAX_DATA_ROWS))
@@ -491,7 +540,7 @@ class _Writer(DataSourceWriter):
             name = f"part-{part:05d}-{seq:03d}-{self.job[:8]}-a{attempt}.xlsx"
             target = f"{staging}/{name}"
             with filesystem.open_output_stream(target) as out:
-                write_workbook(out, self.sheet, self.header, (tuple(r) for r in chunk))
+                write_workbook(out, self.sheet, self.header, chunk, self.writers)
             staged.append(target)
         return _Written(staged)
 
