@@ -12,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocksight import streaming
 from stocksight.operators import cleaning, profiling, ranking
 from stocksight.plans import (approx, charts, clusters, customers, exports, forecast,
-                             operations,
-                             orders, quality, stock)
-from stocksight import streaming
+                             operations, orders, quality, stock)
 from stocksight.session import fresh_dir
 from stocksight.sources import extracts, workbooks
 from stocksight.sources.tables import SCHEMAS, read_tables
@@ -284,12 +283,21 @@ def write_workbooks(spark, base_dir, out_dir=None) -> DataFrame:
 
 
 def validate_order_lines(spark, base_dir, out_dir=None) -> DataFrame:
-    """Store accepted and quarantined order lines; return the quarantined ones."""
+    """Store accepted and quarantined order lines; return the quarantined ones.
+
+    The validation runs once: every line is stored with its Reason (NULL
+    when accepted) under ``<out>/lines``, and the ``accepted`` and
+    ``quarantined`` tables are then split off that stored copy.
+    """
     t = _t(spark, base_dir, ("sales_order_detail", "sales_order", "pack"))
     accepted, quarantined = quality.validate_order_lines(t)
     out = out_dir or fresh_dir(spark, "validated_order_lines")
-    write_version(accepted, f"{out}/accepted")
-    write_version(quarantined, f"{out}/quarantined")
+    everything = accepted.withColumn("Reason", F.lit(None).cast("string"))
+    write_version(everything.unionByName(quarantined), f"{out}/lines")
+    stored = read_current(spark, f"{out}/lines")
+    write_version(stored.filter(F.col("Reason").isNull()).drop("Reason"),
+                  f"{out}/accepted")
+    write_version(stored.filter(F.col("Reason").isNotNull()), f"{out}/quarantined")
     return read_current(spark, f"{out}/quarantined")
 
 
