@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocksight import streaming
+from stocksight.streaming import jobs as stream_jobs
 from stocksight.operators import cleaning, profiling, ranking
 from stocksight.plans import (approx, charts, clusters, customers, exports, forecast,
                              operations, orders, quality, stock)
@@ -479,8 +480,7 @@ def stock_out_monthly_stream(spark, base_dir, table_dir=None) -> DataFrame:
     static = _t(spark, base_dir, ("stock_transaction", "pack", "item", "language_text"))
     _stream_once(spark, lambda ckpt: streaming.stock_out_monthly_stream(
         spark, base_dir, static, table, ckpt, "stock_history_arc.parquet"), table)
-    return _stored(spark, table, "Month string, ItemID bigint, ItemCode string, "
-                   "Description string, Total_Sold decimal(38,9)")
+    return read_partitions(spark, table, stream_jobs.STOCK_OUT_SCHEMA)
 
 
 def collections_monthly_stream(spark, base_dir, table_dir=None) -> DataFrame:
@@ -488,8 +488,7 @@ def collections_monthly_stream(spark, base_dir, table_dir=None) -> DataFrame:
     master = _t(spark, base_dir, ("customer_master",))["customer_master"]
     _stream_once(spark, lambda ckpt: streaming.collections_monthly_stream(
         spark, base_dir, master, table, ckpt, "customer_payment.parquet"), table)
-    return _stored(spark, table, "Month string, CustomerID bigint, "
-                   "CustomerCode string, Total_Collected decimal(38,9)")
+    return read_partitions(spark, table, stream_jobs.COLLECTIONS_SCHEMA)
 
 
 def order_lines_stream_dedup(spark, base_dir, out_dir=None) -> DataFrame:

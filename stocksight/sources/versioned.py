@@ -112,7 +112,9 @@ def write_partitions(df: DataFrame, table_dir: str) -> str:
     table_dir = table_dir.rstrip("/")
     previous = current_version(table_dir)
     name = f"v{_next_number(table_dir):06d}-{uuid.uuid4().hex[:8]}"
-    df.write.partitionBy(PART).parquet(f"{table_dir}/{name}")
+    # Rebalance by partition so each partition gets few files; AQE splits
+    # an oversized partition across tasks instead of one task writing it.
+    df.hint("rebalance", PART).write.partitionBy(PART).parquet(f"{table_dir}/{name}")
     manifest = _manifest(table_dir, previous)
     manifest.update({part: name for part in _written_parts(table_dir, name)})
     import json
@@ -140,3 +142,28 @@ def read_partitions(spark: SparkSession, table_dir: str, schema: T.StructType,
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+def merge_by_key(spark: SparkSession, table_dir: str, updates: DataFrame,
+                 keys: list[str], part, schema: T.StructType) -> DataFrame:
+    """Replace the rows of ``keys`` found in ``updates`` and insert new ones.
+
+    ``updates`` holds complete new rows (for example the changed groups of
+    a running aggregate); every stored row sharing their key, NULLs
+    comparing equal, is replaced.  The table is partitioned by the column
+    expression ``part`` (never NULL), and only partitions the updates
+    touch are read and rewritten.  Returns the table's current rows.
+    """
+    from pyspark.sql import functions as F
+    rows = updates.select(*schema.names).withColumn(PART, part)
+    touched = [r[0] for r in rows.select(PART).distinct().collect()]
+    if touched:
+        current = read_partitions(spark, table_dir, schema, touched).withColumn(PART, part)
+        new_keys = rows.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+        same = [current[k].eqNullSafe(new_keys[f"_k_{k}"]) for k in keys]
+        cond = same[0]
+        for c in same[1:]:
+            cond = cond & c
+        kept = current.join(new_keys, cond, "left_anti")
+        write_partitions(kept.unionByName(rows), table_dir)
+    return read_partitions(spark, table_dir, schema)

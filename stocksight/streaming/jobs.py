@@ -11,16 +11,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stocksight.functions import day_key, month_key, total
 from stocksight.operators.aggregates import conditional_counts
 from stocksight.plans import customers, orders, stock
 from stocksight.sources.tables import SCHEMAS
-from stocksight.sources.versioned import read_current, write_version
+from stocksight.sources.versioned import merge_by_key, read_current, write_version
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+def _schema(*cols) -> T.StructType:
+    return T.StructType([T.StructField(n, t) for n, t in cols])
+
+
+STOCK_OUT_SCHEMA = _schema(("Month", T.StringType()), ("ItemID", T.LongType()),
+                           ("ItemCode", T.StringType()), ("Description", T.StringType()),
+                           ("Total_Sold", T.DecimalType(38, 9)))
+COLLECTIONS_SCHEMA = _schema(("Month", T.StringType()), ("CustomerID", T.LongType()),
+                             ("CustomerCode", T.StringType()),
+                             ("Total_Collected", T.DecimalType(38, 9)))
+
+
+def _month_part():
+    """Partition value of a running monthly table: the month, or 'none'."""
+    return F.coalesce(F.col("Month"), F.lit("none"))
+
 
 def extract_stream(spark: SparkSession, folder: str, table: str,
                    pattern: str = "*.parquet",
@@ -68,6 +85,25 @@ def _complete_to_versions(df: DataFrame, table_dir: str, checkpoint: str,
     return _trigger(writer, available_now, interval).start()
 
 
+def _update_by_key(df: DataFrame, table_dir: str, checkpoint: str,
+                   available_now: bool, interval: str, name: str, keys: list[str],
+                   part, schema, finish=None) -> StreamingQuery:
+    """Merge each batch's changed groups of a running aggregate into a table.
+
+    The table is partitioned by ``part`` (the period), so a batch rewrites
+    only the periods it changed, not the whole running result.
+    """
+    def store(batch: DataFrame, batch_id: int) -> None:
+        changed = (finish(batch) if finish else batch).persist()
+        try:
+            merge_by_key(changed.sparkSession, table_dir, changed, keys, part, schema)
+        finally:
+            changed.unpersist()
+    writer = (df.writeStream.outputMode("update").foreachBatch(store)
+              .option("checkpointLocation", checkpoint).queryName(name))
+    return _trigger(writer, available_now, interval).start()
+
+
 def incremental_order_ingest(spark: SparkSession, source: str, table_dir: str,
                              checkpoint: str, pattern: str = "*.parquet",
                              available_now: bool = True,
@@ -158,8 +194,9 @@ def stock_out_monthly_stream(spark: SparkSession, source: str, tables: dict,
     def finish(batch: DataFrame) -> DataFrame:
         return stock.label_totals(batch, tables, "Month", "QuantityChange",
                                   "Total_Sold")
-    return _complete_to_versions(per_item, table_dir, checkpoint, available_now,
-                                 interval, "stock_out_monthly_stream", finish)
+    return _update_by_key(per_item, table_dir, checkpoint, available_now, interval,
+                          "stock_out_monthly_stream", ["Month", "ItemID"],
+                          _month_part(), STOCK_OUT_SCHEMA, finish)
 
 
 def collections_monthly_stream(spark: SparkSession, source: str,
@@ -184,8 +221,9 @@ def collections_monthly_stream(spark: SparkSession, source: str,
     def finish(batch: DataFrame) -> DataFrame:
         return batch.join(codes, "CustomerID").select(
             "Month", "CustomerID", "CustomerCode", "Total_Collected")
-    return _complete_to_versions(totals, table_dir, checkpoint, available_now,
-                                 interval, "collections_monthly_stream", finish)
+    return _update_by_key(totals, table_dir, checkpoint, available_now, interval,
+                          "collections_monthly_stream", ["Month", "CustomerID"],
+                          _month_part(), COLLECTIONS_SCHEMA, finish)
 
 
 def daily_order_intake_stream(spark: SparkSession, source: str, table_dir: str,

@@ -7,6 +7,7 @@ import tempfile
 
 from stocksight import cli
 from stocksight.sources import versioned
+from stocksight.streaming import jobs as stream_jobs
 from tests.oracle import assert_same_rows, duck
 from stocksight.plans import customers, orders
 
@@ -38,6 +39,6 @@ def test_stream_command_with_static_tables(spark, smallest):
             "--pattern", "customer_payment.parquet", "--out", out,
             "--checkpoint", os.path.join(root, "ckpt"), "--static", smallest]
     assert cli.main(args) == 0
-    rows = versioned.read_current(spark, out).collect()
+    rows = versioned.read_partitions(spark, out, stream_jobs.COLLECTIONS_SCHEMA).collect()
     expected = duck(smallest).execute(customers.COLLECTIONS_MONTHLY_SQL).fetchall()
     assert_same_rows(rows, expected, "stream command")

@@ -63,9 +63,9 @@ CASES = [
      stream_jobs.LATE_ORDER_ALERTS_STREAM_SQL),
     ("sales_order_detail", "order_lines_stream_dedup", "file",
      stream_jobs.ORDER_LINES_STREAM_DEDUP_SQL),
-    ("customer_payment", "collections_monthly_stream", "versions",
+    ("customer_payment", "collections_monthly_stream", "keyed",
      stream_jobs.COLLECTIONS_MONTHLY_STREAM_SQL),
-    ("stock_history_arc", "stock_out_monthly_stream", "versions",
+    ("stock_history_arc", "stock_out_monthly_stream", "keyed",
      stream_jobs.STOCK_OUT_MONTHLY_STREAM_SQL),
 ]
 
@@ -90,7 +90,14 @@ def test_stream_survives_restart(spark, odd, table, name, kind, sql):
     _move_in(staged, landing, [2, 3])
     _run(_start(spark, odd, name, landing, out, ckpt))
     _run(_start(spark, odd, name, landing, out, ckpt))
-    result = (spark.read.parquet(out) if kind == "file" else read_current(spark, out))
+    if kind == "file":
+        result = spark.read.parquet(out)
+    elif kind == "keyed":
+        schema = (stream_jobs.STOCK_OUT_SCHEMA if name == "stock_out_monthly_stream"
+                  else stream_jobs.COLLECTIONS_SCHEMA)
+        result = read_partitions(spark, out, schema)
+    else:
+        result = read_current(spark, out)
     expected = duck(odd).execute(sql).fetchall()
     cols = [c for c in result.columns]
     assert_same_rows(result.select(*cols).collect(), expected, name)
