@@ -47,36 +47,36 @@ def number_rows(df: DataFrame, order: list[str], name: str = "RowIndex",
 
     ``order`` lists columns sorted ascending with NULLs first; the
     remaining columns break ties, and identical rows take consecutive
-    numbers.  Distributed prefix sum, never a single-partition window:
+    numbers.  Distributed, never a single-partition window:
 
-    1. identical rows are counted (partial aggregation);
-    2. the distinct rows are range-partitioned in order and each partition
-       gets a running count; this is checkpointed so that a recomputation
-       after an executor loss cannot move rows between partitions;
-    3. partition sizes (one row per partition) give each partition's
-       offset, broadcast back by partition id;
-    4. counted rows are expanded into numbered copies.
+    1. identical rows are counted (partial aggregation) and expanded back
+       into numbered copies, spread in chunks when a group is large;
+    2. the copies are range-partitioned and sorted by the order plus the
+       copy number, so even a huge group of identical rows is split over
+       several partitions;
+    3. each row's position inside its sorted partition comes from
+       ``monotonically_increasing_id`` (partition number in the high bits,
+       position in the low 33 bits); the result is checkpointed so a
+       recomputation after an executor loss cannot move rows;
+    4. partition sizes (one row per partition) give each partition's
+       offset, broadcast back by partition id.
     """
     shared_dir(df.sparkSession)
     keys = list(order) + [c for c in df.columns if c not in order]
-    sort = [F.col(c).asc_nulls_first() for c in keys]
     counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    copies = expand_counts(counted, "_n", "_copy")
+    sort = [F.col(c).asc_nulls_first() for c in keys] + [F.col("_copy").asc()]
     n_parts = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = (counted.repartitionByRange(int(n_parts), *sort)
-              .withColumn("_part", F.spark_partition_id()))
-    upto = (Window.partitionBy("_part").orderBy(*sort)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged.withColumn("_upto", F.sum("_n").over(upto)).checkpoint()
+    located = (copies.repartitionByRange(int(n_parts), *sort)
+               .sortWithinPartitions(*sort)
+               .select(*keys, F.spark_partition_id().alias("_part"),
+                       F.monotonically_increasing_id().alias("_id"))
+               .checkpoint())
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (local.groupBy("_part").agg(F.sum("_n").alias("_size"))
-               .withColumn("_offset", F.coalesce(F.sum("_size").over(before),
-                                                 F.lit(0)))
+    offsets = (located.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+               .withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
                .select("_part", "_offset"))
-    start: Column = F.col("_offset") + F.col("_upto") - F.col("_n")
-    starts = (local.join(F.broadcast(offsets), "_part")
-              .withColumn("_start", start)
-              .drop("_part", "_offset", "_upto"))
-    numbered = expand_counts(starts, "_n", "_copy")
-    return numbered.select(
-        (F.col("_start") + F.col("_copy")).cast("bigint").alias(name),
-        *df.columns)
+    position: Column = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    return (located.join(F.broadcast(offsets), "_part")
+            .select((F.col("_offset") + position).cast("bigint").alias(name),
+                    *df.columns))

@@ -34,3 +34,16 @@ def test_expand_counts_small_and_chunked(spark):
     expected = sorted([("x", i) for i in range(3)] + [("y", 0)] + [("z", i) for i in range(25)])
     assert sorted(map(tuple, small)) == expected
     assert sorted(map(tuple, chunked)) == expected
+
+
+def test_number_rows_splits_a_hot_group_of_copies(spark):
+    hot = spark.range(25_000).select(F.lit(7).alias("k"), F.lit("same").alias("v"))
+    rest = spark.range(100).select((F.col("id") % 13).cast("int").alias("k"),
+                                   F.lit("other").alias("v"))
+    df = hot.unionByName(rest)
+    out = number_rows(df, ["k", "v"], partitions=6)
+    rows = out.select("RowIndex").orderBy("RowIndex").collect()
+    assert [r.RowIndex for r in rows] == list(range(25_100))
+    parts = out.filter((F.col("k") == 7) & (F.col("v") == "same")).select(
+        F.min("RowIndex"), F.max("RowIndex")).first()
+    assert parts[1] - parts[0] == 25_000 - 1
