@@ -72,43 +72,67 @@ def quarantined_order_lines(t: Tables) -> DataFrame:
     return validate_order_lines(t)[1]
 
 
-def _count(df: DataFrame, check: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("Rows")).select(
-        F.lit(check).alias("Check"), "Rows")
+def _flagged(df: DataFrame, col: str, keys: DataFrame, key: str,
+             flag: str) -> DataFrame:
+    """``df`` with ``flag`` true where ``col`` is found among ``keys[key]``."""
+    present = (keys.filter(F.col(key).isNotNull()).select(F.col(key).alias(col))
+               .distinct().withColumn(flag, F.lit(True)))
+    return df.join(present, col, "left")
 
 
-def _missing(df: DataFrame, col: str, keys: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose non-NULL ``col`` is not among ``keys[key]``."""
-    present = keys.select(F.col(key).alias(col)).distinct()
-    return df.filter(F.col(col).isNotNull()).join(present, col, "left_anti")
+def _checks(df: DataFrame, checks: dict) -> DataFrame:
+    """One aggregation pass over ``df``: a (Check, Rows) row per condition."""
+    counts = df.agg(*[F.count(F.when(cond, F.lit(1))).alias(name)
+                      for name, cond in checks.items()])
+    rows = F.array(*[F.struct(F.lit(name).alias("Check"), F.col(name).alias("Rows"))
+                     for name in checks])
+    return counts.select(F.explode(rows).alias("r")).select("r.Check", "r.Rows")
+
+
+def _missing(col: str, flag: str):
+    return F.col(col).isNotNull() & F.col(flag).isNull()
 
 
 def reference_integrity_report(t: Tables) -> DataFrame:
-    """Rows whose references point nowhere, one row per check (always ten)."""
-    so, sod = t["sales_order"], t["sales_order_detail"]
-    arc, pack = t["stock_history_arc"], t["pack"]
+    """Rows whose references point nowhere, one row per check (always ten).
+
+    Each table is scanned once: its references are tested by left joins
+    against the distinct keys they point to (small catalogues broadcast by
+    size, large key sets shuffled), and all of the table's checks are
+    counted in one aggregation.
+    """
     statuses = (t["language_text"].filter(F.col("LabelKind") == ORDER_STATUS)
-                .select(F.col("LabelID").alias("OrderStatusID")).distinct())
-    checks = [
-        _count(_missing(so, "CustomerID", t["customer_master"], "CustomerID"),
-               "order_unknown_customer"),
-        _count(_missing(so, "EmployeeID", t["employee"], "EmployeeID"),
-               "order_unknown_employee"),
-        _count(so.join(statuses, "OrderStatusID", "left_anti"),
-               "order_unlabelled_status"),
-        _count(sod.filter(F.col("OrderID").isNull()), "line_null_order"),
-        _count(_missing(sod, "OrderID", so, "OrderID"), "line_unknown_order"),
-        _count(_missing(sod, "PackID", pack, "PackID"), "line_unknown_pack"),
-        _count(_missing(arc, "PackID", pack, "PackID"), "movement_unknown_pack"),
-        _count(_missing(arc, "TransactionID", t["stock_transaction"],
-                        "TransactionID"), "movement_unknown_transaction"),
-        _count(_missing(pack, "ItemID", t["item"], "ItemID"), "pack_unknown_item"),
-        _count(t["customer_master"].join(
-            t["account_owner"].filter(F.col("CustomerID").isNotNull())
-            .select("CustomerID").distinct(), "CustomerID", "left_anti"),
-            "customer_without_account"),
+                .select(F.col("LabelID").alias("OrderStatusID")))
+    so = t["sales_order"].select("CustomerID", "EmployeeID", "OrderStatusID")
+    so = _flagged(so, "CustomerID", t["customer_master"], "CustomerID", "_c")
+    so = _flagged(so, "EmployeeID", t["employee"], "EmployeeID", "_e")
+    so = _flagged(so, "OrderStatusID", statuses, "OrderStatusID", "_s")
+    lines = t["sales_order_detail"].select("OrderID", "PackID")
+    lines = _flagged(lines, "OrderID", t["sales_order"], "OrderID", "_o")
+    lines = _flagged(lines, "PackID", t["pack"], "PackID", "_p")
+    moves = t["stock_history_arc"].select("PackID", "TransactionID")
+    moves = _flagged(moves, "PackID", t["pack"], "PackID", "_p")
+    moves = _flagged(moves, "TransactionID", t["stock_transaction"], "TransactionID", "_t")
+    packs = _flagged(t["pack"].select("ItemID"), "ItemID", t["item"], "ItemID", "_i")
+    accounts = t["account_owner"].filter(F.col("CustomerID").isNotNull())
+    masters = _flagged(t["customer_master"].select("CustomerID"), "CustomerID",
+                       accounts, "CustomerID", "_a")
+    parts = [
+        _checks(so, {
+            "order_unknown_customer": _missing("CustomerID", "_c"),
+            "order_unknown_employee": _missing("EmployeeID", "_e"),
+            "order_unlabelled_status": F.col("_s").isNull()}),
+        _checks(lines, {
+            "line_null_order": F.col("OrderID").isNull(),
+            "line_unknown_order": _missing("OrderID", "_o"),
+            "line_unknown_pack": _missing("PackID", "_p")}),
+        _checks(moves, {
+            "movement_unknown_pack": _missing("PackID", "_p"),
+            "movement_unknown_transaction": _missing("TransactionID", "_t")}),
+        _checks(packs, {"pack_unknown_item": _missing("ItemID", "_i")}),
+        _checks(masters, {"customer_without_account": F.col("_a").isNull()}),
     ]
-    return reduce(DataFrame.unionByName, checks)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _names(t: Tables, kind: str) -> DataFrame:
