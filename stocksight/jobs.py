@@ -248,13 +248,17 @@ def localized_product_catalog(spark, base_dir) -> DataFrame:
 # Stored outputs: cleaned exports, validated lines, merged headers, exports
 
 def clean_order_headers(spark, base_dir, out_dir=None, language_id=2) -> DataFrame:
-    """Clean the order header export and store it with a profile of its input.
+    """Export the order headers, profile the export, clean it and store it.
 
-    ``<out>/profile`` holds the column profile of the uncleaned headers and
-    ``<out>/cleaned`` the cleaned rows, which are returned as stored.
+    ``<out>/export`` holds the uncleaned header report, ``<out>/profile``
+    its column profile and ``<out>/cleaned`` the cleaned rows, which are
+    returned as stored.  The report's joins run once; profile and cleaning
+    both read the stored export.
     """
-    raw = orders.order_headers(_t(spark, base_dir, HEADERS), language_id, sort=False)
     out = out_dir or fresh_dir(spark, "clean_order_headers")
+    write_version(orders.order_headers(_t(spark, base_dir, HEADERS), language_id,
+                                       sort=False), f"{out}/export")
+    raw = read_current(spark, f"{out}/export")
     write_version(profiling.profile_columns(raw), f"{out}/profile")
     write_version(cleaning.clean_order_headers(raw), f"{out}/cleaned")
     return read_current(spark, f"{out}/cleaned")
