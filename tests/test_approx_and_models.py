@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stocksight import jobs
 from stocksight.plans import clusters, forecast
+from stocksight.sources.tables import read_tables
 from tests.oracle import duck
 
 
@@ -100,7 +101,7 @@ def test_forecast_extends_a_linear_series(spark):
 
 
 def test_forecast_holds_out_last_month(spark, smallest):
-    t = jobs._t(spark, smallest, jobs.STOCK_OUT)
+    t = read_tables(spark, smallest, jobs.STOCK_OUT)
     series = forecast.monthly_outflow(t)
     last = series.agg(F.max("Month")).first()[0]
     held = series.filter(F.col("Month") < last)

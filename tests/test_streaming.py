@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stocksight import jobs
 from stocksight.sources.tables import read_table
-from stocksight.sources.tables import SCHEMAS
+from stocksight.sources.tables import SCHEMAS, read_tables
 from stocksight.sources.versioned import read_current, read_partitions
 from stocksight.streaming import jobs as stream_jobs
 from tests.oracle import assert_same_rows, duck
@@ -73,7 +73,7 @@ CASES = [
 def _start(spark, odd, name, landing, out, ckpt):
     fn = getattr(stream_jobs, name)
     if name == "stock_out_monthly_stream":
-        static = jobs._t(spark, odd, ("stock_transaction", "pack", "item", "language_text"))
+        static = read_tables(spark, odd, ("stock_transaction", "pack", "item", "language_text"))
         return fn(spark, landing, static, out, ckpt, max_files_per_trigger=1)
     if name == "collections_monthly_stream":
         master = read_table(spark, odd, "customer_master")
