@@ -17,6 +17,22 @@ ITEM_CATEGORY = "ItemCategory"
 ORDER_STATUS = "OrderStatus"
 EMPLOYEE_TYPE = "EmployeeType"
 
+# Largest lookup broadcast to every task; beyond it the join is left to
+# Spark's size-based choice and AQE.
+LOOKUP_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROWS) -> DataFrame:
+    """Broadcast ``df`` if it has at most ``max_rows`` rows, checked first.
+
+    Display texts of the fixed catalogues are small, but they share a
+    table with account names that grows with the business; Spark sizes a
+    filtered scan by its whole file and would then shuffle the facts on a
+    key with a handful of values.  Counting at most ``max_rows + 1`` rows
+    is a short job that settles the question with the actual size.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
 
 def label_texts(language_text: DataFrame, kind: str, key: str, alias: str,
                 language_id: int | None = None) -> DataFrame:
@@ -24,13 +40,15 @@ def label_texts(language_text: DataFrame, kind: str, key: str, alias: str,
 
     Every stored row is kept, so an id with several texts (several wordings
     or a repeated row) yields several rows; joining on it multiplies the
-    joined rows, as a SQL join on the raw table would.
+    joined rows, as a SQL join on the raw table would.  Texts of the fixed
+    catalogues (every kind but accounts) go through
+    :func:`bounded_broadcast`.
     """
     texts = language_text.filter(F.col("LabelKind") == F.lit(kind))
     if language_id is not None:
         texts = texts.filter(F.col("LanguageID") == F.lit(language_id))
-    return texts.select(F.col("LabelID").alias(key),
-                        F.col("Description").alias(alias))
+    texts = texts.select(F.col("LabelID").alias(key), F.col("Description").alias(alias))
+    return texts if kind == ACCOUNT else bounded_broadcast(texts)
 
 
 def join_localized(df: DataFrame, language_text: DataFrame, kind: str,
