@@ -22,6 +22,10 @@ EMPLOYEE_TYPE = "EmployeeType"
 LOOKUP_ROWS = 1_000_000
 
 
+# Size checks already made in this process: (application, plan hash, bound).
+_CHECKED: dict[tuple, bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROWS) -> DataFrame:
     """Broadcast ``df`` if it has at most ``max_rows`` rows, checked first.
 
@@ -29,26 +33,31 @@ def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROWS) -> DataFrame:
     table with account names that grows with the business; Spark sizes a
     filtered scan by its whole file and would then shuffle the facts on a
     key with a handful of values.  Counting at most ``max_rows + 1`` rows
-    is a short job that settles the question with the actual size.
+    is a short job that settles the question with the actual size; the
+    answer is remembered per application and query plan.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    small = _CHECKED.get(key)
+    if small is None:
+        small = _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
 
 
 def label_texts(language_text: DataFrame, kind: str, key: str, alias: str,
-                language_id: int | None = None) -> DataFrame:
+                language_id: int | None = None, broadcast: bool = True) -> DataFrame:
     """Texts of one label kind as ``(key, alias)`` rows.
 
     Every stored row is kept, so an id with several texts (several wordings
     or a repeated row) yields several rows; joining on it multiplies the
     joined rows, as a SQL join on the raw table would.  Texts of the fixed
     catalogues (every kind but accounts) go through
-    :func:`bounded_broadcast`.
+    :func:`bounded_broadcast` unless ``broadcast`` is False.
     """
     texts = language_text.filter(F.col("LabelKind") == F.lit(kind))
     if language_id is not None:
         texts = texts.filter(F.col("LanguageID") == F.lit(language_id))
     texts = texts.select(F.col("LabelID").alias(key), F.col("Description").alias(alias))
-    return texts if kind == ACCOUNT else bounded_broadcast(texts)
+    return texts if kind == ACCOUNT or not broadcast else bounded_broadcast(texts)
 
 
 def join_localized(df: DataFrame, language_text: DataFrame, kind: str,
