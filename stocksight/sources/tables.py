@@ -96,11 +96,8 @@ _VERIFIED: set[tuple[str, int]] = set()
 
 def _stamp(path: str) -> tuple[str, int] | None:
     try:
-        from pyarrow import fs
-        if "://" in path and not path.startswith("file:"):
-            filesystem, local = fs.FileSystem.from_uri(path)
-        else:
-            filesystem, local = fs.LocalFileSystem(), path.removeprefix("file:")
+        from stocksight.sources.paths import filesystem as open_fs
+        filesystem, local = open_fs(path)
         info = filesystem.get_file_info(local)
         return None if info.mtime_ns is None else (path, info.mtime_ns)
     except (ImportError, OSError, ValueError):

@@ -20,14 +20,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from stocksight.sources.paths import filesystem
+
 POINTER = "_LATEST"
 
 
 def _fs(path: str):
-    from pyarrow import fs
-    if "://" in path and not path.startswith("file:"):
-        return fs.FileSystem.from_uri(path)
-    return fs.LocalFileSystem(), path.removeprefix("file:")
+    return filesystem(path)
 
 
 def current_version(table_dir: str) -> str | None:

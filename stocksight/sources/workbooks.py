@@ -455,10 +455,8 @@ def _converter(t: T.DataType):
 
 
 def _filesystem(path: str):
-    from pyarrow import fs
-    if "://" in path:
-        return fs.FileSystem.from_uri(path)
-    return fs.LocalFileSystem(), path
+    from stocksight.sources.paths import filesystem
+    return filesystem(path)
 
 
 def list_workbooks(path: str) -> list[str]:
