@@ -82,4 +82,7 @@ def account_names(account_owner: DataFrame, language_text: DataFrame,
     accounts = (account_owner.filter(F.col(owner).isNotNull())
                 .select(owner, "AccountID"))
     texts = label_texts(language_text, ACCOUNT, "AccountID", alias, language_id)
-    return accounts.join(texts, "AccountID").select(owner, alias)
+    names = accounts.join(texts, "AccountID").select(owner, alias)
+    # Employees are a fixed catalogue, so their names are a small lookup;
+    # customer names grow with the business and are joined by key.
+    return bounded_broadcast(names) if owner == "EmployeeID" else names
