@@ -37,3 +37,22 @@ def test_filters_and_columns_reach_the_scan(spark, smallest):
     assert "PushedFilters: [IsNotNull(OrderDate)]" in plan
     assert "ReadSchema: struct<OrderID:bigint,OrderStatusID:int,OrderDate:timestamp_ntz>" in plan
     assert "BroadcastHashJoin" not in plan and "SortMergeJoin" not in plan
+
+
+def test_order_headers_shuffle_only_for_customer_names(spark, smallest):
+    plan = _plan(jobs.order_headers(spark, smallest))
+    initial = plan.split("== Initial Plan ==")[-1] if "Initial Plan" in plan else plan
+    assert initial.count("SortMergeJoin") <= 1
+    assert initial.count("BroadcastHashJoin") >= 3
+
+
+def test_stock_reports_aggregate_once_per_side(spark, smallest):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        jobs.stock_out_monthly(spark, smallest).explain()
+    plan = out.getvalue()
+    # One partial and one final aggregate for the movements, the same for
+    # the small count of identical category texts; no other shuffle.
+    assert plan.count("HashAggregate(") == 4
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "SortMergeJoin" not in plan

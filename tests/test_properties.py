@@ -73,3 +73,20 @@ def test_reports_do_not_depend_on_partitioning(spark, smallest):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert_same_rows(a, b, "partitioning")
+
+
+@FAST
+@given(st.lists(st.tuples(
+    st.decimals(min_value=-10_000, max_value=10_000, places=9,
+                allow_nan=False, allow_infinity=False),
+    st.integers(min_value=-(2 ** 62), max_value=2 ** 62)), min_size=1, max_size=20))
+def test_casts_agree_with_pandas(spark, rows):
+    import pandas as pd
+    from stocksight.functions import id_to_string, parse_price, truncate_to_int
+    df = spark.createDataFrame(rows, "q decimal(19,9), i bigint")
+    got = df.select(parse_price("q").alias("p"), truncate_to_int("q").alias("t"),
+                    id_to_string("i").alias("s")).collect()
+    frame = pd.DataFrame(rows, columns=["q", "i"])
+    assert [r.p for r in got] == list(frame["q"].astype(float))
+    assert [r.t for r in got] == list(frame["q"].astype(float).astype("int64"))
+    assert [r.s for r in got] == list(frame["i"].astype(str))
