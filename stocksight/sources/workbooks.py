@@ -40,6 +40,9 @@ from pyspark.sql.datasource import (DataSource, DataSourceReader,
                                     WriterCommitMessage)
 
 FORMAT = "xlsx"
+# Application name recorded in workbooks this module writes; their sheets
+# have a fixed cell layout that the reader parses on a fast path.
+APP_NAME = "stocksight"
 # A worksheet holds 1,048,576 rows; one is the header.
 MAX_DATA_ROWS = 1_048_575
 EXCEL_EPOCH = dt.datetime(1899, 12, 30)
@@ -126,6 +129,7 @@ def _workbook_xml(sheet_name: str) -> str:
     return ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
             '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
             'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
+            f'<fileVersion appName="{APP_NAME}"/>'
             f'<sheets><sheet name="{escape(sheet_name, {chr(34): "&quot;"})}" sheetId="1" r:id="rId1"/>'
             '</sheets></workbook>')
 
@@ -367,16 +371,66 @@ class _SheetParser:
 _INTEGER = re.compile(r"-?\d+")
 
 
+_ROW = re.compile(r'<row r="\d+">(.*?)</row>', re.S)
+_OWN_CELL = re.compile(
+    r'<c r="([A-Z]+)\d+"(?: s="\d+")?(?: t="(\w+)")?>'
+    r'(?:<v>([^<]*)</v>|<is><t xml:space="preserve">([^<]*)</t></is>)</c>')
+
+
+def _unescape(text: str) -> str:
+    if "&" in text:
+        text = text.replace("&lt;", "<").replace("&gt;", ">").replace("&amp;", "&")
+    return _decode_text(text)
+
+
+def _own_rows(xml, chunk: int):
+    """Rows of a sheet this module wrote, parsed with its known layout."""
+    import codecs
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    columns: dict[str, int] = {}
+    tail = ""
+    while True:
+        block = xml.read(chunk)
+        text = tail + decoder.decode(block, final=not block)
+        end = text.rfind("</row>")
+        done, tail = (text, "") if not block else (text[:end + 6], text[end + 6:])
+        for match in _ROW.finditer(done):
+            row: list = []
+            for letters, kind, value, inline in _OWN_CELL.findall(match.group(1)):
+                col = columns.get(letters)
+                if col is None:
+                    col = columns[letters] = _column_index(letters)
+                while len(row) < col:
+                    row.append(None)
+                if kind == "inlineStr":
+                    row.append(_unescape(inline))
+                elif kind == "b":
+                    row.append(value.strip() == "1")
+                else:
+                    row.append(int(value) if _INTEGER.fullmatch(value) else float(value))
+            yield row
+        if not block:
+            break
+
+
 def iter_sheet(stream, sheet=0, chunk: int = 1 << 20):
     """Yield each row of a sheet as a list of raw cell values.
 
     A value is a str (text), float/int (number), bool, or None for an
     empty cell; skipped cells are filled with None.  The sheet XML is
     parsed incrementally, so memory stays bounded by one chunk of rows.
+    Workbooks written by this module take a regular-expression fast path;
+    any other workbook goes through a general XML event parser.
     """
     with zipfile.ZipFile(stream) as zf:
+        own = f'appName="{APP_NAME}"'.encode() in zf.read("xl/workbook.xml")
+        path = _sheet_path(zf, sheet)
+        if own:
+            with zf.open(path) as xml:
+                yield from _own_rows(xml, chunk)
+            return
         handler = _SheetParser(_shared_strings(zf))
-        with zf.open(_sheet_path(zf, sheet)) as xml:
+        with zf.open(path) as xml:
             while True:
                 block = xml.read(chunk)
                 handler.parser.Parse(block, not block)
