@@ -42,3 +42,10 @@ def test_stream_command_with_static_tables(spark, smallest):
     rows = versioned.read_partitions(spark, out, stream_jobs.COLLECTIONS_SCHEMA).collect()
     expected = duck(smallest).execute(customers.COLLECTIONS_MONTHLY_SQL).fetchall()
     assert_same_rows(rows, expected, "stream command")
+
+
+def test_load_command_stores_every_extract(spark, smallest):
+    from stocksight.sources.tables import SCHEMAS
+    store = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "store")
+    assert cli.main(["load", "--source", smallest, "--out", store]) == 0
+    assert sorted(os.listdir(store)) == sorted(SCHEMAS)
