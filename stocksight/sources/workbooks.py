@@ -572,7 +572,7 @@ class _Writer(DataSourceWriter):
         self.job = options.get("jobId") or uuid.uuid4().hex
 
     def _staging(self) -> str:
-        return f"{self.path}/_temporary/{self.job}"
+        return f"{self.path}/_temporary-{self.job}"
 
     def write(self, iterator):
         from pyspark import TaskContext
@@ -604,21 +604,13 @@ class _Writer(DataSourceWriter):
                 final = name.rsplit("-a", 1)[0] + ".xlsx"
                 filesystem.move(staged, f"{base}/{final}")
         filesystem.delete_dir(_filesystem(self._staging())[1])
-        self._drop_empty_parent(filesystem)
 
     def abort(self, messages):
+        # Only this write's own staging folder is removed.
         filesystem, _ = _filesystem(self.path)
         staging = _filesystem(self._staging())[1]
         filesystem.delete_dir_contents(staging, missing_dir_ok=True)
         filesystem.delete_dir(staging)
-        self._drop_empty_parent(filesystem)
-
-    def _drop_empty_parent(self, filesystem):
-        from pyarrow import fs
-        parent = _filesystem(f"{self.path}/_temporary")[1]
-        info = filesystem.get_file_info(fs.FileSelector(parent, allow_not_found=True))
-        if not info:
-            filesystem.delete_dir(parent)
 
 
 class XlsxDataSource(DataSource):

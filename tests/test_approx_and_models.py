@@ -67,6 +67,7 @@ def test_top_packs_threshold(spark, odd):
 
 
 def test_kmeans_finds_separated_areas(spark):
+    # Made-up delivery points scattered around three made-up centres.
     rng = np.random.default_rng(3)
     centres = [(30.0, 31.0), (24.5, 33.0), (27.0, 27.5)]
     pts = [(i, float(c[0] + rng.normal(0, 0.05)), float(c[1] + rng.normal(0, 0.05)))

@@ -49,7 +49,7 @@ def test_row_limit_starts_new_files(spark):
     workbooks.write_workbooks(df, path, max_rows=10)
     files = workbooks.list_workbooks(path)
     assert len(files) == 3
-    assert not os.path.exists(os.path.join(path, "_temporary"))
+    assert not [n for n in os.listdir(path) if n.startswith("_temporary")]
     assert workbooks.read_workbooks(spark, path, SCHEMA).count() == 25
 
 
