@@ -1,20 +1,21 @@
-"""Versioned table folders: write a new version, then move a pointer.
+"""Versioned table folders: every write adds a new, complete version.
 
 A stored report or merged table lives in a folder of immutable versions::
 
-    <table>/v000001-1a2b3c4d/part-*.parquet
-    <table>/v000002-5e6f7a8b/part-*.parquet
-    <table>/_LATEST              -> "v000002-5e6f7a8b"
+    <table>/v000001-1a2b3c4d/part-*.parquet   (+ _SUCCESS)
+    <table>/v000002-5e6f7a8b/part-*.parquet   (+ _SUCCESS)
 
-A writer finishes its version completely and only then replaces the
-``_LATEST`` pointer (write to a temporary name, then rename), so readers
-always see a complete version and a failed or repeated run never damages
-the current one.  Nothing is deleted; old versions stay until an operator
-prunes them.
+A version counts once its completion marker exists (Spark's ``_SUCCESS``
+file, or the manifest of a partitioned version); the current version is
+the highest-numbered complete one.  Writers only ever add new folders, so
+readers always see a complete version, a failed or repeated run never
+damages the current one, and nothing written earlier is changed or
+deleted.  Old versions stay until an operator prunes them.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,40 +23,56 @@ from pyspark.sql import types as T
 
 from stocksight.sources.paths import filesystem
 
-POINTER = "_LATEST"
+SUCCESS = "_SUCCESS"
+_VERSION = re.compile(r"^v(\d{6})-[0-9a-f]{8}$")
 
 
 def _fs(path: str):
     return filesystem(path)
 
 
-def current_version(table_dir: str) -> str | None:
-    """Name of the current version of ``table_dir``, or None if it has none."""
+def _versions(table_dir: str) -> list[str]:
+    """Version folder names of ``table_dir``, newest first."""
     from pyarrow import fs
-    filesystem, base = _fs(table_dir)
-    info = filesystem.get_file_info(f"{base}/{POINTER}")
-    if info.type != fs.FileType.File:
-        return None
-    with filesystem.open_input_stream(f"{base}/{POINTER}") as f:
-        return f.read().decode().strip() or None
+    files, base = _fs(table_dir)
+    infos = files.get_file_info(fs.FileSelector(base, allow_not_found=True))
+    names = [i.base_name for i in infos
+             if i.type == fs.FileType.Directory and _VERSION.match(i.base_name)]
+    return sorted(names, reverse=True)
 
 
-def _next_number(table_dir: str) -> int:
-    name = current_version(table_dir)
-    return int(name[1:7]) + 1 if name else 1
+def _complete(table_dir: str, name: str) -> bool:
+    """A partitioned version is complete once its manifest exists (written
+    after its data); a plain one once Spark's ``_SUCCESS`` marker exists."""
+    from pyarrow import fs
+    files, base = _fs(table_dir)
+    if files.get_file_info(f"{base}/{name}/{MANIFEST}").type == fs.FileType.File:
+        return True
+    if files.get_file_info(f"{base}/{name}/{SUCCESS}").type != fs.FileType.File:
+        return False
+    return not _written_parts(table_dir, name)
+
+
+def current_version(table_dir: str) -> str | None:
+    """Name of the current (newest complete) version, or None if there is none."""
+    for name in _versions(table_dir):
+        if _complete(table_dir, name):
+            return name
+    return None
+
+
+def _next_name(table_dir: str) -> str:
+    names = _versions(table_dir)
+    number = int(_VERSION.match(names[0]).group(1)) + 1 if names else 1
+    return f"v{number:06d}-{uuid.uuid4().hex[:8]}"
 
 
 def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet") -> str:
-    """Store ``df`` as the next version of ``table_dir`` and make it current."""
+    """Store ``df`` as the next version of ``table_dir``, current once complete."""
     table_dir = table_dir.rstrip("/")
-    name = f"v{_next_number(table_dir):06d}-{uuid.uuid4().hex[:8]}"
-    df.write.format(fmt).save(f"{table_dir}/{name}")
-    filesystem, base = _fs(table_dir)
-    temp = f"{base}/_pointer-{uuid.uuid4().hex}"
-    with filesystem.open_output_stream(temp) as out:
-        out.write(name.encode())
-    filesystem.move(temp, f"{base}/{POINTER}")
-    return f"{table_dir}/{name}"
+    path = f"{table_dir}/{_next_name(table_dir)}"
+    df.write.format(fmt).save(path)
+    return path
 
 
 def read_current(spark: SparkSession, table_dir: str,
@@ -88,8 +105,12 @@ def _manifest(table_dir: str, version: str | None) -> dict[str, str]:
     import json
     if version is None:
         return {}
-    filesystem, base = _fs(table_dir)
-    with filesystem.open_input_stream(f"{base}/{version}/{MANIFEST}") as f:
+    from pyarrow import fs
+    files, base = _fs(table_dir)
+    path = f"{base}/{version}/{MANIFEST}"
+    if files.get_file_info(path).type != fs.FileType.File:
+        return {}
+    with files.open_input_stream(path) as f:
         return json.loads(f.read().decode())
 
 
@@ -106,24 +127,21 @@ def write_partitions(df: DataFrame, table_dir: str) -> str:
     """Store ``df`` (rows carrying a ``_part`` column) as the next version.
 
     The partitions present in ``df`` replace their earlier rows; every
-    other partition keeps the rows of the version that last wrote it.
+    other partition keeps the rows of the version that last wrote it.  The
+    manifest, written last, completes the version.
     """
+    import json
     table_dir = table_dir.rstrip("/")
     previous = current_version(table_dir)
-    name = f"v{_next_number(table_dir):06d}-{uuid.uuid4().hex[:8]}"
+    name = _next_name(table_dir)
     # Rebalance by partition so each partition gets few files; AQE splits
     # an oversized partition across tasks instead of one task writing it.
     df.hint("rebalance", PART).write.partitionBy(PART).parquet(f"{table_dir}/{name}")
     manifest = _manifest(table_dir, previous)
     manifest.update({part: name for part in _written_parts(table_dir, name)})
-    import json
-    filesystem, base = _fs(table_dir)
-    with filesystem.open_output_stream(f"{base}/{name}/{MANIFEST}") as out:
+    files, base = _fs(table_dir)
+    with files.open_output_stream(f"{base}/{name}/{MANIFEST}") as out:
         out.write(json.dumps(manifest, sort_keys=True).encode())
-    temp = f"{base}/_pointer-{uuid.uuid4().hex}"
-    with filesystem.open_output_stream(temp) as out:
-        out.write(name.encode())
-    filesystem.move(temp, f"{base}/{POINTER}")
     return f"{table_dir}/{name}"
 
 
