@@ -56,3 +56,14 @@ def test_jdbc_slices_cover_every_row():
 def test_jdbc_custom_schema_text():
     text = database.custom_schema(SCHEMAS["customer_payment"])
     assert text == "PaymentID BIGINT, CustomerID BIGINT, AppliedAmount DECIMAL(19,9)"
+
+
+def test_incomplete_versions_are_ignored(spark):
+    table = os.path.join(_tmp(), "t")
+    versioned.write_version(spark.range(3), table)
+    # A version folder left behind by a write that never finished.
+    os.makedirs(os.path.join(table, "v000002-00000000"))
+    assert versioned.current_version(table).startswith("v000001-")
+    assert versioned.read_current(spark, table).count() == 3
+    versioned.write_version(spark.range(4), table)
+    assert versioned.current_version(table).startswith("v000003-")
