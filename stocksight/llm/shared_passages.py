@@ -2,8 +2,8 @@
 
 Every string of ``length`` bytes belongs to the smallest hash among its short
 substrings, so equal strings meet wherever they stand.  Hashes found in one
-document only are settled by counting.  The text around the others goes to
-the shard of its hash, where a suffix array by induced sorting puts equal
+document only are settled by counting, and so are whole copies of an earlier
+document.  The text around the other hashes goes to the shard of its hash, where a suffix array by induced sorting puts equal
 strings next to each other and finds the earliest document with each.
 """
 
@@ -13,19 +13,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stocksight.llm.induced_sort import sorted_suffixes
-from stocksight.llm.storage import batch_of, documents_of, id_and_text, in_blocks
+from stocksight.llm.storage import batch_of, documents_of, id_and_text, in_blocks, stored
 
 SUBSTRING = 20           # bytes per hashed substring
 GROUP_BYTES = 256 << 10  # texts hashed at a time
 LONGEST_PIECE = 4096     # strings per piece
+COPIES = -1              # the partition number of answers that list whole copies
 _KEYS = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()),
                    ("repeated", pa.binary())])
 _PIECES = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("text", pa.binary()),
                      ("lengths", pa.binary()), ("firsts", pa.binary()), ("piece", pa.binary()),
                      ("doc", pa.binary()), ("number", pa.binary()), ("start", pa.binary())])
+_DIGESTS = pa.schema([("block", pa.int64()), ("number", pa.int32()), ("doc", pa.int64()),
+                      ("size", pa.int32()), ("digest", pa.binary())])
 _SPANS = pa.schema([("block", pa.int64()), ("number", pa.binary()), ("start", pa.binary()),
                     ("end", pa.binary())])
 _KEPT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
@@ -155,7 +161,7 @@ def first_owners(texts: list[bytes], firsts: np.ndarray, length: int,
     starts = ends - sizes - 1
     counts = sizes - length + 1
     # The number of each place's string, or -1 where the rest of the text is too short.
-    string = np.full(len(text), -1, np.int64)
+    string = np.full(len(text), -1, np.int32)
     places = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     places += np.repeat(starts, counts)
     string[places] = np.arange(len(places))
@@ -198,9 +204,10 @@ def _covered(group: pa.Table, length: int) -> pa.Table:
     rows = []
     for row in group.to_pylist():
         sizes = np.frombuffer(row["lengths"], np.uint32).tolist()
+        text = zstandard.decompress(row["text"])
         numbers, at = [], 0
         for size, first in zip(sizes, np.frombuffer(row["firsts"], np.int64).tolist(), strict=True):
-            piece = row["text"][at:at + size]
+            piece = text[at:at + size]
             at += size
             number = known.setdefault(piece, len(texts))
             if number == len(texts):
@@ -248,7 +255,7 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     if length < SUBSTRING + 8:
         raise ValueError(f"length must be {SUBSTRING + 8} or more")
     blocks = in_blocks(id_and_text(docs, id_col, text_col))
-    parts = max(16, min(4096, 2 * blocks.count()))
+    parts = max(16, min(4096, 8 * blocks.count()))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -257,6 +264,15 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 if len(key):
                     yield batch_of(_KEYS, list(zip(*_Keys(number, key, parts).rows(block), strict=True)))
 
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, packed in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                rows = [(block, i, doc, len(text), xxhash.xxh3_128_digest(text))
+                        for i, (doc, text) in enumerate(documents_of(packed.as_py()))
+                        if len(text) >= length]
+                if rows:
+                    yield batch_of(_DIGESTS, list(zip(*rows, strict=True)))
+
     def pieces(documents: pa.Table, answers: pa.Table) -> pa.Table:
         if not documents.num_rows or not answers.num_rows:
             return _PIECES.empty_table()
@@ -265,11 +281,15 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         number, first, end, key = pieces_of(list(texts), length)
         own = _Keys(number, key, parts)
         wanted = np.zeros(len(own.distinct), bool)
-        for part, flags in zip(answers.column("part").to_pylist(),
-                               answers.column("repeated").to_pylist(), strict=True):
+        whole = np.ones(len(texts), bool)
+        for part, copies, flags in zip(*(answers.column(c).to_pylist() for c in (
+                "part", "keys", "repeated")), strict=True):
+            if part == COPIES:
+                whole[np.frombuffer(copies, np.uint32)] = False
+                continue
             a, b = own.cuts[part], own.cuts[part + 1]
             wanted[a:b] = np.unpackbits(np.frombuffer(flags, np.uint8), count=b - a)
-        at = np.flatnonzero(wanted[own.place])
+        at = np.flatnonzero(wanted[own.place] & whole[number])
         at = at[np.argsort(own.part[at], kind="stable")]
         cuts = np.searchsorted(own.part[at], np.arange(parts + 1))
         rows = []
@@ -283,7 +303,7 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
             doc = ids[number[mine]]
             least = np.full(len(known), np.iinfo(np.int64).max)
             np.minimum.at(least, piece, doc)
-            rows.append((part, block, b"".join(known), np.fromiter(map(len, known), np.uint32).tobytes(),
+            rows.append((part, block, zstandard.compress(b"".join(known)), np.fromiter(map(len, known), np.uint32).tobytes(),
                          least.tobytes(), piece.tobytes(), doc.astype(np.int64).tobytes(),
                          number[mine].astype(np.uint32).tobytes(),
                          first[mine].astype(np.uint32).tobytes()))
@@ -320,12 +340,25 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
             batches.append(batch_of(_KEPT, list(zip(*out, strict=True))))
         return pa.Table.from_batches(batches, _KEPT)
 
+    def listed(group: pa.Table) -> pa.Table:
+        number, size = (group.column(c).to_numpy().astype(np.uint32) for c in ("number", "size"))
+        return pa.Table.from_batches([batch_of(_SPANS, [
+            [group.column("block")[0].as_py()], [number.tobytes()],
+            [np.zeros(len(size), np.uint32).tobytes()], [size.tobytes()]])])
+
+    spans_of = "block long, number binary, start binary, end binary"
+    texts = stored(blocks.mapInArrow(
+        digests, "block long, number int, doc long, size int, digest binary"), "digests")
+    earliest = texts.groupBy("digest").agg(F.min("doc").alias("first"), F.count("*").alias("n"))
+    copies = stored(texts.join(earliest.where("n > 1"), "digest").where("doc > first").select(
+        "block", "number", "size").groupBy("block").applyInArrow(listed, spans_of), "copies")
     repeated = blocks.mapInArrow(keys, "part int, block long, keys binary, repeated binary").groupBy(
         "part").applyInArrow(_repeated_keys, "part int, block long, keys binary, repeated binary")
+    repeated = repeated.union(copies.select(F.lit(COPIES), "block", "number", F.lit(b"")))
     shards = blocks.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(
         pieces, "part int, block long, text binary, lengths binary, firsts binary, piece binary, "
                 "doc binary, number binary, start binary")
     spans = shards.groupBy("part").applyInArrow(
-        lambda group: _covered(group, length), "block long, number binary, start binary, end binary")
+        lambda group: _covered(group, length), spans_of).union(copies)
     return blocks.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
