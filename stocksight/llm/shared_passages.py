@@ -255,7 +255,7 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     if length < SUBSTRING + 8:
         raise ValueError(f"length must be {SUBSTRING + 8} or more")
     blocks = in_blocks(id_and_text(docs, id_col, text_col))
-    parts = max(16, min(4096, 8 * blocks.count()))
+    parts = max(16, min(4096, 4 * blocks.count()))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -320,7 +320,8 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
             base = offsets[np.frombuffer(number, np.uint32)]
             np.add.at(change, base + np.frombuffer(start, np.uint32), 1)
             np.add.at(change, base + np.frombuffer(end, np.uint32), -1)
-        covered = np.cumsum(change[:-1]) > 0
+        covered = np.cumsum(change, out=change) > 0
+        del change
         out, size = [], 0
         batches = []
         for (doc_id, text), a in zip(rows, offsets.tolist(), strict=True):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stocksight.session import fresh_dir, ship_package
 
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 16 << 20
 BLOCK_SCHEMA = "block long, documents binary"
 
 
