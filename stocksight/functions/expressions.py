@@ -65,12 +65,14 @@ def line_amount(quantity, price) -> Column:
     """Exact product of a quantity and a price, both scale-9 decimals.
 
     Multiplying two ``decimal(19,9)`` values would need 39 digits, so Spark
-    would drop the last fractional digit.  Quantities on an order line stay
-    far below 10^9 packs, so narrowing the quantity to ``decimal(18,9)``
-    keeps all 18 fractional digits in a ``decimal(38,18)`` result.  A larger
-    quantity fails the cast loudly under ANSI mode instead of rounding.
+    would drop the last fractional digit.  The whole and the fractional part
+    of the quantity are multiplied separately instead; both products are
+    exact, and so is their ``decimal(38,18)`` sum.
     """
-    return _col(quantity).cast("decimal(18,9)") * _col(price).cast("decimal(19,9)")
+    quantity, price = _col(quantity), _col(price).cast("decimal(19,9)")
+    whole = F.floor(quantity).cast("decimal(11,0)")
+    rest = (quantity - whole).cast("decimal(10,9)")
+    return (whole * price).cast("decimal(37,18)") + (rest * price).cast("decimal(37,18)")
 
 
 def exact_difference(a, b, scale: int) -> Column:

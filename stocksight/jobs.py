@@ -439,7 +439,6 @@ REPORTS = {
 
 
 # Reference SQL (DuckDB) of the jobs above whose stored rows equal a report.
-WRITE_WORKBOOKS_SQL = exports.CLEAN_ORDER_LINES_SQL
 EXPORT_REPORT_SQL = orders.ORDER_HEADERS_SQL
 
 

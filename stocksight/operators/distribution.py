@@ -103,7 +103,7 @@ def kernel_density(df: DataFrame, col: str, bins: int,
     counts = value_counts(df, col)
     n, total, lo, hi = counts.agg(F.sum("c"), F.sum(F.col("c") * F.col("x")),
                                   F.min("x"), F.max("x")).first()
-    if not n or n < 2:
+    if not n or n < 2 or lo == hi:
         return spark.createDataFrame([], DENSITY_SCHEMA)
     mean = total / n
     m2 = counts.agg(F.sum(F.col("c") * F.pow(F.col("x") - F.lit(mean), 2))).first()[0]

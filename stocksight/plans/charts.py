@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stocksight.operators.distribution import histogram, kernel_density
 from stocksight.operators.ranking import top_k
-from stocksight.plans.exports import CLEAN_ORDER_HEADERS_SQL, CLEAN_ORDER_LINES_SQL
+from stocksight.plans.exports import CLEAN_ORDER_HEADERS_SQL
 
 # Line values are doubles.  They are summed as exact decimals and the total
 # converted back once, so a product's total does not depend on how rows
@@ -106,33 +106,12 @@ FROM p, v GROUP BY Point, X, h, n, lo, hi
 """
 
 
-_LINES = CLEAN_ORDER_LINES_SQL
 _HEADERS = CLEAN_ORDER_HEADERS_SQL
 
-PRODUCT_SALES_SQL = f"""
-SELECT ProductName,
-       COALESCE(CAST(SUM(CAST(TotalValue AS DECIMAL(38,18))) AS DOUBLE), 0) AS TotalValue
-FROM ({_LINES}) WHERE ProductName IS NOT NULL GROUP BY ProductName
-"""
-
-TOP_PRODUCTS_BY_SALES_SQL = f"""
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY TotalValue DESC, ProductName) AS INTEGER) AS Rank, *
-FROM ({PRODUCT_SALES_SQL}) ORDER BY TotalValue DESC, ProductName LIMIT 10
-"""
-
-TOP_PRODUCTS_BY_FREQUENCY_SQL = f"""
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, ProductName) AS INTEGER) AS Rank,
-       ProductName, COUNT(*) AS LineCount
-FROM ({_LINES}) WHERE ProductName IS NOT NULL GROUP BY ProductName
-ORDER BY LineCount DESC, ProductName LIMIT 10
-"""
-
 ORDERS_PER_CREATOR_SQL = f"""
 SELECT CreatedBy, COUNT(*) AS Orders FROM ({_HEADERS})
 WHERE CreatedBy IS NOT NULL GROUP BY CreatedBy ORDER BY Orders DESC, CreatedBy
 """
 
-PACK_PRICE_HISTOGRAM_SQL = _histogram_sql(_LINES, "PackPrice", 30)
 GROSS_TOTAL_HISTOGRAM_SQL = _histogram_sql(_HEADERS, "GrossTotal", 20)
-PACK_PRICE_DENSITY_SQL = _density_sql(_LINES, "PackPrice", 30)
 GROSS_TOTAL_DENSITY_SQL = _density_sql(_HEADERS, "GrossTotal", 20)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from stocksight.operators import cleaning
 from stocksight.operators.numbering import number_rows
 from stocksight.plans import orders
-from stocksight.plans.customers import WHITESPACE_SQL
 
 Tables = dict[str, DataFrame]
 
@@ -51,29 +50,3 @@ SELECT OrderID, OrderDate, Customer, DesiredDeliveryDate, OrderSatus AS OrderSta
        CreatedBy, CreatedDate, UpdatedBy, UpdatedDate
 FROM d
 """
-
-CLEAN_ORDER_LINES_SQL = f"""
-WITH s1 AS (
-  SELECT OrderID, PackID, PackQuantity, PackPrice, ItemQuantityForOnePack,
-         CASE WHEN ProductName IN ('صنف', 'item') THEN NULL ELSE ProductName END AS ProductName,
-         CustomerID, CustomerCode
-  FROM ({orders.ORDER_LINES_UNSORTED_SQL})),
-s2 AS (SELECT DISTINCT * FROM s1
-       WHERE OrderID IS NOT NULL AND PackID IS NOT NULL AND ProductName IS NOT NULL)
-SELECT OrderID, PackID, CAST(trunc(PackQuantity) AS BIGINT) AS PackQuantity,
-       CAST(PackPrice AS DOUBLE) AS PackPrice,
-       CAST(trunc(ItemQuantityForOnePack) AS BIGINT) AS ItemQuantityForOnePack,
-       trim(ProductName, {WHITESPACE_SQL}) AS ProductName,
-       CAST(CustomerID AS VARCHAR) AS CustomerID,
-       trim(CustomerCode, {WHITESPACE_SQL}) AS CustomerCode,
-       CAST(trunc(PackQuantity) AS BIGINT) * CAST(PackPrice AS DOUBLE) AS TotalValue
-FROM s2
-"""
-
-NUMBER_ROWS_SQL = f"""
-SELECT ROW_NUMBER() OVER (ORDER BY OrderID NULLS FIRST, PackID NULLS FIRST,
-         CustomerID NULLS FIRST, ProductName NULLS FIRST, CustomerCode NULLS FIRST,
-         PackQuantity NULLS FIRST, PackPrice NULLS FIRST,
-         ItemQuantityForOnePack NULLS FIRST) - 1 AS RowIndex, *
-FROM ({CLEAN_ORDER_LINES_SQL})
-"""

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from stocksight.sources.paths import filesystem
 
 SUCCESS = "_SUCCESS"
-_VERSION = re.compile(r"^v(\d{6})-[0-9a-f]{8}$")
+_VERSION = re.compile(r"^v(\d{6,})-[0-9a-f]{8}$")
 
 
 def _fs(path: str):
@@ -38,7 +38,7 @@ def _versions(table_dir: str) -> list[str]:
     infos = files.get_file_info(fs.FileSelector(base, allow_not_found=True))
     names = [i.base_name for i in infos
              if i.type == fs.FileType.Directory and _VERSION.match(i.base_name)]
-    return sorted(names, reverse=True)
+    return sorted(names, key=lambda n: (int(_VERSION.match(n).group(1)), n), reverse=True)
 
 
 def _complete(table_dir: str, name: str) -> bool:

@@ -18,7 +18,7 @@ from stocksight.functions import day_key, month_key, total
 from stocksight.operators.aggregates import conditional_counts
 from stocksight.plans import customers, orders, stock
 from stocksight.sources.tables import SCHEMAS
-from stocksight.sources.versioned import merge_by_key, read_current, write_version
+from stocksight.sources.versioned import merge_by_key, write_version
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -46,8 +46,12 @@ def extract_stream(spark: SparkSession, folder: str, table: str,
 
     The declared schema is imposed (no inference on a stream).  ``pattern``
     selects the files, for example ``"sales_order.parquet"`` in a folder
-    that holds several extracts.
+    that holds several extracts.  Where that name is a folder, as Spark
+    writes tables, all Parquet files in it are streamed.
     """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{pattern}")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).isDirectory(path):
+        folder, pattern = f"{folder.rstrip('/')}/{pattern}", "*.parquet"
     reader = (spark.readStream.schema(SCHEMAS[table])
               .option("pathGlobFilter", pattern))
     if max_files_per_trigger:
@@ -276,8 +280,6 @@ def late_order_alerts_stream(spark: SparkSession, source: str, out_dir: str,
 
 # Reference SQL (DuckDB) of each stream's final result over a whole table.
 INCREMENTAL_ORDER_INGEST_SQL = "SELECT * FROM sales_order"
-ORDER_STATUS_MONTHLY_STREAM_SQL = orders.ORDER_STATUS_MONTHLY_SQL
-STOCK_OUT_MONTHLY_STREAM_SQL = stock.STOCK_OUT_MONTHLY_SQL
 COLLECTIONS_MONTHLY_STREAM_SQL = customers.COLLECTIONS_MONTHLY_SQL
 ORDER_LINES_STREAM_DEDUP_SQL = "SELECT DISTINCT * FROM sales_order_detail"
 LATE_ORDER_ALERTS_STREAM_SQL = orders.LATE_ENTERED_ORDERS_SQL

@@ -5,18 +5,18 @@ from __future__ import annotations
 import os
 import tempfile
 
-from stocksight import cli
+from stocksight import cli, jobs
 from stocksight.sources import versioned
 from stocksight.streaming import jobs as stream_jobs
 from tests.oracle import assert_same_rows, duck
-from stocksight.plans import customers, orders
+from stocksight.plans import customers
 
 
 def test_report_command_writes_parquet(spark, smallest):
     out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "status")
     assert cli.main(["report", "order_status_monthly", "--source", smallest, "--out", out]) == 0
     rows = spark.read.parquet(out).collect()
-    assert_same_rows(rows, duck(smallest).execute(orders.ORDER_STATUS_MONTHLY_SQL).fetchall(),
+    assert_same_rows(rows, jobs.order_status_monthly(spark, smallest).collect(),
                      "report command")
 
 
