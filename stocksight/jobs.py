@@ -536,4 +536,18 @@ REPORTS.update({
     "order_lead_time_monthly": order_lead_time_monthly,
     "pack_sales_vs_stock_out_monthly": pack_sales_vs_stock_out_monthly,
     "top_order_takers_monthly": top_order_takers_monthly,
+    "order_header_latest": order_header_latest,
+    "validate_order_lines": validate_order_lines,
+    "clean_order_headers": clean_order_headers,
+    "clean_order_lines": clean_order_lines,
+    "write_workbooks": write_workbooks,
+    "load_raw_extracts": load_raw_extracts,
+    "incremental_order_ingest": incremental_order_ingest,
+    "order_header_upsert_stream": order_header_upsert_stream,
+    "order_status_monthly_stream": order_status_monthly_stream,
+    "stock_out_monthly_stream": stock_out_monthly_stream,
+    "collections_monthly_stream": collections_monthly_stream,
+    "order_lines_stream_dedup": order_lines_stream_dedup,
+    "daily_order_intake_stream": daily_order_intake_stream,
+    "late_order_alerts_stream": late_order_alerts_stream,
 })

@@ -393,7 +393,8 @@ def _own_rows(xml, chunk: int):
         block = xml.read(chunk)
         text = tail + decoder.decode(block, final=not block)
         end = text.rfind("</row>")
-        done, tail = (text, "") if not block else (text[:end + 6], text[end + 6:])
+        cut = len(text) if not block else end + 6 if end >= 0 else 0  # 0: the row goes on
+        done, tail = text[:cut], text[cut:]
         for match in _ROW.finditer(done):
             row: list = []
             for letters, kind, value, inline in _OWN_CELL.findall(match.group(1)):

@@ -86,3 +86,12 @@ def test_merge_rewrites_only_touched_ranges(spark, odd):
     untouched = {p for p in before if int(p) < cut // width}
     assert untouched and all(after[p] == before[p] for p in untouched)
     assert any(after[p] != before[p] for p in after if int(p) >= cut // width)
+
+
+def test_versions_go_on_past_six_digits(spark, tmp_path):
+    table = str(tmp_path / "table")
+    for name, value in (("v999999-0123abcd", 1), ("v1000000-0123abcd", 2)):
+        spark.range(value, value + 1).write.parquet(f"{table}/{name}")
+    assert versioned.read_current(spark, table).first().id == 2
+    versioned.write_version(spark.range(3, 4), table)
+    assert versioned.read_current(spark, table).first().id == 3

@@ -103,3 +103,11 @@ def test_writer_output_is_a_valid_zip_with_header():
     workbooks.write_workbook(buf, "S", ["a", "b"], [(1, "x"), (None, "y")])
     rows = list(workbooks.iter_sheet(io.BytesIO(buf.getvalue()), "S"))
     assert rows == [["a", "b"], [1, "x"], [None, "y"]]
+
+
+def test_a_very_long_row_is_kept(spark):
+    long = [(1, "x" * 3_000_000, None, None, None, None), (2, "short", None, None, None, None)]
+    path = _fresh()
+    workbooks.write_workbooks(spark.createDataFrame(long, SCHEMA).coalesce(1), path, "S")
+    back = workbooks.read_workbooks(spark, path, SCHEMA, "S").collect()
+    assert sorted(map(tuple, back)) == long
