@@ -84,8 +84,8 @@ def ship_package(spark: SparkSession) -> None:
 
     Data sources and pandas functions defined here run inside Python
     workers, which import them by module name.  Where the package is not
-    installed on the executors, a zip of it is written once per session to
-    the shared folder and added with ``addPyFile``.
+    installed on the executors, a zip of it is written once per session and
+    sent to them with ``addPyFile``.
     """
     sc = spark.sparkContext
     if getattr(sc, "_stocksight_shipped", False):

@@ -3,7 +3,8 @@
 Each source table arrives as a Parquet extract.  Loading checks every
 table against its declared schema *before* anything is written, so a bad
 extract stops the job with an error naming the table and leaves the store
-untouched; then each table is stored unchanged in its own folder.
+untouched; then each table is stored unchanged in its own folder, as that
+folder's next version, so a load can be repeated.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocksight.sources.tables import SCHEMAS, check_schema, table_path
+from stocksight.sources.tables import SCHEMAS, checked_extract, table_path
+from stocksight.sources.versioned import read_current, write_version
 
 
 def load_raw_extracts(spark: SparkSession, source_dir: str, store_dir: str,
@@ -24,12 +26,12 @@ def load_raw_extracts(spark: SparkSession, source_dir: str, store_dir: str,
     result also confirms what was written.  Every row is kept, repeats
     included; nothing is cast or dropped.
     """
-    checked = {name: check_schema(spark.read.parquet(table_path(source_dir, name)),
-                                  name) for name in tables}
+    checked = {name: checked_extract(spark, table_path(source_dir, name), name)
+               for name in tables}
     store_dir = store_dir.rstrip("/")
     for name, df in checked.items():
-        df.write.parquet(f"{store_dir}/{name}")
-    counts = [spark.read.schema(SCHEMAS[name]).parquet(f"{store_dir}/{name}")
+        write_version(df, f"{store_dir}/{name}")
+    counts = [read_current(spark, f"{store_dir}/{name}", SCHEMAS[name])
               .agg(F.count(F.lit(1)).alias("Rows"))
               .select(F.lit(name).alias("TableName"), "Rows")
               for name in checked]

@@ -8,10 +8,14 @@ identifiers ``bigint`` and small codes ``int``.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from stocksight.session import ship_package
+from stocksight.sources.versioned import current_path
+
 MONEY = T.DecimalType(19, 9)
 TS = T.TimestampNTZType()
 ID = T.LongType()
@@ -71,7 +75,14 @@ def check_schema(df: DataFrame, name: str,
     is cast or dropped silently.  Extra columns are left out of the result.
     """
     schema = schema or SCHEMAS[name]
-    actual = {f.name: f.dataType for f in df.schema.fields}
+    problems = _problems(df.schema, schema)
+    if problems:
+        raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
+    return df.select(*[f.name for f in schema.fields])
+
+
+def _problems(found: T.StructType, schema: T.StructType) -> list[str]:
+    actual = {f.name: f.dataType for f in found.fields}
     problems = []
     for field in schema.fields:
         if field.name not in actual:
@@ -80,9 +91,7 @@ def check_schema(df: DataFrame, name: str,
             problems.append(
                 f"column {field.name} is {actual[field.name].simpleString()}, "
                 f"declared {field.dataType.simpleString()}")
-    if problems:
-        raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
-    return df.select(*[f.name for f in schema.fields])
+    return problems
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -104,18 +113,59 @@ def _stamp(path: str) -> tuple[str, int] | None:
         return None
 
 
+def _odd_files(files: DataFrame, schema: T.StructType) -> DataFrame:
+    """Files whose own columns depart from ``schema``, with the problems found."""
+    def check(batches):
+        import pandas as pd
+        import pyarrow.parquet as pq
+        from pyspark.sql.pandas.types import from_arrow_schema
+        from stocksight.sources.paths import filesystem
+        for batch in batches:
+            found = []
+            for path in batch["path"]:
+                store, local = filesystem(path)
+                with store.open_input_file(local) as handle:
+                    arrow = pq.read_schema(handle)
+                problems = _problems(from_arrow_schema(arrow, prefer_timestamp_ntz=True), schema)
+                if problems:
+                    found.append((path, "; ".join(problems)))
+            yield pd.DataFrame(found, columns=["path", "problems"])
+    return files.mapInPandas(check, "path string, problems string")
+
+
+def checked_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read the extract at ``path`` once every file of it fits the schema.
+
+    Spark takes a folder's schema from one of its files and fills columns
+    that another file lacks with NULL, so the files' own footers are read,
+    in parallel.
+    """
+    df = check_schema(spark.read.parquet(path), name)
+    files = [unquote(f) for f in df.inputFiles()]
+    if len(files) > 1:
+        ship_package(spark)
+        slices = min(len(files), 1_000)
+        paths = spark.createDataFrame([(f,) for f in files], "path string").repartition(slices)
+        odd = _odd_files(paths, SCHEMAS[name]).first()
+        if odd:
+            raise SchemaMismatch(f"table {name}: {odd.problems} in {odd.path}")
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one extract from ``base_dir`` and check it against its schema.
 
-    The first read of an extract infers its schema from the file footer and
-    checks it; later reads of the unchanged extract pass the declared
-    schema directly and skip the inference.
+    ``base_dir`` holds ``<table>.parquet`` or is a store filled by
+    ``load_raw_extracts``.  The first read of an extract checks its files;
+    later reads of the unchanged extract pass the declared schema directly.
     """
     path = table_path(base_dir, name)
     stamp = _stamp(path)
+    if stamp is None:
+        path = current_path(f"{base_dir.rstrip('/')}/{name}") or path
     if stamp is not None and stamp in _VERIFIED:
         return spark.read.schema(SCHEMAS[name]).parquet(path)
-    df = check_schema(spark.read.parquet(path), name)
+    df = checked_extract(spark, path, name)
     if stamp is not None:
         _VERIFIED.add(stamp)
     return df

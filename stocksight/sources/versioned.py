@@ -61,6 +61,17 @@ def current_version(table_dir: str) -> str | None:
     return None
 
 
+def current_path(table_dir: str) -> str | None:
+    """Folder of the current version, readable by any tool; None without one."""
+    name = current_version(table_dir)
+    return None if name is None else f"{table_dir.rstrip('/')}/{name}"
+
+
+def next_path(table_dir: str) -> str:
+    """Folder for the next version of ``table_dir``."""
+    return f"{table_dir.rstrip('/')}/{_next_name(table_dir)}"
+
+
 def _next_name(table_dir: str) -> str:
     names = _versions(table_dir)
     number = int(_VERSION.match(names[0]).group(1)) + 1 if names else 1
@@ -69,8 +80,7 @@ def _next_name(table_dir: str) -> str:
 
 def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet") -> str:
     """Store ``df`` as the next version of ``table_dir``, current once complete."""
-    table_dir = table_dir.rstrip("/")
-    path = f"{table_dir}/{_next_name(table_dir)}"
+    path = next_path(table_dir)
     df.write.format(fmt).save(path)
     return path
 
@@ -79,13 +89,13 @@ def read_current(spark: SparkSession, table_dir: str,
                  schema: T.StructType | None = None,
                  fmt: str = "parquet") -> DataFrame | None:
     """The current version of ``table_dir``; None when nothing was stored."""
-    name = current_version(table_dir)
-    if name is None:
+    path = current_path(table_dir)
+    if path is None:
         return None
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(f"{table_dir.rstrip('/')}/{name}")
+    return reader.load(path)
 
 
 # Partitioned tables: a version rewrites only some partitions.

@@ -39,13 +39,14 @@ from pyspark.sql.datasource import (DataSource, DataSourceReader,
                                     DataSourceWriter, InputPartition,
                                     WriterCommitMessage)
 
+from stocksight.sources.versioned import SUCCESS, current_path
+
 FORMAT = "xlsx"
-# Application name recorded in workbooks this module writes; their sheets
-# have a fixed cell layout that the reader parses on a fast path.
-APP_NAME = "stocksight"
 # A worksheet holds 1,048,576 rows; one is the header.
 MAX_DATA_ROWS = 1_048_575
 EXCEL_EPOCH = dt.datetime(1899, 12, 30)
+MICROSECOND = dt.timedelta(microseconds=1)
+DAY = 86_400_000_000
 
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -129,16 +130,15 @@ def _workbook_xml(sheet_name: str) -> str:
     return ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
             '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
             'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
-            f'<fileVersion appName="{APP_NAME}"/>'
             f'<sheets><sheet name="{escape(sheet_name, {chr(34): "&quot;"})}" sheetId="1" r:id="rId1"/>'
             '</sheets></workbook>')
 
 
-def _serial(value: dt.datetime | dt.date) -> float:
+def _serial(value: dt.datetime | dt.date) -> decimal.Decimal:
+    """Days since the spreadsheet epoch, precise to the microsecond."""
     if not isinstance(value, dt.datetime):
         value = dt.datetime(value.year, value.month, value.day)
-    delta = value - EXCEL_EPOCH
-    return delta.days + (delta.seconds + delta.microseconds / 1e6) / 86400.0
+    return decimal.Decimal((value - EXCEL_EPOCH) // MICROSECOND) / DAY
 
 
 def _cell(ref: str, value) -> str:
@@ -155,9 +155,9 @@ def _cell(ref: str, value) -> str:
     if isinstance(value, decimal.Decimal):
         return f'<c r="{ref}"><v>{format(value, "f")}</v></c>'
     if isinstance(value, dt.datetime):
-        return f'<c r="{ref}" s="1"><v>{repr(_serial(value))}</v></c>'
+        return f'<c r="{ref}" s="1"><v>{_serial(value)}</v></c>'
     if isinstance(value, dt.date):
-        return f'<c r="{ref}" s="2"><v>{repr(_serial(value))}</v></c>'
+        return f'<c r="{ref}" s="2"><v>{_serial(value)}</v></c>'
     return _text_cell(ref, str(value))
 
 
@@ -352,8 +352,7 @@ class _SheetParser:
         elif not text:
             val = None
         elif kind == "n":
-            raw = "".join(text).strip()
-            val = int(raw) if _INTEGER.fullmatch(raw) else float(raw)
+            val = _number("".join(text))
         elif kind == "s":
             val = self.strings[int("".join(text))]
         elif kind in ("str", "e"):
@@ -368,68 +367,16 @@ class _SheetParser:
         row.append(val)
 
 
-_INTEGER = re.compile(r"-?\d+")
-
-
-_ROW = re.compile(r'<row r="\d+">(.*?)</row>', re.S)
-_OWN_CELL = re.compile(
-    r'<c r="([A-Z]+)\d+"(?: s="\d+")?(?: t="(\w+)")?>'
-    r'(?:<v>([^<]*)</v>|<is><t xml:space="preserve">([^<]*)</t></is>)</c>')
-
-
-def _unescape(text: str) -> str:
-    if "&" in text:
-        text = text.replace("&lt;", "<").replace("&gt;", ">").replace("&amp;", "&")
-    return _decode_text(text)
-
-
-def _own_rows(xml, chunk: int):
-    """Rows of a sheet this module wrote, parsed with its known layout."""
-    import codecs
-    decoder = codecs.getincrementaldecoder("utf-8")()
-    columns: dict[str, int] = {}
-    tail = ""
-    while True:
-        block = xml.read(chunk)
-        text = tail + decoder.decode(block, final=not block)
-        end = text.rfind("</row>")
-        cut = len(text) if not block else end + 6 if end >= 0 else 0  # 0: the row goes on
-        done, tail = text[:cut], text[cut:]
-        for match in _ROW.finditer(done):
-            row: list = []
-            for letters, kind, value, inline in _OWN_CELL.findall(match.group(1)):
-                col = columns.get(letters)
-                if col is None:
-                    col = columns[letters] = _column_index(letters)
-                while len(row) < col:
-                    row.append(None)
-                if kind == "inlineStr":
-                    row.append(_unescape(inline))
-                elif kind == "b":
-                    row.append(value.strip() == "1")
-                else:
-                    row.append(int(value) if _INTEGER.fullmatch(value) else float(value))
-            yield row
-        if not block:
-            break
-
-
 def iter_sheet(stream, sheet=0, chunk: int = 1 << 20):
     """Yield each row of a sheet as a list of raw cell values.
 
-    A value is a str (text), float/int (number), bool, or None for an
-    empty cell; skipped cells are filled with None.  The sheet XML is
-    parsed incrementally, so memory stays bounded by one chunk of rows.
-    Workbooks written by this module take a regular-expression fast path;
-    any other workbook goes through a general XML event parser.
+    A value is a str (text), Decimal (number, all digits kept), bool, or
+    None for an empty cell; skipped cells are filled with None.  The sheet
+    XML is parsed incrementally, so memory stays bounded by one chunk of
+    rows, or one row where a row is longer.
     """
     with zipfile.ZipFile(stream) as zf:
-        own = f'appName="{APP_NAME}"'.encode() in zf.read("xl/workbook.xml")
         path = _sheet_path(zf, sheet)
-        if own:
-            with zf.open(path) as xml:
-                yield from _own_rows(xml, chunk)
-            return
         handler = _SheetParser(_shared_strings(zf))
         with zf.open(path) as xml:
             while True:
@@ -441,55 +388,60 @@ def iter_sheet(stream, sheet=0, chunk: int = 1 << 20):
                     break
 
 
+# Enough digits for any decimal column.
+_EXACT = decimal.Context(prec=80)
+
+
+def _number(v) -> decimal.Decimal | None:
+    """A number cell, or text that holds a number."""
+    if isinstance(v, str):
+        try:
+            v = decimal.Decimal(v.strip())
+        except decimal.InvalidOperation:
+            return None
+    return v if isinstance(v, decimal.Decimal) else None
+
+
 def _to_int(v, bits):
-    if isinstance(v, bool):
-        return None
-    if isinstance(v, float):
-        v = int(v) if v.is_integer() else None
-    elif isinstance(v, str):
-        v = int(v.strip()) if re.fullmatch(r"\s*-?\d+\s*", v) else None
-    if v is None or not -(1 << (bits - 1)) <= v < (1 << (bits - 1)):
+    v = _number(v)
+    if v is None or not v.is_finite() or not -(1 << (bits - 1)) <= v < (1 << (bits - 1)):
         return None
-    return v
+    return int(v) if v == int(v) else None
 
 
 def _to_float(v):
-    if isinstance(v, bool):
-        return None
-    try:
-        return float(v)
-    except (TypeError, ValueError):
-        return None
+    v = _number(v)
+    return None if v is None else float(v)
 
 
 def _to_decimal(v, t: T.DecimalType):
-    if isinstance(v, bool):
-        return None
-    try:
-        d = decimal.Decimal(str(v).strip())
-    except decimal.InvalidOperation:
+    v = _number(v)
+    if v is None or not v.is_finite() or abs(v) >= decimal.Decimal(10) ** (t.precision - t.scale):
         return None
-    if not d.is_finite():
-        return None
-    q = d.quantize(decimal.Decimal(1).scaleb(-t.scale), rounding=decimal.ROUND_HALF_UP)
+    q = v.quantize(decimal.Decimal(1).scaleb(-t.scale), decimal.ROUND_HALF_UP, _EXACT)
     return q if len(q.as_tuple().digits) <= t.precision else None
 
 
 def _to_timestamp(v):
-    if isinstance(v, (int, float)) and not isinstance(v, bool):
-        return EXCEL_EPOCH + dt.timedelta(days=float(v))
-    if isinstance(v, str):
-        try:
-            return dt.datetime.fromisoformat(v.strip())
-        except ValueError:
-            return None
-    return None
+    try:
+        if isinstance(v, decimal.Decimal):
+            return EXCEL_EPOCH + int((v * DAY).to_integral_value()) * MICROSECOND
+        return dt.datetime.fromisoformat(v.strip()) if isinstance(v, str) else None
+    except (ValueError, OverflowError, decimal.InvalidOperation):
+        return None
+
+
+def _to_text(v):
+    """Text as stored; a number as its shortest double or, if longer, all its digits."""
+    if isinstance(v, decimal.Decimal):
+        whole = v == v.to_integral_value()
+        return str(v) if whole or len(v.as_tuple().digits) > 17 else repr(float(v))
+    return str(v).lower() if isinstance(v, bool) else v
 
 
 def _converter(t: T.DataType):
     if isinstance(t, T.StringType):
-        return lambda v: v if isinstance(v, str) or v is None else (
-            str(v).lower() if isinstance(v, bool) else str(v))
+        return _to_text
     if isinstance(t, T.LongType):
         return lambda v: _to_int(v, 64)
     if isinstance(t, (T.IntegerType,)):
@@ -551,8 +503,6 @@ class _Reader(DataSourceReader):
             names = [h.strip() if isinstance(h, str) else h for h in header]
             where = [names.index(f.name) if f.name in names else None for f in fields]
             for row in rows:
-                if not any(v is not None for v in row):
-                    continue
                 yield tuple(
                     None if i is None or i >= len(row) or row[i] is None
                     else conv(row[i]) for i, conv in zip(where, convert))
@@ -599,12 +549,21 @@ class _Writer(DataSourceWriter):
 
     def commit(self, messages):
         filesystem, base = _filesystem(self.path)
+        if not any(message.staged for message in messages):  # no rows: a header alone
+            staging = _filesystem(self._staging())[1]
+            filesystem.create_dir(staging, recursive=True)
+            target = f"{staging}/part-00000-000-{self.job[:8]}-a0.xlsx"
+            with filesystem.open_output_stream(target) as out:
+                write_workbook(out, self.sheet, self.header, [])
+            messages = [_Written([target])]
         for message in messages:
             for staged in message.staged:
                 name = staged.rsplit("/", 1)[1]
                 final = name.rsplit("-a", 1)[0] + ".xlsx"
                 filesystem.move(staged, f"{base}/{final}")
         filesystem.delete_dir(_filesystem(self._staging())[1])
+        with filesystem.open_output_stream(f"{base}/{SUCCESS}"):
+            pass  # an empty marker: all workbooks are in place
 
     def abort(self, messages):
         # Only this write's own staging folder is removed.
@@ -664,8 +623,9 @@ def read_workbooks(spark: SparkSession, path: str, schema: T.StructType,
 
     The first row of the chosen sheet names the columns (matched after
     trimming surrounding spaces); empty cells and cells that do not fit
-    their declared type are NULL.
+    their declared type are NULL, and a blank row gives a row of NULLs.
+    Where ``path`` holds versions of an export, the current one is read.
     """
     register(spark)
     return (spark.read.format(FORMAT).schema(schema)
-            .option("sheet", str(sheet)).load(path))
+            .option("sheet", str(sheet)).load(current_path(path) or path))

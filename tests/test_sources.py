@@ -29,6 +29,25 @@ def test_load_raw_extracts_checks_before_writing(spark, smallest):
     assert not os.path.exists(store)
 
 
+def test_every_file_of_an_extract_is_checked(spark, smallest):
+    folder = os.path.join(_tmp(), "customer_payment.parquet")
+    payments = read_table(spark, smallest, "customer_payment")
+    payments.write.parquet(folder)
+    payments.repartition(3).write.mode("append").parquet(folder)
+    whole = read_table(spark, os.path.dirname(folder), "customer_payment")
+    assert whole.count() == 2 * payments.count()
+    payments.drop("AppliedAmount").coalesce(1).write.mode("append").parquet(folder)
+    with pytest.raises(SchemaMismatch, match="customer_payment.*AppliedAmount"):
+        read_table(spark, os.path.dirname(folder), "customer_payment")
+
+
+def test_a_load_can_be_repeated_and_feeds_reports(spark, smallest):
+    store = os.path.join(_tmp(), "store")
+    for _ in range(2):
+        extracts.load_raw_extracts(spark, smallest, store, ("pack", "item"))
+    assert read_table(spark, store, "pack").count() == read_table(spark, smallest, "pack").count()
+
+
 def test_load_raw_extracts_counts(spark, smallest):
     from tests.oracle import duck
     rows = dict(map(tuple, extracts.load_raw_extracts(

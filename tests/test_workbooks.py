@@ -25,7 +25,7 @@ ROWS = [
     (1, "منتج تجريبي", 54.12, Decimal("0.000000000"), dt.datetime(2024, 1, 5, 10, 30), True),
     (2, "  padded\t", -0.1, Decimal("-12.345678901"), dt.datetime(1999, 12, 31, 0, 0), False),
     (3, "ctl\x1cchar _x0041_ cr\rlf", 1e-300, None, None, None),
-    (4, "", None, Decimal("123456789.5"), dt.datetime(2024, 2, 29, 23, 59, 59), True),
+    (4, "", None, Decimal("1234567890.123456789"), dt.datetime(2024, 2, 29, 23, 59, 59, 999_999), True),
     (9_007_199_254_740_993, None, 3.141592653589793, Decimal("1"), None, False),
 ]
 
@@ -42,6 +42,17 @@ def test_round_trip_keeps_values(spark):
     assert sorted(map(tuple, back), key=lambda r: r[0]) == sorted(ROWS, key=lambda r: r[0])
 
 
+def test_blank_rows_and_empty_results_are_kept(spark):
+    blank = spark.createDataFrame([(None,) * 6, (1, "x", None, None, None, None)], SCHEMA)
+    path, empty = _fresh(), _fresh()
+    workbooks.write_workbooks(blank.coalesce(1), path)
+    assert workbooks.read_workbooks(spark, path, SCHEMA).count() == 2
+    workbooks.write_workbooks(blank.limit(0), empty)
+    (book,) = workbooks.list_workbooks(empty)
+    with open(book, "rb") as stream:
+        assert list(workbooks.iter_sheet(stream)) == [SCHEMA.names]
+
+
 def test_row_limit_starts_new_files(spark):
     df = spark.createDataFrame([(i, f"n{i}", float(i), None, None, None)
                                 for i in range(25)], SCHEMA).coalesce(1)
