@@ -22,6 +22,7 @@ import sys
 from stocksight import jobs, streaming
 from stocksight.session import build_session
 from stocksight.sources.tables import read_table
+from stocksight.sources.versioned import current_path
 
 # Streams and the static tables each needs besides its landing folder.
 STREAMS = {
@@ -60,6 +61,8 @@ def _parser() -> argparse.ArgumentParser:
     e.add_argument("name", choices=sorted(jobs.REPORTS))
     e.add_argument("--source", required=True)
     e.add_argument("--out", required=True)
+    e.add_argument("--format", choices=("parquet", "xlsx"), default="parquet",
+                   help="Parquet files or spreadsheet workbooks")
     ld = sub.add_parser("load", help="check every extract and store it")
     ld.add_argument("--source", required=True)
     ld.add_argument("--out", required=True)
@@ -85,7 +88,8 @@ def main(argv: list[str] | None = None) -> int:
         df = jobs.REPORTS[args.name](spark, args.source, **_params(args.param))
         df.write.parquet(args.out)
     elif args.command == "export":
-        jobs.export_report(spark, args.source, args.name, args.out)
+        jobs.export_report(spark, args.source, args.name, args.out, args.format)
+        print(current_path(f"{args.out}/{args.name}"))
     elif args.command == "load":
         jobs.load_raw_extracts(spark, args.source, args.out).show(truncate=False)
     else:

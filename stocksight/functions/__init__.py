@@ -1,7 +1,7 @@
 """Column expressions used across the library."""
 
 __all__ = [
-    "AMOUNT_TYPE", "TOTAL_TYPE", "UNICODE_WHITESPACE", "case_when",
+    "AMOUNT_TYPE", "TOTAL_TYPE", "UNICODE_WHITESPACE",
     "coerce_timestamp", "day_key", "exact_difference", "fill_default",
     "id_to_string", "is_finite", "line_amount", "line_value", "month_key",
     "parse_price", "round_money", "strip_text", "total", "truncate_to_int",
@@ -11,7 +11,6 @@ from stocksight.functions.expressions import (
     AMOUNT_TYPE,
     TOTAL_TYPE,
     UNICODE_WHITESPACE,
-    case_when,
     coerce_timestamp,
     day_key,
     exact_difference,

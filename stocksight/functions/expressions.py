@@ -46,11 +46,6 @@ def fill_default(c, value) -> Column:
     return F.coalesce(_col(c), F.lit(value))
 
 
-def case_when(cond: Column, value) -> Column:
-    """``CASE WHEN cond THEN value END``: NULL where ``cond`` is not true."""
-    return F.when(cond, value)
-
-
 def total(c) -> Column:
     """Sum of a scale-9 decimal column as ``decimal(38,9)``.
 

@@ -2,7 +2,7 @@
 
 ``base_dir`` is the folder holding the source extracts as
 ``<table>.parquet``.  Each job reads only the tables its report needs,
-under their declared schemas, and returns the report as a lazy DataFrame.
+under their declared schemas, and returns the report as a DataFrame.
 Jobs whose report must also be stored (cleaned exports, merges, streams)
 write below the session's shared folder and return the stored rows.
 """
@@ -20,8 +20,8 @@ from stocksight.plans import (approx, charts, clusters, customers, exports, fore
 from stocksight.session import fresh_dir
 from stocksight.sources import extracts, workbooks
 from stocksight.sources.tables import SCHEMAS, read_tables
-from stocksight.sources.versioned import (PART, read_current, read_partitions,
-                                          write_partitions, write_version)
+from stocksight.sources.versioned import (PART, current_version, next_path, read_current,
+                                          read_partitions, write_partitions, write_version)
 
 STOCK_IN = ("warehouse_stock", "pack", "item", "language_text")
 STOCK_OUT = ("stock_history_arc", "stock_transaction", "pack", "item",
@@ -121,6 +121,14 @@ def customer_code_duplicates(spark, base_dir) -> DataFrame:
     return customers.customer_code_duplicates(_t(spark, base_dir, ("customer_master",)))
 
 
+def customer_retention_cohorts(spark, base_dir) -> DataFrame:
+    return customers.customer_retention_cohorts(_t(spark, base_dir, ("sales_order",)))
+
+
+def receivables_aging(spark, base_dir, as_of=None) -> DataFrame:
+    return customers.receivables_aging(_t(spark, base_dir, CUSTOMER_BOTH), as_of)
+
+
 # Orders
 
 HEADERS = ("sales_order", "account_owner", "language_text")
@@ -177,6 +185,14 @@ def late_entered_orders(spark, base_dir, days=30) -> DataFrame:
     return orders.late_entered_orders(_t(spark, base_dir, ("sales_order",)), days)
 
 
+def items_bought_together(spark, base_dir) -> DataFrame:
+    return orders.items_bought_together(_t(spark, base_dir, ("sales_order_detail", "pack")))
+
+
+def order_status_history(spark, base_dir) -> DataFrame:
+    return orders.order_status_history(_t(spark, base_dir, ("sales_order",)))
+
+
 # Cleaned exports and chart datasets
 
 def cleaned_order_lines(spark, base_dir) -> DataFrame:
@@ -247,23 +263,28 @@ def localized_product_catalog(spark, base_dir) -> DataFrame:
 
 # Stored outputs: cleaned exports, validated lines, merged headers, exports
 
-def clean_order_headers(spark, base_dir, out_dir=None, language_id=2) -> DataFrame:
-    """Export the order headers, profile the export, clean it and store it.
+def _store_cleaned(spark, raw: DataFrame, clean, out: str) -> DataFrame:
+    """Store an export, the column profile of it and its cleaned rows.
 
-    ``<out>/export`` holds the uncleaned header report, ``<out>/profile``
-    its column profile and ``<out>/cleaned`` the cleaned rows, which are
-    returned as stored.  The report's joins run once; profile and cleaning
-    both read the stored export.
+    ``<out>/export`` holds the uncleaned rows, ``<out>/profile`` their
+    column profile and ``<out>/cleaned`` the cleaned rows, which are
+    returned as stored.  The export is computed once; profile and cleaning
+    both read the stored copy.
     """
-    out = out_dir or fresh_dir(spark, "clean_order_headers")
-    write_version(orders.order_headers(_t(spark, base_dir, HEADERS), language_id,
-                                       sort=False), f"{out}/export")
-    raw = read_current(spark, f"{out}/export")
-    write_version(profiling.profile_columns(raw), f"{out}/profile")
-    write_version(cleaning.clean_order_headers(raw), f"{out}/cleaned")
+    write_version(raw, f"{out}/export")
+    stored = read_current(spark, f"{out}/export")
+    write_version(profiling.profile_columns(stored), f"{out}/profile")
+    write_version(clean(stored), f"{out}/cleaned")
     return read_current(spark, f"{out}/cleaned")
 
 
+def clean_order_headers(spark, base_dir, out_dir=None, language_id=2) -> DataFrame:
+    """Export the order headers, profile the export, clean it and store it."""
+    raw = orders.order_headers(_t(spark, base_dir, HEADERS), language_id, sort=False)
+    return _store_cleaned(spark, raw, cleaning.clean_order_headers,
+                          out_dir or fresh_dir(spark, "clean_order_headers"))
+
+
 def clean_order_lines(spark, base_dir, out_dir=None, language_id=2) -> DataFrame:
     """Clean the order line export and store it, also as 'Cleaned Data' workbooks.
 
@@ -275,10 +296,25 @@ def clean_order_lines(spark, base_dir, out_dir=None, language_id=2) -> DataFrame
     cleaned = exports.cleaned_order_lines(_t(spark, base_dir, LINES), language_id)
     write_version(cleaned, f"{out}/cleaned")
     stored = read_current(spark, f"{out}/cleaned")
-    workbooks.write_workbooks(stored, f"{out}/workbooks", "Cleaned Data")
+    workbooks.write_workbooks(stored, next_path(f"{out}/workbooks"), "Cleaned Data")
     return stored
 
 
+def clean_exported_workbooks(spark, folder, report="order_headers", out_dir=None) -> DataFrame:
+    """Clean a folder of workbooks exported from one report and store the result.
+
+    ``report`` is 'order_headers' or 'order_lines'.  The first sheets of
+    all workbooks form one table, so a row repeated in another workbook is
+    dropped too.  Besides the folders of :func:`_store_cleaned`, the
+    cleaned rows go to workbooks in ``<out>/workbooks``.
+    """
+    schema, clean, sheet = exports.EXPORTED[report]
+    out = out_dir or fresh_dir(spark, "clean_exported_workbooks")
+    cleaned = _store_cleaned(spark, workbooks.read_workbooks(spark, folder, schema), clean, out)
+    workbooks.write_workbooks(cleaned, next_path(f"{out}/workbooks"), sheet)
+    return cleaned
+
+
 def write_workbooks(spark, base_dir, out_dir=None) -> DataFrame:
     """Write the cleaned order lines as workbooks and read every row back."""
     lines = cleaned_order_lines(spark, base_dir)
@@ -295,10 +331,8 @@ def validate_order_lines(spark, base_dir, out_dir=None) -> DataFrame:
     ``quarantined`` tables are then split off that stored copy.
     """
     t = _t(spark, base_dir, ("sales_order_detail", "sales_order", "pack"))
-    accepted, quarantined = quality.validate_order_lines(t)
     out = out_dir or fresh_dir(spark, "validated_order_lines")
-    everything = accepted.withColumn("Reason", F.lit(None).cast("string"))
-    write_version(everything.unionByName(quarantined), f"{out}/lines")
+    write_version(quality.validated_order_lines(t), f"{out}/lines")
     stored = read_current(spark, f"{out}/lines")
     write_version(stored.filter(F.col("Reason").isNull()).drop("Reason"),
                   f"{out}/accepted")
@@ -306,8 +340,9 @@ def validate_order_lines(spark, base_dir, out_dir=None) -> DataFrame:
     return read_current(spark, f"{out}/quarantined")
 
 
-# Width of the OrderID ranges the merged header table is partitioned by.
-ORDER_RANGE = 100_000
+# Width of the OrderID ranges the merged header table is partitioned by: about
+# 1 GB a range, so ten thousand million orders make a thousand ranges.
+ORDER_RANGE = 10_000_000
 
 
 def merge_order_headers(spark, table_dir: str, updates: DataFrame,
@@ -315,21 +350,29 @@ def merge_order_headers(spark, table_dir: str, updates: DataFrame,
     """Merge order header versions into the table at ``table_dir``.
 
     The table holds one current row per OrderID, partitioned by OrderID
-    range.  A merge reads and rewrites only the ranges its updates touch
-    (orders are numbered as they are entered, so new orders and fresh
-    edits land in the latest ranges) and carries every other range
-    forward by reference.  New orders are inserted and older versions
-    replaced; merging the same rows again changes nothing.  Rows with a
-    NULL OrderID are not merged.  Returns the table's current rows.
+    range; a table keeps the ``range_width`` it was begun with.  A merge
+    reads and rewrites only the ranges its updates touch (orders are
+    numbered as they are entered, so new orders and fresh edits land in the
+    latest ranges) and carries every other range forward by reference.  New
+    orders are inserted and older versions replaced; merging the same rows
+    again changes nothing.  Rows with a NULL OrderID are not merged.
+    The updates are read once.  Returns the table's current rows.
     """
     schema = SCHEMAS["sales_order"]
     part = F.floor(F.col("OrderID") / F.lit(range_width)).cast("bigint")
-    rows = updates.filter(F.col("OrderID").isNotNull()).select(*schema.names)
-    touched = [r[0] for r in rows.select(part.alias("p")).distinct().collect()]
-    if touched:
-        current = read_partitions(spark, table_dir, schema, touched)
-        merged = orders.latest_versions(current.unionByName(rows))
-        write_partitions(merged.withColumn(PART, part), table_dir)
+    rows = orders.latest_versions(updates.select(*schema.names))
+    if current_version(table_dir) is None:
+        write_partitions(rows.withColumn(PART, part), table_dir)
+        return read_partitions(spark, table_dir, schema)
+    rows = rows.persist()
+    try:
+        touched = [r[0] for r in rows.select(part.alias("p")).distinct().collect()]
+        if touched:
+            current = read_partitions(spark, table_dir, schema, touched)
+            merged = orders.latest_versions(current.unionByName(rows))
+            write_partitions(merged.withColumn(PART, part), table_dir)
+    finally:
+        rows.unpersist()
     return read_partitions(spark, table_dir, schema)
 
 
@@ -340,17 +383,31 @@ def order_header_latest(spark, base_dir, table_dir=None) -> DataFrame:
                                ["sales_order"])
 
 
-def export_report(spark, base_dir, report="order_headers", out_dir=None) -> DataFrame:
+def export_report(spark, base_dir, report="order_headers", out_dir=None,
+                  format="parquet") -> DataFrame:
     """Run the named report and store it under ``<out>/<report>``.
 
+    ``format`` is "parquet" or "xlsx" (workbooks with one sheet, 'Sheet1').
     Each export becomes the report folder's new current version, replacing
-    the earlier export for readers; the stored rows are returned.
+    the earlier export for readers; ``versioned.current_path`` names its
+    folder for other tools.  The stored rows are returned.
     """
     if report not in REPORTS:
         raise KeyError(f"unknown report {report!r}; choose from {sorted(REPORTS)}")
-    out = out_dir or fresh_dir(spark, "exports")
-    write_version(REPORTS[report](spark, base_dir), f"{out}/{report}")
-    return read_current(spark, f"{out}/{report}")
+    if format not in ("parquet", workbooks.FORMAT):
+        raise ValueError(f"format must be parquet or {workbooks.FORMAT}")
+    table = f"{out_dir or fresh_dir(spark, 'exports')}/{report}"
+    rows = REPORTS[report](spark, base_dir)
+    if format == "parquet":
+        write_version(rows, table)
+        return read_current(spark, table)
+    workbooks.write_workbooks(rows, next_path(table))
+    return workbooks.read_workbooks(spark, table, rows.schema)
+
+
+def export_report_workbooks(spark, base_dir, report="order_headers", out_dir=None) -> DataFrame:
+    """Run the named report, export it as workbooks and read every row back."""
+    return export_report(spark, base_dir, report, out_dir, workbooks.FORMAT)
 
 
 def load_raw_extracts(spark, base_dir, out_dir=None) -> DataFrame:
@@ -385,6 +442,10 @@ def item_demand_forecast(spark, base_dir, history=12) -> DataFrame:
     return forecast.item_demand_forecast(_t(spark, base_dir, STOCK_OUT), history)
 
 
+def replenishment_plan(spark, base_dir, history=12) -> DataFrame:
+    return forecast.replenishment_plan(_t(spark, base_dir, STOCK_BOTH), history)
+
+
 # Reports that ``export_report`` can store, by name.
 REPORTS = {
     "stock_in_monthly": stock_in_monthly,
@@ -536,6 +597,11 @@ REPORTS.update({
     "order_lead_time_monthly": order_lead_time_monthly,
     "pack_sales_vs_stock_out_monthly": pack_sales_vs_stock_out_monthly,
     "top_order_takers_monthly": top_order_takers_monthly,
+    "customer_retention_cohorts": customer_retention_cohorts,
+    "receivables_aging": receivables_aging,
+    "items_bought_together": items_bought_together,
+    "order_status_history": order_status_history,
+    "replenishment_plan": replenishment_plan,
     "order_header_latest": order_header_latest,
     "validate_order_lines": validate_order_lines,
     "clean_order_headers": clean_order_headers,

@@ -17,30 +17,27 @@ ITEM_CATEGORY = "ItemCategory"
 ORDER_STATUS = "OrderStatus"
 EMPLOYEE_TYPE = "EmployeeType"
 
-# Largest lookup broadcast to every task; beyond it the join is left to
-# Spark's size-based choice and AQE.
+# Largest lookup broadcast to every task, in rows and in bytes; beyond either
+# the join is left to Spark's size-based choice and AQE.
 LOOKUP_ROWS = 1_000_000
+LOOKUP_BYTES = 64 << 20
 
 
-# Size checks already made in this process: (application, plan hash, bound).
-_CHECKED: dict[tuple, bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROWS) -> DataFrame:
-    """Broadcast ``df`` if it has at most ``max_rows`` rows, checked first.
+def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROWS,
+                      max_bytes: int = LOOKUP_BYTES) -> DataFrame:
+    """Broadcast ``df`` if it is small, measured first.
 
     Display texts of the fixed catalogues are small, but they share a
     table with account names that grows with the business; Spark sizes a
     filtered scan by its whole file and would then shuffle the facts on a
-    key with a handful of values.  Counting at most ``max_rows + 1`` rows
-    is a short job that settles the question with the actual size; the
-    answer is remembered per application and query plan.
+    key with a handful of values.  One short aggregation settles the
+    question.  It runs each time, because a lookup may have grown since.
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    small = _CHECKED.get(key)
-    if small is None:
-        small = _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema.fields
+             if f.dataType.typeName() == "string"]
+    width = sum(texts, F.lit(16 * len(df.columns)).cast("bigint"))
+    size = df.agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("b")).first()
+    return F.broadcast(df) if size.n <= max_rows and (size.b or 0) <= max_bytes else df
 
 
 def label_texts(language_text: DataFrame, kind: str, key: str, alias: str,
@@ -60,17 +57,6 @@ def label_texts(language_text: DataFrame, kind: str, key: str, alias: str,
     return texts if kind == ACCOUNT or not broadcast else bounded_broadcast(texts)
 
 
-def join_localized(df: DataFrame, language_text: DataFrame, kind: str,
-                   on: str, alias: str, language_id: int | None = None,
-                   how: str = "inner") -> DataFrame:
-    """Attach the ``kind`` text of ``df[on]`` as column ``alias``.
-
-    An inner lookup drops rows without a text and repeats rows with several.
-    """
-    texts = label_texts(language_text, kind, on, alias, language_id)
-    return df.join(texts, on, how)
-
-
 def account_names(account_owner: DataFrame, language_text: DataFrame,
                   owner: str, alias: str, language_id: int) -> DataFrame:
     """Account names of customers or employees as ``(owner, alias)`` rows.

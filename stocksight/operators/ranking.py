@@ -26,11 +26,6 @@ def top_k(df: DataFrame, order: list[Column], k: int,
     return numbered.select(rank, *df.columns)
 
 
-def sort_descending(df: DataFrame, col: str) -> DataFrame:
-    """Global sort by one column, largest first and NULLs last."""
-    return df.orderBy(F.col(col).desc_nulls_last())
-
-
 def preview_rows(df: DataFrame, n: int = 5, order: list[str] | None = None,
                  rank: str = "Rank") -> DataFrame:
     """The first ``n`` rows under an explicit total order, numbered from 1.

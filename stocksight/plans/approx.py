@@ -32,6 +32,20 @@ def approx_distinct_customers_monthly(t: Tables, rsd: float = 0.01) -> DataFrame
                  .alias("DistinctCustomers")))
 
 
+def _stored_values(values: DataFrame, estimates: DataFrame, keys: list[str],
+                   column: str, name: str) -> DataFrame:
+    """The value of ``column`` behind each estimate ``e`` of the sketch.
+
+    The sketch works on doubles, which drop a long decimal's last digits;
+    the smallest stored value with the same double takes its place.
+    ``estimates`` has a few rows per group of ``keys``.
+    """
+    same = [k for k in keys if k in values.columns]
+    found = (values.withColumn("e", F.col(column).cast("double"))
+             .join(F.broadcast(estimates), [*same, "e"]))
+    return found.groupBy(*keys).agg(F.min(column).alias(name))
+
+
 def approx_pack_price_quantiles(t: Tables, quantiles=PRICE_QUANTILES,
                                 accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
     """Approximate quantiles of non-NULL line prices: Quantile, Value.
@@ -39,25 +53,24 @@ def approx_pack_price_quantiles(t: Tables, quantiles=PRICE_QUANTILES,
     Each Value is an actual price whose rank is within n / accuracy of the
     exact rank.  No rows when there are no prices.
     """
-    prices = t["sales_order_detail"].filter(F.col("Price").isNotNull())
-    summary = prices.agg(
-        F.percentile_approx("Price", list(quantiles), accuracy).alias("v"),
-        F.count(F.lit(1)).alias("n"))
+    prices = t["sales_order_detail"].filter(F.col("Price").isNotNull()).select("Price")
+    summary = prices.agg(F.percentile_approx(
+        F.col("Price").cast("double"), list(quantiles), accuracy).alias("v"))
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    return (summary.filter(F.col("n") > 0)
-            .select(F.explode(F.arrays_zip(qs.alias("q"), F.col("v"))).alias("e"))
-            .select(F.col("e.q").alias("Quantile"),
-                    F.col("e.v").cast("decimal(19,9)").alias("Value")))
+    estimates = (summary.select(F.explode(F.arrays_zip(qs.alias("q"), F.col("v"))).alias("e"))
+                 .select(F.col("e.q").alias("Quantile"), F.col("e.v").alias("e")))
+    return _stored_values(prices, estimates, ["Quantile"], "Price", "Value").orderBy("Quantile")
 
 
 def approx_gross_total_median_monthly(t: Tables,
                                       accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
     """Approximate median gross total of dated orders per order month."""
-    return (t["sales_order"]
-            .filter(F.col("OrderDate").isNotNull() & F.col("GrossTotal").isNotNull())
-            .groupBy(month_key("OrderDate").alias("OrderMonth"))
-            .agg(F.percentile_approx("GrossTotal", 0.5, accuracy)
-                 .cast("decimal(19,9)").alias("Median")))
+    totals = (t["sales_order"]
+              .filter(F.col("OrderDate").isNotNull() & F.col("GrossTotal").isNotNull())
+              .select(month_key("OrderDate").alias("OrderMonth"), "GrossTotal"))
+    estimates = totals.groupBy("OrderMonth").agg(F.percentile_approx(
+        F.col("GrossTotal").cast("double"), 0.5, accuracy).alias("e"))
+    return _stored_values(totals, estimates, ["OrderMonth"], "GrossTotal", "Median")
 
 
 def approx_top_packs_by_lines(t: Tables, share: float = 0.01) -> DataFrame:

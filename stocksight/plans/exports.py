@@ -21,6 +21,22 @@ LINE_NUMBER_ORDER = ["OrderID", "PackID", "CustomerID", "ProductName",
                      "CustomerCode", "PackQuantity", "PackPrice",
                      "ItemQuantityForOnePack"]
 
+# Exported reports that can be cleaned from workbooks: their columns, the
+# cleaning steps and the sheet that the cleaned rows are written to.
+EXPORTED = {
+    "order_headers": (
+        "OrderID bigint, OrderDate timestamp_ntz, Customer string, "
+        "DesiredDeliveryDate timestamp_ntz, OrderSatus string, GrossTotal decimal(19,9), "
+        "GPSLatitude decimal(19,9), GPSlongitude decimal(19,9), CreatedBy string, "
+        "CreatedDate timestamp_ntz, UpdatedBy bigint, UpdatedDate timestamp_ntz",
+        cleaning.clean_order_headers, "Sheet1"),
+    "order_lines": (
+        "OrderID bigint, PackID bigint, PackQuantity decimal(19,9), PackPrice decimal(19,9), "
+        "ItemQuantityForOnePack decimal(19,9), ProductName string, CustomerID bigint, "
+        "CustomerCode string",
+        cleaning.clean_order_lines, "Cleaned Data"),
+}
+
 
 def cleaned_order_headers(t: Tables, language_id: int = 2) -> DataFrame:
     """The order header report (one language) after header cleaning."""

@@ -15,10 +15,10 @@ groups are small and the whole job is two aggregations and a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocksight.functions import month_key
+from stocksight.functions import TOTAL_TYPE, month_key, total
 
 Tables = dict[str, DataFrame]
 
@@ -93,3 +93,30 @@ def item_demand_forecast(t: Tables, history: int = 12) -> DataFrame:
             .join(t["item"].select("ItemID", "ItemCode"), "ItemID")
             .select("ItemID", "ItemCode", "ForecastMonth", "Forecast", "Trend",
                     "Months", "LastMonthQty"))
+
+
+def replenishment_plan(t: Tables, history: int = 12) -> DataFrame:
+    """What to reorder: next month's forecast demand beside the stock on hand.
+
+    One row per known item with a forecast or any stock row, largest
+    Shortfall (Forecast minus OnHand, never below 0) first.  Holdings are
+    summed per pack before they meet the catalogue.
+    """
+    demand = forecast_next_month(monthly_outflow(t), history).select(
+        "ItemID", "ForecastMonth", "Forecast")
+    zero = F.lit(0).cast(TOTAL_TYPE)
+    held = (t["warehouse_stock"].groupBy("PackID").agg(total("Quantity").alias("q"))
+            .join(t["pack"].select("PackID", "ItemID"), "PackID")
+            .groupBy("ItemID")
+            .agg(F.coalesce(F.sum("q"), zero).cast(TOTAL_TYPE).alias("OnHand")))
+    both = (demand.join(held, "ItemID", "full")
+            .join(t["item"].select("ItemID", "ItemCode"), "ItemID"))
+    # All forecasts are for the same month; the window holds one row per
+    # item of the catalogue.
+    month = F.max("ForecastMonth").over(Window.partitionBy(F.lit(0)))
+    forecast, on_hand = F.coalesce("Forecast", F.lit(0.0)), F.coalesce("OnHand", zero)
+    return (both.select(
+        "ItemID", "ItemCode", month.alias("Month"), forecast.alias("Forecast"),
+        on_hand.alias("OnHand"),
+        F.greatest(forecast - on_hand.cast("double"), F.lit(0.0)).alias("Shortfall"))
+        .orderBy(F.col("Shortfall").desc(), "ItemID"))

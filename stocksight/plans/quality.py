@@ -44,32 +44,22 @@ def _tag_lines(t: Tables) -> DataFrame:
     return tagged.select(*LINE_COLUMNS, reason.alias("Reason"))
 
 
-def validate_order_lines(t: Tables) -> tuple[DataFrame, DataFrame]:
-    """Split order lines into (accepted, quarantined).
+def validated_order_lines(t: Tables) -> DataFrame:
+    """Every order line with the Reason for rejecting it, NULL if accepted.
 
     Each line gets the first failing reason among null_order,
     unknown_order, unknown_pack and null_price.  Of k identical passing
-    lines one is accepted and k - 1 are quarantined as 'repeat'.
-    Quarantined rows carry a Reason column.  Accepted plus quarantined
-    rows equal the input as a multiset.
+    lines one is accepted and k - 1 are rejected as 'repeat'.
 
-    Identical passing lines are counted with a partially aggregated
-    ``groupBy`` and their repeats re-expanded in chunks, so a line repeated
+    Identical lines are counted with a partially aggregated ``groupBy`` and
+    re-expanded in chunks, so the lines are read once and a line repeated
     a huge number of times is never funnelled through one task.
     """
-    tagged = _tag_lines(t)
-    failed = tagged.filter(F.col("Reason").isNotNull())
-    counted = (tagged.filter(F.col("Reason").isNull())
-               .groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("_n")))
-    accepted = counted.select(*LINE_COLUMNS)
-    repeats = (expand_counts(counted.filter(F.col("_n") > 1)
-                             .withColumn("_n", F.col("_n") - 1), "_n", "_copy")
-               .select(*LINE_COLUMNS, F.lit("repeat").alias("Reason")))
-    return accepted, failed.unionByName(repeats)
-
-
-def quarantined_order_lines(t: Tables) -> DataFrame:
-    return validate_order_lines(t)[1]
+    counted = (_tag_lines(t).groupBy(*LINE_COLUMNS, "Reason")
+               .agg(F.count(F.lit(1)).alias("_n")))
+    repeat = F.when(F.col("_copy") > 0, F.lit("repeat"))
+    return expand_counts(counted, "_n", "_copy").select(
+        *LINE_COLUMNS, F.coalesce("Reason", repeat).alias("Reason"))
 
 
 def _flagged(df: DataFrame, col: str, keys: DataFrame, key: str,

@@ -30,4 +30,6 @@ def test_small_lookup_is_broadcast_and_large_one_is_not(spark):
     joined_small = facts.join(bounded_broadcast(small, max_rows=10), "k")
     assert "broadcast" in _plan(joined_small).lower()
     assert bounded_broadcast(large, max_rows=3) is large
+    wide = spark.range(5).selectExpr("id AS k", "repeat('long text', 1000) AS name")
+    assert bounded_broadcast(wide, max_bytes=40_000) is wide
     assert joined_small.count() == facts.join(large, "k").count() == 50_000

@@ -19,7 +19,9 @@ def _tmp():
 
 def test_validation_splits_lines_without_loss(spark, odd):
     t = read_tables(spark, odd, ("sales_order_detail", "sales_order", "pack"))
-    accepted, quarantined = quality.validate_order_lines(t)
+    checked = quality.validated_order_lines(t).persist()
+    accepted = checked.filter("Reason IS NULL").drop("Reason")
+    quarantined = checked.filter("Reason IS NOT NULL")
     lines = t["sales_order_detail"]
     both = accepted.unionByName(quarantined.drop("Reason"))
     assert both.exceptAll(lines).count() == 0 and lines.exceptAll(both).count() == 0
@@ -95,3 +97,16 @@ def test_versions_go_on_past_six_digits(spark, tmp_path):
     assert versioned.read_current(spark, table).first().id == 2
     versioned.write_version(spark.range(3, 4), table)
     assert versioned.read_current(spark, table).first().id == 3
+
+
+def test_exported_workbooks_clean_like_the_report(spark, odd):
+    for report, clean in (("order_headers", jobs.cleaned_order_headers),
+                          ("order_lines", jobs.cleaned_order_lines)):
+        out = _tmp()
+        for _ in range(2):  # the second export replaces the first
+            jobs.export_report_workbooks(spark, odd, report, out)
+        back = jobs.clean_exported_workbooks(spark, f"{out}/{report}", report, f"{out}/clean")
+        expected = clean(spark, odd)
+        assert back.dtypes == expected.dtypes
+        assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+        assert workbooks.read_workbooks(spark, f"{out}/clean/workbooks", back.schema).count() == back.count()

@@ -8,7 +8,7 @@ import pytest
 
 from stocksight.operators import cleaning
 from stocksight.operators.distribution import kernel_density
-from stocksight.plans import charts, customers, orders, stock
+from stocksight.plans import approx, charts, customers, forecast, orders, stock
 from tests.tables import D, tables, ts
 
 JAN, FEB = ts("2024-01-10 09:00:00"), ts("2024-02-02 10:00:00")
@@ -77,3 +77,43 @@ def test_product_charts_follow_the_lines(case):
     lines = cleaning.clean_order_lines(orders.order_lines(case, sort=False))
     assert rows(charts.product_sales(lines)) == [("Rice", pytest.approx(8.000000001))]
     assert rows(charts.top_products_by_sales(lines)) == [(1, "Rice", pytest.approx(8.000000001))]
+
+
+def test_debts_are_settled_oldest_first(spark):
+    def order(customer, date, amount):
+        return dict(OrderID=1, CustomerID=customer, OrderDate=ts(date), GrossTotal=D(amount))
+    t = tables(
+        spark, customer_master=[dict(CustomerID=c, CustomerCode=f"C{c}") for c in (1, 2, 3)],
+        sales_order=[order(1, "2024-01-01", 100), order(1, "2024-03-20", 50), order(1, "2024-05-01", 30),
+                     order(1, "2024-05-02", -20), order(2, "2024-05-02", 10), order(9, "2024-05-02", 10)],
+        customer_payment=[dict(PaymentID=1, CustomerID=1, AppliedAmount=D(90), PaymentDate=ts("2024-04-01")),
+                          dict(PaymentID=2, CustomerID=2, AppliedAmount=D(25), PaymentDate=ts("2024-05-03")),
+                          dict(PaymentID=3, CustomerID=3, AppliedAmount=D(-5), PaymentDate=ts("2024-05-03"))])
+    # Credit of customer 1: 90 paid and 20 returned; it settles 100 and 10 of the 50.
+    assert sorted(rows(customers.receivables_aging(t))) == [
+        (1, "C1", D(30), D(40), 0, 0, 0), (2, "C2", 0, 0, 0, 0, D(15)), (3, "C3", 0, 0, 0, 0, D(-5))]
+    early = customers.receivables_aging(t, "2024-03-20").where("CustomerID = 1")
+    assert rows(early) == [(1, "C1", D(50), 0, D(100), 0, 0)]
+
+
+def test_stock_to_reorder(spark):
+    out = dict(WarehouseID=1, TransactionID=1)
+    t = tables(
+        spark, item=[dict(ItemID=i, ItemCode=f"I-{i}") for i in (1, 2, 3)],
+        pack=[dict(PackID=10 * i, ItemID=i, Quantity=D(6)) for i in (1, 2, 3, 4)],
+        stock_transaction=[dict(TransactionID=1, TransactionDate=JAN)],
+        stock_history_arc=[dict(StockHistoryID=1, PackID=10, QuantityChange=D(-9), **out)],
+        warehouse_stock=[dict(WarehouseID=1, PackID=10, Quantity=D(4)),
+                         dict(WarehouseID=2, PackID=10, Quantity=None),
+                         dict(WarehouseID=1, PackID=20, Quantity=D(7)),
+                         dict(WarehouseID=1, PackID=40, Quantity=D(7))])
+    assert rows(forecast.replenishment_plan(t)) == [
+        (1, "I-1", "2024-02", 9.0, D(4), 5.0), (2, "I-2", "2024-02", 0.0, D(7), 0.0)]
+
+
+def test_quantiles_keep_every_digit(spark):
+    price = D("1234567890.123456789")
+    t = tables(spark, sales_order_detail=[dict(OrderID=1, PackID=1, CustomerID=1, Quantity=D(1), Price=price)],
+               sales_order=[dict(OrderID=1, OrderDate=JAN, GrossTotal=price)])
+    assert {r.Value for r in approx.approx_pack_price_quantiles(t).collect()} == {price}
+    assert rows(approx.approx_gross_total_median_monthly(t)) == [("2024-01", price)]
