@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, base_dir)`` and returns the documents it
 keeps, the last one their places in training sequences.  ``run`` stores each
 stage's result in the shared folder and hands it to the next.
+
+Documents without an id take part like any other.  Rows with the same id
+count as one document where a whole document is judged.
 """
 
 from __future__ import annotations
@@ -17,28 +20,44 @@ from stocksight.llm.queries import TOXIC, table, toxicity_model
 from stocksight.llm.storage import stored
 
 
+def named(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``: the id, or for rows without one a high number made from the text."""
+    stand_in = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64("text", "lang", "source"), 2)
+    return docs.withColumn("_row", F.coalesce(F.col("doc_id").cast("long"), stand_in))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below their language's threshold."""
     model = toxicity_model(docs, table(spark, base_dir, "labels"))
-    scores = toxicity.toxicity_scores(docs, model)
-    rejected = scores.join(docs.select("doc_id", "lang"), "doc_id").where(
-        toxicity.is_toxic("score", "lang", model, TOXIC)).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    rows = named(docs)
+    scores = toxicity.toxicity_scores(rows, model, id_col="_row").withColumnRenamed("doc_id", "_row")
+    rejected = scores.join(rows.select("_row", "lang"), "_row").where(
+        toxicity.is_toxic("score", "lang", model, TOXIC)).select("_row")
+    return rows.join(rejected, "_row", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group."""
-    groups = fingerprints.near_duplicate_groups(docs, shingle=3, distance=3)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """The document with the smallest id of every near-duplicate group.
+
+    Of rows with that id, one with each text stays.
+    """
+    rows = named(docs)
+    groups = fingerprints.near_duplicate_groups(rows, id_col="_row", shingle=3, distance=3)
+    first = stored(groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_row")).agg(
+        F.count("*").alias("n")), "first-of-group")
+    single = rows.join(first.where("n = 1"), "_row", "left_semi")
+    repeated = rows.join(first.where("n > 1"), "_row", "left_semi").dropDuplicates(["_row", "text"])
+    return single.union(repeated).select(docs.columns)
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """All documents, without passages that an earlier one has; emptied ones are dropped."""
-    kept = shared_passages.remove_shared_passages(docs, whole_characters=True).where(
-        "n_removed > 0").select("doc_id", F.col("kept").cast("string").alias("_kept"))
+    rows = named(docs).withColumn("_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
+    kept = shared_passages.remove_shared_passages(rows, id_col="_row", whole_characters=True).where(
+        "n_removed > 0").select(F.col("doc_id").alias("_row"), F.col("text_hash").alias("_hash"),
+                                F.col("kept").cast("string").alias("_kept"))
     text = F.coalesce("_kept", "text")
-    return docs.join(kept, "doc_id", "left").withColumns(
+    return rows.join(kept.dropDuplicates(["_row", "_hash"]), ["_row", "_hash"], "left").withColumns(
         {"text": text, "n_chars": F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(
             F.length("_kept").cast("long"))}).where(
         F.col("_kept").isNull() | (F.trim("_kept") != "")).select(docs.columns)
@@ -46,8 +65,10 @@ def cut_shared_passages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = contamination.contaminated(docs, table(spark, base_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = named(docs)
+    found = contamination.contaminated(rows, table(spark, base_dir, "benchmark"), id_col="_row")
+    return rows.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(
+        docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

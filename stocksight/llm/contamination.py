@@ -43,8 +43,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     Counts are of an item's distinct shingles of ``shingle`` words, letter
     case and punctuation aside.  An item with fewer words is one shingle of
     all its words; one without words is found nowhere, and neither is
-    anything in null or empty texts.  Repeated ids count once, by the copy
-    that holds most.  Other columns are ignored.
+    anything in null or empty texts.  Rows with the same id count as one
+    document or item; those without an id are left out, as nothing could name
+    them.  Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("body"))
     items = benchmark.select(F.col(item_col).alias("item_id"), words_of(item_text).alias("words"))

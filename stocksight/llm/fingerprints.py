@@ -134,22 +134,23 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Documents are linked when their fingerprints differ in ``distance`` or
     fewer bits; a component is all that links reach, named by its smallest
-    id.  Null, empty and blank texts have fingerprint zero and link like any
-    other.  Equal fingerprints are joined once, through one representative,
-    however many copies there are.
+    id (null if none of them has one).  Null, empty and blank texts have
+    fingerprint zero and link like any other.  Equal fingerprints are joined
+    once, however many copies there are.
     """
     codes = stored(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
-    distinct = codes.groupBy("code").agg(F.min("doc_id").alias("node"))
+    distinct = codes.groupBy("code").agg(F.min("doc_id").alias("least"))
     width = BITS // (distance + 1)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [tuple(c.to_numpy(zero_copy_only=False) for c in b.columns) for b in batches]
         if not parts:
             return
-        turns, codes, nodes = (np.concatenate(x) for x in zip(*parts, strict=True))
+        turns, codes = (np.concatenate(x) for x in zip(*parts, strict=True))
         for turn in np.unique(turns):
             mine = turns == turn
-            key, node = codes[mine].view(np.uint64), nodes[mine]
+            node = codes[mine]
+            key = node.view(np.uint64)
             shift = np.uint64(turn * width)
             if turn:
                 key = (key << shift) | (key >> (np.uint64(BITS) - shift))
@@ -159,11 +160,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             yield batch_of(_EDGES, [node[by][linked], node[by][label[linked]]])
 
     turned = distinct.select(F.explode(F.array(*map(F.lit, range(distance + 1)))).alias("turn"),
-                             "code", "node")
+                             "code")
     block = F.expr(f"shiftrightunsigned(shiftleft(code, turn * {width}), {BITS - width})")
     edges = turned.repartition("turn", block).mapInArrow(join, "a long, b long")
     groups = connected_components(edges)
-    of_code = distinct.join(groups, "node", "left").select(
-        "code", F.coalesce("component", "node").alias("component_id"))
-    return codes.join(of_code, "code").select(
+    of_code = stored(distinct.join(groups.withColumnRenamed("node", "code"), "code", "left").select(
+        "code", "least", F.coalesce("component", "code").alias("component")), "groups")
+    names = of_code.groupBy("component").agg(F.min("least").alias("component_id"))
+    return codes.join(of_code.join(names, "component").select("code", "component_id"), "code").select(
         "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")

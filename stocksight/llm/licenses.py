@@ -74,6 +74,7 @@ def license_notices(docs: DataFrame, notices: DataFrame | None = None, id_col: s
     outside those bounds are never compared, nor are those without any of a
     notice's longest words.  ``notices`` has the columns
     license and wording; wordings and texts of under two words match nothing.
+    Rows with the same id, or without one, share their findings.
     """
     spark = docs.sparkSession
     notices = notices or spark.createDataFrame(NOTICES, "license string, wording string")
@@ -97,10 +98,12 @@ def license_notices(docs: DataFrame, notices: DataFrame | None = None, id_col: s
            .where((F.length("text") > 2 * (low or 1) * ratio) & guarded))
     compared = (_pairs(cut).withColumn("n", F.size("pairs"))
                 .where(F.col("n").between((low or 1) * ratio - 1e-9, (high or 0) / ratio + 1e-9)))
-    alike = (compared.select("doc_id", "part", "n", F.explode("pairs").alias("pair"))
+    # The hash keeps texts apart whose ids are equal or missing.
+    alike = (compared.select("doc_id", "part", "n", F.xxhash64("pairs").alias("body"),
+                             F.explode("pairs").alias("pair"))
              .join(known, "pair")
              .where(F.col("n").between(F.col("size") * ratio - 1e-9, F.col("size") / ratio + 1e-9))
-             .groupBy("doc_id", "part", "license", "notice", "n", "size")
+             .groupBy("doc_id", "part", "body", "license", "notice", "n", "size")
              .agg(F.countDistinct("pair").alias("shared"))
              .withColumn("dice", 2 * F.col("shared") / (F.col("n") + F.col("size"))))
     return alike.where(F.col("dice") >= least - 1e-9).groupBy("doc_id", "license").agg(

@@ -56,9 +56,7 @@ class TokenIds(dict):
         return ids
 
     def of(self, text: str) -> bytes:
-        gaps = text.count(" ") + text.count("\n")
-        if END_OF_TEXT in text or len(text.split()) != gaps + 1 or text[-1:].isspace() \
-                or text[:1].isspace():
+        if END_OF_TEXT in text or " ".join(text.split()) != text.replace("\n", " "):
             return self.encode(text)
         first, *rest = text.replace("\n", " \n").split(" ")
         return self.encode(first) + b"".join(map(self.__getitem__, rest))

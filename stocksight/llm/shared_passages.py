@@ -24,6 +24,7 @@ from stocksight.llm.storage import batch_of, documents_of, id_and_text, in_block
 SUBSTRING = 20           # bytes per hashed substring
 GROUP_BYTES = 256 << 10  # texts hashed at a time
 LONGEST_PIECE = 4096     # strings per piece
+NO_ID = (1 << 63) - 1     # stands for a missing id while texts are compared
 COPIES = -1              # the partition number of answers that list whole copies
 _KEYS = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()),
                    ("repeated", pa.binary())])
@@ -35,7 +36,7 @@ _DIGESTS = pa.schema([("block", pa.int64()), ("number", pa.int32()), ("doc", pa.
 _SPANS = pa.schema([("block", pa.int64()), ("number", pa.binary()), ("start", pa.binary()),
                     ("end", pa.binary())])
 _KEPT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
-                   ("n_spans", pa.int64()), ("kept", pa.binary())])
+                   ("n_spans", pa.int64()), ("kept", pa.binary()), ("text_hash", pa.int64())])
 
 
 def _words_at(text: np.ndarray, offset: int, n: int) -> np.ndarray:
@@ -242,19 +243,22 @@ def _covered(group: pa.Table, length: int) -> pa.Table:
 
 def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            length: int = 50, whole_characters: bool = False) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept`` for every document.
+    """``doc_id, n_bytes, n_removed, n_spans, kept, text_hash`` for every document.
 
     Removed is each byte (UTF-8) inside a string of ``length`` bytes that also
     starts in a document with a smaller id, judged on the texts as given;
     ``n_spans`` counts the runs removed and ``kept`` holds the bytes left, in
     order.  Texts are never joined, so no string crosses two of them.  With
     ``whole_characters`` a character cut in two is dropped from ``kept``.
-    Null counts as empty; documents with the same id leave each other whole.
+    Null counts as empty; documents with the same id leave each other whole,
+    and those without one come last and do the same among themselves.
+    ``text_hash`` is ``xxhash64`` of the text, to tell rows with one id apart.
     ``length`` is 28 or more.
     """
     if length < SUBSTRING + 8:
         raise ValueError(f"length must be {SUBSTRING + 8} or more")
-    blocks = in_blocks(id_and_text(docs, id_col, text_col))
+    blocks = in_blocks(id_and_text(docs, id_col, text_col).withColumn(
+        "doc_id", F.coalesce("doc_id", F.lit(NO_ID))))
     parts = max(16, min(4096, 4 * blocks.count()))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -332,7 +336,8 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 kept = np.frombuffer(text, np.uint8)[~mine].tobytes()
                 if whole_characters:
                     kept = kept.decode(errors="ignore").encode()
-            out.append((doc_id, len(text), removed, runs, kept))
+            out.append((None if doc_id == NO_ID else doc_id, len(text), removed, runs, kept,
+                        int.from_bytes(xxhash.xxh64_digest(text, 42), "big", signed=True)))
             size += len(kept)
             if size > 4 << 20:
                 batches.append(batch_of(_KEPT, list(zip(*out, strict=True))))
@@ -362,4 +367,4 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     spans = shards.groupBy("part").applyInArrow(
         lambda group: _covered(group, length), spans_of).union(copies)
     return blocks.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, text_hash long")

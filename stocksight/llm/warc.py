@@ -36,6 +36,9 @@ _RECORDS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_ty
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+NO_ID = (1 << 63) - 1  # stands for a missing page id while pages are sorted
+
+
 def digest_of(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -44,14 +47,15 @@ def _filesystem(folder: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(folder)
 
 
-def _record(page_id: int, copy: int, url: str | None, payload: bytes, digest: str,
+def _record(page_id: int, copy: int | str, url: str | None, payload: bytes, digest: str,
             refers_to: int | None, date: str) -> bytes:
     """One record; a revisit has the HTTP header alone."""
     http = (b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
             % len(payload))
     block = http if refers_to is not None else http + payload
+    name = f":{digest}-{copy}" if page_id == NO_ID else f"{page_id}:{copy}"
     fields = [("WARC-Type", "response" if refers_to is None else "revisit"),
-              ("WARC-Record-ID", f"<urn:page:{page_id}:{copy}>"), ("WARC-Date", date)]
+              ("WARC-Record-ID", f"<urn:page:{name}>"), ("WARC-Date", date)]
     if url is not None:
         fields.append(("WARC-Target-URI", quote(url, safe="%:/?#[]@!$&'()*+,;=~")))
     if refers_to is not None:
@@ -105,22 +109,26 @@ def write_warc(pages: DataFrame, folder: str, id_col: str = "page_id", url_col:
 
     Of pages with equal payloads of ``least_revisit_bytes`` or more, the one
     with the smallest id is stored; the others refer to it.  A null payload
-    is empty, a null url is left out, rows without an id are refused.  Equal
-    rows give equal files, whatever the cluster.  A shard is a range of ids
-    that holds ``pages_per_shard`` pages on average.
+    is empty, a null url is left out.  Pages without an id fill shards of their
+    own, dealt by payload; nothing refers to them.  Equal rows give equal
+    files, whatever the cluster.  A shard is a range of ids that holds
+    ``pages_per_shard`` pages on average.
     """
     spark = pages.sparkSession
     ship_package(spark)
     pages = pages.select(
-        F.coalesce(F.col(id_col).cast("long"), F.raise_error(F.lit("a page has no id"))).alias(
-            "page_id"), F.col(url_col).alias("url"),
+        F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("page_id"), F.col(url_col).alias("url"),
         F.coalesce(F.col(payload_col), F.lit("")).cast("binary").alias("payload"))
     facts = pages.select("page_id", F.sha1("payload").alias("digest"),
                          F.octet_length("payload").alias("size"))
-    low, high, rows = pages.agg(F.min("page_id"), F.max("page_id"), F.count("*")).first()
+    known = F.when(F.col("page_id") != NO_ID, F.col("page_id"))
+    low, high, named, rows = pages.agg(F.min(known), F.max(known), F.count(known), F.count("*")).first()
     if not rows:
         return spark.createDataFrame([], MANIFEST)
-    width = max(1, (high - low + 1) * pages_per_shard // rows)
+    low, high = low or 0, high or 0
+    width = max(1, (high - low + 1) * pages_per_shard // max(1, named))
+    nameless = (high - low) // width + 1 + F.pmod(
+        F.xxhash64(F.coalesce("digest", F.sha1("payload"))), F.lit((rows - named) // pages_per_shard + 1))
     firsts = facts.where(F.col("size") >= least_revisit_bytes).groupBy("digest").agg(
         F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
     revisits = facts.join(firsts, "digest").where("page_id != refers_to").select(
@@ -130,7 +138,8 @@ def write_warc(pages: DataFrame, folder: str, id_col: str = "page_id", url_col:
     rows_in = pages.select("page_id", "url", "payload", F.lit(None).cast("string").alias("digest"),
                            F.lit(None).cast("long").alias("refers_to")).unionByName(
         revisits.select("page_id", "digest", "refers_to"), allowMissingColumns=True)
-    shards = rows_in.withColumn("shard", F.floor((F.col("page_id") - low) / width)).repartition(
+    shards = rows_in.withColumn("shard", F.when(F.col("page_id") == NO_ID, nameless).otherwise(
+        F.floor((F.col("page_id") - low) / width))).repartition(
         "shard").sortWithinPartitions("shard", "page_id", F.col("digest").desc_nulls_last(), "url",
                                       F.sha1("payload"))
     filesystem, root = _filesystem(folder)
@@ -142,8 +151,8 @@ def write_warc(pages: DataFrame, folder: str, id_col: str = "page_id", url_col:
         for batch in batches:
             for page_id, url, payload, digest, refers_to, shard in zip(
                     *(c.to_pylist() for c in batch.columns), strict=True):
-                if page_id != page:
-                    page, known, copies = page_id, {}, 0
+                if (shard, page_id) != page:
+                    page, known, copies = (shard, page_id), {}, 0
                 if digest is not None:
                     known[digest] = refers_to
                     continue
@@ -151,7 +160,7 @@ def write_warc(pages: DataFrame, folder: str, id_col: str = "page_id", url_col:
                 earlier = known.get(own.hexdigest())
                 record = _record(page_id, copies, url, payload,
                                  base64.b32encode(own.digest()).decode(), earlier, date)
-                if len(payload) >= least_revisit_bytes:
+                if len(payload) >= least_revisit_bytes and page_id != NO_ID:
                     known.setdefault(own.hexdigest(), page_id)
                 copies += 1
                 done += files.add(shard, record)
@@ -186,10 +195,11 @@ def _parse(record: bytes) -> tuple:
         raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
     http, _, payload = block.partition(b"\r\n\r\n")
     kind, digest = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    number = lambda name: int(fields[name].split(":")[2]) if name in fields else None
+    number = lambda name: int(fields.get(name, "::").split(":")[2] or NO_ID)
+    own, other = (None if n == NO_ID else n for n in map(number, ("WARC-Record-ID", "WARC-Refers-To")))
     if kind == "response" and digest_of(payload) != digest:
         raise ValueError(f"damaged payload in {fields['WARC-Record-ID']}")
-    return (number("WARC-Record-ID"), fields.get("WARC-Target-URI"), kind, number("WARC-Refers-To"),
+    return (own, fields.get("WARC-Target-URI"), kind, other,
             int(http.rpartition(b"Content-Length: ")[2]), digest,
             payload if kind == "response" else None)
 

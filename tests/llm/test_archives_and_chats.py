@@ -5,8 +5,6 @@ from __future__ import annotations
 import glob
 import json
 
-import pytest
-
 from stocksight.llm.tool_calls import link_tool_calls
 from stocksight.llm.warc import digest_of, read_warc, write_warc
 
@@ -38,8 +36,15 @@ def test_no_pages_and_missing_ids(spark, tmp_path):
     pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
     none = write_warc(pages.where("page_id < 0"), str(tmp_path / "none"))
     assert read_warc(none, str(tmp_path / "none")).count() == 0
-    with pytest.raises(Exception, match="a page has no id"):
-        write_warc(pages.selectExpr("null as page_id", "url", "html"), str(tmp_path / "bad"))
+    folder = str(tmp_path / "some")
+    lost = pages.selectExpr("if(page_id > 7, null, page_id) as page_id", "url", "html")
+    found = read_warc(write_warc(lost, folder, pages_per_shard=1), folder).collect()
+    assert sorted(((r.page_id, r.record_type, r.refers_to) for r in found), key=str) == [
+        (1, "response", None), (2, "response", None), (5, "revisit", 2), (7, "response", None),
+        (None, "revisit", 1), (None, "revisit", 7), (None, "revisit", 7)]
+    folder = str(tmp_path / "all")
+    found = read_warc(write_warc(pages.selectExpr("null as page_id", "url", "html"), folder), folder)
+    assert [r.record_type for r in found.collect()] == ["response"] * len(PAGES)
 
 
 def test_tool_calls(spark):
