@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stocksight.llm import contamination, fingerprints, packing, shared_passages, toxicity
@@ -43,11 +43,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     """
     rows = named(docs)
     groups = fingerprints.near_duplicate_groups(rows, id_col="_row", shingle=3, distance=3)
-    first = stored(groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_row")).agg(
-        F.count("*").alias("n")), "first-of-group")
-    single = rows.join(first.where("n = 1"), "_row", "left_semi")
-    repeated = rows.join(first.where("n > 1"), "_row", "left_semi").dropDuplicates(["_row", "text"])
-    return single.union(repeated).select(docs.columns)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row")).distinct()
+    # The join has dealt the rows by id, so numbering repeats needs no further shuffle.
+    repeat = F.row_number().over(Window.partitionBy("_row", F.xxhash64("text")).orderBy("_row"))
+    return rows.join(first, "_row", "left_semi").withColumn("_repeat", repeat).where(
+        "_repeat = 1").select(docs.columns)
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+import corpus_pipeline
 from stocksight.llm.fingerprints import near_duplicate_groups
 from stocksight.llm.licenses import license_notices
 from stocksight.llm.packing import TokenIds
@@ -50,3 +51,14 @@ def test_token_ids_with_mixed_white_space():
     for text in ("a\tb\tc   d", "a\t \tb", "a\x1cb   c", "one\ntwo three", " a", "a\n", "a b  c"):
         expected = whole.encode(text, add_special_tokens=False).ids
         assert ids.of(text) == b"".join(i.to_bytes(4, "little") for i in expected), text
+
+
+def test_stages_keep_one_of_repeated_rows(spark, docs):
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
+    # OTHER differs from the text of document 7 in three bits, so it is a near copy of it.
+    assert found == sorted([(4, LONG), (7, OTHER + " Again."), (7, "short"), (None, None)], key=str)
+    cut = corpus_pipeline.cut_shared_passages(spark, docs, "").collect()
+    assert sorted(((r.doc_id, r.text) for r in cut), key=str) == sorted(
+        [(i, t) for i, t in ROWS if i is not None or t is None], key=str)
