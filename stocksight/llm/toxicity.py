@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocksight.llm.fingerprints import LOWER
-from stocksight.llm.storage import batch_of, id_and_text
+from stocksight.llm.storage import id_and_text
 
 PUNCTUATION = bytes(32 if chr(b) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else b for b in LOWER)
-_ARROW = pa.schema([("doc_id", pa.int64()), ("score", pa.float64())])
 
 
 class WordBuckets(dict):
@@ -126,14 +125,42 @@ class TextCNN:
         return self
 
 
-def _best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The middle of the widest cut with the best balance of precision and recall."""
-    order = np.argsort(-scores)
-    hits = np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + max(1, labels.sum()))
-    best = np.flatnonzero(f1 == f1.max())[-1]
-    below = scores[order[best + 1]] if best + 1 < len(order) else 0.0
-    return float((scores[order[best]] + below) / 2)
+def _best_threshold(scores: np.ndarray, toxic: np.ndarray, rows: np.ndarray) -> float:
+    """The middle of the widest cut with the best balance of precision and recall.
+
+    ``toxic`` of the ``rows`` counted at each score have a positive label.
+    """
+    scores, place = np.unique(scores, return_inverse=True)
+    hits, found = (np.cumsum(np.bincount(place, n)[::-1]) for n in (toxic, rows))
+    f1 = 2 * hits / (found + max(1, hits[-1]))
+    best = len(scores) - 1 - np.flatnonzero(f1 == f1.max())[-1]
+    return float((scores[best] + (scores[best - 1] if best else 0.0)) / 2)
+
+
+def _calibrate(model: TextCNN, docs: DataFrame, labels: DataFrame, fitted: F.Column,
+               decision: float) -> None:
+    """Place the model's bias and language thresholds by all labelled rows it was not fitted to.
+
+    Scores are counted in steps of a hundredth of their log odds, so what is
+    collected grows with the languages only.  Texts stay where they are; ids
+    and scores meet the labels.  If those rows lack a class, all rows count.
+    """
+    odds = F.ln(F.col("score") / (1 - F.col("score")))
+    counts = (toxicity_scores(docs, model, lang_col="lang").join(labels, "doc_id")
+              .groupBy(F.coalesce("lang", F.lit("")), F.col("toxic") > 0, F.floor(100 * odds), fitted)
+              .count().collect())
+    lang, toxic, step, learnt, rows = map(np.array, zip(*counts, strict=True))
+    if len(set(toxic[~learnt])) == 2:
+        lang, toxic, step, rows = (x[~learnt] for x in (lang, toxic, step, rows))
+    odds, hits = (step + 0.5) / 100, toxic * rows
+    cut = min(max(_best_threshold(1 / (1 + np.exp(-odds)), hits, rows), 1e-6), 1 - 1e-6)
+    shift = np.log(decision / (1 - decision)) - np.log(cut / (1 - cut))
+    model.bias += np.float32(shift)
+    scores = 1 / (1 + np.exp(-(odds + shift)))
+    for name in np.unique(lang):
+        mine = lang == name
+        if 5 <= hits[mine].sum() < rows[mine].sum():
+            model.thresholds[str(name)] = _best_threshold(scores[mine], hits[mine], rows[mine])
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 6000,
@@ -141,53 +168,42 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 6000,
     """Fit the network to labelled documents and calibrate a threshold per language.
 
     ``docs`` has doc_id, text and lang, ``labels`` doc_id and toxic; null
-    labels are left out.  At most ``max_rows`` labelled rows are read, those
-    with the smallest hash of their id.  Four fifths fit the network; the
-    rest place its bias, so that ``decision`` parts the classes best, and
-    each language's threshold.  Without both classes every score is the
-    share of positive labels.
+    labels are left out.  The network is fitted to four fifths of at most
+    ``max_rows`` labelled rows, those with the smallest hash of their id.  All
+    other labelled rows place its bias, so that ``decision`` parts the classes
+    best, and each language's threshold.  Without both classes every score is
+    the share of positive labels.
     """
-    sample = (labels.where("toxic is not null")
-              .select("doc_id", "toxic", F.xxhash64("doc_id").alias("turn"))
-              .orderBy("turn", "doc_id").limit(max_rows))
+    labels = labels.where("toxic is not null").select(
+        "doc_id", "toxic", F.xxhash64("doc_id").alias("turn"))
+    sample = labels.orderBy("turn", "doc_id").limit(max_rows)
     rows = sorted(docs.join(F.broadcast(sample), "doc_id").select(  # at most max_rows ids
-        "turn", F.coalesce("text", F.lit("")), F.coalesce("lang", F.lit("")),
-        "toxic").toLocalIterator())
+        "turn", F.coalesce("text", F.lit("")), "toxic").toLocalIterator())
     model = TextCNN()
     buckets = WordBuckets(model.buckets)
-    texts, langs, toxic = [], [], []
-    for _, text, lang, label in rows:
-        texts.append(buckets.of(text.encode()))
-        langs.append(lang)
-        toxic.append(int(label > 0))
-    truth = np.array(toxic, np.int64)
-    if len(set(toxic)) < 2:
+    texts = [buckets.of(text.encode()) for _, text, _ in rows]
+    truth = np.array([label > 0 for _, _, label in rows], np.int64)
+    if len(set(truth)) < 2:
         model.out[:] = 0
         model.bias = np.float32(4 * (2 * truth.mean() - 1) if len(truth) else -4)
         return model
-    held = np.arange(len(texts)) % 5 == 4
+    held = np.array([turn % 5 == 4 for turn, _, _ in rows])
+    fitted = F.col("turn") <= rows[-1][0]
     if len(set(truth[held])) < 2 or len(set(truth[~held])) < 2:
-        held[:] = True
-        model.fit(texts, truth)
+        held[:] = False
     else:
-        model.fit([t for t, h in zip(texts, held, strict=True) if not h], truth[~held])
-    scores = np.array([model.score(t) for t, h in zip(texts, held, strict=True) if h])
-    cut = min(max(_best_threshold(scores, truth[held]), 1e-6), 1 - 1e-6)
-    shift = np.log(decision / (1 - decision)) - np.log(cut / (1 - cut))
-    model.bias += np.float32(shift)
-    scores = np.clip(scores, 1e-9, 1 - 1e-9)
-    scores = 1 / (1 + np.exp(-(np.log(scores / (1 - scores)) + shift)))
-    spoken = np.array(langs)[held]
-    for lang in np.unique(spoken):
-        mine = spoken == lang
-        if 5 <= truth[held][mine].sum() < mine.sum():
-            model.thresholds[str(lang)] = _best_threshold(scores[mine], truth[held][mine])
+        fitted &= F.pmod("turn", F.lit(5)) != 4
+    model.fit([t for t, h in zip(texts, held, strict=True) if not h], truth[~held])
+    _calibrate(model, docs, labels, fitted, decision)
     return model
 
 
 def toxicity_scores(docs: DataFrame, model: TextCNN, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
-    """``doc_id, score`` for every document from its whole text alone; null counts as empty."""
+                    text_col: str = "text", lang_col: str | None = None) -> DataFrame:
+    """``doc_id, score`` for every document from its whole text alone; null counts as empty.
+
+    With ``lang_col`` that column follows as ``lang``.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # fixed size: buckets x dim
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,10 +211,14 @@ def toxicity_scores(docs: DataFrame, model: TextCNN, id_col: str = "doc_id",
         buckets = WordBuckets(network.buckets)
         for batch in batches:
             texts = batch.column(1).cast(pa.binary())
-            yield batch_of(_ARROW, [batch.column(0), [
-                network.score(buckets.of(t.as_py())) for t in texts]])
-
-    return id_and_text(docs, id_col, text_col).mapInArrow(score, "doc_id long, score double")
+            scores = [network.score(buckets.of(t.as_py())) for t in texts]
+            yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64()),
+                                   *batch.columns[2:]], names=names)
+
+    more = [F.col(lang_col).cast("string").alias("lang")] if lang_col else []
+    names = ["doc_id", "score", "lang"][:2 + len(more)]
+    return id_and_text(docs, id_col, text_col, *more).mapInArrow(
+        score, "doc_id long, score double" + ", lang string" * len(more))
 
 
 def is_toxic(score: str, lang: str, model: TextCNN, default: float = 0.5) -> F.Column:

@@ -195,3 +195,12 @@ def test_toxicity(spark):
     assert np.mean(right) > 0.95 and scores[600] == scores[601] < 0.5
     nothing = train_toxicity(data.drop("toxic"), data.where("doc_id < 0").select("doc_id", "toxic"))
     assert max(dict(toxicity_scores(data, nothing).collect()).values()) < 0.5
+
+
+def test_toxicity_thresholds_rest_on_all_labels(spark):
+    # Texts and the insult "blarg" are made up for the test; one row in 50 is in the rare language.
+    rows = [(i, prose(12) + (" blarg" if i % 4 == 0 else ""), "rare" if i % 50 < 2 else "en",
+             int(i % 4 == 0)) for i in range(2000)]
+    data = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = train_toxicity(data.drop("toxic"), data.select("doc_id", "toxic"), max_rows=200)
+    assert set(model.thresholds) == {"en", "rare"}
