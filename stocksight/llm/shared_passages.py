@@ -76,7 +76,7 @@ def pieces_of(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
             group.append(texts[at])
             size += len(texts[at])
             at += 1
-        if size < length:
+        if max(map(len, group)) < length:
             continue
         least = _least_hashes(np.frombuffer(b"".join(group), np.uint8), length)
         sizes = np.array([len(t) for t in group])

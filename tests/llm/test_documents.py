@@ -204,3 +204,10 @@ def test_toxicity_thresholds_rest_on_all_labels(spark):
     data = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
     model = train_toxicity(data.drop("toxic"), data.select("doc_id", "toxic"), max_rows=200)
     assert set(model.thresholds) == {"en", "rare"}
+
+
+def test_shared_passages_of_short_texts_only(spark):
+    rows = [(i, f"short title {i}") for i in range(20)]
+    found = remove_shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_removed, bytes(r.kept).decode()) for r in found) == [
+        (i, 0, text) for i, text in rows]
