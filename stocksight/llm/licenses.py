@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocksight.llm.contamination import shingles, words_of
-from stocksight.llm.storage import stored
+from stocksight.llm.contamination import words_of
 
 # Licence names and common wordings of their notices.
 NOTICES = [
@@ -22,89 +24,160 @@ NOTICES = [
      "to whom the Software is furnished to do so, subject to the following conditions:"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are "
      "permitted provided that the following conditions are met:"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+     "without fee is hereby granted, provided that the above copyright notice and this permission "
+     "notice appear in all copies."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it "
-     "under the terms of the GNU General Public License as published by the Free Software "
-     "Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the "
+     "terms of the GNU General Public License version 2 as published by the Free Software "
+     "Foundation."),
+    *((name, f"This {what} is free software; you can redistribute it and/or modify it under the terms "
+       f"of the GNU {kind} Public License as published by the Free Software Foundation; either "
+       f"version {version} of the License, or (at your option) any later version.")
+      for name, what, kind, version in [
+          ("GPL-2.0-or-later", "program", "General", "2"),
+          ("GPL-3.0-or-later", "program", "General", "3"),
+          ("AGPL-3.0-or-later", "program", "Affero General", "3"),
+          ("LGPL-2.1-or-later", "library", "Lesser General", "2.1"),
+          ("LGPL-3.0-or-later", "library", "Lesser General", "3")]),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, "
      "v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International "
-     "License."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    *((f"CC-BY{short}-4.0", f"This work is licensed under a Creative Commons Attribution{terms} 4.0 "
+       "International License.")
+      for short, terms in [("", ""), ("-SA", "-ShareAlike"), ("-NC", "-NonCommercial"),
+                           ("-ND", "-NoDerivatives"), ("-NC-SA", "-NonCommercial-ShareAlike"),
+                           ("-NC-ND", "-NonCommercial-NoDerivatives")]),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related "
      "or neighboring rights to this work."),
 ]
 
 
-def _pairs(parts: DataFrame) -> DataFrame:
-    """``parts`` with ``pairs``, the hashes of their text's distinct pairs of neighbouring words.
+_KNOWN = "array<struct<license: string, length: int, longest: int, pairs: array<bigint>>>"
+
+
+def _once(value: Column, name: str) -> Column:
+    """``value`` as the only row of an explode, so that later steps use the list made.
 
-    Each list is exploded from an array of one: filters on its size then use
-    the list made, where the optimiser would make it again for each of them.
+    The optimiser would make a plain column again wherever it is used.
     """
-    keys = [c for c in parts.columns if c != "text"]
-    return (parts.select(*keys, F.explode(F.array(words_of("text"))).alias("words"))
-            .select(*keys, F.explode(F.array(F.array_distinct(shingles(2, F.xxhash64)))).alias("pairs")))
+    return F.explode(F.array(value)).alias(name)
 
 
-def _guard_words(words: list[str], share: float) -> list[str]:
-    """Words, longest first, that more than ``share`` of a wording's word pairs touch.
+def _words_by_line(text: str) -> Column:
+    """Lower-cased words in order, each with whether its line ends there."""
+    lines = F.transform(F.split(F.lower(text), "\n"), lambda line: F.filter(
+        F.split(line, r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != ""))
+    return F.flatten(F.transform(lines, lambda line: F.transform(line, lambda w, i: F.struct(
+        w.alias("word"), (i == F.size(line) - 1).alias("last")))))
 
-    A text without any of them lacks too many of the pairs to be alike.
-    """
-    pairs, chosen = set(zip(words, words[1:], strict=False)), []
-    missing = 0
-    for word in sorted(set(words), key=lambda w: (-len(w), w)):
-        if missing > share * len(pairs):
-            break
-        chosen.append(word)
-        missing = sum(1 for pair in pairs if not set(pair).isdisjoint(chosen))
-    return chosen
+
+def _guard_pairs(words: list[str], ratio: float) -> list[tuple[str, str]]:
+    """Word pairs, those with the longest words first, of which every text alike has one."""
+    pairs = sorted(set(zip(words, words[1:], strict=False)),
+                   key=lambda pair: (-max(map(len, pair)), pair))
+    return pairs[:math.floor(len(pairs) * (1 - ratio) + 1e-9) + 1]
+
+
+def _best_end(marks: Column, size: Column, length: Column) -> Column:
+    """Where a passage that begins with ``marks`` is most like a notice, and how much."""
+    def longer(so_far: Column, mark: Column) -> Column:
+        new = ((mark["back"] == 0) | (mark["back"] > so_far["length"])).cast("int")
+        n, shared = so_far["n"] + new, so_far["shared"] + new * mark["shared"].cast("int")
+        whole = (so_far["length"] + 1 >= length) | mark["last"]
+        dice = F.when(whole, 2.0 * shared / (n + size)).otherwise(F.lit(0.0))
+        better = dice > so_far["dice"]
+        return F.struct(
+            (so_far["length"] + 1).alias("length"), n.alias("n"), shared.alias("shared"),
+            F.when(better, dice).otherwise(so_far["dice"]).alias("dice"),
+            F.when(better, so_far["length"] + 1).otherwise(so_far["best"]).alias("best"))
+
+    return F.aggregate(marks, F.struct(
+        F.lit(0).alias("length"), F.lit(0).alias("n"), F.lit(0).alias("shared"),
+        F.lit(0.0).alias("dice"), F.lit(0).alias("best")), longer)
 
 
 def license_notices(docs: DataFrame, notices: DataFrame | None = None, id_col: str = "doc_id",
                     text_col: str = "text", least: float = 0.8) -> DataFrame:
     """``doc_id, license, dice``: each licence found in a document, with its best likeness.
 
-    A notice may be a line, a paragraph or the whole text.  Likeness is the
-    Dice coefficient over distinct word pairs, ``least`` or more.  Two sets
-    can only be that alike if their sizes are close, so lines and texts
-    outside those bounds are never compared, nor are those without any of a
-    notice's longest words.  ``notices`` has the columns
-    license and wording; wordings and texts of under two words match nothing.
-    Rows with the same id, or without one, share their findings.
+    A notice may stand anywhere, also within a line or over several.  Likeness
+    is the Dice coefficient over distinct word pairs, ``least`` or more, of a
+    wording and a passage as long as the wording or longer; a shorter passage
+    must reach the end of its line.  Of passages that overlap only the one
+    most like its wording counts.  ``notices`` has the columns license and
+    wording; wordings and texts of under two words match nothing.  Rows with
+    the same id, or without one, share their findings.
+
+    Passages are compared around the notices' longest words only: a text
+    without any of those word pairs lacks too many to be alike.
     """
-    spark = docs.sparkSession
-    notices = notices or spark.createDataFrame(NOTICES, "license string, wording string")
-    known = stored(_pairs(notices.distinct().select(
-        "license", F.xxhash64("license", "wording").alias("notice"), F.col("wording").alias("text")))
-        .select("license", "notice", F.size("pairs").alias("size"), F.explode("pairs").alias("pair")),
-        "license-notices")
-    low, high = known.agg(F.min("size"), F.max("size")).first()
+    notices = notices or docs.sparkSession.createDataFrame(NOTICES, "license string, wording string")
     ratio = least / (2 - least)
-    # A list of wordings is short reference data, so its guard words fit in a filter.
-    guards = sorted({word for (words,) in notices.select(words_of("wording")).distinct().collect()
-                     for word in _guard_words(words, 1 - ratio)})
+    known, guards, guard_words = [], set(), set()
+    # A list of wordings is short reference data.
+    for name, words, hashes in notices.distinct().select("license", _once(words_of("wording"), "words")).select(
+            "license", "words", F.transform("words", lambda w, i: F.xxhash64(
+                w, F.get("words", i + 1)))).collect():
+        if len(words) < 2:
+            continue
+        pairs = dict(zip(zip(words, words[1:], strict=False), hashes, strict=False))
+        known.append({"license": name, "length": len(words) - 1,
+                      "longest": math.floor((len(words) - 1) / ratio + 1e-9),
+                      "pairs": sorted(pairs.values())})
+        for pair in _guard_pairs(words, ratio):
+            guards.add(pairs[pair])
+            guard_words.add(max(pair, key=len))
+    block = max((notice["longest"] for notice in known), default=1)
     guarded = F.lit(False)
-    for word in guards:
+    for word in sorted(guard_words):
         guarded |= F.contains(F.lower("text"), F.lit(word))
-    text = F.col("text")
-    parts = F.array_distinct(F.concat(F.array(text), F.split(text, r"\n\s*\n"), F.split(text, "\n")))
-    # n pairs take 2n characters at least, so shorter parts are out before they are split.
-    cut = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(guarded)
-           .select("doc_id", F.posexplode(parts).alias("part", "text"))
-           .where((F.length("text") > 2 * (low or 1) * ratio) & guarded))
-    compared = (_pairs(cut).withColumn("n", F.size("pairs"))
-                .where(F.col("n").between((low or 1) * ratio - 1e-9, (high or 0) / ratio + 1e-9)))
-    # The hash keeps texts apart whose ids are equal or missing.
-    alike = (compared.select("doc_id", "part", "n", F.xxhash64("pairs").alias("body"),
-                             F.explode("pairs").alias("pair"))
-             .join(known, "pair")
-             .where(F.col("n").between(F.col("size") * ratio - 1e-9, F.col("size") / ratio + 1e-9))
-             .groupBy("doc_id", "part", "body", "license", "notice", "n", "size")
-             .agg(F.countDistinct("pair").alias("shared"))
-             .withColumn("dice", 2 * F.col("shared") / (F.col("n") + F.col("size"))))
-    return alike.where(F.col("dice") >= least - 1e-9).groupBy("doc_id", "license").agg(
-        F.max("dice").alias("dice"))
+
+    pairs = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(guarded)
+             .select("doc_id", _once(_words_by_line("text"), "words"))
+             .select("doc_id", _once(F.transform("words", lambda w, i: F.struct(
+                 F.xxhash64(w["word"], F.get("words", i + 1)["word"]).alias("pair"),
+                 F.coalesce(F.get("words", i + 1)["last"], F.lit(True)).alias("last"))), "pairs")))
+    # A passage begins in the block of its guard pair or the one before.  Blocks next to it are
+    # looked at as well, for better passages that overlap.
+    met = F.filter(F.transform("pairs", lambda p, i: F.when(
+        p["pair"].isin(sorted(guards)), (i / block).cast("int"))), lambda b: b.isNotNull())
+    regions = (pairs.select("doc_id", "pairs", _once(F.array_distinct(met), "met")).where(F.size("met") > 0)
+               .select("doc_id", F.explode(F.transform(F.array_distinct(F.concat("met", F.transform(
+                   "met", lambda b: F.greatest(b - 1, F.lit(0))))), lambda b: F.struct(
+                       F.when(b > 0, block).otherwise(0).alias("begin"),
+                       F.slice("pairs", F.greatest(b - 1, F.lit(0)) * block + 1, F.lit(4 * block)).alias(
+                           "pairs")))).alias("region"))
+               .select("doc_id", "region.begin", "region.pairs"))
+    wordings = F.from_json(F.lit(json.dumps(known)), _KNOWN)
+    near = regions.select("doc_id", "begin", "pairs", _once(F.filter(wordings, lambda n: F.size(
+        F.array_intersect(F.col("pairs.pair"), n["pairs"])) >= F.size(n["pairs"]) * ratio - 1e-9),
+        "near")).where(F.size("near") > 0)
+    # ``back``: how far back the same pair stands, 0 for nowhere; a passage counts it once.
+    near = near.select("doc_id", "begin", "near", _once(F.transform("pairs", lambda p, i: F.struct(
+        p["pair"].alias("pair"), p["last"].alias("last"), F.array_position(F.reverse(F.slice(
+            F.col("pairs.pair"), F.lit(1), i)), p["pair"]).cast("int").alias("back"))), "pairs"))
+    marked = near.select("doc_id", "begin", _once(F.transform("near", lambda n: F.struct(
+        n["license"].alias("license"), n["length"].alias("length"), n["longest"].alias("longest"),
+        F.size(n["pairs"]).alias("size"), F.transform("pairs", lambda p: F.struct(
+            F.array_contains(n["pairs"], p["pair"]).alias("shared"), p["last"].alias("last"),
+            p["back"].alias("back"))).alias("marks"))), "near"))
+    passages = marked.select("doc_id", "begin", _once(F.filter(F.flatten(F.transform(
+        "near", lambda n: F.transform(n["marks"], lambda m, i: F.when(m["shared"], F.struct(
+            n["license"].alias("license"), i.alias("start"), _best_end(
+                F.slice(n["marks"], i + 1, n["longest"]), n["size"], n["length"]).alias("end")))))),
+        lambda p: p["end"]["dice"] >= least - 1e-9), "passages"))
+    best = F.filter("passages", lambda p: (p["start"] >= F.col("begin")) & (
+        p["start"] < F.col("begin") + block) & ~F.exists("passages", lambda other: (
+            other["end"]["dice"] > p["end"]["dice"] + 1e-9)
+            & (other["start"] < p["start"] + p["end"]["best"])
+            & (p["start"] < other["start"] + other["end"]["best"])))
+    return passages.select("doc_id", F.explode(best).alias("passage")).groupBy(
+        "doc_id", F.col("passage.license").alias("license")).agg(
+        F.max("passage.end.dice").alias("dice"))

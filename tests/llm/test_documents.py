@@ -184,6 +184,27 @@ def test_license_notices(spark):
     assert found == {(1, "MIT"), (5, "Apache-2.0")}
 
 
+def test_license_notices_within_lines_and_by_best_wording(spark):
+    header = ("This program is free software: you can redistribute it and/or modify\n# it under the terms "
+              "of the GNU {}General Public License as published by\n# the Free Software Foundation, either "
+              "version {} of the License, or\n# (at your option) any later version.\n")
+    texts = {
+        "This project is licensed under the MIT License - see the LICENSE file for details.": {"MIT"},
+        "Copyright 2020 Foo Bar. Released under the MIT License.": {"MIT"},
+        prose(400) + " Text licensed under CC BY 4.0. Code released under the MIT License. " + prose(400):
+            {"MIT", "CC-BY-4.0"},
+        prose(150) + header.format("", 3) + prose(9): {"GPL-3.0-or-later"},
+        header.format("", 2): {"GPL-2.0-or-later"},
+        header.format("Affero ", 3): {"AGPL-3.0-or-later"},
+        "Licensed under the Apache License, Version 1.1.": set(),
+        "Licensed under the": set()}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {i: set() for i in range(len(texts))}
+    for row in license_notices(docs).collect():
+        found[row.doc_id].add(row.license)
+    assert list(found.values()) == list(texts.values())
+
+
 def test_toxicity(spark):
     # Texts and the insult "blarg" are made up for the test.
     rows = [(i, prose(60) + (" blarg " if i % 4 == 0 else " ") + prose(40), "en", int(i % 4 == 0))
