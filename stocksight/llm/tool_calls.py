@@ -55,28 +55,28 @@ def problems_of(value: object, schema: dict, at: str = "arguments") -> list[str]
 
 
 def _levels(calls: DataFrame) -> DataFrame:
-    """``conv_id, call_id, level``: steps from a call that waits for none; null in a cycle.
+    """``chat, key, level``: steps from a call that waits for none; null in a cycle.
 
     Every round doubles how far a call looks back, so a chain of n calls
-    takes log n joins.  Calls are joined by chat and id, never gathered by chat.
+    takes log n joins.  Calls are joined by chat and key, never gathered by chat.
     """
-    known = calls.select("conv_id", "call_id")
-    behind = known.withColumnRenamed("call_id", "after")
-    links = calls.select("conv_id", "call_id", "after").join(
-        behind.withColumn("known", F.lit(True)), ["conv_id", "after"], "left").select(
-        "conv_id", "call_id", F.when(F.col("known"), F.col("after")).alias("after"),
+    known = calls.select("chat", "key")
+    behind = known.withColumnRenamed("key", "after")
+    links = calls.select("chat", "key", "after").join(
+        behind.withColumn("known", F.lit(True)), ["chat", "after"], "left").select(
+        "chat", "key", F.when(F.col("known"), F.col("after")).alias("after"),
         F.when(F.col("known"), 1).otherwise(0).cast("long").alias("level"))
     links = stored(links, "call-levels")
     n = links.where("after is not null").count()
     for _ in range(math.ceil(math.log2(n + 1)) if n else 0):
-        far = links.select("conv_id", F.col("call_id").alias("after"), F.col("after").alias("next"),
+        far = links.select("chat", F.col("key").alias("after"), F.col("after").alias("next"),
                            F.col("level").alias("more"))
-        links = stored(links.join(far, ["conv_id", "after"], "left").select(
-            "conv_id", "call_id", F.col("next").alias("after"),
+        links = stored(links.join(far, ["chat", "after"], "left").select(
+            "chat", "key", F.col("next").alias("after"),
             (F.col("level") + F.coalesce("more", F.lit(0))).alias("level")), "call-levels")
         if links.where("after is not null").isEmpty():
             break
-    return links.select("conv_id", "call_id", F.when(F.col("after").isNull(), F.col("level")).alias(
+    return links.select("chat", "key", F.when(F.col("after").isNull(), F.col("level")).alias(
         "level"))
 
 
@@ -87,36 +87,50 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     JSON with ``tool_calls`` (id, name, arguments, and after: the call whose
     result it needs), a tool's text JSON with ``tool_call_id`` and
     ``content``; other messages are no calls.  Calls and results meet by chat
-    and identifier.  Sorted by conv_id, level, turn and place, each call
-    follows the one it waits for.  ``schemas`` gives each tool's JSON Schema.
+    and identifier; messages without a conv_id count as one chat.  Sorted by
+    conv_id, level, turn and place, each call follows the one it waits for.
+    ``schemas`` gives each tool's JSON Schema.
 
     ``status`` is ok, invalid (``problems`` says why), unanswered, orphan (a
-    result without a call), repeated (an identifier used before in the chat)
-    or cycle (level null).  Of several results to a call the earliest counts.
-    ``message`` is the call with its result as canonical JSON.
+    result without a call), repeated (an identifier used before in the chat),
+    cycle (level null) or unidentified (a call or result without an
+    identifier, such as a tool's plain text).  Of several results to a call
+    the earliest counts; an unknown turn comes last.  ``message`` is the call
+    with its result as canonical JSON.
     """
     ship_package(messages.sparkSession)
-    messages = messages.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text")
+    # Structs with null inside are equal, so chats without an id are joined like any other.
+    messages = messages.select(F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("chat"),
+                               F.col("turn").cast("long"), "role", "text")
+    named = lambda column: F.concat(F.lit("id "), column)
+    row = F.concat(F.lit("row "), F.monotonically_increasing_id())
     calls = stored(messages.where("role = 'assistant'").select(
-        "conv_id", "turn", F.posexplode(F.from_json("text", CALLS)["tool_calls"]).alias(
-            "place", "call")).where("call.id is not null").select(
-        "conv_id", "turn", "place", F.col("call.id").alias("call_id"), "call.name",
-        "call.arguments", "call.after"), "tool-calls")
+        "chat", "turn", F.posexplode(F.from_json("text", CALLS)["tool_calls"]).alias(
+            "place", "call")).where("call is not null").select(
+        "chat", "turn", "place", F.col("call.id").alias("call_id"), "call.name",
+        "call.arguments", "call.after", row.alias("row")).withColumn(
+        "key", F.coalesce(named(F.col("call_id")), "row")), "tool-calls")
     answers = messages.where("role = 'tool'").select(
-        "conv_id", "turn", F.from_json("text", RESULT).alias("answer")).where(
-        "answer.tool_call_id is not null").groupBy(
-        "conv_id", F.col("answer.tool_call_id").alias("call_id")).agg(
-        F.min(F.struct("turn", "answer.content")).alias("answer"))
-    first = calls.groupBy("conv_id", "call_id").agg(
-        F.min(F.struct("turn", "place", "after")).alias("first"))
-    levels = _levels(first.select("conv_id", "call_id", "first.after"))
-    same = ["conv_id", "call_id"]
+        "chat", "turn", "text", F.from_json("text", RESULT).alias("answer"), row.alias("row")).select(
+        "chat", F.coalesce(named(F.col("answer.tool_call_id")), F.concat(F.lit("result "), "row")).alias(
+            "key"), F.struct(
+            F.col("turn").isNull().alias("late"), "turn", F.when(
+                F.col("answer.tool_call_id").isNull(), F.coalesce("answer.content", "text")).otherwise(
+                F.col("answer.content")).alias("content"),
+            F.col("answer.tool_call_id").alias("call_id")).alias("answer")).groupBy(
+        "chat", "key").agg(F.min("answer").alias("answer"))
+    first = calls.groupBy("chat", "key").agg(F.min(F.struct(
+        F.col("turn").isNull().alias("late"), "turn", "place", "after", F.xxhash64("name", "arguments"),
+        "row")).alias("first"))
+    levels = _levels(first.select("chat", "key", named(F.col("first.after")).alias("after")))
+    same = ["chat", "key"]
     linked = calls.join(first, same).join(levels, same).join(answers, same, "full").select(
-        "conv_id", "level", F.coalesce("turn", "answer.turn").alias("turn"), "place", "call_id",
-        "name", "arguments", "after",
-        F.when(F.col("turn").isNull(), "orphan")
-        .when((F.col("turn") != F.col("first.turn")) | (F.col("place") != F.col("first.place")),
-              "repeated").when(F.col("level").isNull(), "cycle")
+        "chat.conv_id", "level", F.coalesce("turn", "answer.turn").alias("turn"), "place",
+        F.coalesce("call_id", "answer.call_id").alias("call_id"), "name", "arguments", "after",
+        F.when(F.coalesce("call_id", "answer.call_id").isNull(), "unidentified")
+        .when(F.col("row").isNull(), "orphan")
+        .when(F.col("row") != F.col("first.row"), "repeated")
+        .when(F.col("level").isNull(), "cycle")
         .when(F.col("answer").isNull(), "unanswered").otherwise("ok").alias("status"),
         F.col("answer.content").alias("content"))
 
@@ -126,7 +140,7 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
             for conv, level, turn, place, call, name, text, after, status, content in zip(
                     *(c.to_pylist() for c in batch.columns), strict=True):
                 problems, arguments = [], None
-                if status != "orphan":
+                if place is not None:  # a call
                     try:
                         arguments = json.loads(text or "{}")
                         problems = (problems_of(arguments, schemas[name]) if name in schemas

@@ -67,3 +67,24 @@ def test_tool_calls(spark):
         (2, None, "a", "cycle"), (2, None, "b", "cycle")]
     assert found[1].problems == ["arguments.x: not integer"]
     assert found[2].message == '{"after":"a","arguments":{"x":2},"id":"b","name":"add","result":"3"}'
+
+
+def test_tool_calls_without_identifier_or_chat(spark):
+    # Chat turns made up for the test.
+    def calls(*ids):
+        return json.dumps({"tool_calls": [{"id": i, "name": "add", "arguments": {}, "after": after}
+                                          for i, after in ids]})
+
+    data = [(1, 1, "assistant", calls(("a", None), (None, "a"), (None, None))),
+            (1, 2, "tool", '{"tool_call_id": "a", "content": "1"}'), (1, 3, "tool", '{"content": "2"}'),
+            (1, 4, "tool", "plain"), (1, None, "assistant", calls(("b", None))),
+            (None, 1, "assistant", calls(("a", None), ("c", "a"))),
+            (None, 2, "tool", '{"tool_call_id": "a", "content": "3"}')]
+    messages = spark.createDataFrame(data, "conv_id long, turn long, role string, text string")
+    found = [(r.conv_id, r.level, r.turn, r.place, r.call_id, r.status, json.loads(r.message).get("result"))
+             for r in link_tool_calls(messages, {"add": {}}).collect()]
+    assert found == [
+        (None, 0, 1, 0, "a", "ok", "3"), (None, 1, 1, 1, "c", "unanswered", None),
+        (1, None, 3, None, None, "unidentified", "2"), (1, None, 4, None, None, "unidentified", "plain"),
+        (1, 0, None, 0, "b", "unanswered", None), (1, 0, 1, 0, "a", "ok", "1"),
+        (1, 0, 1, 2, None, "unidentified", None), (1, 1, 1, 1, None, "unidentified", None)]
