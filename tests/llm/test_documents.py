@@ -175,6 +175,15 @@ def test_contamination(spark, docs, empty):
     assert contaminated(docs, items.where("item_id > 9")).count() == 0
 
 
+def test_contamination_by_items_that_share_an_id_or_have_none(spark):
+    first, second, third = "one two three four five six", "red green blue pink grey teal", "a b c d e f g"
+    docs = spark.createDataFrame(list(enumerate([first, second, third])), "doc_id long, text string")
+    items = spark.createDataFrame([(1, first), (1, second), (1, second), (None, third)],
+                                  "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.containment) for r in contaminated(docs, items).collect()}
+    assert found == {(0, 1, 1.0), (1, 1, 1.0), (2, None, 1.0)}
+
+
 def test_license_notices(spark):
     docs = spark.createDataFrame([
         (1, "Some words.\nReleased under the MIT license\nmore"), (2, None), (3, ""),
