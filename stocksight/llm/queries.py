@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocksight.llm import (byte_model, contamination, fingerprints, licenses, packing, repetition,
-                            shared_passages, toxicity, warc)
+from stocksight.llm import (byte_model, contamination, fingerprints, licenses, packing, periodic_runs,
+                            repetition, shared_passages, toxicity, warc)
 from stocksight.session import fresh_dir
 
 TOXIC = 0.7
@@ -88,3 +88,26 @@ def web_archive_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     manifest = warc.write_warc(table(spark, base_dir, "pages"), folder)
     return warc.read_warc(manifest, folder, with_payload=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Runs of repeated patterns per document: their number, the strongest one, and digests.
+
+    The strongest run holds its pattern most often (ties: the first, then the
+    shortest pattern); without runs its columns are null.
+    """
+    def stronger(a: Column, b: Column) -> Column:
+        more = a.length * b.period - b.length * a.period
+        return F.when(more != 0, -F.signum(more)).when(
+            a.start != b.start, F.signum(a.start - b.start)).otherwise(
+            F.signum(a.period - b.period)).cast("int")
+
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *(r[c].cast("string") for c in (
+        "start", "length", "period"))), F.lit("\n")))
+    best = F.col("best")
+    return periodic_runs.periodic_runs(docs).withColumn("best", F.get(F.array_sort("runs", stronger), F.lit(0))).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), best.start.alias("start"),
+        best.length.alias("length"), best.period.alias("period"),
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
