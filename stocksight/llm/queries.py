@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocksight.llm import (byte_model, contamination, fingerprints, licenses, packing, periodic_runs,
-                            repetition, shared_passages, toxicity, warc)
+from stocksight.llm import (byte_model, contamination, fingerprints, licenses, main_text, packing,
+                            periodic_runs, repetition, shared_passages, toxicity, warc)
 from stocksight.session import fresh_dir
 
 TOXIC = 0.7
@@ -90,6 +90,12 @@ def web_archive_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every page, without the parts around it."""
+    return main_text.main_texts(table(spark, base_dir, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))
+
+
 def run_digests(docs: DataFrame) -> DataFrame:
     """Runs of repeated patterns per document: their number, the strongest one, and digests.
 
