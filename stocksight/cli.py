@@ -22,7 +22,6 @@ import sys
 from stocksight import jobs, streaming
 from stocksight.session import build_session
 from stocksight.sources.tables import read_table
-from stocksight.sources.versioned import current_path
 
 # Streams and the static tables each needs besides its landing folder.
 STREAMS = {
@@ -57,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--source", required=True, help="folder of <table>.parquet extracts")
     r.add_argument("--out", required=True, help="new folder for the result")
     r.add_argument("--param", action="append", help="report parameter name=value")
-    e = sub.add_parser("export", help="store a report as the next version of <out>/<name>")
+    e = sub.add_parser("export", help="store a report as <out>/<name>, in place of an earlier export")
     e.add_argument("name", choices=sorted(jobs.REPORTS))
     e.add_argument("--source", required=True)
     e.add_argument("--out", required=True)
@@ -89,7 +88,7 @@ def main(argv: list[str] | None = None) -> int:
         df.write.parquet(args.out)
     elif args.command == "export":
         jobs.export_report(spark, args.source, args.name, args.out, args.format)
-        print(current_path(f"{args.out}/{args.name}"))
+        print(f"{args.out}/{args.name}")
     elif args.command == "load":
         jobs.load_raw_extracts(spark, args.source, args.out).show(truncate=False)
     else:

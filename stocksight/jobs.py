@@ -20,8 +20,7 @@ from stocksight.plans import (approx, charts, clusters, customers, exports, fore
 from stocksight.session import fresh_dir
 from stocksight.sources import extracts, workbooks
 from stocksight.sources.tables import SCHEMAS, read_tables
-from stocksight.sources.versioned import (PART, current_version, next_path, read_current,
-                                          read_partitions, write_partitions, write_version)
+from stocksight.sources.stored import exists, read_changes, write_table
 
 STOCK_IN = ("warehouse_stock", "pack", "item", "language_text")
 STOCK_OUT = ("stock_history_arc", "stock_transaction", "pack", "item",
@@ -271,11 +270,9 @@ def _store_cleaned(spark, raw: DataFrame, clean, out: str) -> DataFrame:
     returned as stored.  The export is computed once; profile and cleaning
     both read the stored copy.
     """
-    write_version(raw, f"{out}/export")
-    stored = read_current(spark, f"{out}/export")
-    write_version(profiling.profile_columns(stored), f"{out}/profile")
-    write_version(clean(stored), f"{out}/cleaned")
-    return read_current(spark, f"{out}/cleaned")
+    stored = write_table(raw, f"{out}/export")
+    write_table(profiling.profile_columns(stored), f"{out}/profile")
+    return write_table(clean(stored), f"{out}/cleaned")
 
 
 def clean_order_headers(spark, base_dir, out_dir=None, language_id=2) -> DataFrame:
@@ -294,9 +291,8 @@ def clean_order_lines(spark, base_dir, out_dir=None, language_id=2) -> DataFrame
     """
     out = out_dir or fresh_dir(spark, "clean_order_lines")
     cleaned = exports.cleaned_order_lines(_t(spark, base_dir, LINES), language_id)
-    write_version(cleaned, f"{out}/cleaned")
-    stored = read_current(spark, f"{out}/cleaned")
-    workbooks.write_workbooks(stored, next_path(f"{out}/workbooks"), "Cleaned Data")
+    stored = write_table(cleaned, f"{out}/cleaned")
+    workbooks.write_workbooks(stored, f"{out}/workbooks", "Cleaned Data")
     return stored
 
 
@@ -311,10 +307,17 @@ def clean_exported_workbooks(spark, folder, report="order_headers", out_dir=None
     schema, clean, sheet = exports.EXPORTED[report]
     out = out_dir or fresh_dir(spark, "clean_exported_workbooks")
     cleaned = _store_cleaned(spark, workbooks.read_workbooks(spark, folder, schema), clean, out)
-    workbooks.write_workbooks(cleaned, next_path(f"{out}/workbooks"), sheet)
+    workbooks.write_workbooks(cleaned, f"{out}/workbooks", sheet)
     return cleaned
 
 
+def export_and_clean_workbooks(spark, base_dir, report="order_headers") -> DataFrame:
+    """Export one report as workbooks, then clean and store what they hold."""
+    out = fresh_dir(spark, "exported-workbooks")
+    export_report_workbooks(spark, base_dir, report, out)
+    return clean_exported_workbooks(spark, f"{out}/{report}", report)
+
+
 def write_workbooks(spark, base_dir, out_dir=None) -> DataFrame:
     """Write the cleaned order lines as workbooks and read every row back."""
     lines = cleaned_order_lines(spark, base_dir)
@@ -332,48 +335,22 @@ def validate_order_lines(spark, base_dir, out_dir=None) -> DataFrame:
     """
     t = _t(spark, base_dir, ("sales_order_detail", "sales_order", "pack"))
     out = out_dir or fresh_dir(spark, "validated_order_lines")
-    write_version(quality.validated_order_lines(t), f"{out}/lines")
-    stored = read_current(spark, f"{out}/lines")
-    write_version(stored.filter(F.col("Reason").isNull()).drop("Reason"),
-                  f"{out}/accepted")
-    write_version(stored.filter(F.col("Reason").isNotNull()), f"{out}/quarantined")
-    return read_current(spark, f"{out}/quarantined")
-
-
-# Width of the OrderID ranges the merged header table is partitioned by: about
-# 1 GB a range, so ten thousand million orders make a thousand ranges.
-ORDER_RANGE = 10_000_000
-
-
-def merge_order_headers(spark, table_dir: str, updates: DataFrame,
-                        range_width: int = ORDER_RANGE) -> DataFrame:
-    """Merge order header versions into the table at ``table_dir``.
-
-    The table holds one current row per OrderID, partitioned by OrderID
-    range; a table keeps the ``range_width`` it was begun with.  A merge
-    reads and rewrites only the ranges its updates touch (orders are
-    numbered as they are entered, so new orders and fresh edits land in the
-    latest ranges) and carries every other range forward by reference.  New
-    orders are inserted and older versions replaced; merging the same rows
-    again changes nothing.  Rows with a NULL OrderID are not merged.
-    The updates are read once.  Returns the table's current rows.
+    stored = write_table(quality.validated_order_lines(t), f"{out}/lines")
+    write_table(stored.filter(F.col("Reason").isNull()).drop("Reason"), f"{out}/accepted")
+    return write_table(stored.filter(F.col("Reason").isNotNull()), f"{out}/quarantined")
+
+
+def merge_order_headers(spark, table_dir: str, updates: DataFrame) -> DataFrame:
+    """Merge order header versions into the table at ``table_dir``: one current row per OrderID.
+
+    New orders are inserted and older versions replaced; merging the same rows
+    again changes nothing.  Rows with a NULL OrderID are not merged.  The merged
+    rows are written once and take the table's place; they are returned.
     """
-    schema = SCHEMAS["sales_order"]
-    part = F.floor(F.col("OrderID") / F.lit(range_width)).cast("bigint")
-    rows = orders.latest_versions(updates.select(*schema.names))
-    if current_version(table_dir) is None:
-        write_partitions(rows.withColumn(PART, part), table_dir)
-        return read_partitions(spark, table_dir, schema)
-    rows = rows.persist()
-    try:
-        touched = [r[0] for r in rows.select(part.alias("p")).distinct().collect()]
-        if touched:
-            current = read_partitions(spark, table_dir, schema, touched)
-            merged = orders.latest_versions(current.unionByName(rows))
-            write_partitions(merged.withColumn(PART, part), table_dir)
-    finally:
-        rows.unpersist()
-    return read_partitions(spark, table_dir, schema)
+    rows = updates.select(*SCHEMAS["sales_order"].names)
+    if exists(spark, table_dir):
+        rows = rows.unionByName(spark.read.schema(SCHEMAS["sales_order"]).parquet(table_dir))
+    return write_table(orders.latest_versions(rows), table_dir)
 
 
 def order_header_latest(spark, base_dir, table_dir=None) -> DataFrame:
@@ -385,29 +362,27 @@ def order_header_latest(spark, base_dir, table_dir=None) -> DataFrame:
 
 def export_report(spark, base_dir, report="order_headers", out_dir=None,
                   format="parquet") -> DataFrame:
-    """Run the named report and store it under ``<out>/<report>``.
+    """Run the named report and store it as the folder ``<out>/<report>``.
 
     ``format`` is "parquet" or "xlsx" (workbooks with one sheet, 'Sheet1').
-    Each export becomes the report folder's new current version, replacing
-    the earlier export for readers; ``versioned.current_path`` names its
-    folder for other tools.  The stored rows are returned.
+    An export takes the place of the earlier one, which is kept in
+    ``<out>/_earlier``.  The stored rows are returned.
     """
     if report not in REPORTS:
         raise KeyError(f"unknown report {report!r}; choose from {sorted(REPORTS)}")
-    if format not in ("parquet", workbooks.FORMAT):
-        raise ValueError(f"format must be parquet or {workbooks.FORMAT}")
-    table = f"{out_dir or fresh_dir(spark, 'exports')}/{report}"
+    if format not in ("parquet", "xlsx"):
+        raise ValueError("format must be parquet or xlsx")
+    folder = f"{out_dir or fresh_dir(spark, 'exports')}/{report}"
     rows = REPORTS[report](spark, base_dir)
     if format == "parquet":
-        write_version(rows, table)
-        return read_current(spark, table)
-    workbooks.write_workbooks(rows, next_path(table))
-    return workbooks.read_workbooks(spark, table, rows.schema)
+        return write_table(rows, folder)
+    workbooks.write_workbooks(rows, folder)
+    return workbooks.read_workbooks(spark, folder, rows.schema)
 
 
 def export_report_workbooks(spark, base_dir, report="order_headers", out_dir=None) -> DataFrame:
     """Run the named report, export it as workbooks and read every row back."""
-    return export_report(spark, base_dir, report, out_dir, workbooks.FORMAT)
+    return export_report(spark, base_dir, report, out_dir, "xlsx")
 
 
 def load_raw_extracts(spark, base_dir, out_dir=None) -> DataFrame:
@@ -512,10 +487,6 @@ def _stream_once(spark, start, table_dir) -> None:
         raise query.exception()
 
 
-def _stored(spark, table_dir, schema) -> DataFrame:
-    return read_current(spark, table_dir) or spark.createDataFrame([], schema)
-
-
 def incremental_order_ingest(spark, base_dir, table_dir=None) -> DataFrame:
     table = table_dir or fresh_dir(spark, "order_ingest")
     _stream_once(spark, lambda ckpt: streaming.incremental_order_ingest(
@@ -527,16 +498,14 @@ def order_header_upsert_stream(spark, base_dir, table_dir=None) -> DataFrame:
     table = table_dir or fresh_dir(spark, "order_header_upserts")
     _stream_once(spark, lambda ckpt: streaming.order_header_upsert_stream(
         spark, base_dir, table, ckpt, "sales_order.parquet"), table)
-    return read_partitions(spark, table, SCHEMAS["sales_order"])
+    return stream_jobs.current_order_headers(spark, table)
 
 
 def order_status_monthly_stream(spark, base_dir, table_dir=None) -> DataFrame:
     table = table_dir or fresh_dir(spark, "order_status_monthly")
     _stream_once(spark, lambda ckpt: streaming.order_status_monthly_stream(
         spark, base_dir, table, ckpt, "sales_order.parquet"), table)
-    return _stored(spark, table, "OrderMonth string, Received_Orders bigint, "
-                   "Approved_Orders bigint, Shipped_Orders bigint, "
-                   "Delivered_Orders bigint, Returned_Orders bigint")
+    return read_changes(spark, table, ["OrderMonth"], stream_jobs.ORDER_STATUS_SCHEMA)
 
 
 def stock_out_monthly_stream(spark, base_dir, table_dir=None) -> DataFrame:
@@ -544,7 +513,7 @@ def stock_out_monthly_stream(spark, base_dir, table_dir=None) -> DataFrame:
     static = _t(spark, base_dir, ("stock_transaction", "pack", "item", "language_text"))
     _stream_once(spark, lambda ckpt: streaming.stock_out_monthly_stream(
         spark, base_dir, static, table, ckpt, "stock_history_arc.parquet"), table)
-    return read_partitions(spark, table, stream_jobs.STOCK_OUT_SCHEMA)
+    return read_changes(spark, table, ["Month", "ItemID"], stream_jobs.STOCK_OUT_SCHEMA)
 
 
 def collections_monthly_stream(spark, base_dir, table_dir=None) -> DataFrame:
@@ -552,7 +521,7 @@ def collections_monthly_stream(spark, base_dir, table_dir=None) -> DataFrame:
     master = _t(spark, base_dir, ("customer_master",))["customer_master"]
     _stream_once(spark, lambda ckpt: streaming.collections_monthly_stream(
         spark, base_dir, master, table, ckpt, "customer_payment.parquet"), table)
-    return read_partitions(spark, table, stream_jobs.COLLECTIONS_SCHEMA)
+    return read_changes(spark, table, ["Month", "CustomerID"], stream_jobs.COLLECTIONS_SCHEMA)
 
 
 def order_lines_stream_dedup(spark, base_dir, out_dir=None) -> DataFrame:
@@ -566,7 +535,7 @@ def daily_order_intake_stream(spark, base_dir, table_dir=None) -> DataFrame:
     table = table_dir or fresh_dir(spark, "daily_order_intake")
     _stream_once(spark, lambda ckpt: streaming.daily_order_intake_stream(
         spark, base_dir, table, ckpt, "sales_order.parquet"), table)
-    return _stored(spark, table, "Day date, Orders bigint, Gross_Amount decimal(38,9)")
+    return read_changes(spark, table, ["Day"], stream_jobs.DAILY_INTAKE_SCHEMA)
 
 
 def late_order_alerts_stream(spark, base_dir, out_dir=None, days=30) -> DataFrame:
@@ -607,6 +576,10 @@ REPORTS.update({
     "clean_order_headers": clean_order_headers,
     "clean_order_lines": clean_order_lines,
     "write_workbooks": write_workbooks,
+    "read_workbooks": write_workbooks,
+    "clean_exported_workbooks": export_and_clean_workbooks,
+    "export_report": export_report,
+    "export_report_workbooks": export_report_workbooks,
     "load_raw_extracts": load_raw_extracts,
     "incremental_order_ingest": incremental_order_ingest,
     "order_header_upsert_stream": order_header_upsert_stream,

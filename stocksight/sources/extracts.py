@@ -3,8 +3,8 @@
 Each source table arrives as a Parquet extract.  Loading checks every
 table against its declared schema *before* anything is written, so a bad
 extract stops the job with an error naming the table and leaves the store
-untouched; then each table is stored unchanged in its own folder, as that
-folder's next version, so a load can be repeated.
+untouched; then each table is stored unchanged in its own folder, in place of
+what an earlier load stored there.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocksight.sources.tables import SCHEMAS, checked_extract, table_path
-from stocksight.sources.versioned import read_current, write_version
+from stocksight.sources.stored import write_table
 
 
 def load_raw_extracts(spark: SparkSession, source_dir: str, store_dir: str,
@@ -29,12 +29,10 @@ def load_raw_extracts(spark: SparkSession, source_dir: str, store_dir: str,
     checked = {name: checked_extract(spark, table_path(source_dir, name), name)
                for name in tables}
     store_dir = store_dir.rstrip("/")
-    for name, df in checked.items():
-        write_version(df, f"{store_dir}/{name}")
-    counts = [read_current(spark, f"{store_dir}/{name}", SCHEMAS[name])
+    counts = [write_table(df, f"{store_dir}/{name}")
               .agg(F.count(F.lit(1)).alias("Rows"))
               .select(F.lit(name).alias("TableName"), "Rows")
-              for name in checked]
+              for name, df in checked.items()]
     return reduce(DataFrame.unionByName, counts)
 
 

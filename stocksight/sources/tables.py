@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from stocksight.session import ship_package
-from stocksight.sources.versioned import current_path
+from stocksight.sources.stored import exists
 
 MONEY = T.DecimalType(19, 9)
 TS = T.TimestampNTZType()
@@ -161,8 +161,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """
     path = table_path(base_dir, name)
     stamp = _stamp(path)
-    if stamp is None:
-        path = current_path(f"{base_dir.rstrip('/')}/{name}") or path
+    if stamp is None and not exists(spark, path):
+        path = f"{base_dir.rstrip('/')}/{name}"
     if stamp is not None and stamp in _VERIFIED:
         return spark.read.schema(SCHEMAS[name]).parquet(path)
     df = checked_extract(spark, path, name)

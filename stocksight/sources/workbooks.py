@@ -1,631 +1,248 @@
-"""Spreadsheet workbooks (.xlsx) as a Spark data source.
-
-Reports leave the cluster as workbooks and cleaned extracts come back as
-workbooks, so both directions run as Spark jobs:
-
-* Writing: every task writes its partition's rows into its own workbooks,
-  starting a new file before the sheet's row limit, under a staging folder;
-  the driver's commit then moves the files of successful task attempts
-  into place, so a retried or lost task never leaves partial files.
-* Reading: one input partition per workbook, each parsed by streaming the
-  sheet XML, so a folder of extracts is read in parallel across files.
-
-Only the cell-value layer of the format is implemented (the part a data
-exchange needs): shared and inline strings, numbers, booleans, skipped
-cells and date serials.  Files are reached through ``pyarrow.fs``, so the
-folder may be local or on shared cluster storage.
-
-Use ``register(spark)`` once per session, then
-``df.write.format("xlsx").mode("append").save(path)`` and
-``spark.read.format("xlsx").schema(schema).load(path)``.
+"""Spreadsheet workbooks (.xlsx), written and read by Spark jobs.
+
+A workbook is a zip archive with one XML file per sheet.  Column functions
+turn rows into cells and cells into typed values; tasks only put finished row
+texts into archives, and take cell texts out of them.  Each task writes its own
+workbooks and every workbook is read by one task.  Files are reached through
+``pyarrow.fs``, so folders may be on any shared storage it knows.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import io
-import itertools
 import re
-import uuid
 import zipfile
-from dataclasses import dataclass, field
-from xml.etree import ElementTree as ET
-from xml.sax.saxutils import escape
-
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from itertools import chain, islice
+from xml.etree import ElementTree
+from xml.sax.saxutils import quoteattr
+
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.datasource import (DataSource, DataSourceReader,
-                                    DataSourceWriter, InputPartition,
-                                    WriterCommitMessage)
 
-from stocksight.sources.versioned import SUCCESS, current_path
+from stocksight.session import ship_package
+from stocksight.sources.paths import filesystem
+from stocksight.sources.stored import new_folder, replace_folder
 
-FORMAT = "xlsx"
 # A worksheet holds 1,048,576 rows; one is the header.
 MAX_DATA_ROWS = 1_048_575
-EXCEL_EPOCH = dt.datetime(1899, 12, 30)
-MICROSECOND = dt.timedelta(microseconds=1)
+# Dates are days since this one.
+EPOCH = "timestamp_ntz'1899-12-30 00:00:00'"
 DAY = 86_400_000_000
+# XML cannot carry these characters (and reads a carriage return as a line
+# feed), so workbooks write them as _xHHHH_.
+UNWRITABLE = "".join(map(chr, (*range(0x00, 0x09), *range(0x0B, 0x20), 0xFFFE, 0xFFFF)))
+
+MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+DOCUMENT = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PACKAGE = "http://schemas.openxmlformats.org/package/2006"
+CONTENT = "application/vnd.openxmlformats-officedocument.spreadsheetml"
+
+
+# Writing
+
+def _text(value: Column) -> Column:
+    """Text with everything escaped that XML or the format would misread."""
+    value = F.replace(F.replace(F.replace(value, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;")),
+                      F.lit(">"), F.lit("&gt;"))
+    # Text that looks like an escape has its underscore escaped.
+    value = F.regexp_replace(value, "_(?=x[0-9A-Fa-f]{4}_)", "_x005F_")
+    escaped = F.reduce(F.split(F.lit(UNWRITABLE), ""), value, lambda text, c: F.when(c == "", text).otherwise(
+        F.replace(text, c, F.format_string("_x%04X_", F.ascii(c)))))
+    return F.when(value.rlike("[\\x00-\\x08\\x0b-\\x1f\\x{fffe}\\x{ffff}]"), escaped).otherwise(value)
+
+
+def _cell(field: T.StructField) -> Column:
+    """The cell that holds a column's value: a number, a date, a truth value or text."""
+    value, kind = F.col(_quoted(field.name)), field.dataType
+    text = F.concat(F.lit('<c t="inlineStr"><is><t xml:space="preserve">'), _text(value.cast("string")),
+                    F.lit("</t></is></c>"))
+
+    def plain(number: Column, attributes: str = "") -> Column:
+        return F.concat(F.lit(f"<c{attributes}><v>"), number.cast("string"), F.lit("</v></c>"))
+
+    if isinstance(kind, T.BooleanType):
+        cell = plain(value.cast("int"), ' t="b"')
+    elif isinstance(kind, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        since = F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, CAST({_quoted(field.name)} AS timestamp_ntz))")
+        cell = plain(since.cast("decimal(20,0)") / DAY, f' s="{2 if isinstance(kind, T.DateType) else 1}"')
+    elif isinstance(kind, (T.DoubleType, T.FloatType)):
+        cell = F.when(F.isnan(value) | (F.abs(value) == float("inf")), text).otherwise(plain(value))
+    else:
+        cell = plain(value) if isinstance(kind, T.NumericType) else text
+    return F.coalesce(cell, F.lit("<c/>"))
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
+def _archive(path: str, sheet: str, rows: Iterator[str]) -> None:
+    """Write one workbook whose only sheet holds ``rows``; it appears once it is complete."""
+    def relations(*targets: str) -> str:
+        return f'<Relationships xmlns="{PACKAGE}/relationships">' + "".join(
+            f'<Relationship Id="r{i}" Type="{DOCUMENT}/{kind}" Target="{target}"/>'
+            for i, (kind, target) in enumerate(t.split("=") for t in targets)) + "</Relationships>"
+
+    def part(name: str, kind: str) -> str:
+        return f'<Override PartName="/xl/{name}.xml" ContentType="{CONTENT}.{kind}+xml"/>'
+
+    formats = "".join(f'<xf numFmtId="{n}" applyNumberFormat="1"/>' for n in (0, 22, 14))  # general, time, date
+    files = {
+        "[Content_Types].xml": f'<Types xmlns="{PACKAGE}/content-types"><Default Extension="rels" ContentType='
+                               '"application/vnd.openxmlformats-package.relationships+xml"/>'
+                               + part("workbook", "sheet.main") + part("sheet", "worksheet")
+                               + part("styles", "styles") + "</Types>",
+        "_rels/.rels": relations("officeDocument=xl/workbook.xml"),
+        "xl/_rels/workbook.xml.rels": relations("worksheet=sheet.xml", "styles=styles.xml"),
+        "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{DOCUMENT}"><sheets><sheet name={quoteattr(sheet)} '
+                           'sheetId="1" r:id="r0"/></sheets></workbook>',
+        "xl/styles.xml": f'<styleSheet xmlns="{MAIN}"><fonts><font/></fonts><fills><fill/></fills><borders><border/>'
+                         f"</borders><cellStyleXfs><xf/></cellStyleXfs><cellXfs>{formats}</cellXfs></styleSheet>",
+    }
+    store, target = filesystem(path)
+    unfinished = target.removesuffix(".xlsx") + ".unfinished"
+    with store.open_output_stream(unfinished) as out, zipfile.ZipFile(
+            out, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        for name, content in files.items():
+            archive.writestr(name, content)
+        with archive.open("xl/sheet.xml", "w", force_zip64=True) as xml:
+            xml.write(f'<worksheet xmlns="{MAIN}"><sheetData>'.encode())
+            for row in rows:
+                xml.write(row.encode())
+            xml.write(b"</sheetData></worksheet>")
+    store.move(unfinished, target)
 
-_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
-_REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
-
-# Characters XML 1.0 cannot carry, plus carriage return (which parsers
-# normalise) and underscores that would read as an escape, are written in
-# the spreadsheet's own _xHHHH_ notation.
-_NEEDS_ESCAPE = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\r\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
-_ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
-
-
-_PLAIN = re.compile("[&<>\x00-\x08\x0b\x0c\x0e-\x1f\r\ufffe\uffff]|_x")
-
-
-def _encode_text(s: str) -> str:
-    if not _PLAIN.search(s):
-        return s
-    return escape(_NEEDS_ESCAPE.sub(lambda m: f"_x{ord(m.group(0)):04X}_", s))
-
-
-def _decode_text(s: str) -> str:
-    if "_x" not in s:
-        return s
-    return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), s)
-
-
-def _column_letters(i: int) -> str:
-    out = ""
-    i += 1
-    while i:
-        i, r = divmod(i - 1, 26)
-        out = chr(65 + r) + out
-    return out
-
-
-def _column_index(ref: str) -> int:
-    n = 0
-    for ch in ref:
-        if not ch.isalpha():
-            break
-        n = n * 26 + (ord(ch.upper()) - 64)
-    return n - 1
-
-
-_CONTENT_TYPES = (
-    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-    '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
-    '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
-    '<Default Extension="xml" ContentType="application/xml"/>'
-    '<Override PartName="/xl/workbook.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
-    '<Override PartName="/xl/worksheets/sheet1.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
-    '<Override PartName="/xl/styles.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.styles+xml"/>'
-    '</Types>')
-_ROOT_RELS = (
-    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-    '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/officeDocument" Target="xl/workbook.xml"/>'
-    '</Relationships>')
-_WORKBOOK_RELS = (
-    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-    '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" Target="worksheets/sheet1.xml"/>'
-    '<Relationship Id="rId2" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/styles" Target="styles.xml"/>'
-    '</Relationships>')
-# Cell formats: 0 general, 1 date and time (built-in format 22), 2 date (14).
-_STYLES = (
-    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-    '<styleSheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
-    '<fonts count="1"><font><sz val="11"/><name val="Calibri"/></font></fonts>'
-    '<fills count="2"><fill><patternFill patternType="none"/></fill>'
-    '<fill><patternFill patternType="gray125"/></fill></fills>'
-    '<borders count="1"><border><left/><right/><top/><bottom/><diagonal/></border></borders>'
-    '<cellStyleXfs count="1"><xf numFmtId="0" fontId="0" fillId="0" borderId="0"/></cellStyleXfs>'
-    '<cellXfs count="3"><xf numFmtId="0" fontId="0" fillId="0" borderId="0" xfId="0"/>'
-    '<xf numFmtId="22" fontId="0" fillId="0" borderId="0" xfId="0" applyNumberFormat="1"/>'
-    '<xf numFmtId="14" fontId="0" fillId="0" borderId="0" xfId="0" applyNumberFormat="1"/>'
-    '</cellXfs></styleSheet>')
-
-
-def _workbook_xml(sheet_name: str) -> str:
-    return ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-            '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
-            'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
-            f'<sheets><sheet name="{escape(sheet_name, {chr(34): "&quot;"})}" sheetId="1" r:id="rId1"/>'
-            '</sheets></workbook>')
-
-
-def _serial(value: dt.datetime | dt.date) -> decimal.Decimal:
-    """Days since the spreadsheet epoch, precise to the microsecond."""
-    if not isinstance(value, dt.datetime):
-        value = dt.datetime(value.year, value.month, value.day)
-    return decimal.Decimal((value - EXCEL_EPOCH) // MICROSECOND) / DAY
-
-
-def _cell(ref: str, value) -> str:
-    if value is None:
-        return ""
-    if isinstance(value, bool):
-        return f'<c r="{ref}" t="b"><v>{int(value)}</v></c>'
-    if isinstance(value, int):
-        return f'<c r="{ref}"><v>{value}</v></c>'
-    if isinstance(value, float):
-        if value != value or value in (float("inf"), float("-inf")):
-            return _text_cell(ref, repr(value))
-        return f'<c r="{ref}"><v>{repr(value)}</v></c>'
-    if isinstance(value, decimal.Decimal):
-        return f'<c r="{ref}"><v>{format(value, "f")}</v></c>'
-    if isinstance(value, dt.datetime):
-        return f'<c r="{ref}" s="1"><v>{_serial(value)}</v></c>'
-    if isinstance(value, dt.date):
-        return f'<c r="{ref}" s="2"><v>{_serial(value)}</v></c>'
-    return _text_cell(ref, str(value))
-
-
-def _text_cell(ref: str, text: str) -> str:
-    return (f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">'
-            f'{_encode_text(text)}</t></is></c>')
-
-
-def _number_cell(ref: str, value) -> str:
-    return "" if value is None else f'<c r="{ref}"><v>{value}</v></c>'
-
-
-def _double_cell(ref: str, value) -> str:
-    if value is None:
-        return ""
-    if value != value or value in (float("inf"), float("-inf")):
-        return _text_cell(ref, repr(value))
-    return f'<c r="{ref}"><v>{value!r}</v></c>'
-
-
-def _string_cell(ref: str, value) -> str:
-    if value is None:
-        return ""
-    return (f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">'
-            f'{_encode_text(value)}</t></is></c>')
-
-
-def cell_writers(schema: T.StructType) -> list:
-    """One cell formatter per column, chosen once from the column type."""
-    out = []
-    for f in schema.fields:
-        t = f.dataType
-        if isinstance(t, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-            out.append(_number_cell)
-        elif isinstance(t, (T.DoubleType, T.FloatType)):
-            out.append(_double_cell)
-        elif isinstance(t, T.StringType):
-            out.append(_string_cell)
-        else:
-            out.append(_cell)
-    return out
-
-
-def write_workbook(stream, sheet_name: str, header: list[str], rows,
-                   writers: list | None = None) -> None:
-    """Write one workbook with a header row and ``rows`` to a binary stream.
-
-    ``writers`` gives one cell formatter per column (see
-    :func:`cell_writers`); by default each value's Python type decides.
-    """
-    letters = [_column_letters(i) for i in range(len(header))]
-    writers = writers or [_cell] * len(header)
-    columns = list(zip(letters, writers))
-    with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as zf:
-        zf.writestr("[Content_Types].xml", _CONTENT_TYPES)
-        zf.writestr("_rels/.rels", _ROOT_RELS)
-        zf.writestr("xl/workbook.xml", _workbook_xml(sheet_name))
-        zf.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
-        zf.writestr("xl/styles.xml", _STYLES)
-        with zf.open("xl/worksheets/sheet1.xml", "w") as sheet:
-            out = io.TextIOWrapper(sheet, encoding="utf-8", write_through=False)
-            out.write('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-                      '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
-                      '<sheetData>')
-            out.write('<row r="1">' + "".join(
-                _text_cell(f"{letters[i]}1", name) for i, name in enumerate(header))
-                + "</row>")
-            for r, row in enumerate(rows, start=2):
-                n = str(r)
-                out.write(f'<row r="{n}">' + "".join(
-                    [w(c + n, v) for (c, w), v in zip(columns, row)]) + "</row>")
-            out.write("</sheetData></worksheet>")
-            out.flush()
-            out.detach()
-
-
-# Reading
 
-def _sheet_path(zf: zipfile.ZipFile, sheet) -> str:
-    wb = ET.fromstring(zf.read("xl/workbook.xml"))
-    sheets = wb.find(f"{_NS}sheets")
-    chosen = None
-    for i, s in enumerate(sheets):
-        if (isinstance(sheet, int) and i == sheet) or s.get("name") == sheet:
-            chosen = s
-            break
-    if chosen is None:
-        raise ValueError(f"workbook has no sheet {sheet!r}")
-    rid = chosen.get(f"{_REL_NS}id")
-    rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-    for rel in rels:
-        if rel.get("Id") == rid:
-            target = rel.get("Target").lstrip("/")
-            return target if target.startswith("xl/") else "xl/" + target
-    raise ValueError("sheet relationship not found")
-
-
-def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
-    if "xl/sharedStrings.xml" not in zf.namelist():
-        return []
-    out = []
-    for _, si in ET.iterparse(zf.open("xl/sharedStrings.xml")):
-        if si.tag == f"{_NS}si":
-            out.append(_decode_text("".join(t.text or "" for t in si.iter(f"{_NS}t"))))
-            si.clear()
-    return out
-
-
-class _SheetParser:
-    """Event-driven parse of sheet XML into rows of raw cell values.
-
-    Tags are dispatched through a table keyed by the raw tag name (with or
-    without a namespace prefix), and column letters are cached, keeping
-    the per-cell work to a few dictionary lookups.
-    """
+def write_workbooks(df: DataFrame, folder: str, sheet: str = "Sheet1", max_rows: int = MAX_DATA_ROWS) -> None:
+    """Write ``df`` as the workbooks of ``folder``, in place of those from an earlier run.
 
-    def __init__(self, strings: list[str]):
-        import xml.parsers.expat
-        self.strings = strings
-        self.rows: list[list] = []
-        self.row: list = []
-        self.cell_type = "n"
-        self.cell_col = 0
-        self.text: list[str] = []
-        self.in_value = False
-        self.columns: dict[str, int] = {}
-        self.starts: dict = {}
-        self.ends: dict = {}
-        self.parser = xml.parsers.expat.ParserCreate()
-        self.parser.buffer_text = True
-        self.parser.StartElementHandler = self.start
-        self.parser.EndElementHandler = self.end
-        self.parser.CharacterDataHandler = self.data
-
-    def _handlers(self, name):
-        local = name.rsplit(":", 1)[-1]
-        start = {"c": self._start_cell, "v": self._start_value, "t": self._start_value,
-                 "row": self._start_row}.get(local)
-        end = {"c": self._end_cell, "v": self._end_value, "t": self._end_value,
-               "row": self._end_row}.get(local)
-        self.starts[name], self.ends[name] = start, end
-        return start, end
-
-    def start(self, name, attrs):
-        handler = self.starts.get(name, False)
-        if handler is False:
-            handler = self._handlers(name)[0]
-        if handler is not None:
-            handler(attrs)
-
-    def end(self, name):
-        handler = self.ends.get(name, False)
-        if handler is False:
-            handler = self._handlers(name)[1]
-        if handler is not None:
-            handler()
-
-    def data(self, text):
-        if self.in_value:
-            self.text.append(text)
-
-    def _start_row(self, attrs):
-        self.row = []
-
-    def _end_row(self):
-        self.rows.append(self.row)
-
-    def _start_value(self, attrs):
-        self.in_value = True
-
-    def _end_value(self):
-        self.in_value = False
-
-    def _start_cell(self, attrs):
-        ref = attrs.get("r")
-        if ref:
-            letters = ref.rstrip("0123456789")
-            col = self.columns.get(letters)
-            if col is None:
-                col = self.columns[letters] = _column_index(letters)
-            self.cell_col = col
-        else:
-            self.cell_col = len(self.row)
-        self.cell_type = attrs.get("t", "n")
-        self.text = []
-
-    def _end_cell(self):
-        text = self.text
-        kind = self.cell_type
-        if kind == "inlineStr":
-            val = _decode_text("".join(text))
-        elif not text:
-            val = None
-        elif kind == "n":
-            val = _number("".join(text))
-        elif kind == "s":
-            val = self.strings[int("".join(text))]
-        elif kind in ("str", "e"):
-            val = _decode_text("".join(text))
-        elif kind == "b":
-            val = "".join(text).strip() == "1"
-        else:
-            val = _decode_text("".join(text))
-        row = self.row
-        while len(row) < self.cell_col:
-            row.append(None)
-        row.append(val)
-
-
-def iter_sheet(stream, sheet=0, chunk: int = 1 << 20):
-    """Yield each row of a sheet as a list of raw cell values.
-
-    A value is a str (text), Decimal (number, all digits kept), bool, or
-    None for an empty cell; skipped cells are filled with None.  The sheet
-    XML is parsed incrementally, so memory stays bounded by one chunk of
-    rows, or one row where a row is longer.
+    Every workbook has one sheet with the column names in its first row and at
+    most ``max_rows`` further rows; no rows give one workbook with the names.
     """
-    with zipfile.ZipFile(stream) as zf:
-        path = _sheet_path(zf, sheet)
-        handler = _SheetParser(_shared_strings(zf))
-        with zf.open(path) as xml:
-            while True:
-                block = xml.read(chunk)
-                handler.parser.Parse(block, not block)
-                yield from handler.rows
-                handler.rows = []
-                if not block:
-                    break
-
-
-# Enough digits for any decimal column.
-_EXACT = decimal.Context(prec=80)
-
-
-def _number(v) -> decimal.Decimal | None:
-    """A number cell, or text that holds a number."""
-    if isinstance(v, str):
-        try:
-            v = decimal.Decimal(v.strip())
-        except decimal.InvalidOperation:
-            return None
-    return v if isinstance(v, decimal.Decimal) else None
-
-
-def _to_int(v, bits):
-    v = _number(v)
-    if v is None or not v.is_finite() or not -(1 << (bits - 1)) <= v < (1 << (bits - 1)):
-        return None
-    return int(v) if v == int(v) else None
-
-
-def _to_float(v):
-    v = _number(v)
-    return None if v is None else float(v)
-
-
-def _to_decimal(v, t: T.DecimalType):
-    v = _number(v)
-    if v is None or not v.is_finite() or abs(v) >= decimal.Decimal(10) ** (t.precision - t.scale):
-        return None
-    q = v.quantize(decimal.Decimal(1).scaleb(-t.scale), decimal.ROUND_HALF_UP, _EXACT)
-    return q if len(q.as_tuple().digits) <= t.precision else None
-
-
-def _to_timestamp(v):
-    try:
-        if isinstance(v, decimal.Decimal):
-            return EXCEL_EPOCH + int((v * DAY).to_integral_value()) * MICROSECOND
-        return dt.datetime.fromisoformat(v.strip()) if isinstance(v, str) else None
-    except (ValueError, OverflowError, decimal.InvalidOperation):
-        return None
-
-
-def _to_text(v):
-    """Text as stored; a number as its shortest double or, if longer, all its digits."""
-    if isinstance(v, decimal.Decimal):
-        whole = v == v.to_integral_value()
-        return str(v) if whole or len(v.as_tuple().digits) > 17 else repr(float(v))
-    return str(v).lower() if isinstance(v, bool) else v
-
-
-def _converter(t: T.DataType):
-    if isinstance(t, T.StringType):
-        return _to_text
-    if isinstance(t, T.LongType):
-        return lambda v: _to_int(v, 64)
-    if isinstance(t, (T.IntegerType,)):
-        return lambda v: _to_int(v, 32)
-    if isinstance(t, T.ShortType):
-        return lambda v: _to_int(v, 16)
-    if isinstance(t, (T.DoubleType, T.FloatType)):
-        return _to_float
-    if isinstance(t, T.DecimalType):
-        return lambda v: _to_decimal(v, t)
-    if isinstance(t, T.BooleanType):
-        return lambda v: v if isinstance(v, bool) else None
-    if isinstance(t, (T.TimestampNTZType, T.TimestampType)):
-        return _to_timestamp
-    if isinstance(t, T.DateType):
-        return lambda v: (lambda ts: ts.date() if ts else None)(_to_timestamp(v))
-    raise TypeError(f"unsupported column type {t.simpleString()}")
-
-
-def _filesystem(path: str):
-    from stocksight.sources.paths import filesystem
-    return filesystem(path)
-
-
-def list_workbooks(path: str) -> list[str]:
-    """Workbook files directly inside ``path`` (hidden and staging names skipped)."""
-    from pyarrow import fs
-    filesystem, base = _filesystem(path)
-    infos = filesystem.get_file_info(fs.FileSelector(base, allow_not_found=True))
-    return sorted(i.path for i in infos if i.type == fs.FileType.File
-                  and i.base_name.lower().endswith(".xlsx")
-                  and not i.base_name.startswith(("_", ".")))
-
-
-@dataclass
-class _FilePartition(InputPartition):
-    path: str
-
-
-class _Reader(DataSourceReader):
-    def __init__(self, schema: T.StructType, options: dict):
-        self.schema = schema
-        self.path = options["path"]
-        sheet = options.get("sheet", "0")
-        self.sheet = int(sheet) if str(sheet).isdigit() else sheet
-
-    def partitions(self):
-        return [_FilePartition(p) for p in list_workbooks(self.path)]
-
-    def read(self, partition):
-        filesystem, _ = _filesystem(self.path)
-        fields = self.schema.fields
-        convert = [_converter(f.dataType) for f in fields]
-        with filesystem.open_input_file(partition.path) as handle:
-            rows = iter_sheet(handle, self.sheet)
-            header = next(rows, None)
-            if header is None:
-                return
-            names = [h.strip() if isinstance(h, str) else h for h in header]
-            where = [names.index(f.name) if f.name in names else None for f in fields]
-            for row in rows:
-                yield tuple(
-                    None if i is None or i >= len(row) or row[i] is None
-                    else conv(row[i]) for i, conv in zip(where, convert))
-
-
-@dataclass
-class _Written(WriterCommitMessage):
-    staged: list = field(default_factory=list)
-
-
-class _Writer(DataSourceWriter):
-    def __init__(self, schema: T.StructType, options: dict):
-        self.header = [f.name for f in schema.fields]
-        self.writers = cell_writers(schema)
-        self.path = options["path"].rstrip("/")
-        self.sheet = options.get("sheetName", "Sheet1")
-        self.max_rows = int(options.get("maxRows", MAX_DATA_ROWS))
-        self.job = options.get("jobId") or uuid.uuid4().hex
-
-    def _staging(self) -> str:
-        return f"{self.path}/_temporary-{self.job}"
-
-    def write(self, iterator):
-        from pyspark import TaskContext
-        ctx = TaskContext.get()
-        part = ctx.partitionId() if ctx else 0
-        attempt = ctx.attemptNumber() if ctx else 0
-        filesystem, _ = _filesystem(self.path)
-        staging = _filesystem(self._staging())[1]
-        filesystem.create_dir(staging, recursive=True)
-        staged = []
-        rows = iter(iterator)
-        for seq in itertools.count():
-            first = next(rows, None)
-            if first is None:
-                break
-            chunk = itertools.chain([first], itertools.islice(rows, self.max_rows - 1))
-            name = f"part-{part:05d}-{seq:03d}-{self.job[:8]}-a{attempt}.xlsx"
-            target = f"{staging}/{name}"
-            with filesystem.open_output_stream(target) as out:
-                write_workbook(out, self.sheet, self.header, chunk, self.writers)
-            staged.append(target)
-        return _Written(staged)
-
-    def commit(self, messages):
-        filesystem, base = _filesystem(self.path)
-        if not any(message.staged for message in messages):  # no rows: a header alone
-            staging = _filesystem(self._staging())[1]
-            filesystem.create_dir(staging, recursive=True)
-            target = f"{staging}/part-00000-000-{self.job[:8]}-a0.xlsx"
-            with filesystem.open_output_stream(target) as out:
-                write_workbook(out, self.sheet, self.header, [])
-            messages = [_Written([target])]
-        for message in messages:
-            for staged in message.staged:
-                name = staged.rsplit("/", 1)[1]
-                final = name.rsplit("-a", 1)[0] + ".xlsx"
-                filesystem.move(staged, f"{base}/{final}")
-        filesystem.delete_dir(_filesystem(self._staging())[1])
-        with filesystem.open_output_stream(f"{base}/{SUCCESS}"):
-            pass  # an empty marker: all workbooks are in place
-
-    def abort(self, messages):
-        # Only this write's own staging folder is removed.
-        filesystem, _ = _filesystem(self.path)
-        staging = _filesystem(self._staging())[1]
-        filesystem.delete_dir_contents(staging, missing_dir_ok=True)
-        filesystem.delete_dir(staging)
-
-
-class XlsxDataSource(DataSource):
-    """``format("xlsx")``: read and write spreadsheet workbooks."""
-
-    @classmethod
-    def name(cls):
-        return FORMAT
-
-    def schema(self):
-        raise ValueError("reading workbooks needs a declared schema: "
-                         "spark.read.format('xlsx').schema(...)")
-
-    def reader(self, schema):
-        return _Reader(schema, self.options)
-
-    def writer(self, schema, overwrite):
-        if overwrite:
-            raise ValueError("workbooks are written into a new folder; "
-                             "use mode('append') on an empty or new folder")
-        return _Writer(schema, self.options)
-
-
-def register(spark: SparkSession) -> None:
-    """Make ``format("xlsx")`` available in this session."""
-    from stocksight.session import ship_package
+    spark, new = df.sparkSession, new_folder(folder)
     ship_package(spark)
-    spark.dataSource.register(XlsxDataSource)
+    store, target = filesystem(new)
+    store.create_dir(target, recursive=True)
+    names = spark.range(1).select(_row([F.concat(
+        F.lit('<c t="inlineStr"><is><t xml:space="preserve">'), _text(F.lit(n)), F.lit("</t></is></c>"))
+        for n in df.columns])).first()[0]
 
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.column(0).to_pylist())
+        part = TaskContext.get().partitionId()
+        for number, first in enumerate(rows):
+            # A repeated task writes the same names again.
+            name = f"part-{part:05d}-{number:03d}.xlsx"
+            _archive(f"{new}/{name}", sheet, chain((names, first), islice(rows, max_rows - 1)))
+            yield pa.record_batch([pa.array([name])], names=["name"])
 
-def write_workbooks(df: DataFrame, path: str, sheet_name: str = "Sheet1",
-                    max_rows: int = MAX_DATA_ROWS) -> str:
-    """Write ``df`` as workbooks into the new or empty folder ``path``.
+    written = df.select(_row([_cell(f) for f in df.schema.fields])).mapInArrow(write, "name string")
+    if not written.count():
+        _archive(f"{new}/part-00000-000.xlsx", sheet, iter((names,)))
+    replace_folder(spark, new, folder)
 
-    Each task writes its own files with a header row and at most
-    ``max_rows`` data rows each; no index column is added.
-    """
-    if list_workbooks(path):
-        raise FileExistsError(f"{path} already holds workbooks")
-    register(df.sparkSession)
-    (df.write.format(FORMAT).mode("append").option("sheetName", sheet_name)
-     .option("maxRows", str(max_rows)).option("jobId", uuid.uuid4().hex)
-     .save(path))
-    return path
+
+def _row(cells: list[Column]) -> Column:
+    return F.concat(F.lit("<row>"), *cells, F.lit("</row>")).alias("row")
 
 
-def read_workbooks(spark: SparkSession, path: str, schema: T.StructType,
+# Reading
+
+def _letters(reference: str) -> int:
+    """Column number, from 0, of a cell reference such as ``AB12``."""
+    number = 0
+    for letter in reference.rstrip("0123456789"):
+        number = 26 * number + ord(letter) - 64
+    return number - 1
+
+
+def _words(element: ElementTree.Element) -> str:
+    text = "".join(t.text or "" for t in element.iter(f"{{{MAIN}}}t"))
+    return re.sub("_x([0-9A-Fa-f]{4})_", lambda m: chr(int(m[1], 16)), text) if "_x" in text else text
+
+
+def cell_texts(stream, sheet: int | str = 0) -> Iterator[list[str | None]]:
+    """The rows of a sheet, given by place or name, as the texts of their cells."""
+    with zipfile.ZipFile(stream) as archive:
+        sheets = ElementTree.fromstring(archive.read("xl/workbook.xml")).findall(f".//{{{MAIN}}}sheet")
+        chosen = [s for i, s in enumerate(sheets) if sheet in (i, s.get("name"))]
+        if not chosen:
+            raise ValueError(f"workbook has no sheet {sheet!r}")
+        targets = {r.get("Id"): r.get("Target") for r in ElementTree.fromstring(
+            archive.read("xl/_rels/workbook.xml.rels"))}
+        target = targets[chosen[0].get(f"{{{DOCUMENT}}}id")].lstrip("/").removeprefix("xl/")
+        shared = []
+        if "xl/sharedStrings.xml" in archive.namelist():
+            for _, element in ElementTree.iterparse(archive.open("xl/sharedStrings.xml")):
+                if element.tag == f"{{{MAIN}}}si":
+                    shared.append(_words(element))
+                    element.clear()
+        events = ElementTree.iterparse(archive.open(f"xl/{target}"), ("start", "end"))
+        rows = None
+        for event, element in events:
+            if element.tag == f"{{{MAIN}}}sheetData":
+                rows = element
+            if event == "start" or element.tag != f"{{{MAIN}}}row":
+                continue
+            cells: list[str | None] = []
+            for cell in element:
+                if cell.get("r"):
+                    cells += [None] * (_letters(cell.get("r")) - len(cells))
+                kind, value = cell.get("t"), cell.findtext(f"{{{MAIN}}}v")
+                if kind == "inlineStr":
+                    value = _words(cell)
+                elif kind == "s" and value is not None:
+                    value = shared[int(value)]
+                elif kind == "b" and value is not None:
+                    value = "true" if value.strip() == "1" else "false"
+                cells.append(value)
+            yield cells
+            rows.clear()
+
+
+def _typed(text: Column, kind: T.DataType) -> Column:
+    """A cell's text as a value of the declared type, null where it does not fit."""
+    number = text.try_cast("decimal(38,18)")
+    if isinstance(kind, T.StringType):
+        return text
+    if isinstance(kind, T.IntegralType):
+        return F.when(number == F.floor(number), number.try_cast(kind))
+    if isinstance(kind, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        # Whole days and the microseconds of the last one, as a product would lose digits.
+        day = F.when(F.abs(number) < 3_000_000, F.floor(number).cast("int"))
+        rest = F.round((number - F.floor(number)).cast("decimal(19,18)") * DAY).cast("bigint")
+        moment = F.to_timestamp_ntz(F.date_add(F.lit("1899-12-30").cast("date"), day)) + F.make_dt_interval(
+            secs=(rest / 1_000_000).cast("decimal(18,6)"))
+        return F.coalesce(moment, text.try_cast("timestamp_ntz")).cast(kind)
+    return text.try_cast(kind)
+
+
+def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType | str,
                    sheet: int | str = 0) -> DataFrame:
-    """Read every workbook in ``path`` under ``schema``, one task per file.
+    """All rows of the workbooks in ``folder`` under ``schema``, one task per workbook.
 
-    The first row of the chosen sheet names the columns (matched after
-    trimming surrounding spaces); empty cells and cells that do not fit
-    their declared type are NULL, and a blank row gives a row of NULLs.
-    Where ``path`` holds versions of an export, the current one is read.
+    The first row of the chosen sheet names the columns, matched after trimming
+    surrounding spaces.  Empty cells, missing columns and cells that do not fit
+    their declared type are null; a blank row gives a row of nulls.
     """
-    register(spark)
-    return (spark.read.format(FORMAT).schema(schema)
-            .option("sheet", str(sheet)).load(current_path(path) or path))
+    ship_package(spark)
+    schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    names = schema.names
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (p for batch in batches for p in batch.column(0).to_pylist()):
+            store, local = filesystem(path)
+            with store.open_input_file(local) as stream:
+                rows = cell_texts(stream, sheet)
+                header = [(h or "").strip() for h in next(rows, ())]
+                places = [header.index(n) if n in header else len(header) for n in names]
+                while block := list(islice(rows, 1_000)):
+                    texts = [[row[p] if p < len(row) else None for p in places] for row in block]
+                    yield pa.record_batch([pa.array(texts, pa.list_(pa.string()))], names=["cells"])
+
+    books = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder).select("path")
+    return books.mapInArrow(read, "cells array<string>").select(*[
+        _typed(F.col("cells")[i], f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])

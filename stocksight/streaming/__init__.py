@@ -10,15 +10,14 @@ and restarted at any point without losing or repeating rows:
 * state-keeping jobs (running totals, seen-row sets) keep their state in
   the checkpointed state store; running totals have no watermark, because
   late rows for old periods must still count, and their state is bounded
-  by the number of periods and keys.  Small running tables (per month or
-  day) are stored whole after each batch; large ones (per month and
-  customer or item) store only the groups a batch changed, merged into a
-  month-partitioned table so a batch rewrites only the months it touched;
-* merge jobs apply each micro-batch to a versioned table with an
-  idempotent merge, so replaying a batch after a failure changes nothing.
+  by the number of periods and keys.  Each batch adds the groups it changed
+  to a Parquet folder, from which ``stored.read_changes`` takes the newest;
+* the order header merge adds each batch's latest versions in the same way.
+  A batch replayed after a failure therefore changes nothing.
 """
 
 from stocksight.streaming.jobs import (collections_monthly_stream,
+                                       current_order_headers,
                                        daily_order_intake_stream,
                                        extract_stream, incremental_order_ingest,
                                        late_order_alerts_stream,
@@ -28,7 +27,7 @@ from stocksight.streaming.jobs import (collections_monthly_stream,
                                        stock_out_monthly_stream)
 
 __all__ = [
-    "collections_monthly_stream", "daily_order_intake_stream", "extract_stream",
+    "collections_monthly_stream", "current_order_headers", "daily_order_intake_stream", "extract_stream",
     "incremental_order_ingest", "late_order_alerts_stream",
     "order_header_upsert_stream", "order_lines_stream_dedup",
     "order_status_monthly_stream", "stock_out_monthly_stream",

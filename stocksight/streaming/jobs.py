@@ -18,7 +18,7 @@ from stocksight.functions import day_key, month_key, total
 from stocksight.operators.aggregates import conditional_counts
 from stocksight.plans import customers, orders, stock
 from stocksight.sources.tables import SCHEMAS
-from stocksight.sources.versioned import merge_by_key, write_version
+from stocksight.sources.stored import append_changes, exists
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -34,9 +34,10 @@ COLLECTIONS_SCHEMA = _schema(("Month", T.StringType()), ("CustomerID", T.LongTyp
                              ("Total_Collected", T.DecimalType(38, 9)))
 
 
-def _month_part():
-    """Partition value of a running monthly table: the month, or 'none'."""
-    return F.coalesce(F.col("Month"), F.lit("none"))
+ORDER_STATUS_SCHEMA = _schema(("OrderMonth", T.StringType()),
+                              *((name, T.LongType()) for name in orders.STATUS_COLUMNS.values()))
+DAILY_INTAKE_SCHEMA = _schema(("Day", T.DateType()), ("Orders", T.LongType()),
+                              ("Gross_Amount", T.DecimalType(38, 9)))
 
 
 def extract_stream(spark: SparkSession, folder: str, table: str,
@@ -78,31 +79,14 @@ def _append(df: DataFrame, out_dir: str, checkpoint: str, available_now: bool,
     return _trigger(writer, available_now, interval).start(out_dir)
 
 
-def _complete_to_versions(df: DataFrame, table_dir: str, checkpoint: str,
-                          available_now: bool, interval: str,
-                          name: str, finish=None) -> StreamingQuery:
-    """Write a running aggregate's full result as a new table version per batch."""
-    def store(batch: DataFrame, batch_id: int) -> None:
-        write_version(finish(batch) if finish else batch, table_dir)
-    writer = (df.writeStream.outputMode("complete").foreachBatch(store)
-              .option("checkpointLocation", checkpoint).queryName(name))
-    return _trigger(writer, available_now, interval).start()
-
-
-def _update_by_key(df: DataFrame, table_dir: str, checkpoint: str,
-                   available_now: bool, interval: str, name: str, keys: list[str],
-                   part, schema, finish=None) -> StreamingQuery:
-    """Merge each batch's changed groups of a running aggregate into a table.
+def _keep_changes(df: DataFrame, table_dir: str, checkpoint: str, available_now: bool,
+                  interval: str, name: str, finish=None) -> StreamingQuery:
+    """Add each batch's changed groups of a running aggregate to a table.
 
-    The table is partitioned by ``part`` (the period), so a batch rewrites
-    only the periods it changed, not the whole running result.
+    ``stored.read_changes`` gives the table's current rows.
     """
     def store(batch: DataFrame, batch_id: int) -> None:
-        changed = (finish(batch) if finish else batch).persist()
-        try:
-            merge_by_key(changed.sparkSession, table_dir, changed, keys, part, schema)
-        finally:
-            changed.unpersist()
+        append_changes(finish(batch) if finish else batch, table_dir, batch_id)
     writer = (df.writeStream.outputMode("update").foreachBatch(store)
               .option("checkpointLocation", checkpoint).queryName(name))
     return _trigger(writer, available_now, interval).start()
@@ -128,43 +112,45 @@ def order_header_upsert_stream(spark: SparkSession, source: str, table_dir: str,
                                checkpoint: str, pattern: str = "*.parquet",
                                available_now: bool = True,
                                interval: str = "1 minute",
-                               max_files_per_trigger: int | None = None,
-                               merge=None) -> StreamingQuery:
+                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Merge streaming order header versions into a table keyed by OrderID.
 
-    Each micro-batch is merged with the table by ``merge(spark, table_dir,
-    batch)`` (by default the OrderID-range merge of ``jobs``): the later
-    version wins whatever the arrival order, and only the ranges the batch
-    touches are rewritten.  The merge is idempotent, so a batch replayed
-    after a failure changes nothing.  Rows with a NULL OrderID are not
+    Each micro-batch adds its latest version of every order, so its cost does
+    not grow with the table; :func:`current_order_headers` gives one row per
+    order.  The later version wins whatever the arrival order, and a batch
+    replayed after a failure changes nothing.  Rows with a NULL OrderID are not
     merged.
     """
-    if merge is None:
-        from stocksight.jobs import merge_order_headers as merge
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge(batch.sparkSession, table_dir, batch)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        orders.latest_versions(batch).write.mode("append").parquet(table_dir)
 
     updates = extract_stream(spark, source, "sales_order", pattern, max_files_per_trigger)
-    writer = (updates.filter(F.col("OrderID").isNotNull())
-              .writeStream.foreachBatch(apply)
+    writer = (updates.writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint)
               .queryName("order_header_upsert_stream"))
     return _trigger(writer, available_now, interval).start()
 
 
+def current_order_headers(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current row of every order that the upsert stream has merged."""
+    schema = SCHEMAS["sales_order"]
+    if not exists(spark, table_dir):
+        return spark.createDataFrame([], schema)
+    return orders.latest_versions(spark.read.schema(schema).parquet(table_dir))
+
+
 def order_status_monthly_stream(spark: SparkSession, source: str, table_dir: str,
                                 checkpoint: str, pattern: str = "*.parquet",
                                 available_now: bool = True,
                                 interval: str = "1 minute",
                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Running monthly order-status counts; every batch stores the full table."""
+    """Running monthly order-status counts."""
     rows = extract_stream(spark, source, "sales_order", pattern, max_files_per_trigger)
     counts = (rows.filter(F.col("OrderDate").isNotNull())
               .groupBy(month_key("OrderDate").alias("OrderMonth"))
               .agg(*conditional_counts("OrderStatusID", orders.STATUS_COLUMNS, "OrderID")))
-    return _complete_to_versions(counts, table_dir, checkpoint, available_now,
-                                 interval, "order_status_monthly_stream")
+    return _keep_changes(counts, table_dir, checkpoint, available_now, interval,
+                         "order_status_monthly_stream")
 
 
 def stock_out_monthly_stream(spark: SparkSession, source: str, tables: dict,
@@ -194,9 +180,8 @@ def stock_out_monthly_stream(spark: SparkSession, source: str, tables: dict,
     def finish(batch: DataFrame) -> DataFrame:
         return stock.label_totals(batch, tables, "Month", "QuantityChange",
                                   "Total_Sold")
-    return _update_by_key(per_item, table_dir, checkpoint, available_now, interval,
-                          "stock_out_monthly_stream", ["Month", "ItemID"],
-                          _month_part(), STOCK_OUT_SCHEMA, finish)
+    return _keep_changes(per_item, table_dir, checkpoint, available_now, interval,
+                         "stock_out_monthly_stream", finish)
 
 
 def collections_monthly_stream(spark: SparkSession, source: str,
@@ -221,9 +206,8 @@ def collections_monthly_stream(spark: SparkSession, source: str,
     def finish(batch: DataFrame) -> DataFrame:
         return batch.join(codes, "CustomerID").select(
             "Month", "CustomerID", "CustomerCode", "Total_Collected")
-    return _update_by_key(totals, table_dir, checkpoint, available_now, interval,
-                          "collections_monthly_stream", ["Month", "CustomerID"],
-                          _month_part(), COLLECTIONS_SCHEMA, finish)
+    return _keep_changes(totals, table_dir, checkpoint, available_now, interval,
+                         "collections_monthly_stream", finish)
 
 
 def daily_order_intake_stream(spark: SparkSession, source: str, table_dir: str,
@@ -236,8 +220,8 @@ def daily_order_intake_stream(spark: SparkSession, source: str, table_dir: str,
     per_day = (rows.groupBy(day_key("CreatedDate").alias("Day"))
                .agg(F.count("OrderID").alias("Orders"),
                     total("GrossTotal").alias("Gross_Amount")))
-    return _complete_to_versions(per_day, table_dir, checkpoint, available_now,
-                                 interval, "daily_order_intake_stream")
+    return _keep_changes(per_day, table_dir, checkpoint, available_now, interval,
+                         "daily_order_intake_stream")
 
 
 def order_lines_stream_dedup(spark: SparkSession, source: str, out_dir: str,

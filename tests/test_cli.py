@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from stocksight import cli, jobs
-from stocksight.sources import versioned
+from stocksight.sources.stored import read_changes
 from stocksight.streaming import jobs as stream_jobs
 from tests.oracle import assert_same_rows, duck
 from stocksight.plans import customers
@@ -28,7 +28,7 @@ def test_report_parameters_and_export(spark, smallest):
     assert late.filter("DelayDays < 60").count() == 0
     assert cli.main(["export", "order_headers", "--source", smallest,
                      "--out", os.path.join(root, "exports")]) == 0
-    assert versioned.current_version(os.path.join(root, "exports", "order_headers"))
+    assert spark.read.parquet(os.path.join(root, "exports", "order_headers")).count() > 0
 
 
 def test_stream_command_with_static_tables(spark, smallest):
@@ -39,7 +39,7 @@ def test_stream_command_with_static_tables(spark, smallest):
             "--pattern", "customer_payment.parquet", "--out", out,
             "--checkpoint", os.path.join(root, "ckpt"), "--static", smallest]
     assert cli.main(args) == 0
-    rows = versioned.read_partitions(spark, out, stream_jobs.COLLECTIONS_SCHEMA).collect()
+    rows = read_changes(spark, out, ["Month", "CustomerID"], stream_jobs.COLLECTIONS_SCHEMA).collect()
     expected = duck(smallest).execute(customers.COLLECTIONS_MONTHLY_SQL).fetchall()
     assert_same_rows(rows, expected, "stream command")
 

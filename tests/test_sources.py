@@ -1,4 +1,4 @@
-"""Extract loading, versioned stores and JDBC arguments."""
+"""Extract loading and JDBC arguments."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from stocksight.sources import database, extracts, versioned
+from stocksight.sources import database, extracts
 from stocksight.sources.tables import SCHEMAS, SchemaMismatch, read_table
 
 
@@ -56,15 +56,6 @@ def test_load_raw_extracts_counts(spark, smallest):
     assert rows == expected
 
 
-def test_versioned_store_moves_pointer(spark):
-    table = os.path.join(_tmp(), "t")
-    assert versioned.read_current(spark, table) is None
-    versioned.write_version(spark.range(3), table)
-    versioned.write_version(spark.range(5), table)
-    assert versioned.read_current(spark, table).count() == 5
-    assert versioned.current_version(table).startswith("v000002-")
-
-
 def test_jdbc_slices_cover_every_row():
     assert database.slice_plan(10, 1, 4) == (1, 11, 4)
     assert database.slice_plan(5, 6, 8) == (5, 7, 2)
@@ -76,13 +67,3 @@ def test_jdbc_custom_schema_text():
     text = database.custom_schema(SCHEMAS["customer_payment"])
     assert text == "PaymentID BIGINT, CustomerID BIGINT, AppliedAmount DECIMAL(19,9)"
 
-
-def test_incomplete_versions_are_ignored(spark):
-    table = os.path.join(_tmp(), "t")
-    versioned.write_version(spark.range(3), table)
-    # A version folder left behind by a write that never finished.
-    os.makedirs(os.path.join(table, "v000002-00000000"))
-    assert versioned.current_version(table).startswith("v000001-")
-    assert versioned.read_current(spark, table).count() == 3
-    versioned.write_version(spark.range(4), table)
-    assert versioned.current_version(table).startswith("v000003-")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stocksight import jobs
 from stocksight.plans import quality
-from stocksight.sources import versioned, workbooks
+from stocksight.sources import stored, workbooks
 from stocksight.sources.tables import read_tables
 
 
@@ -33,7 +33,7 @@ def test_validation_splits_lines_without_loss(spark, odd):
 def test_validation_job_stores_both_sides(spark, smallest):
     out = os.path.join(_tmp(), "validated")
     quarantined = jobs.validate_order_lines(spark, smallest, out)
-    accepted = versioned.read_current(spark, f"{out}/accepted")
+    accepted = spark.read.parquet(f"{out}/accepted")
     total = read_tables(spark, smallest, ("sales_order_detail",))["sales_order_detail"].count()
     assert accepted.count() + quarantined.count() == total
 
@@ -41,7 +41,7 @@ def test_validation_job_stores_both_sides(spark, smallest):
 def test_clean_headers_stores_profile_of_uncleaned_input(spark, smallest):
     out = os.path.join(_tmp(), "headers")
     cleaned = jobs.clean_order_headers(spark, smallest, out)
-    profile = versioned.read_current(spark, f"{out}/profile")
+    profile = spark.read.parquet(f"{out}/profile")
     names = [r.ColumnName for r in profile.orderBy("Position").collect()]
     assert "OrderSatus" in names and "GPSlongitude" in names
     assert "OrderStatus" in cleaned.columns and "GPSLongitude" in cleaned.columns
@@ -57,10 +57,11 @@ def test_clean_lines_writes_cleaned_data_sheet(spark, smallest):
 
 def test_export_replaces_earlier_export_for_readers(spark, smallest):
     out = os.path.join(_tmp(), "exports")
-    first = jobs.export_report(spark, smallest, "order_status_monthly", out)
+    first = sorted(jobs.export_report(spark, smallest, "order_status_monthly", out).collect())
     second = jobs.export_report(spark, smallest, "order_status_monthly", out)
-    assert versioned.current_version(f"{out}/order_status_monthly").startswith("v000002-")
-    assert second.exceptAll(first).count() == 0 and second.count() == first.count()
+    assert sorted(second.collect()) == first
+    assert sorted(spark.read.parquet(f"{out}/order_status_monthly").collect()) == first
+    assert len(os.listdir(f"{out}/_earlier")) == 1
 
 
 def test_merge_is_idempotent(spark, odd):
@@ -68,35 +69,28 @@ def test_merge_is_idempotent(spark, odd):
     so = read_tables(spark, odd, ("sales_order",))["sales_order"]
     once = jobs.merge_order_headers(spark, table, so.filter(F.col("OrderStatusID") <= 3))
     assert once.count() > 0
-    full = jobs.merge_order_headers(spark, table, so)
-    again = jobs.merge_order_headers(spark, table, so)
-    assert again.exceptAll(full).count() == 0 and full.exceptAll(again).count() == 0
-
-
-def test_merge_rewrites_only_touched_ranges(spark, odd):
-    from stocksight.sources.versioned import _manifest, current_version
-    table = os.path.join(_tmp(), "ranges")
-    so = read_tables(spark, odd, ("sales_order",))["sales_order"]
-    ids = sorted(r.OrderID for r in so.select("OrderID").dropna().distinct().collect())
-    cut = ids[len(ids) // 2]
-    width = max(1, (ids[-1] - ids[0]) // 4)
-    jobs.merge_order_headers(spark, table, so, range_width=width)
-    before = _manifest(table, current_version(table))
-    late = so.filter(F.col("OrderID") >= cut)
-    jobs.merge_order_headers(spark, table, late, range_width=width)
-    after = _manifest(table, current_version(table))
-    untouched = {p for p in before if int(p) < cut // width}
-    assert untouched and all(after[p] == before[p] for p in untouched)
-    assert any(after[p] != before[p] for p in after if int(p) >= cut // width)
-
-
-def test_versions_go_on_past_six_digits(spark, tmp_path):
-    table = str(tmp_path / "table")
-    for name, value in (("v999999-0123abcd", 1), ("v1000000-0123abcd", 2)):
-        spark.range(value, value + 1).write.parquet(f"{table}/{name}")
-    assert versioned.read_current(spark, table).first().id == 2
-    versioned.write_version(spark.range(3, 4), table)
-    assert versioned.read_current(spark, table).first().id == 3
+    full = jobs.merge_order_headers(spark, table, so).collect()
+    again = jobs.merge_order_headers(spark, table, so).collect()
+    assert sorted(map(str, again)) == sorted(map(str, full))
+    assert len({r.OrderID for r in full}) == len(full)
+
+
+def test_changes_written_twice_count_once(spark, tmp_path):
+    folder, schema = str(tmp_path / "changes"), spark.createDataFrame([], "k long, v long").schema
+    assert stored.read_changes(spark, folder, ["k"], schema).count() == 0
+    for batch, rows in ((0, [(1, 1), (None, 5)]), (1, [(1, 2), (1, 3)]), (1, [(1, 2), (1, 3)])):
+        stored.append_changes(spark.createDataFrame(rows, schema), folder, batch)
+    found = stored.read_changes(spark, folder, ["k"], schema).collect()
+    assert sorted(map(tuple, found), key=str) == [(1, 2), (1, 3), (None, 5)]
+
+
+def test_every_report_name_can_be_exported(spark, smallest):
+    from stocksight import cli
+    for name in ("read_workbooks", "clean_exported_workbooks"):
+        stored_rows = jobs.export_report(spark, smallest, name, _tmp())
+        assert stored_rows.count() > 0
+    public = {n for n in dir(jobs) if n in cli.STREAMS or n.startswith(("stock_", "order_", "customer_", "clean_"))}
+    assert public - {"stock"} <= set(jobs.REPORTS)
 
 
 def test_exported_workbooks_clean_like_the_report(spark, odd):

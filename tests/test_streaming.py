@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stocksight import jobs
 from stocksight.sources.tables import read_table
 from stocksight.sources.tables import SCHEMAS, read_tables
-from stocksight.sources.versioned import read_current, read_partitions
+from stocksight.sources.stored import read_changes
 from stocksight.streaming import jobs as stream_jobs
 from tests.oracle import assert_same_rows, duck
 
@@ -55,9 +55,9 @@ def _run(query):
 CASES = [
     ("sales_order", "incremental_order_ingest", "file",
      stream_jobs.INCREMENTAL_ORDER_INGEST_SQL),
-    ("sales_order", "order_status_monthly_stream", "versions",
+    ("sales_order", "order_status_monthly_stream", "keyed",
      None),
-    ("sales_order", "daily_order_intake_stream", "versions",
+    ("sales_order", "daily_order_intake_stream", "keyed",
      stream_jobs.DAILY_ORDER_INTAKE_STREAM_SQL),
     ("sales_order", "late_order_alerts_stream", "file",
      stream_jobs.LATE_ORDER_ALERTS_STREAM_SQL),
@@ -70,6 +70,14 @@ CASES = [
 ]
 
 
+KEYED = {
+    "order_status_monthly_stream": (["OrderMonth"], stream_jobs.ORDER_STATUS_SCHEMA),
+    "daily_order_intake_stream": (["Day"], stream_jobs.DAILY_INTAKE_SCHEMA),
+    "collections_monthly_stream": (["Month", "CustomerID"], stream_jobs.COLLECTIONS_SCHEMA),
+    "stock_out_monthly_stream": (["Month", "ItemID"], stream_jobs.STOCK_OUT_SCHEMA),
+}
+
+
 def _start(spark, odd, name, landing, out, ckpt):
     fn = getattr(stream_jobs, name)
     if name == "stock_out_monthly_stream":
@@ -92,12 +100,8 @@ def test_stream_survives_restart(spark, odd, table, name, kind, sql):
     _run(_start(spark, odd, name, landing, out, ckpt))
     if kind == "file":
         result = spark.read.parquet(out)
-    elif kind == "keyed":
-        schema = (stream_jobs.STOCK_OUT_SCHEMA if name == "stock_out_monthly_stream"
-                  else stream_jobs.COLLECTIONS_SCHEMA)
-        result = read_partitions(spark, out, schema)
     else:
-        result = read_current(spark, out)
+        result = read_changes(spark, out, *KEYED[name])
     # Without reference SQL the stream must end at what the batch report gives.
     expected = (duck(odd).execute(sql).fetchall() if sql
                 else getattr(jobs, name.removesuffix("_stream"))(spark, odd).collect())
@@ -112,7 +116,7 @@ def test_upsert_stream_keeps_latest_version_whatever_the_order(spark, odd):
         _move_in(staged, landing, piece)
         _run(stream_jobs.order_header_upsert_stream(spark, landing, out, ckpt,
                                                      max_files_per_trigger=1))
-    merged = read_partitions(spark, out, SCHEMAS["sales_order"])
+    merged = stream_jobs.current_order_headers(spark, out)
     batch = jobs.order_header_latest(spark, odd, os.path.join(root, "batch"))
     keys = ["OrderID", "UpdatedDate", "OrderStatusID", "CreatedDate"]
     assert_same_rows(merged.select(*keys).collect(), batch.select(*keys).collect(),

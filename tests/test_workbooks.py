@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import io
 import os
 import tempfile
 import zipfile
@@ -34,6 +33,10 @@ def _fresh():
     return os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "books")
 
 
+def _books(path):
+    return [os.path.join(path, n) for n in os.listdir(path) if n.endswith(".xlsx")]
+
+
 def test_round_trip_keeps_values(spark):
     df = spark.createDataFrame(ROWS, SCHEMA).repartition(2)
     path = _fresh()
@@ -48,9 +51,9 @@ def test_blank_rows_and_empty_results_are_kept(spark):
     workbooks.write_workbooks(blank.coalesce(1), path)
     assert workbooks.read_workbooks(spark, path, SCHEMA).count() == 2
     workbooks.write_workbooks(blank.limit(0), empty)
-    (book,) = workbooks.list_workbooks(empty)
+    (book,) = _books(empty)
     with open(book, "rb") as stream:
-        assert list(workbooks.iter_sheet(stream)) == [SCHEMA.names]
+        assert list(workbooks.cell_texts(stream)) == [SCHEMA.names]
 
 
 def test_row_limit_starts_new_files(spark):
@@ -58,18 +61,18 @@ def test_row_limit_starts_new_files(spark):
                                 for i in range(25)], SCHEMA).coalesce(1)
     path = _fresh()
     workbooks.write_workbooks(df, path, max_rows=10)
-    files = workbooks.list_workbooks(path)
-    assert len(files) == 3
-    assert not [n for n in os.listdir(path) if n.startswith("_temporary")]
+    assert len(_books(path)) == 3 == len([n for n in os.listdir(path) if not n.startswith(".")])
     assert workbooks.read_workbooks(spark, path, SCHEMA).count() == 25
 
 
-def test_refuses_a_folder_with_workbooks(spark):
-    df = spark.createDataFrame(ROWS[:1], SCHEMA)
+def test_a_second_export_replaces_the_first(spark):
+    df = spark.createDataFrame(ROWS, SCHEMA)
     path = _fresh()
-    workbooks.write_workbooks(df, path)
-    with pytest.raises(FileExistsError):
-        workbooks.write_workbooks(df, path)
+    workbooks.write_workbooks(df.repartition(4), path)
+    workbooks.write_workbooks(df.limit(1), path)
+    assert workbooks.read_workbooks(spark, path, SCHEMA).count() == 1
+    earlier, = os.listdir(os.path.join(os.path.dirname(path), "_earlier"))
+    assert workbooks.read_workbooks(spark, f"{os.path.dirname(path)}/_earlier/{earlier}", SCHEMA).count() == len(ROWS)
 
 
 def _foreign_workbook(path):
@@ -109,11 +112,16 @@ def test_reads_shared_strings_gaps_and_serial_dates(spark):
     assert rows == sorted([(7, None, dt.datetime(2024, 1, 5, 12, 0)), (None, "x", None)], key=str)
 
 
-def test_writer_output_is_a_valid_zip_with_header():
-    buf = io.BytesIO()
-    workbooks.write_workbook(buf, "S", ["a", "b"], [(1, "x"), (None, "y")])
-    rows = list(workbooks.iter_sheet(io.BytesIO(buf.getvalue()), "S"))
-    assert rows == [["a", "b"], [1, "x"], [None, "y"]]
+def test_cells_that_do_not_fit_are_null(spark):
+    texts = ["7", " 8 ", "7.5", "1E3", "99999999999999999999", "x", "2024-01-05 10:30:00", "45296.5", "true", ""]
+    path = _fresh()
+    workbooks.write_workbooks(spark.createDataFrame([(t,) * 4 for t in texts], "i string, d string, t string, b string"),
+                              path)
+    found = workbooks.read_workbooks(spark, path, "i int, d decimal(9,1), t timestamp_ntz, b boolean, none int").collect()
+    assert {r.i for r in found} == {7, 8, 1000, None}
+    assert {r.d for r in found} == {*map(Decimal, ("7", "8", "7.5", "1000", "45296.5")), None}
+    assert {dt.datetime(2024, 1, 5, 10, 30), dt.datetime(2024, 1, 5, 12)} <= {r.t for r in found}
+    assert {r.b for r in found} == {True, None} and {r.none for r in found} == {None}
 
 
 def test_a_very_long_row_is_kept(spark):
