@@ -31,6 +31,7 @@ STREAMS = {
     "daily_order_intake_stream": (),
     "order_lines_stream_dedup": (),
     "late_order_alerts_stream": (),
+    "customer_silence_alerts_stream": (),
     "collections_monthly_stream": ("customer_master",),
     "stock_out_monthly_stream": ("stock_transaction", "pack", "item", "language_text"),
 }

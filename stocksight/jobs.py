@@ -16,8 +16,8 @@ from stocksight import streaming
 from stocksight.streaming import jobs as stream_jobs
 from stocksight.operators import cleaning, profiling, ranking
 from stocksight.plans import (approx, charts, clusters, customers, exports, forecast,
-                             operations, orders, quality, stock)
-from stocksight.session import fresh_dir
+                             inventory, matching, operations, orders, quality, stock)
+from stocksight.session import fresh_dir, ship_package
 from stocksight.sources import extracts, workbooks
 from stocksight.sources.tables import SCHEMAS, read_tables
 from stocksight.sources.stored import exists, read_changes, write_table
@@ -562,7 +562,75 @@ def top_order_takers_monthly(spark, base_dir, k=3) -> DataFrame:
         _t(spark, base_dir, ("sales_order", "employee")), k)
 
 
+# Statements, stock value and age, price checks, and records that belong together
+
+def customer_statements(spark, base_dir, out_dir=None) -> DataFrame:
+    """Write every customer's statement to ``<out>/statements`` and return all of them."""
+    rows = customers.customer_statements(_t(spark, base_dir, (
+        "sales_order", "customer_payment", "customer_master")))
+    return write_table(rows, f"{out_dir or fresh_dir(spark, 'customer')}/statements")
+
+
+def stock_age(spark, base_dir) -> DataFrame:
+    return inventory.stock_age(_t(spark, base_dir, (
+        "warehouse_stock", "stock_history_arc", "stock_transaction")))
+
+
+def stock_out_value_monthly(spark, base_dir) -> DataFrame:
+    return inventory.stock_out_value_monthly(_t(spark, base_dir, (
+        "stock_history_arc", "stock_transaction", "sales_order", "sales_order_detail")))
+
+
+def item_demand_levels(spark, base_dir) -> DataFrame:
+    ship_package(spark)
+    return inventory.item_demand_levels(_t(spark, base_dir, (
+        "stock_history_arc", "stock_transaction", "pack", "item")))
+
+
+def similar_customer_names(spark, base_dir, language_id=2, max_edits=2) -> DataFrame:
+    return matching.similar_customer_names(
+        _t(spark, base_dir, ("account_owner", "language_text")), language_id, max_edits)
+
+
+def nearest_deliveries(spark, base_dir, k=3) -> DataFrame:
+    return matching.nearest_deliveries(_t(spark, base_dir, ("sales_order",)), k)
+
+
+def sales_subtotals(spark, base_dir) -> DataFrame:
+    return orders.sales_subtotals(_t(spark, base_dir, (
+        "sales_order", "sales_order_detail", "pack", "item")))
+
+
+def mispriced_lines(spark, base_dir, factor=2) -> DataFrame:
+    return quality.mispriced_lines(_t(spark, base_dir, ("sales_order_detail",)), factor)
+
+
+def customer_silence_alerts_stream(spark, base_dir, table_dir=None) -> DataFrame:
+    table = table_dir or fresh_dir(spark, "customer_silences")
+    _stream_once(spark, lambda ckpt: streaming.customer_silence_alerts_stream(
+        spark, base_dir, table, ckpt, "sales_order.parquet"), table)
+    return streaming.silence_alerts(spark, table)
+
+
+def payment_order_match_stream(spark, base_dir, table_dir=None, days=30) -> DataFrame:
+    table = table_dir or fresh_dir(spark, "payment_matches")
+    _stream_once(spark, lambda ckpt: streaming.payment_order_match_stream(
+        spark, base_dir, table, ckpt, pattern="sales_order.parquet",
+        payment_pattern="customer_payment.parquet"), table)
+    return streaming.payment_matches(spark, table, days)
+
+
 REPORTS.update({
+    "customer_statements": customer_statements,
+    "stock_age": stock_age,
+    "stock_out_value_monthly": stock_out_value_monthly,
+    "item_demand_levels": item_demand_levels,
+    "similar_customer_names": similar_customer_names,
+    "nearest_deliveries": nearest_deliveries,
+    "sales_subtotals": sales_subtotals,
+    "mispriced_lines": mispriced_lines,
+    "customer_silence_alerts_stream": customer_silence_alerts_stream,
+    "payment_order_match_stream": payment_order_match_stream,
     "order_lead_time_monthly": order_lead_time_monthly,
     "pack_sales_vs_stock_out_monthly": pack_sales_vs_stock_out_monthly,
     "top_order_takers_monthly": top_order_takers_monthly,

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocksight.sources.stored import stored_once
+
 ACCOUNT = "Account"
 ITEM = "Item"
 ITEM_CATEGORY = "ItemCategory"
@@ -69,6 +71,6 @@ def account_names(account_owner: DataFrame, language_text: DataFrame,
                 .select(owner, "AccountID"))
     texts = label_texts(language_text, ACCOUNT, "AccountID", alias, language_id)
     names = accounts.join(texts, "AccountID").select(owner, alias)
-    # Employees are a fixed catalogue, so their names are a small lookup;
-    # customer names grow with the business and are joined by key.
-    return bounded_broadcast(names) if owner == "EmployeeID" else names
+    # Employees are a fixed catalogue, so their names are a small lookup, but
+    # the two tables behind them grow; customer names are joined by key.
+    return stored_once(names, "employee-names") if owner == "EmployeeID" else names

@@ -15,7 +15,7 @@ groups are small and the whole job is two aggregations and a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocksight.functions import TOTAL_TYPE, month_key, total
@@ -102,8 +102,8 @@ def replenishment_plan(t: Tables, history: int = 12) -> DataFrame:
     Shortfall (Forecast minus OnHand, never below 0) first.  Holdings are
     summed per pack before they meet the catalogue.
     """
-    demand = forecast_next_month(monthly_outflow(t), history).select(
-        "ItemID", "ForecastMonth", "Forecast")
+    series = monthly_outflow(t)
+    demand = forecast_next_month(series, history).select("ItemID", "Forecast")
     zero = F.lit(0).cast(TOTAL_TYPE)
     held = (t["warehouse_stock"].groupBy("PackID").agg(total("Quantity").alias("q"))
             .join(t["pack"].select("PackID", "ItemID"), "PackID")
@@ -111,9 +111,8 @@ def replenishment_plan(t: Tables, history: int = 12) -> DataFrame:
             .agg(F.coalesce(F.sum("q"), zero).cast(TOTAL_TYPE).alias("OnHand")))
     both = (demand.join(held, "ItemID", "full")
             .join(t["item"].select("ItemID", "ItemCode"), "ItemID"))
-    # All forecasts are for the same month; the window holds one row per
-    # item of the catalogue.
-    month = F.max("ForecastMonth").over(Window.partitionBy(F.lit(0)))
+    # All forecasts are for the month after the last one with movements.
+    month = month_key(F.add_months(_first_of(series.agg(F.max("Month")).scalar()), 1))
     forecast, on_hand = F.coalesce("Forecast", F.lit(0.0)), F.coalesce("OnHand", zero)
     return (both.select(
         "ItemID", "ItemCode", month.alias("Month"), forecast.alias("Forecast"),

@@ -8,9 +8,10 @@ referenced table's repeats.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocksight.functions import strip_text
@@ -136,6 +137,24 @@ def _names(t: Tables, kind: str) -> DataFrame:
         F.min(F.when(F.col("LanguageID") == 2, F.col("text"))).alias("Ar"))
 
 
+def mispriced_lines(t: Tables, factor: float = 2) -> DataFrame:
+    """Order lines priced more than ``factor`` times above or below the pack's median price.
+
+    The median is exact.  It comes from the number of lines at each price, so a
+    best-selling pack's lines are counted before they are dealt out.
+    """
+    lines = t["sales_order_detail"].filter("Price > 0").distinct()
+    counts = lines.groupBy("PackID", "Price").agg(F.count("*").alias("n"))
+    whole = Window.partitionBy("PackID")
+    usual = (counts.withColumn("below", F.sum("n").over(whole.orderBy("Price")))
+             .withColumn("all", F.sum("n").over(whole)).filter("2 * below >= all")
+             .groupBy("PackID").agg(F.min("Price").alias("UsualPrice")))
+    factor = F.lit(Decimal(str(factor)))
+    return lines.join(usual, "PackID").filter(
+        (F.col("Price") > factor * F.col("UsualPrice")) | (F.col("Price") * factor < F.col("UsualPrice"))).select(
+        *t["sales_order_detail"].columns, "UsualPrice")
+
+
 def localized_product_catalog(t: Tables) -> DataFrame:
     """One row per pack with item code, pack size and names in two languages."""
     items = t["item"].select("ItemID", "ItemCode", "ItemCategoryID")
@@ -230,3 +249,10 @@ def _preview_sql(table: str, n: int) -> str:
 
 PROFILE_COLUMNS_SQL = _profile_sql("sales_order")
 PREVIEW_ROWS_SQL = _preview_sql("sales_order_detail", 5)
+
+MISPRICED_LINES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM sales_order_detail WHERE Price > 0),
+u AS (SELECT PackID, quantile_disc(Price, 0.5) AS usual FROM d GROUP BY 1)
+SELECT OrderID, PackID, CustomerID, Quantity, Price, usual FROM d JOIN u USING (PackID)
+WHERE Price > 2 * usual OR Price * 2 < usual
+"""

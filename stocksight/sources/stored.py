@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stocksight.session import fresh_dir
+
 BATCH = "_batch"
 
 
@@ -56,6 +58,17 @@ def write_table(df: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def stored_once(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the session's shared folder and read back.
+
+    For results that a report needs several times.  Spark then knows their true
+    size and broadcasts the small ones by itself.
+    """
+    folder = fresh_dir(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def append_changes(changed: DataFrame, folder: str, batch: int) -> None:
     """Add the complete new rows of all keys that ``batch`` changed."""
     changed.withColumn(BATCH, F.lit(batch).cast("long")).write.mode("append").parquet(folder)

@@ -18,17 +18,22 @@ and restarted at any point without losing or repeating rows:
 
 from stocksight.streaming.jobs import (collections_monthly_stream,
                                        current_order_headers,
+                                       customer_silence_alerts_stream,
                                        daily_order_intake_stream,
                                        extract_stream, incremental_order_ingest,
                                        late_order_alerts_stream,
                                        order_header_upsert_stream,
                                        order_lines_stream_dedup,
                                        order_status_monthly_stream,
+                                       payment_matches,
+                                       payment_order_match_stream,
+                                       silence_alerts,
                                        stock_out_monthly_stream)
 
 __all__ = [
     "collections_monthly_stream", "current_order_headers", "daily_order_intake_stream", "extract_stream",
     "incremental_order_ingest", "late_order_alerts_stream",
     "order_header_upsert_stream", "order_lines_stream_dedup",
-    "order_status_monthly_stream", "stock_out_monthly_stream",
+    "customer_silence_alerts_stream", "order_status_monthly_stream", "payment_matches",
+    "payment_order_match_stream", "silence_alerts", "stock_out_monthly_stream",
 ]

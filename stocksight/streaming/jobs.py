@@ -9,16 +9,16 @@ files every ``trigger_interval``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stocksight.functions import day_key, month_key, total
 from stocksight.operators.aggregates import conditional_counts
-from stocksight.plans import customers, orders, stock
+from stocksight.plans import orders, stock
 from stocksight.sources.tables import SCHEMAS
-from stocksight.sources.stored import append_changes, exists
+from stocksight.sources.stored import append_changes, exists, read_changes
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -258,9 +258,88 @@ def late_order_alerts_stream(spark: SparkSession, source: str, out_dir: str,
                    "late_order_alerts_stream")
 
 
+SILENCE_SCHEMA = _schema(("CustomerID", T.LongType()), ("LastDay", T.DateType()), ("Silences", T.ArrayType(
+    _schema(("LastOrderDay", T.DateType()), ("OrderDays", T.LongType()), ("AlertDay", T.DateType())))))
+CUSTOMER_DAY_SCHEMA = _schema(("CustomerID", T.LongType()), ("Day", T.DateType()), ("OrderID", T.LongType()),
+                              ("Payments", T.ArrayType(T.LongType())))
+
+
+def customer_silence_alerts_stream(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
+                                   pattern: str = "*.parquet", available_now: bool = True,
+                                   interval: str = "1 minute",
+                                   max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep each customer's silences up to date as order rows stream in.
+
+    A customer with five or more order days falls silent when more than three
+    average gaps pass without an order.  The state is the set of a customer's
+    order days, which the calendar bounds.  A batch stores all silences of the
+    customers it touched, so a late row withdraws those it refutes;
+    :func:`silence_alerts` gives the alerts that are due.
+    """
+    _use_rocksdb(spark)
+    rows = extract_stream(spark, source, "sales_order", pattern, max_files_per_trigger)
+    days = (rows.groupBy("CustomerID")
+            .agg(F.array_sort(F.collect_set(day_key("CreatedDate"))).alias("days")))
+    silences = F.expr("""
+        filter(transform(days, (d, i) -> struct(
+                   d AS LastOrderDay, bigint(i + 1) AS OrderDays,
+                   date_add(d, int(3 * datediff(d, days[0]) div greatest(i, 1)) + 1) AS AlertDay,
+                   get(days, i + 1) AS next)),
+               s -> s.OrderDays >= 5 AND (s.next IS NULL OR s.next > s.AlertDay))""")
+
+    def finish(batch: DataFrame) -> DataFrame:
+        return batch.select("CustomerID", F.element_at("days", -1).alias("LastDay"), F.transform(
+            silences, lambda s: F.struct(s.LastOrderDay, s.OrderDays, s.AlertDay)).alias("Silences"))
+    return _keep_changes(days, table_dir, checkpoint, available_now, interval,
+                         "customer_silence_alerts_stream", finish)
+
+
+def silence_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One row per silence whose alert day the orders stored so far have reached."""
+    customers_ = read_changes(spark, table_dir, ["CustomerID"], SILENCE_SCHEMA)
+    today = customers_.agg(F.max("LastDay")).scalar()
+    return customers_.select("CustomerID", F.inline("Silences")).filter(F.col("AlertDay") <= today)
+
+
+def payment_order_match_stream(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
+                               payments: str | None = None, pattern: str = "sales_order*.parquet",
+                               payment_pattern: str = "customer_payment*.parquet",
+                               available_now: bool = True, interval: str = "1 minute",
+                               max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Bring orders and payments together by customer and day as both stream in.
+
+    Orders land in ``source``, payments in ``payments`` (default: the same
+    folder).  Either side may come first and however late, so there is no
+    watermark; the state is one row per customer and day with its greatest
+    OrderID and its payments.  :func:`payment_matches` matches them.
+    """
+    _use_rocksdb(spark)
+    orders_ = extract_stream(spark, source, "sales_order", pattern, max_files_per_trigger).filter(
+        "OrderID IS NOT NULL AND OrderDate IS NOT NULL").select(
+        "CustomerID", day_key("OrderDate").alias("Day"), "OrderID", F.lit(None).cast("bigint").alias("PaymentID"))
+    paid = extract_stream(spark, payments or source, "customer_payment", payment_pattern, max_files_per_trigger).filter(
+        "PaymentDate IS NOT NULL").select(
+        "CustomerID", day_key("PaymentDate").alias("Day"), F.lit(None).cast("bigint").alias("OrderID"), "PaymentID")
+    days = orders_.union(paid).groupBy("CustomerID", "Day").agg(
+        F.max("OrderID").alias("OrderID"), F.collect_set("PaymentID").alias("Payments"))
+    return _keep_changes(days, table_dir, checkpoint, available_now, interval, "payment_order_match_stream")
+
+
+def payment_matches(spark: SparkSession, table_dir: str, days: int = 30) -> DataFrame:
+    """Every payment with its customer's latest order of up to ``days`` days before."""
+    rows = read_changes(spark, table_dir, ["CustomerID", "Day"], CUSTOMER_DAY_SCHEMA)
+    so_far = Window.partitionBy("CustomerID").orderBy("Day").rowsBetween(Window.unboundedPreceding, 0)
+    order = F.last(F.when(F.col("OrderID").isNotNull(), F.struct("OrderID", F.col("Day").alias("OrderDay"))),
+                   ignorenulls=True).over(so_far)
+    waited = F.date_diff("PaymentDay", "OrderDay")
+    return (rows.withColumn("o", order).filter("o IS NOT NULL")
+            .select(F.explode("Payments").alias("PaymentID"), "CustomerID", "o.OrderID", "o.OrderDay",
+                    F.col("Day").alias("PaymentDay"))
+            .withColumn("DaysToPay", waited).filter(F.col("DaysToPay") <= days))
+
+
 # Reference SQL (DuckDB) of each stream's final result over a whole table.
 INCREMENTAL_ORDER_INGEST_SQL = "SELECT * FROM sales_order"
-COLLECTIONS_MONTHLY_STREAM_SQL = customers.COLLECTIONS_MONTHLY_SQL
 ORDER_LINES_STREAM_DEDUP_SQL = "SELECT DISTINCT * FROM sales_order_detail"
 LATE_ORDER_ALERTS_STREAM_SQL = orders.LATE_ENTERED_ORDERS_SQL
 DAILY_ORDER_INTAKE_STREAM_SQL = """
@@ -268,3 +347,19 @@ SELECT CAST(CreatedDate AS DATE) AS Day, COUNT(OrderID) AS Orders,
        CAST(SUM(GrossTotal) AS DECIMAL(38,9)) AS Gross_Amount
 FROM sales_order GROUP BY 1
 """
+CUSTOMER_SILENCE_ALERTS_STREAM_SQL = """
+WITH d AS (SELECT DISTINCT CustomerID AS c, CAST(CreatedDate AS DATE) AS day FROM sales_order),
+n AS (SELECT c, day, ROW_NUMBER() OVER w AS n, MIN(day) OVER w AS first, LEAD(day) OVER w AS next FROM d
+      WINDOW w AS (PARTITION BY c ORDER BY day)),
+a AS (SELECT c, day, n, next, day + CAST(3 * (day - first) // (n - 1) + 1 AS INT) AS alert FROM n WHERE n >= 5)
+SELECT c, day, n, alert FROM a WHERE (next IS NULL OR next > alert) AND alert <= (SELECT MAX(day) FROM d)
+"""
+PAYMENT_ORDER_MATCH_STREAM_SQL = """
+SELECT p.PaymentID, p.CustomerID, o.OrderID, o.day, p.day, p.day - o.day
+FROM (SELECT DISTINCT PaymentID, CustomerID, CAST(PaymentDate AS DATE) AS day FROM customer_payment
+      WHERE PaymentDate IS NOT NULL) p
+JOIN (SELECT CustomerID, CAST(OrderDate AS DATE) AS day, MAX(OrderID) AS OrderID FROM sales_order
+      WHERE OrderID IS NOT NULL AND OrderDate IS NOT NULL GROUP BY 1, 2) o
+  ON o.CustomerID = p.CustomerID AND o.day <= p.day AND o.day >= p.day - 30
+QUALIFY ROW_NUMBER() OVER (PARTITION BY p.PaymentID ORDER BY o.day DESC) = 1
+"""

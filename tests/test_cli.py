@@ -8,8 +8,7 @@ import tempfile
 from stocksight import cli, jobs
 from stocksight.sources.stored import read_changes
 from stocksight.streaming import jobs as stream_jobs
-from tests.oracle import assert_same_rows, duck
-from stocksight.plans import customers
+from tests.oracle import assert_same_rows
 
 
 def test_report_command_writes_parquet(spark, smallest):
@@ -40,7 +39,7 @@ def test_stream_command_with_static_tables(spark, smallest):
             "--checkpoint", os.path.join(root, "ckpt"), "--static", smallest]
     assert cli.main(args) == 0
     rows = read_changes(spark, out, ["Month", "CustomerID"], stream_jobs.COLLECTIONS_SCHEMA).collect()
-    expected = duck(smallest).execute(customers.COLLECTIONS_MONTHLY_SQL).fetchall()
+    expected = jobs.collections_monthly(spark, smallest).collect()
     assert_same_rows(rows, expected, "stream command")
 
 

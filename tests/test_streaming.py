@@ -64,7 +64,7 @@ CASES = [
     ("sales_order_detail", "order_lines_stream_dedup", "file",
      stream_jobs.ORDER_LINES_STREAM_DEDUP_SQL),
     ("customer_payment", "collections_monthly_stream", "keyed",
-     stream_jobs.COLLECTIONS_MONTHLY_STREAM_SQL),
+     None),
     ("stock_history_arc", "stock_out_monthly_stream", "keyed",
      None),
 ]

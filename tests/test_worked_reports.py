@@ -44,6 +44,7 @@ def rows(df):
 def test_customer_reports(case):
     assert rows(customers.customer_payment_totals(case)) == [(2, "C2", D(3))]
     assert sorted(rows(customers.customer_order_totals(case))) == [(1, "C1", 2, D(13)), (2, "C2", 0, D(2))]
+    assert rows(customers.collections_monthly(case)) == [("2024-02", 2, "C2", D(3))]
     assert rows(customers.customer_orders_vs_payments(case)) == [
         (2, "C2", 0, D(2), D(3)), (1, "C1", 2, D(13), D(0))]
 
