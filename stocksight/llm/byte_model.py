@@ -10,6 +10,7 @@ they contain to the partitions that own them and get their code lengths back.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ END = b"\n"             # closes a text, and stands before its start
 SLICE_BYTES = 2 << 20
 _TERMS = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()),
                     ("counts", pa.binary())])
-_VALUES = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("found", pa.binary()),
+_VALUES = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("found", pa.binary()),
                      ("tokens", pa.int64()), ("distinct", pa.int64())])
 _SCORES = pa.schema([("doc_id", pa.int64()), ("learned", pa.bool_()), ("n_tokens", pa.int64()),
                      ("n_known", pa.int64()), ("count_log", pa.float64()), ("score", pa.float64())])
@@ -84,11 +85,59 @@ def _distinct(keys: np.ndarray, learned: bool) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.diff(np.r_[first, len(keys)]) * int(learned)
 
 
+class _Words(dict):
+    """Numbers of words in the order they were first looked up; the end of a text, an empty word, has 0."""
+
+    def __init__(self) -> None:
+        super().__init__({b"": 0})
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+    def of(self, texts: list[list[bytes]]) -> np.ndarray:
+        """Word numbers of texts one after the other, each closed by an end."""
+        parts = chain.from_iterable(zip(texts, repeat((b"",))))
+        return np.fromiter(map(self.__getitem__, chain.from_iterable(parts)), np.int64,
+                           sum(map(len, texts)) + len(texts))
+
+    def hashes(self) -> np.ndarray:
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, self), np.uint64, len(self))
+
+
+class _Table:
+    """Values by key, found for many keys at once; every key asked for must be there."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        bits = max(4, (3 * len(keys)).bit_length())
+        self.shift, self.last = np.uint64(64 - bits), (1 << bits) - 1
+        self.keys = np.full(1 << bits, np.iinfo(np.uint64).max)
+        self.values = np.zeros(1 << bits)
+        free, place, wanted = self.keys[0], self._first(keys), np.arange(len(keys))
+        while len(wanted):
+            empty = self.keys[place] == free
+            self.keys[place[empty]] = keys[wanted[empty]]
+            stays = self.keys[place] == keys[wanted]       # of several keys, one got the place
+            self.values[place[stays]] = values[wanted[stays]]
+            place, wanted = (place[~stays] + 1) & self.last, wanted[~stays]
+
+    def _first(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        place = self._first(keys)
+        wrong = np.flatnonzero(self.keys[place] != keys)
+        while len(wrong):
+            place[wrong] = (place[wrong] + 1) & self.last
+            wrong = wrong[self.keys[place[wrong]] != keys[wrong]]
+        return self.values[place]
+
+
 class _Block:
     """The distinct contexts and words of a block, by the partition that owns them."""
 
     def __init__(self, packed: bytes, parts: int):
-        self.words: dict[bytes, int] = {b"": 0}  # the end of a text counts as a word
+        words = _Words()
         grams: list[tuple] = []
         counts = np.zeros(1 << 16, np.int64)
         for _, learn, texts in _slices(packed):
@@ -97,7 +146,7 @@ class _Block:
                 if not mine:
                     continue
                 grams.append(_distinct(_contexts(mine)[0], flag))
-                numbers = self.numbers(mine)
+                numbers = words.of(mine)
                 if flag:
                     seen = np.bincount(numbers)
                     if len(seen) > len(counts):
@@ -106,21 +155,14 @@ class _Block:
             if len(grams) >= 16:
                 grams = [_counted(*map(np.concatenate, zip(*grams, strict=True)))]
         self.grams, self.gram_counts = _counted(*map(np.concatenate, zip(*grams, strict=True)))
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self.words), np.uint64, len(self.words))
-        self.word_order = np.argsort(hashes)
-        self.hashes = hashes[self.word_order]
-        counts = np.r_[counts, np.zeros(max(0, len(hashes) - len(counts)), np.int64)]
-        self.word_counts = counts[self.word_order]
+        hashes = words.hashes()
+        order = np.argsort(hashes)
+        self.hashes = hashes[order]
+        self.word_counts = np.r_[counts, np.zeros(max(0, len(hashes) - len(counts)), np.int64)][order]
         self.gram_part = (_mixed((self.grams >> np.uint64(8)) & np.uint64(0xFFFF))
                           % np.uint64(parts)).astype(np.int32)
         self.word_part = (self.hashes % np.uint64(parts)).astype(np.int32) + parts
 
-    def numbers(self, texts: list[list[bytes]]) -> np.ndarray:
-        """Word numbers of texts one after the other, each closed by the end's number 0."""
-        known = self.words
-        return np.fromiter((known.setdefault(w, len(known)) for t in texts for w in (*t, b"")),
-                           np.int64, sum(map(len, texts)) + len(texts))
-
     def rows(self, block: int) -> Iterator[tuple]:
         for part, keys, counts in ((self.gram_part, self.grams, self.gram_counts),
                                    (self.word_part, self.hashes, self.word_counts)):
@@ -130,12 +172,6 @@ class _Block:
                 yield (int(part[mine[0]]), block, np.diff(keys[mine], prepend=np.uint64(0)).tobytes(),
                        counts[mine].astype(np.uint32).tobytes())
 
-    def placed(self, part: np.ndarray, values: list[bytes]) -> np.ndarray:
-        """Answers of all partitions, in the order of this block's keys."""
-        out = np.empty(len(part), np.float32)
-        out[np.argsort(part, kind="stable")] = np.frombuffer(b"".join(values), np.float32)
-        return out
-
 
 def escape_blend(keys: np.ndarray, counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     """Probabilities in one context length, from those of the next shorter.
@@ -226,30 +262,32 @@ def byte_model_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id",
         tokens, distinct = (0, 0) if part < parts else (int(total.sum()), int((total > 0).sum()))
         n = len(keys)
         return pa.Table.from_batches([batch_of(_VALUES, [
-            [part] * n, group.column("block").to_pylist(),
+            [part] * n, group.column("block").to_pylist(), group.column("keys").to_pylist(),
             [found[np.searchsorted(known, k)].tobytes() for k in keys],
             [tokens] + [0] * (n - 1), [distinct] + [0] * (n - 1)])])
 
     answers = stored(blocks.mapInArrow(terms, "part int, block long, keys binary, counts binary")
                      .groupBy("part").applyInArrow(
-        values, "part int, block long, found binary, tokens long, distinct long"), "code-lengths")
+        values, "part int, block long, keys binary, found binary, tokens long, distinct long"), "code-lengths")
     tokens, distinct = answers.agg(F.sum("tokens"), F.sum("distinct")).first()
 
     def score(documents: pa.Table, found: pa.Table) -> pa.Table:
-        packed = documents.column("documents")[0].as_py()
-        block = _Block(packed, parts)
-        answer = sorted(zip(found.column("part").to_pylist(), found.column("found").to_pylist(),
-                            strict=True))
-        gram_log = block.placed(block.gram_part, [v for p, v in answer if p < parts]).astype(float)
-        count = np.empty(len(block.words))
-        count[block.word_order] = block.placed(block.word_part, [v for p, v in answer if p >= parts])
-        out = []
-        for ids, learn, texts in _slices(packed):
+        def answers_of(wanted: np.ndarray) -> _Table:
+            rows = np.flatnonzero(wanted)
+            keys, values = (found.column(c).take(rows).to_pylist() for c in ("keys", "found"))
+            return _Table(np.concatenate([np.cumsum(np.frombuffer(k, np.uint64), dtype=np.uint64) for k in keys]),
+                          np.frombuffer(b"".join(values), np.float32))
+
+        contexts = found.column("part").to_numpy() < parts
+        gram_log, word_count = answers_of(contexts), answers_of(~contexts)
+        words, slices, out = _Words(), [], []
+        for ids, learn, texts in _slices(documents.column("documents")[0].as_py()):
             grams, starts = _contexts(texts)
-            logs = np.add.reduceat(gram_log[np.searchsorted(block.grams, grams)], starts)
-            seen = count[block.numbers(texts)]
             sizes = np.array([len(t) + 1 for t in texts])
-            first = np.cumsum(sizes) - sizes
+            slices.append((ids, learn, sizes, words.of(texts), np.add.reduceat(gram_log[grams], starts)))
+        count = word_count[words.hashes()]
+        for ids, learn, sizes, numbers, logs in slices:
+            seen, first = count[numbers], np.cumsum(sizes) - sizes
             out.append(batch_of(_SCORES, [
                 ids, learn, sizes, np.add.reduceat((seen > 0).astype(np.int64), first),
                 np.add.reduceat(np.log10(seen + 0.5), first), logs]))
