@@ -13,12 +13,14 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from stocksight.llm.storage import batch_of, id_and_text, stored
 
@@ -39,6 +41,7 @@ class TokenIds(dict):
 
     def __init__(self, folder: str, most_words: int = 300_000):
         super().__init__()
+        self.folder = folder
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks,
@@ -46,9 +49,17 @@ class TokenIds(dict):
         self.most_words = most_words
 
     def encode(self, text: str) -> bytes:
-        ids = self.encoding.encode(text, allowed_special="all", disallowed_special=())
+        try:
+            ids = self.encoding.encode(text, allowed_special="all", disallowed_special=())
+        except ValueError:  # white space that goes on for longer than its pattern matcher can
+            ids = self.patient.encode(text, add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
+    @cached_property
+    def patient(self) -> Tokenizer:
+        """The same tokenizer in a slower form that takes any text."""
+        return Tokenizer.from_file(os.path.join(self.folder, "byte_bpe_50k.json"))
+
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.most_words:
             self.clear()

@@ -53,6 +53,14 @@ def test_token_ids_with_mixed_white_space():
         assert ids.of(text) == b"".join(i.to_bytes(4, "little") for i in expected), text
 
 
+def test_token_ids_of_a_very_long_blank():
+    from tokenizers import Tokenizer
+    folder = os.environ["TOKENIZER_DIR"]
+    text = "a " + " " * 2_000_000 + "b"
+    expected = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False)
+    assert TokenIds(folder).of(text) == b"".join(i.to_bytes(4, "little") for i in expected.ids)
+
+
 def test_stages_keep_one_of_repeated_rows(spark, docs):
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
