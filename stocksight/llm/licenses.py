@@ -56,10 +56,15 @@ NOTICES = [
                            ("-NC-ND", "-NonCommercial-NoDerivatives")]),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related "
      "or neighboring rights to this work."),
+    *((name, f"SPDX-License-Identifier: {spdx}") for name, spdx in [
+        ("MIT", "MIT"), ("Apache-2.0", "Apache-2.0"), ("ISC", "ISC"), ("MPL-2.0", "MPL-2.0"), ("CC0-1.0", "CC0-1.0"),
+        ("BSD", "BSD-2-Clause"), ("BSD", "BSD-3-Clause"), ("GPL-2.0", "GPL-2.0-only"), ("GPL-3.0", "GPL-3.0-only"),
+        *((n, n) for n in ("GPL-2.0-or-later", "GPL-3.0-or-later", "AGPL-3.0-or-later", "LGPL-2.1-or-later",
+                           "LGPL-3.0-or-later", "CC-BY-4.0", "CC-BY-SA-4.0"))]),
 ]
 
 
-_KNOWN = "array<struct<license: string, length: int, longest: int, pairs: array<bigint>>>"
+_KNOWN = "array<struct<license: string, length: int, longest: int, deciding: array<bigint>, pairs: array<bigint>>>"
 
 
 def _once(value: Column, name: str) -> Column:
@@ -85,22 +90,34 @@ def _guard_pairs(words: list[str], ratio: float) -> list[tuple[str, str]]:
     return pairs[:math.floor(len(pairs) * (1 - ratio) + 1e-9) + 1]
 
 
-def _best_end(marks: Column, size: Column, length: Column) -> Column:
-    """Where a passage that begins with ``marks`` is most like a notice, and how much."""
+def _deciding(words: list[str]) -> list[tuple[str, str]]:
+    """Word pairs that tell a wording from that of another version, or of another GNU licence."""
+    pairs = list(zip(words, words[1:], strict=False))
+    return [p for p in pairs if p[1].isdecimal()][-1:] + [p for p in pairs if p[0] == "gnu"][:1]
+
+
+def _best_end(marks: Column, size: Column, length: Column, deciding: Column) -> Column:
+    """Where a passage that begins with ``marks`` is most like a notice, and how much.
+
+    A notice is met only once its deciding word pairs have been seen; ``deciding``
+    is the sum of their numbers, 1 and 2.
+    """
     def longer(so_far: Column, mark: Column) -> Column:
         new = ((mark["back"] == 0) | (mark["back"] > so_far["length"])).cast("int")
         n, shared = so_far["n"] + new, so_far["shared"] + new * mark["shared"].cast("int")
         whole = (so_far["length"] + 1 >= length) | mark["last"]
-        dice = F.when(whole, 2.0 * shared / (n + size)).otherwise(F.lit(0.0))
+        seen = so_far["seen"].bitwiseOR(mark["deciding"])
+        dice = F.when(whole & (seen == deciding), 2.0 * shared / (n + size)).otherwise(F.lit(0.0))
         better = dice > so_far["dice"]
         return F.struct(
             (so_far["length"] + 1).alias("length"), n.alias("n"), shared.alias("shared"),
+            seen.alias("seen"),
             F.when(better, dice).otherwise(so_far["dice"]).alias("dice"),
             F.when(better, so_far["length"] + 1).otherwise(so_far["best"]).alias("best"))
 
     return F.aggregate(marks, F.struct(
         F.lit(0).alias("length"), F.lit(0).alias("n"), F.lit(0).alias("shared"),
-        F.lit(0.0).alias("dice"), F.lit(0).alias("best")), longer)
+        F.lit(0).alias("seen"), F.lit(0.0).alias("dice"), F.lit(0).alias("best")), longer)
 
 
 def license_notices(docs: DataFrame, notices: DataFrame | None = None, id_col: str = "doc_id",
@@ -111,7 +128,8 @@ def license_notices(docs: DataFrame, notices: DataFrame | None = None, id_col: s
     is the Dice coefficient over distinct word pairs, ``least`` or more, of a
     wording and a passage as long as the wording or longer; a shorter passage
     must reach the end of its line.  Of passages that overlap only the one
-    most like its wording counts.  ``notices`` has the columns license and
+    most like its wording counts, and a wording that names a version is found
+    only where that version stands.  ``notices`` has the columns license and
     wording; wordings and texts of under two words match nothing.  Rows with
     the same id, or without one, share their findings.
 
@@ -130,6 +148,7 @@ def license_notices(docs: DataFrame, notices: DataFrame | None = None, id_col: s
         pairs = dict(zip(zip(words, words[1:], strict=False), hashes, strict=False))
         known.append({"license": name, "length": len(words) - 1,
                       "longest": math.floor((len(words) - 1) / ratio + 1e-9),
+                      "deciding": [pairs[p] for p in _deciding(words)],
                       "pairs": sorted(pairs.values())})
         for pair in _guard_pairs(words, ratio):
             guards.add(pairs[pair])
@@ -165,13 +184,15 @@ def license_notices(docs: DataFrame, notices: DataFrame | None = None, id_col: s
             F.col("pairs.pair"), F.lit(1), i)), p["pair"]).cast("int").alias("back"))), "pairs"))
     marked = near.select("doc_id", "begin", _once(F.transform("near", lambda n: F.struct(
         n["license"].alias("license"), n["length"].alias("length"), n["longest"].alias("longest"),
-        F.size(n["pairs"]).alias("size"), F.transform("pairs", lambda p: F.struct(
+        F.size(n["pairs"]).alias("size"), F.when(F.size(n["deciding"]) == 2, 3).otherwise(F.size(n["deciding"])).alias("deciding"),
+        F.transform("pairs", lambda p: F.struct(
             F.array_contains(n["pairs"], p["pair"]).alias("shared"), p["last"].alias("last"),
+            F.array_position(n["deciding"], p["pair"]).cast("int").alias("deciding"),
             p["back"].alias("back"))).alias("marks"))), "near"))
     passages = marked.select("doc_id", "begin", _once(F.filter(F.flatten(F.transform(
         "near", lambda n: F.transform(n["marks"], lambda m, i: F.when(m["shared"], F.struct(
             n["license"].alias("license"), i.alias("start"), _best_end(
-                F.slice(n["marks"], i + 1, n["longest"]), n["size"], n["length"]).alias("end")))))),
+                F.slice(n["marks"], i + 1, n["longest"]), n["size"], n["length"], n["deciding"]).alias("end")))))),
         lambda p: p["end"]["dice"] >= least - 1e-9), "passages"))
     best = F.filter("passages", lambda p: (p["start"] >= F.col("begin")) & (
         p["start"] < F.col("begin") + block) & ~F.exists("passages", lambda other: (

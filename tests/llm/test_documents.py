@@ -206,6 +206,16 @@ def test_license_notices_within_lines_and_by_best_wording(spark):
         header.format("", 2): {"GPL-2.0-or-later"},
         header.format("Affero ", 3): {"AGPL-3.0-or-later"},
         "Licensed under the Apache License, Version 1.1.": set(),
+        "This work is licensed under the GNU General Public License.": set(),
+        "This work is licensed under the GNU General Public License, version 1.": set(),
+        "This work is licensed under the GNU General Public License, version 3.": {"GPL-3.0"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 International License.": set(),
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.":
+            {"CC-BY-SA-4.0"},
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1.": set(),
+        header.format("Lesser ", "2").replace("program", "library"): set(),
+        "// SPDX-License-Identifier: MIT\nint main() {}": {"MIT"},
+        "# SPDX-License-Identifier: GPL-2.0-or-later": {"GPL-2.0-or-later"},
         "Licensed under the": set()}
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {i: set() for i in range(len(texts))}
