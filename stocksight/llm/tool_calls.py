@@ -26,21 +26,51 @@ TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool,
          "object": dict, "null": type(None)}
 
 
+# Lower and upper limits of a schema, and what they count or compare.
+LIMITS = {"minimum": (1, (int, float), lambda v: v), "maximum": (-1, (int, float), lambda v: v),
+          "minLength": (1, str, len), "maxLength": (-1, str, len), "minItems": (1, list, len), "maxItems": (-1, list, len)}
+KEYWORDS = {"type", "enum", "required", "properties", "additionalProperties", "items", *LIMITS}
+NOTES = {"title", "description", "default", "examples", "$schema"}
+
+
 def canonical(value: object) -> str:
     """JSON with sorted keys and no blanks, so equal values give equal text."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+
+
+def check_schema(schema: dict, name: str) -> None:
+    """Refuse a schema that uses keywords which :func:`problems_of` would overlook."""
+    if unknown := schema.keys() - KEYWORDS - NOTES:
+        raise ValueError(f"schema of {name} uses {', '.join(sorted(unknown))}")
+    if isinstance(schema.get("additionalProperties"), dict):
+        raise ValueError(f"schema of {name} describes additionalProperties")
+    parts = dict(schema.get("properties", {}))
+    if "items" in schema:
+        parts["[]"] = schema["items"]
+    for key, part in parts.items():
+        check_schema(part, f"{name}.{key}")
+
+
+def _is(value: object, kind: str) -> bool:
+    """Whether a JSON value has a type; 1.0 is an integer, true is no number."""
+    if isinstance(value, bool):
+        return kind == "boolean"
+    return isinstance(value, TYPES[kind]) or (kind == "integer" and isinstance(value, float) and value.is_integer())
 
 
 def problems_of(value: object, schema: dict, at: str = "arguments") -> list[str]:
-    """How ``value`` breaks a JSON Schema of types, enum, required, properties and items."""
+    """How ``value`` breaks a JSON Schema made of :data:`KEYWORDS`."""
     kinds = schema.get("type", [])
     kinds = [kinds] if isinstance(kinds, str) else kinds
-    if kinds and not any(isinstance(value, TYPES[k]) and (k == "boolean" or value is not True
-                                                          and value is not False) for k in kinds):
+    if kinds and not any(_is(value, k) for k in kinds):
         return [f"{at}: not {' or '.join(kinds)}"]
     found = []
     if "enum" in schema and value not in schema["enum"]:
         found.append(f"{at}: not an allowed value")
+    for limit, (sign, kind, measure) in LIMITS.items():
+        if limit in schema and isinstance(value, kind) and not isinstance(value, bool) and (
+                sign * measure(value) < sign * schema[limit]):
+            found.append(f"{at}: beyond {limit}")
     if isinstance(value, dict):
         known = schema.get("properties", {})
         found += [f"{at}.{k}: missing" for k in schema.get("required", []) if k not in value]
@@ -54,6 +84,23 @@ def problems_of(value: object, schema: dict, at: str = "arguments") -> list[str]
     return found
 
 
+def read_arguments(text: str | None) -> tuple[object, list[str]]:
+    """The arguments of a call, or their text with the reason why it can't be used."""
+    def refuse(name: str) -> None:
+        raise ValueError(f"{name} is no JSON")
+
+    try:
+        arguments = json.loads(text or "{}", parse_constant=refuse)
+        canonical(arguments).encode()
+    except UnicodeEncodeError:
+        return text, ["arguments: half a character"]
+    except ValueError:
+        return text, ["arguments: not JSON"]
+    except RecursionError:
+        return text, ["arguments: nested too deeply"]
+    return arguments, []
+
+
 def _levels(calls: DataFrame) -> DataFrame:
     """``chat, key, level``: steps from a call that waits for none; null in a cycle.
 
@@ -89,7 +136,7 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     ``content``; other messages are no calls.  Calls and results meet by chat
     and identifier; messages without a conv_id count as one chat.  Sorted by
     conv_id, level, turn and place, each call follows the one it waits for.
-    ``schemas`` gives each tool's JSON Schema.
+    ``schemas`` gives each tool's JSON Schema; keywords not checked here are refused.
 
     ``status`` is ok, invalid (``problems`` says why), unanswered, orphan (a
     result without a call), repeated (an identifier used before in the chat),
@@ -99,6 +146,8 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     with its result as canonical JSON.
     """
     ship_package(messages.sparkSession)
+    for name, schema in schemas.items():
+        check_schema(schema, name)
     # Structs with null inside are equal, so chats without an id are joined like any other.
     messages = messages.select(F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("chat"),
                                F.col("turn").cast("long"), "role", "text")
@@ -141,12 +190,10 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
                     *(c.to_pylist() for c in batch.columns), strict=True):
                 problems, arguments = [], None
                 if place is not None:  # a call
-                    try:
-                        arguments = json.loads(text or "{}")
+                    arguments, problems = read_arguments(text)
+                    if not problems:
                         problems = (problems_of(arguments, schemas[name]) if name in schemas
                                     else ["name: no such tool"])
-                    except ValueError:
-                        arguments, problems = text, ["arguments: not JSON"]
                 if problems and status == "ok":
                     status = "invalid"
                 message = {"id": call, "name": name, "arguments": arguments, "after": after,

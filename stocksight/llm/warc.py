@@ -227,4 +227,6 @@ def read_warc(manifest: DataFrame, folder: str, with_payload: bool = True) -> Da
                         yield batch_of(_RECORDS, list(zip(*rows, strict=True)))
 
     ship_package(manifest.sparkSession)
-    return manifest.select("file").repartition(F.col("file")).mapInArrow(read, RECORDS)
+    files = manifest.select("file")
+    # One task per file: the names alone are so small that Spark would put them together.
+    return files.repartition(max(1, files.count())).mapInArrow(read, RECORDS)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import glob
 import json
 
+import pytest
+
 from stocksight.llm.tool_calls import link_tool_calls
 from stocksight.llm.warc import digest_of, read_warc, write_warc
 
@@ -88,3 +90,29 @@ def test_tool_calls_without_identifier_or_chat(spark):
         (1, None, 3, None, None, "unidentified", "2"), (1, None, 4, None, None, "unidentified", "plain"),
         (1, 0, None, 0, "b", "unanswered", None), (1, 0, 1, 0, "a", "ok", "1"),
         (1, 0, 1, 2, None, "unidentified", None), (1, 1, 1, 1, None, "unidentified", None)]
+
+
+def test_archives_are_read_by_several_tasks(spark, tmp_path):
+    folder = str(tmp_path / "many")
+    pages = spark.range(200).selectExpr("id as page_id", "'http://a' as url", "repeat(string(id), 50) as html")
+    records = read_warc(write_warc(pages, folder, pages_per_shard=10), folder)
+    assert records.selectExpr("spark_partition_id() as task").distinct().count() >= 10
+    assert records.count() == 200
+
+
+def test_arguments_that_are_no_json_text(spark):
+    # Model output made up for the test: half an emoji, deep nesting, no number, and limits of a schema.
+    texts = {'{"q": "\\ud83d"}': "half a character", "[" * 200_000 + "]" * 200_000: "nested too deeply",
+             '{"q": NaN}': "not JSON", '{"n": 1.0}': None, '{"n": 11}': "beyond maximum", '{"n": true}': "not integer",
+             '{"q": "\\ud83d\\ude00"}': None}
+    data = [(i, 1, "assistant", json.dumps({"tool_calls": [{"id": "a", "name": "add", "arguments": text}]}))
+            for i, text in enumerate(texts)]
+    messages = spark.createDataFrame(data, "conv_id long, turn long, role string, text string")
+    schema = {"type": ["object", "array"], "properties": {"n": {"type": "integer", "maximum": 10}}}
+    found = link_tool_calls(messages, {"add": schema}).collect()
+    for row, (text, problem) in zip(found, texts.items(), strict=True):
+        assert (problem or "") in "".join(row.problems) and bool(row.problems) == bool(problem)
+        assert row.status == ("invalid" if problem else "unanswered") or row.problems
+        assert json.loads(row.message)["arguments"] == (json.loads(text) if not problem or "n" in text[:4] else text)
+    with pytest.raises(ValueError, match="pattern"):
+        link_tool_calls(messages, {"add": {"properties": {"q": {"pattern": "a+"}}}})
