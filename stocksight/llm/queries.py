@@ -52,16 +52,15 @@ def shared_passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.TextCNN:
-    """The classifier fitted to two thirds of the labels; the others measure it."""
-    return toxicity.train_toxicity(docs, labels.where(_fold(3) != 1), decision=TOXIC)
+def toxicity_of(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> tuple[DataFrame, toxicity.TextCNN]:
+    """Scores by a classifier fitted to two thirds of the labels, and the classifier; the other labels measure it."""
+    return toxicity.learn_and_score(docs, labels.where(_fold(3) != 1), id_col, decision=TOXIC)
 
 
 def toxicity_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity score and decision per document."""
-    docs = table(spark, base_dir, "documents")
-    model = toxicity_model(docs, table(spark, base_dir, "labels"))
-    return toxicity.toxicity_scores(docs, model).select(
+    scores, _ = toxicity_of(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"))
+    return scores.select(
         "doc_id", (_fold(3) == 1).alias("held_out"), "score",
         (F.col("score") >= TOXIC).cast("int").alias("predicted"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocksight.llm.fingerprints import LOWER
-from stocksight.llm.storage import id_and_text
+from stocksight.llm.storage import id_and_text, stored
 
 PUNCTUATION = bytes(32 if chr(b) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else b for b in LOWER)
 
@@ -86,9 +86,9 @@ class TextCNN:
             best.append(found[at, np.arange(self.filters)])
         return np.maximum(np.concatenate(best), 0), np.concatenate(where)
 
-    def score(self, ids: np.ndarray) -> float:
-        value = float(self.pooled(ids)[0] @ self.out + self.bias)
-        return float(1 / (1 + np.exp(-np.clip(value, -30, 30))))
+    def odds(self, ids: np.ndarray) -> float:
+        """Log odds that a text is toxic."""
+        return float(self.pooled(ids)[0] @ self.out + self.bias)
 
     def fit(self, texts: list[np.ndarray], labels: np.ndarray, epochs: int = 4,
             rate: float = 0.02) -> TextCNN:
@@ -137,16 +137,16 @@ def _best_threshold(scores: np.ndarray, toxic: np.ndarray, rows: np.ndarray) ->
     return float((scores[best] + (scores[best - 1] if best else 0.0)) / 2)
 
 
-def _calibrate(model: TextCNN, docs: DataFrame, labels: DataFrame, fitted: F.Column,
-               decision: float) -> None:
+def _calibrate(model: TextCNN, scored: DataFrame, labels: DataFrame, fitted: F.Column,
+               decision: float) -> float:
     """Place the model's bias and language thresholds by all labelled rows it was not fitted to.
 
     Scores are counted in steps of a hundredth of their log odds, so what is
-    collected grows with the languages only.  Texts stay where they are; ids
-    and scores meet the labels.  If those rows lack a class, all rows count.
+    collected grows with the languages only.  If those rows lack a class, all
+    rows count.  Returns how much the bias has moved.
     """
-    odds = F.ln(F.col("score") / (1 - F.col("score")))
-    counts = (toxicity_scores(docs, model, lang_col="lang").join(labels, "doc_id")
+    odds = F.greatest(F.least("odds", F.lit(30.0)), F.lit(-30.0))
+    counts = (scored.join(labels, "doc_id")
               .groupBy(F.coalesce("lang", F.lit("")), F.col("toxic") > 0, F.floor(100 * odds), fitted)
               .count().collect())
     lang, toxic, step, learnt, rows = map(np.array, zip(*counts, strict=True))
@@ -161,13 +161,23 @@ def _calibrate(model: TextCNN, docs: DataFrame, labels: DataFrame, fitted: F.Col
         mine = lang == name
         if 5 <= hits[mine].sum() < rows[mine].sum():
             model.thresholds[str(name)] = _best_threshold(scores[mine], hits[mine], rows[mine])
+    return float(shift)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 6000,
                    decision: float = 0.5) -> TextCNN:
-    """Fit the network to labelled documents and calibrate a threshold per language.
+    """The network of :func:`learn_and_score`, for scoring other documents."""
+    return learn_and_score(docs, labels, max_rows=max_rows, decision=decision)[1]
 
-    ``docs`` has doc_id, text and lang, ``labels`` doc_id and toxic; null
+
+def learn_and_score(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", max_rows: int = 6000,
+                    decision: float = 0.5) -> tuple[DataFrame, TextCNN]:
+    """Score all documents by a network fitted to those with labels, and calibrate it.
+
+    Returns ``doc_id, lang, score`` and the network with a threshold per
+    language.  Every text is scored once: calibration only moves the scores.
+
+    ``docs`` has an id, text and lang, ``labels`` doc_id and toxic; null
     labels are left out.  The network is fitted to four fifths of at most
     ``max_rows`` labelled rows, those with the smallest hash of their id.  All
     other labelled rows place its bias, so that ``decision`` parts the classes
@@ -177,7 +187,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 6000,
     labels = labels.where("toxic is not null").select(
         "doc_id", "toxic", F.xxhash64("doc_id").alias("turn"))
     sample = labels.orderBy("turn", "doc_id").limit(max_rows)
-    rows = sorted(docs.join(F.broadcast(sample), "doc_id").select(  # at most max_rows ids
+    named = docs.select(F.col(id_col).alias("doc_id"), "text")
+    rows = sorted(named.join(F.broadcast(sample), "doc_id").select(  # at most max_rows ids
         "turn", F.coalesce("text", F.lit("")), "toxic").toLocalIterator())
     model = TextCNN()
     buckets = WordBuckets(model.buckets)
@@ -186,7 +197,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 6000,
     if len(set(truth)) < 2:
         model.out[:] = 0
         model.bias = np.float32(4 * (2 * truth.mean() - 1) if len(truth) else -4)
-        return model
+        return toxicity_scores(docs, model, id_col, lang_col="lang"), model
     held = np.array([turn % 5 == 4 for turn, _, _ in rows])
     fitted = F.col("turn") <= rows[-1][0]
     if len(set(truth[held])) < 2 or len(set(truth[~held])) < 2:
@@ -194,16 +205,17 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 6000,
     else:
         fitted &= F.pmod("turn", F.lit(5)) != 4
     model.fit([t for t, h in zip(texts, held, strict=True) if not h], truth[~held])
-    _calibrate(model, docs, labels, fitted, decision)
-    return model
+    scored = stored(_log_odds(docs, model, id_col, "text", "lang"), "toxicity")
+    shift = _calibrate(model, scored, labels, fitted, decision)
+    return scored.select("doc_id", "lang", _chance(F.col("odds") + shift).alias("score")), model
 
 
-def toxicity_scores(docs: DataFrame, model: TextCNN, id_col: str = "doc_id",
-                    text_col: str = "text", lang_col: str | None = None) -> DataFrame:
-    """``doc_id, score`` for every document from its whole text alone; null counts as empty.
+def _chance(odds: F.Column) -> F.Column:
+    return 1 / (1 + F.exp(-F.greatest(F.least(odds, F.lit(30.0)), F.lit(-30.0))))
 
-    With ``lang_col`` that column follows as ``lang``.
-    """
+
+def _log_odds(docs: DataFrame, model: TextCNN, id_col: str, text_col: str, lang_col: str | None) -> DataFrame:
+    """``doc_id, odds, lang`` for every document."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # fixed size: buckets x dim
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,14 +223,23 @@ def toxicity_scores(docs: DataFrame, model: TextCNN, id_col: str = "doc_id",
         buckets = WordBuckets(network.buckets)
         for batch in batches:
             texts = batch.column(1).cast(pa.binary())
-            scores = [network.score(buckets.of(t.as_py())) for t in texts]
-            yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64()),
-                                   *batch.columns[2:]], names=names)
-
-    more = [F.col(lang_col).cast("string").alias("lang")] if lang_col else []
-    names = ["doc_id", "score", "lang"][:2 + len(more)]
-    return id_and_text(docs, id_col, text_col, *more).mapInArrow(
-        score, "doc_id long, score double" + ", lang string" * len(more))
+            odds = [network.odds(buckets.of(t.as_py())) for t in texts]
+            yield pa.record_batch([batch.column(0), pa.array(odds, pa.float64()), batch.column(2)],
+                                  names=["doc_id", "odds", "lang"])
+
+    lang = F.col(lang_col) if lang_col else F.lit(None)
+    return id_and_text(docs, id_col, text_col, lang.cast("string").alias("lang")).mapInArrow(
+        score, "doc_id long, odds double, lang string")
+
+
+def toxicity_scores(docs: DataFrame, model: TextCNN, id_col: str = "doc_id",
+                    text_col: str = "text", lang_col: str | None = None) -> DataFrame:
+    """``doc_id, score`` for every document from its whole text alone; null counts as empty.
+
+    With ``lang_col`` that column follows as ``lang``.
+    """
+    scored = _log_odds(docs, model, id_col, text_col, lang_col)
+    return scored.select("doc_id", _chance(F.col("odds")).alias("score"), *["lang"] * bool(lang_col))
 
 
 def is_toxic(score: str, lang: str, model: TextCNN, default: float = 0.5) -> F.Column:
