@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stocksight.llm import contamination, fingerprints, packing, shared_passages, toxicity
-from stocksight.llm.queries import TOXIC, table, toxicity_model
+from stocksight.llm.queries import TOXIC, table, toxicity_of
 from stocksight.llm.storage import stored
 
 
@@ -28,11 +28,9 @@ def named(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below their language's threshold."""
-    model = toxicity_model(docs, table(spark, base_dir, "labels"))
     rows = named(docs)
-    scores = toxicity.toxicity_scores(rows, model, id_col="_row").withColumnRenamed("doc_id", "_row")
-    rejected = scores.join(rows.select("_row", "lang"), "_row").where(
-        toxicity.is_toxic("score", "lang", model, TOXIC)).select("_row")
+    scores, model = toxicity_of(rows, table(spark, base_dir, "labels"), "_row")
+    rejected = scores.where(toxicity.is_toxic("score", "lang", model, TOXIC)).select(F.col("doc_id").alias("_row"))
     return rows.join(rejected, "_row", "left_anti").select(docs.columns)
 
 
