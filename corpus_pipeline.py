@@ -31,7 +31,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
     rows = named(docs)
     scores, model = toxicity_of(rows, table(spark, base_dir, "labels"), "_row")
     rejected = scores.where(toxicity.is_toxic("score", "lang", model, TOXIC)).select(F.col("doc_id").alias("_row"))
-    return rows.join(rejected, "_row", "left_anti").select(docs.columns)
+    # Rejected ids grow with the corpus, so they are not broadcast, however few a small table has.
+    return rows.join(rejected.hint("merge"), "_row", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
