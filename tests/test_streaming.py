@@ -109,6 +109,23 @@ def test_stream_survives_restart(spark, odd, table, name, kind, sql):
     assert_same_rows(result.select(*cols).collect(), expected, name)
 
 
+def test_silences_and_matches_survive_a_restart(spark, odd):
+    root, landing, orders = _land(spark, odd, "sales_order")
+    _, other, payments = _land(spark, odd, "customer_payment")
+    silent, matched = os.path.join(root, "silent"), os.path.join(root, "matched")
+    for pieces, paid in (([3], [0, 1]), ([0, 1, 2], []), ([], [2, 3])):
+        _move_in(orders, landing, pieces)
+        _move_in(payments, other, paid)
+        _run(stream_jobs.customer_silence_alerts_stream(spark, landing, silent, f"{root}/a"))
+        _run(stream_jobs.payment_order_match_stream(spark, landing, matched, f"{root}/b", other,
+                                                    "*.parquet", "*.parquet"))
+    con = duck(odd)
+    assert_same_rows(stream_jobs.silence_alerts(spark, silent).collect(),
+                     con.execute(stream_jobs.CUSTOMER_SILENCE_ALERTS_STREAM_SQL).fetchall(), "silences")
+    assert_same_rows(stream_jobs.payment_matches(spark, matched).collect(),
+                     con.execute(stream_jobs.PAYMENT_ORDER_MATCH_STREAM_SQL).fetchall(), "matches")
+
+
 def test_upsert_stream_keeps_latest_version_whatever_the_order(spark, odd):
     root, landing, staged = _land(spark, odd, "sales_order")
     out, ckpt = os.path.join(root, "out"), os.path.join(root, "checkpoint")
