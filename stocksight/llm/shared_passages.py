@@ -3,8 +3,10 @@
 Every string of ``length`` bytes belongs to the smallest hash among its short
 substrings, so equal strings meet wherever they stand.  Hashes found in one
 document only are settled by counting, and so are whole copies of an earlier
-document.  The text around the other hashes goes to the shard of its hash, where a suffix array by induced sorting puts equal
-strings next to each other and finds the earliest document with each.
+document.  The text around the other hashes goes to the shard of its hash, where
+a suffix array by induced sorting puts equal strings next to each other and finds
+the earliest document with each.  A block sends every piece of text once, for the
+earliest document it has with it; the piece's later places need no further search.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ _KEYS = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("keys", pa.bina
                    ("repeated", pa.binary())])
 _PIECES = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("text", pa.binary()),
                      ("lengths", pa.binary()), ("firsts", pa.binary()), ("piece", pa.binary()),
-                     ("doc", pa.binary()), ("number", pa.binary()), ("start", pa.binary())])
+                     ("number", pa.binary()), ("start", pa.binary()), ("end", pa.binary())])
 _DIGESTS = pa.schema([("block", pa.int64()), ("number", pa.int32()), ("doc", pa.int64()),
                       ("size", pa.int32()), ("digest", pa.binary())])
 _SPANS = pa.schema([("block", pa.int64()), ("number", pa.binary()), ("start", pa.binary()),
@@ -197,17 +199,32 @@ def first_owners(texts: list[bytes], firsts: np.ndarray, length: int,
     return out
 
 
+def _joined(number: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[bytes, ...]:
+    """Spans of texts, those that touch made one; later spans of a text never end earlier."""
+    order = np.lexsort((start, number))
+    number, start, end = number[order], start[order], end[order]
+    new = np.r_[True, (number[1:] != number[:-1]) | (start[1:] > end[:-1])]
+    return tuple(x.astype(np.uint32).tobytes() for x in (number[new], start[new], end[np.r_[new[1:], True]]))
+
+
 def _covered(group: pa.Table, length: int) -> pa.Table:
-    """Of every piece in a shard, the bytes in strings that a smaller document has."""
+    """Of every piece in a shard, the bytes in strings that a smaller document has.
+
+    Rows with an ``end`` are spans already settled by their block.
+    """
     texts: list[bytes] = []
     known: dict[bytes, int] = {}
     firsts: list[int] = []
-    rows = []
+    rows, out = [], []
     for row in group.to_pylist():
+        if row["end"]:
+            out.append((row["block"], row["number"], row["start"], row["end"]))
+            continue
         sizes = np.frombuffer(row["lengths"], np.uint32).tolist()
         text = zstandard.decompress(row["text"])
         numbers, at = [], 0
-        for size, first in zip(sizes, np.frombuffer(row["firsts"], np.int64).tolist(), strict=True):
+        own = np.frombuffer(row["firsts"], np.int64)
+        for size, first in zip(sizes, own.tolist(), strict=True):
             piece = text[at:at + size]
             at += size
             number = known.setdefault(piece, len(texts))
@@ -217,14 +234,15 @@ def _covered(group: pa.Table, length: int) -> pa.Table:
             elif first < firsts[number]:
                 firsts[number] = first
             numbers.append(number)
-        rows.append((row["block"], np.array(numbers)[np.frombuffer(row["piece"], np.uint32)],
-                     *(np.frombuffer(row[k], t) for k, t in (
-                         ("doc", np.int64), ("number", np.uint32), ("start", np.uint32)))))
+        piece = np.frombuffer(row["piece"], np.uint32)
+        rows.append((row["block"], np.array(numbers)[piece], own[piece],
+                     *(np.frombuffer(row[k], np.uint32) for k in ("number", "start"))))
     known.clear()
+    if not rows:
+        return pa.Table.from_batches([batch_of(_SPANS, list(zip(*out, strict=True)))])
     least = first_owners(texts, np.array(firsts), length)
     counts = np.array([len(t) for t in texts]) - length + 1
     offsets = np.cumsum(counts) - counts
-    out = []
     for block, piece, doc, number, start in rows:
         n = counts[piece]
         place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
@@ -296,7 +314,7 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         at = np.flatnonzero(wanted[own.place] & whole[number])
         at = at[np.argsort(own.part[at], kind="stable")]
         cuts = np.searchsorted(own.part[at], np.arange(parts + 1))
-        rows = []
+        rows, settled = [], []
         ids = np.array(ids)
         for part in np.flatnonzero(np.diff(cuts)).tolist():
             mine = at[cuts[part]:cuts[part + 1]]
@@ -307,10 +325,16 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
             doc = ids[number[mine]]
             least = np.full(len(known), np.iinfo(np.int64).max)
             np.minimum.at(least, piece, doc)
-            rows.append((part, block, zstandard.compress(b"".join(known)), np.fromiter(map(len, known), np.uint32).tobytes(),
-                         least.tobytes(), piece.tobytes(), doc.astype(np.int64).tobytes(),
-                         number[mine].astype(np.uint32).tobytes(),
-                         first[mine].astype(np.uint32).tobytes()))
+            later = doc > least[piece]
+            settled.append(mine[later])
+            mine, piece = mine[~later], piece[~later]
+            rows.append((part, block, zstandard.compress(b"".join(known)),
+                         np.fromiter(map(len, known), np.uint32).tobytes(), least.tobytes(), piece.tobytes(),
+                         number[mine].astype(np.uint32).tobytes(), first[mine].astype(np.uint32).tobytes(), b""))
+        at = np.concatenate(settled or [at])
+        if len(at):  # dealt by block, so that no shard gets the spans of a frequent passage
+            rows.append((block % parts, block, b"", b"", b"", b"",
+                         *_joined(number[at], first[at], end[at] + length - 1)))
         return pa.Table.from_batches([batch_of(_PIECES, list(zip(*rows, strict=True)))] if rows else [],
                                      _PIECES)
 
@@ -363,7 +387,7 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     repeated = repeated.union(copies.select(F.lit(COPIES), "block", "number", F.lit(b"")))
     shards = blocks.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(
         pieces, "part int, block long, text binary, lengths binary, firsts binary, piece binary, "
-                "doc binary, number binary, start binary")
+                "number binary, start binary, end binary")
     spans = shards.groupBy("part").applyInArrow(
         lambda group: _covered(group, length), spans_of).union(copies)
     return blocks.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(

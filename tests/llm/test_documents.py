@@ -78,9 +78,10 @@ def test_sorted_suffixes_match_plain_sorting():
     assert tails == sorted(tails) and len(tails) == sum(map(len, strings))
 
 
-def test_shared_passages(docs, empty):
+def without_earlier_strings(texts: dict) -> dict:
+    """Size, removed bytes, runs and digest of what stays, by comparing every string of 50 bytes."""
     seen, expected = set(), {}
-    for i, text in enumerate(TEXTS):
+    for i, text in sorted(texts.items()):
         data = plain(text)
         strings = [data[k:k + 50] for k in range(len(data) - 49)]
         gone = {k + j for k, s in enumerate(strings) if s in seen for j in range(50)}
@@ -88,6 +89,11 @@ def test_shared_passages(docs, empty):
         kept = bytes(b for k, b in enumerate(data) if k not in gone)
         expected[i] = (len(data), len(gone), sum(k - 1 not in gone for k in gone),
                        hashlib.sha256(kept).digest())
+    return expected
+
+
+def test_shared_passages(docs, empty):
+    expected = without_earlier_strings(dict(enumerate(TEXTS)))
     rows = remove_shared_passages(docs).collect()
     assert len(rows) == len(TEXTS) + 1
     for r in rows:
@@ -95,6 +101,15 @@ def test_shared_passages(docs, empty):
     assert remove_shared_passages(empty).count() == 0
 
 
+def test_passage_in_a_third_of_all_documents(spark):
+    texts = {i: " ".join([prose(i % 23), PASSAGE[i % 5:] if i % 3 == 0 else "", prose(i % 11),
+                          PASSAGE[:90] if i % 7 == 0 else ""]) for i in range(400)}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).digest())
+             for r in remove_shared_passages(rows).collect()}
+    assert found == without_earlier_strings(texts)
+
+
 def test_near_duplicates(docs, empty):
     codes = []
     for text in TEXTS:
