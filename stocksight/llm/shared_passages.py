@@ -7,6 +7,7 @@ document.  The text around the other hashes goes to the shard of its hash, where
 a suffix array by induced sorting puts equal strings next to each other and finds
 the earliest document with each.  A block sends every piece of text once, for the
 earliest document it has with it; the piece's later places need no further search.
+Around a hash that very many blocks have, the strings are dealt one by one instead.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from stocksight.llm.storage import batch_of, documents_of, id_and_text, in_block
 SUBSTRING = 20           # bytes per hashed substring
 GROUP_BYTES = 256 << 10  # texts hashed at a time
 LONGEST_PIECE = 4096     # strings per piece
+CROWD = 64               # blocks that may have a hash before its strings are dealt one by one,
+CROWD_SHARE = 8          # or this part of all blocks, if that is more
 NO_ID = (1 << 63) - 1     # stands for a missing id while texts are compared
 COPIES = -1              # the partition number of answers that list whole copies
 _KEYS = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()),
@@ -132,21 +135,33 @@ class _Keys:
                        np.packbits(self.repeated[a:b]).tobytes())
 
 
-def _repeated_keys(group: pa.Table) -> pa.Table:
-    """Tell each block which of its hashes another document has too."""
+def _repeated_keys(group: pa.Table, crowd: int) -> pa.Table:
+    """Tell each block which of its hashes another document has too, and (as ``keys``) which are crowded."""
     keys = [np.frombuffer(k.as_py(), np.uint32) for k in group.column("keys")]
     flags = [np.unpackbits(np.frombuffer(f.as_py(), np.uint8), count=len(k)).astype(bool)
              for f, k in zip(group.column("repeated"), keys, strict=True)]
     every = np.sort(np.concatenate([*keys, *(k[f] for k, f in zip(keys, flags, strict=True))]))
-    twice = np.unique(every[1:][every[1:] == every[:-1]])
-    if not len(twice):
-        twice = np.zeros(1, np.uint32)
-        marks = [np.zeros(len(k), bool) for k in keys]
-    else:
-        marks = [twice[np.minimum(np.searchsorted(twice, k), len(twice) - 1)] == k for k in keys]
+
+    def found(more_than: int) -> list[bytes]:
+        often = np.unique(every[more_than:][every[more_than:] == every[:-more_than]])
+        if not len(often):
+            return [np.packbits(np.zeros(len(k), bool)).tobytes() for k in keys]
+        return [np.packbits(often[np.minimum(np.searchsorted(often, k), len(often) - 1)] == k).tobytes()
+                for k in keys]
+
     return pa.Table.from_batches([batch_of(_KEYS, [
-        group.column("part").to_pylist(), group.column("block").to_pylist(), [b""] * len(keys),
-        [np.packbits(m).tobytes() for m in marks]])])
+        group.column("part").to_pylist(), group.column("block").to_pylist(), found(crowd), found(1)])])
+
+
+def _one_by_one(texts: tuple[bytes, ...], number: np.ndarray, first: np.ndarray, end: np.ndarray,
+                length: int, parts: int) -> tuple[np.ndarray, ...]:
+    """Every string of the pieces as a piece of its own, in the part of its own hash."""
+    n = end - first
+    first = np.repeat(first, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    number = np.repeat(number, n)
+    part = np.fromiter((xxhash.xxh3_64_intdigest(texts[i][a:a + length]) % parts for i, a in zip(
+        number.tolist(), first.tolist(), strict=True)), np.uint64, len(first))
+    return number, first, first + 1, part
 
 
 def first_owners(texts: list[bytes], firsts: np.ndarray, length: int,
@@ -277,7 +292,9 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         raise ValueError(f"length must be {SUBSTRING + 8} or more")
     blocks = in_blocks(id_and_text(docs, id_col, text_col).withColumn(
         "doc_id", F.coalesce("doc_id", F.lit(NO_ID))))
-    parts = max(16, min(4096, 4 * blocks.count()))
+    n_blocks = blocks.count()
+    parts = max(16, min(4096, 4 * n_blocks))
+    crowd = max(CROWD, n_blocks // CROWD_SHARE)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -302,39 +319,52 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         ids, texts = zip(*documents_of(documents.column("documents")[0].as_py()), strict=True)
         number, first, end, key = pieces_of(list(texts), length)
         own = _Keys(number, key, parts)
-        wanted = np.zeros(len(own.distinct), bool)
+        wanted, crowded = np.zeros((2, len(own.distinct)), bool)
         whole = np.ones(len(texts), bool)
-        for part, copies, flags in zip(*(answers.column(c).to_pylist() for c in (
+        for part, more, flags in zip(*(answers.column(c).to_pylist() for c in (
                 "part", "keys", "repeated")), strict=True):
             if part == COPIES:
-                whole[np.frombuffer(copies, np.uint32)] = False
+                whole[np.frombuffer(more, np.uint32)] = False
                 continue
             a, b = own.cuts[part], own.cuts[part + 1]
-            wanted[a:b] = np.unpackbits(np.frombuffer(flags, np.uint8), count=b - a)
-        at = np.flatnonzero(wanted[own.place] & whole[number])
-        at = at[np.argsort(own.part[at], kind="stable")]
-        cuts = np.searchsorted(own.part[at], np.arange(parts + 1))
-        rows, settled = [], []
+            wanted[a:b], crowded[a:b] = (np.unpackbits(np.frombuffer(f, np.uint8), count=b - a)
+                                         for f in (flags, more))
         ids = np.array(ids)
-        for part in np.flatnonzero(np.diff(cuts)).tolist():
-            mine = at[cuts[part]:cuts[part + 1]]
+        settled = []
+
+        def earliest(*spans: np.ndarray) -> tuple:
+            """Distinct pieces with their smallest id, and the places where that document has them."""
             known: dict[bytes, int] = {}
             piece = np.fromiter((known.setdefault(texts[i][a:b], len(known)) for i, a, b in zip(
-                number[mine].tolist(), first[mine].tolist(), (end[mine] + length - 1).tolist(),
-                strict=True)), np.uint32, len(mine))
-            doc = ids[number[mine]]
+                spans[0].tolist(), spans[1].tolist(), (spans[2] + length - 1).tolist(), strict=True)),
+                np.uint32, len(spans[0]))
+            doc = ids[spans[0]]
             least = np.full(len(known), np.iinfo(np.int64).max)
             np.minimum.at(least, piece, doc)
             later = doc > least[piece]
-            settled.append(mine[later])
-            mine, piece = mine[~later], piece[~later]
+            settled.append([x[later] for x in spans])
+            return known, least, piece[~later], [x[~later] for x in spans]
+
+        at = wanted[own.place] & whole[number]
+        many = at & crowded[own.place]
+        places = [x[at & ~many] for x in (number, first, end, own.part)]
+        if many.any():
+            single = _one_by_one(texts, *earliest(*(x[many] for x in (number, first, end)))[3], length, parts)
+            places = [np.concatenate(x) for x in zip(places, single, strict=True)]
+        order = np.argsort(places[3], kind="stable")
+        number, first, end, part_of = (x[order] for x in places)
+        cuts = np.searchsorted(part_of, np.arange(parts + 1))
+        rows = []
+        for part in np.flatnonzero(np.diff(cuts)).tolist():
+            mine = slice(cuts[part], cuts[part + 1])
+            known, least, piece, (whose, start, _) = earliest(number[mine], first[mine], end[mine])
             rows.append((part, block, zstandard.compress(b"".join(known)),
                          np.fromiter(map(len, known), np.uint32).tobytes(), least.tobytes(), piece.tobytes(),
-                         number[mine].astype(np.uint32).tobytes(), first[mine].astype(np.uint32).tobytes(), b""))
-        at = np.concatenate(settled or [at])
-        if len(at):  # dealt by block, so that no shard gets the spans of a frequent passage
-            rows.append((block % parts, block, b"", b"", b"", b"",
-                         *_joined(number[at], first[at], end[at] + length - 1)))
+                         whose.astype(np.uint32).tobytes(), start.astype(np.uint32).tobytes(), b""))
+        if any(len(x[0]) for x in settled):
+            # Dealt by block, so that no shard gets the spans of a frequent passage.
+            number, first, end = map(np.concatenate, zip(*settled, strict=True))
+            rows.append((block % parts, block, b"", b"", b"", b"", *_joined(number, first, end + length - 1)))
         return pa.Table.from_batches([batch_of(_PIECES, list(zip(*rows, strict=True)))] if rows else [],
                                      _PIECES)
 
@@ -383,7 +413,8 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     copies = stored(texts.join(earliest.where("n > 1"), "digest").where("doc > first").select(
         "block", "number", "size").groupBy("block").applyInArrow(listed, spans_of), "copies")
     repeated = blocks.mapInArrow(keys, "part int, block long, keys binary, repeated binary").groupBy(
-        "part").applyInArrow(_repeated_keys, "part int, block long, keys binary, repeated binary")
+        "part").applyInArrow(lambda group: _repeated_keys(group, crowd),
+                             "part int, block long, keys binary, repeated binary")
     repeated = repeated.union(copies.select(F.lit(COPIES), "block", "number", F.lit(b"")))
     shards = blocks.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(
         pieces, "part int, block long, text binary, lengths binary, firsts binary, piece binary, "

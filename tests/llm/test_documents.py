@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from stocksight.llm import shared_passages
 from stocksight.llm.byte_model import byte_model_scores
 from stocksight.llm.components import connected_components
 from stocksight.llm.contamination import contaminated
@@ -101,7 +102,9 @@ def test_shared_passages(docs, empty):
     assert remove_shared_passages(empty).count() == 0
 
 
-def test_passage_in_a_third_of_all_documents(spark):
+@pytest.mark.parametrize("crowd", [64, 2])
+def test_passage_in_a_third_of_all_documents(spark, monkeypatch, crowd):
+    monkeypatch.setattr(shared_passages, "CROWD", crowd)
     texts = {i: " ".join([prose(i % 23), PASSAGE[i % 5:] if i % 3 == 0 else "", prose(i % 11),
                           PASSAGE[:90] if i % 7 == 0 else ""]) for i in range(400)}
     rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
