@@ -1,6 +1,6 @@
 """Web archives (WARC 1.1) written in deterministic shards, and read back.
 
-Pages are sorted by id range.  Each range is one shard, written by one task
+Pages are sorted by id range, cut where equally many pages lie.  Each range is one shard, written by one task
 as a series of files that roll at a compressed size.  A file gets its final
 name only when it is complete, and the manifest that lists the files is
 written last, so a repeated task replaces files by equal ones and readers
@@ -16,6 +16,8 @@ import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark import TaskContext
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocksight.llm.storage import batch_of
+from stocksight.operators.numbering import number_rows
 from stocksight.session import ship_package
 
 MANIFEST = "shard long, file string, records long, bytes long"
@@ -36,6 +39,7 @@ _RECORDS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_ty
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+MOST_RANGES = 4096     # ids that part shards are looked up by every task, so their number is bounded
 NO_ID = (1 << 63) - 1  # stands for a missing page id while pages are sorted
 
 
@@ -101,6 +105,20 @@ class _ShardFiles:
         return self.shard, self.name, self.records, self.size
 
 
+def _ranges(ids: DataFrame, rows: int, last: int, pages_per_shard: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges of ids with equally many pages: first ids, widths and numbers of their first shards.
+
+    There are at most ``MOST_RANGES``.  In a larger table each holds several
+    shards, which are equally wide.
+    """
+    shards = -(-rows // (pages_per_shard * MOST_RANGES))
+    numbered = number_rows(ids, ["page_id"], "row")
+    starts = np.unique([r.page_id for r in numbered.where(
+        F.col("row") % (shards * pages_per_shard) == 0).collect()]).astype(np.int64)
+    widths = np.diff([*map(int, starts), last + 1]) // shards + 1
+    return starts, widths, np.arange(len(starts)) * shards
+
+
 def write_warc(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",
                payload_col: str = "html", least_revisit_bytes: int = 0,
                pages_per_shard: int = 4000, file_bytes: int = 256 << 20, level: int = 4,
@@ -112,7 +130,8 @@ def write_warc(pages: DataFrame, folder: str, id_col: str = "page_id", url_col:
     is empty, a null url is left out.  Pages without an id fill shards of their
     own, dealt by payload; nothing refers to them.  Equal rows give equal
     files, whatever the cluster.  A shard is a range of ids that holds
-    ``pages_per_shard`` pages on average.
+    ``pages_per_shard`` pages, however unevenly the ids are spread; in tables
+    of more than ``MOST_RANGES`` shards it does so on average.
     """
     spark = pages.sparkSession
     ship_package(spark)
@@ -122,12 +141,21 @@ def write_warc(pages: DataFrame, folder: str, id_col: str = "page_id", url_col:
     facts = pages.select("page_id", F.sha1("payload").alias("digest"),
                          F.octet_length("payload").alias("size"))
     known = F.when(F.col("page_id") != NO_ID, F.col("page_id"))
-    low, high, named, rows = pages.agg(F.min(known), F.max(known), F.count(known), F.count("*")).first()
+    last, named, rows = pages.agg(F.max(known), F.count(known), F.count("*")).first()
     if not rows:
         return spark.createDataFrame([], MANIFEST)
-    low, high = low or 0, high or 0
-    width = max(1, (high - low + 1) * pages_per_shard // max(1, named))
-    nameless = (high - low) // width + 1 + F.pmod(
+    starts, widths, numbers = np.zeros((3, 1), np.int64)
+    if named:
+        starts, widths, numbers = _ranges(pages.where(known.isNotNull()).select("page_id"), named, last,
+                                          pages_per_shard)
+
+    @F.pandas_udf("long")
+    def shard_of(page_id: pd.Series) -> pd.Series:
+        ids = page_id.to_numpy()
+        at = np.searchsorted(starts, ids, side="right") - 1
+        return pd.Series(numbers[at] + (ids - starts[at]) // np.maximum(1, widths[at]))
+
+    nameless = int(numbers[-1]) + rows // pages_per_shard + 2 + F.pmod(
         F.xxhash64(F.coalesce("digest", F.sha1("payload"))), F.lit((rows - named) // pages_per_shard + 1))
     firsts = facts.where(F.col("size") >= least_revisit_bytes).groupBy("digest").agg(
         F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -139,7 +167,7 @@ def write_warc(pages: DataFrame, folder: str, id_col: str = "page_id", url_col:
                            F.lit(None).cast("long").alias("refers_to")).unionByName(
         revisits.select("page_id", "digest", "refers_to"), allowMissingColumns=True)
     shards = rows_in.withColumn("shard", F.when(F.col("page_id") == NO_ID, nameless).otherwise(
-        F.floor((F.col("page_id") - low) / width))).repartition(
+        shard_of("page_id"))).repartition(
         "shard").sortWithinPartitions("shard", "page_id", F.col("digest").desc_nulls_last(), "url",
                                       F.sha1("payload"))
     filesystem, root = _filesystem(folder)

@@ -6,7 +6,9 @@ import glob
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from stocksight.llm import warc
 from stocksight.llm.tool_calls import link_tool_calls
 from stocksight.llm.warc import digest_of, read_warc, write_warc
 
@@ -34,6 +36,18 @@ def test_archive_round_trip(spark, tmp_path):
         assert r.payload == (payloads[r.page_id] if r.record_type == "response" else None)
 
 
+def test_one_very_high_id_leaves_shards_even(spark, tmp_path, monkeypatch):
+    pages = spark.range(400).selectExpr("if(id = 7, 1L << 61, id - 50) as page_id", "'u' as url",
+                                        "cast(id as string) as html")
+    for most, largest in ((4096, 20), (5, 79)):  # the last of five ranges: 79 pages and the far one
+        monkeypatch.setattr(warc, "MOST_RANGES", most)
+        folder = str(tmp_path / str(most))
+        manifest = write_warc(pages, folder, pages_per_shard=20)
+        sizes = manifest.groupBy("shard").agg(F.sum("records").alias("n"))
+        assert sizes.agg(F.max("n")).first()[0] == largest
+        assert read_warc(manifest, folder).select("page_id").distinct().count() == 400
+
+
 def test_no_pages_and_missing_ids(spark, tmp_path):
     pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
     none = write_warc(pages.where("page_id < 0"), str(tmp_path / "none"))
