@@ -27,8 +27,10 @@ from stocksight.llm.storage import batch_of, documents_of, id_and_text, in_block
 SUBSTRING = 20           # bytes per hashed substring
 GROUP_BYTES = 256 << 10  # texts hashed at a time
 LONGEST_PIECE = 4096     # strings per piece
-CROWD = 64               # blocks that may have a hash before its strings are dealt one by one,
-CROWD_SHARE = 8          # or this part of all blocks, if that is more
+# A hash's strings are dealt one by one beyond CROWD entries, or one for every CROWD_SHARE blocks if
+# that is more.  A block makes one entry, or two where several of its documents have the hash.
+CROWD = 64
+CROWD_SHARE = 8
 NO_ID = (1 << 63) - 1     # stands for a missing id while texts are compared
 COPIES = -1              # the partition number of answers that list whole copies
 _KEYS = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()),
