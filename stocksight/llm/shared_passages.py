@@ -7,7 +7,8 @@ document.  The text around the other hashes goes to the shard of its hash, where
 a suffix array by induced sorting puts equal strings next to each other and finds
 the earliest document with each.  A block sends every piece of text once, for the
 earliest document it has with it; the piece's later places need no further search.
-Around a hash that very many blocks have, the strings are dealt one by one instead.
+Around a hash that very many blocks have, strings are counted one by one, and those
+that two documents have are dealt to the shards of their own hashes.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from stocksight.llm.storage import batch_of, documents_of, id_and_text, in_block
 SUBSTRING = 20           # bytes per hashed substring
 GROUP_BYTES = 256 << 10  # texts hashed at a time
 LONGEST_PIECE = 4096     # strings per piece
-# A hash's strings are dealt one by one beyond CROWD entries, or one for every CROWD_SHARE blocks if
+# A hash's strings are counted and dealt one by one beyond CROWD entries, or one for every CROWD_SHARE blocks if
 # that is more.  A block makes one entry, or two where several of its documents have the hash.
 CROWD = 64
 CROWD_SHARE = 8
@@ -106,6 +107,21 @@ def pieces_of(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
+def _string_hashes(texts: tuple[bytes, ...], number: np.ndarray, first: np.ndarray,
+                   length: int) -> np.ndarray:
+    """Hashes of the strings of ``length`` bytes that begin at ``first`` in the numbered texts."""
+    if not len(number):
+        return np.empty(0, np.uint64)
+    sizes = np.array([len(t) for t in texts])
+    raw = np.frombuffer(b"".join(texts), np.uint8)
+    at = (np.cumsum(sizes) - sizes)[number] + first
+    h = np.zeros(len(at), np.uint64)
+    for k in (*range(0, length - 8, 8), length - 8):
+        h = (h ^ _words_at(raw, k, len(raw) - length + 1)[at]) * np.uint64(0x9E3779B97F4A7C15)
+        h ^= h >> np.uint64(29)
+    return h
+
+
 def _shuffled(keys: np.ndarray) -> np.ndarray:
     """Smallest hashes are small; spread them evenly again."""
     keys = keys * np.uint64(0xD6E8FEB86659FD93)
@@ -130,13 +146,27 @@ class _Keys:
         owner = (self.distinct >> np.uint64(32)).astype(np.int64)
         self.cuts = np.searchsorted(owner, np.arange(parts + 1))
 
-    def rows(self, block: int) -> Iterator[tuple]:
+    def flagged(self, answers: dict[int, tuple[bytes, bytes]], which: int, first_part: int = 0) -> np.ndarray:
+        """One kind of answer for every distinct hash; no answer means no."""
+        out = np.zeros(len(self.distinct), bool)
+        for part, (a, b) in enumerate(zip(self.cuts[:-1], self.cuts[1:], strict=True), first_part):
+            if b > a and part in answers:
+                out[a:b] = np.unpackbits(np.frombuffer(answers[part][which], np.uint8), count=b - a)
+        return out
+
+    def rows(self, block: int, first_part: int = 0) -> Iterator[tuple]:
         for part, (a, b) in enumerate(zip(self.cuts[:-1], self.cuts[1:], strict=True)):
             if b > a:
-                yield (part, block, self.distinct[a:b].astype(np.uint32).tobytes(),
+                yield (first_part + part, block, self.distinct[a:b].astype(np.uint32).tobytes(),
                        np.packbits(self.repeated[a:b]).tobytes())
 
 
+def _answers(table: pa.Table) -> dict[int, tuple[bytes, bytes]]:
+    """What each partition says of a block's hashes: which are crowded, and which two documents have."""
+    return {part: flags for part, *flags in zip(*(table.column(c).to_pylist() for c in (
+        "part", "keys", "repeated")), strict=True)}
+
+
 def _repeated_keys(group: pa.Table, crowd: int) -> pa.Table:
     """Tell each block which of its hashes another document has too, and (as ``keys``) which are crowded."""
     keys = [np.frombuffer(k.as_py(), np.uint32) for k in group.column("keys")]
@@ -155,15 +185,48 @@ def _repeated_keys(group: pa.Table, crowd: int) -> pa.Table:
         group.column("part").to_pylist(), group.column("block").to_pylist(), found(crowd), found(1)])])
 
 
-def _one_by_one(texts: tuple[bytes, ...], number: np.ndarray, first: np.ndarray, end: np.ndarray,
-                length: int, parts: int) -> tuple[np.ndarray, ...]:
-    """Every string of the pieces as a piece of its own, in the part of its own hash."""
-    n = end - first
-    first = np.repeat(first, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    number = np.repeat(number, n)
-    part = np.fromiter((xxhash.xxh3_64_intdigest(texts[i][a:a + length]) % parts for i, a in zip(
-        number.tolist(), first.tolist(), strict=True)), np.uint64, len(first))
-    return number, first, first + 1, part
+def _earliest(texts: tuple[bytes, ...], ids: np.ndarray, length: int,
+              spans: list[np.ndarray]) -> tuple[dict[bytes, int], np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pieces, the smallest id with each, the piece of each span, and which spans come later."""
+    known: dict[bytes, int] = {}
+    piece = np.fromiter((known.setdefault(texts[i][a:b], len(known)) for i, a, b in zip(
+        spans[0].tolist(), spans[1].tolist(), (spans[2] + length - 1).tolist(), strict=True)),
+        np.uint32, len(spans[0]))
+    doc = ids[spans[0]]
+    least = np.full(len(known), np.iinfo(np.int64).max)
+    np.minimum.at(least, piece, doc)
+    return known, least, piece, doc > least[piece]
+
+
+class _Shared:
+    """The pieces of a block whose hash another document has too.
+
+    ``places`` holds text number, first, end and part of those that are sent
+    whole, ``strings`` text number and first of the strings around crowded
+    hashes, with ``string_keys`` as their hashes.  ``settled`` lists pieces
+    that an earlier document of the block has.
+    """
+
+    def __init__(self, documents: pa.Table, answers: dict[int, tuple[bytes, bytes]], length: int, parts: int):
+        ids, self.texts = zip(*documents_of(documents.column("documents")[0].as_py()), strict=True)
+        self.ids = np.array(ids)
+        number, first, end, key = pieces_of(list(self.texts), length)
+        own = _Keys(number, key, parts)
+        wanted, crowded = own.flagged(answers, 1), own.flagged(answers, 0)
+        whole = np.ones(len(self.texts), bool)
+        if COPIES in answers:
+            whole[np.frombuffer(answers[COPIES][0], np.uint32)] = False
+        at = wanted[own.place] & whole[number]
+        many = at & crowded[own.place]
+        self.places = [x[at & ~many] for x in (number, first, end, own.part)]
+        spans = [x[many] for x in (number, first, end)]
+        *_, later = _earliest(self.texts, self.ids, length, spans)
+        self.settled = [[x[later] for x in spans]]
+        number, first, end = (x[~later] for x in spans)
+        n = end - first
+        self.strings = (np.repeat(number, n),
+                        np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum()))
+        self.string_keys = _Keys(self.strings[0], _string_hashes(self.texts, *self.strings, length), parts)
 
 
 def first_owners(texts: list[bytes], firsts: np.ndarray, length: int,
@@ -314,55 +377,38 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 if rows:
                     yield batch_of(_DIGESTS, list(zip(*rows, strict=True)))
 
+    def strings(documents: pa.Table, answers: pa.Table) -> pa.Table:
+        """The hashes of all strings around crowded hashes, to be counted like the others."""
+        if not documents.num_rows or not answers.num_rows:
+            return _KEYS.empty_table()
+        rows = list(_Shared(documents, _answers(answers), length, parts).string_keys.rows(
+            documents.column("block")[0].as_py(), parts))
+        return pa.Table.from_batches([batch_of(_KEYS, list(zip(*rows, strict=True)))] if rows else [], _KEYS)
+
     def pieces(documents: pa.Table, answers: pa.Table) -> pa.Table:
         if not documents.num_rows or not answers.num_rows:
             return _PIECES.empty_table()
         block = documents.column("block")[0].as_py()
-        ids, texts = zip(*documents_of(documents.column("documents")[0].as_py()), strict=True)
-        number, first, end, key = pieces_of(list(texts), length)
-        own = _Keys(number, key, parts)
-        wanted, crowded = np.zeros((2, len(own.distinct)), bool)
-        whole = np.ones(len(texts), bool)
-        for part, more, flags in zip(*(answers.column(c).to_pylist() for c in (
-                "part", "keys", "repeated")), strict=True):
-            if part == COPIES:
-                whole[np.frombuffer(more, np.uint32)] = False
-                continue
-            a, b = own.cuts[part], own.cuts[part + 1]
-            wanted[a:b], crowded[a:b] = (np.unpackbits(np.frombuffer(f, np.uint8), count=b - a)
-                                         for f in (flags, more))
-        ids = np.array(ids)
-        settled = []
-
-        def earliest(*spans: np.ndarray) -> tuple:
-            """Distinct pieces with their smallest id, and the places where that document has them."""
-            known: dict[bytes, int] = {}
-            piece = np.fromiter((known.setdefault(texts[i][a:b], len(known)) for i, a, b in zip(
-                spans[0].tolist(), spans[1].tolist(), (spans[2] + length - 1).tolist(), strict=True)),
-                np.uint32, len(spans[0]))
-            doc = ids[spans[0]]
-            least = np.full(len(known), np.iinfo(np.int64).max)
-            np.minimum.at(least, piece, doc)
-            later = doc > least[piece]
-            settled.append([x[later] for x in spans])
-            return known, least, piece[~later], [x[~later] for x in spans]
-
-        at = wanted[own.place] & whole[number]
-        many = at & crowded[own.place]
-        places = [x[at & ~many] for x in (number, first, end, own.part)]
-        if many.any():
-            single = _one_by_one(texts, *earliest(*(x[many] for x in (number, first, end)))[3], length, parts)
-            places = [np.concatenate(x) for x in zip(places, single, strict=True)]
+        told = _answers(answers)
+        shared = _Shared(documents, told, length, parts)
+        keys, settled = shared.string_keys, shared.settled
+        at = keys.flagged(told, 1, parts)[keys.place]
+        number, first = (x[at] for x in shared.strings)
+        places = [np.concatenate(x) for x in zip(
+            shared.places, (number, first, first + 1, keys.part[at]), strict=True)]
         order = np.argsort(places[3], kind="stable")
-        number, first, end, part_of = (x[order] for x in places)
+        *places, part_of = (x[order] for x in places)
         cuts = np.searchsorted(part_of, np.arange(parts + 1))
         rows = []
         for part in np.flatnonzero(np.diff(cuts)).tolist():
-            mine = slice(cuts[part], cuts[part + 1])
-            known, least, piece, (whose, start, _) = earliest(number[mine], first[mine], end[mine])
+            spans = [x[cuts[part]:cuts[part + 1]] for x in places]
+            known, least, piece, later = _earliest(shared.texts, shared.ids, length, spans)
+            settled.append([x[later] for x in spans])
+            whose, start, _ = (x[~later] for x in spans)
             rows.append((part, block, zstandard.compress(b"".join(known)),
-                         np.fromiter(map(len, known), np.uint32).tobytes(), least.tobytes(), piece.tobytes(),
-                         whose.astype(np.uint32).tobytes(), start.astype(np.uint32).tobytes(), b""))
+                         np.fromiter(map(len, known), np.uint32).tobytes(), least.tobytes(),
+                         piece[~later].tobytes(), whose.astype(np.uint32).tobytes(),
+                         start.astype(np.uint32).tobytes(), b""))
         if any(len(x[0]) for x in settled):
             # Dealt by block, so that no shard gets the spans of a frequent passage.
             number, first, end = map(np.concatenate, zip(*settled, strict=True))
@@ -414,14 +460,20 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     earliest = texts.groupBy("digest").agg(F.min("doc").alias("first"), F.count("*").alias("n"))
     copies = stored(texts.join(earliest.where("n > 1"), "digest").where("doc > first").select(
         "block", "number", "size").groupBy("block").applyInArrow(listed, spans_of), "copies")
-    repeated = blocks.mapInArrow(keys, "part int, block long, keys binary, repeated binary").groupBy(
-        "part").applyInArrow(lambda group: _repeated_keys(group, crowd),
-                             "part int, block long, keys binary, repeated binary")
-    repeated = repeated.union(copies.select(F.lit(COPIES), "block", "number", F.lit(b"")))
-    shards = blocks.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(
+    keys_of = "part int, block long, keys binary, repeated binary"
+
+    def counted(found: DataFrame) -> DataFrame:
+        return found.groupBy("part").applyInArrow(lambda group: _repeated_keys(group, crowd), keys_of)
+
+    # Two later steps read these answers, which are a few bits per hash.
+    repeated = stored(counted(blocks.mapInArrow(keys, keys_of)).union(
+        copies.select(F.lit(COPIES), "block", "number", F.lit(b""))), "repeated")
+    by_block = blocks.groupBy("block")
+    repeated_strings = counted(by_block.cogroup(repeated.groupBy("block")).applyInArrow(strings, keys_of))
+    shards = by_block.cogroup(repeated.union(repeated_strings).groupBy("block")).applyInArrow(
         pieces, "part int, block long, text binary, lengths binary, firsts binary, piece binary, "
                 "number binary, start binary, end binary")
     spans = shards.groupBy("part").applyInArrow(
         lambda group: _covered(group, length), spans_of).union(copies)
-    return blocks.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(
+    return by_block.cogroup(spans.groupBy("block")).applyInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, text_hash long")
