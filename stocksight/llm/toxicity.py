@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -171,7 +172,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 6000,
 
 
 def learn_and_score(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", max_rows: int = 6000,
-                    decision: float = 0.5) -> tuple[DataFrame, TextCNN]:
+                    max_bytes: int = 100_000, decision: float = 0.5) -> tuple[DataFrame, TextCNN]:
     """Score all documents by a network fitted to those with labels, and calibrate it.
 
     Returns ``doc_id, lang, score`` and the network with a threshold per
@@ -179,15 +180,17 @@ def learn_and_score(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
     ``docs`` has an id, text and lang, ``labels`` doc_id and toxic; null
     labels are left out.  The network is fitted to four fifths of at most
-    ``max_rows`` labelled rows, those with the smallest hash of their id.  All
-    other labelled rows place its bias, so that ``decision`` parts the classes
+    ``max_rows`` labelled rows, those with the smallest hash of their id, but
+    for texts of more than ``max_bytes``, as the driver holds these rows.  All
+    other labelled rows, long ones included, place its bias, so that ``decision`` parts the classes
     best, and each language's threshold.  Without both classes every score is
     the share of positive labels.
     """
     labels = labels.where("toxic is not null").select(
         "doc_id", "toxic", F.xxhash64("doc_id").alias("turn"))
     sample = labels.orderBy("turn", "doc_id").limit(max_rows)
-    named = docs.select(F.col(id_col).alias("doc_id"), "text")
+    named = docs.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= max_bytes).select(
+        F.col(id_col).alias("doc_id"), "text")
     rows = sorted(named.join(F.broadcast(sample), "doc_id").select(  # at most max_rows ids
         "turn", F.coalesce("text", F.lit("")), "toxic").toLocalIterator())
     model = TextCNN()
@@ -199,7 +202,7 @@ def learn_and_score(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         model.bias = np.float32(4 * (2 * truth.mean() - 1) if len(truth) else -4)
         return toxicity_scores(docs, model, id_col, lang_col="lang"), model
     held = np.array([turn % 5 == 4 for turn, _, _ in rows])
-    fitted = F.col("turn") <= rows[-1][0]
+    fitted = (F.col("turn") <= rows[-1][0]) & (F.col("n_bytes") <= max_bytes)
     if len(set(truth[held])) < 2 or len(set(truth[~held])) < 2:
         held[:] = False
     else:
@@ -215,7 +218,7 @@ def _chance(odds: F.Column) -> F.Column:
 
 
 def _log_odds(docs: DataFrame, model: TextCNN, id_col: str, text_col: str, lang_col: str | None) -> DataFrame:
-    """``doc_id, odds, lang`` for every document."""
+    """``doc_id, odds, lang, n_bytes`` for every document."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # fixed size: buckets x dim
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,12 +227,13 @@ def _log_odds(docs: DataFrame, model: TextCNN, id_col: str, text_col: str, lang_
         for batch in batches:
             texts = batch.column(1).cast(pa.binary())
             odds = [network.odds(buckets.of(t.as_py())) for t in texts]
-            yield pa.record_batch([batch.column(0), pa.array(odds, pa.float64()), batch.column(2)],
-                                  names=["doc_id", "odds", "lang"])
+            yield pa.record_batch([batch.column(0), pa.array(odds, pa.float64()), batch.column(2),
+                                   pc.binary_length(texts).cast(pa.int64())],
+                                  names=["doc_id", "odds", "lang", "n_bytes"])
 
     lang = F.col(lang_col) if lang_col else F.lit(None)
     return id_and_text(docs, id_col, text_col, lang.cast("string").alias("lang")).mapInArrow(
-        score, "doc_id long, odds double, lang string")
+        score, "doc_id long, odds double, lang string, n_bytes long")
 
 
 def toxicity_scores(docs: DataFrame, model: TextCNN, id_col: str = "doc_id",

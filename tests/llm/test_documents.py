@@ -22,7 +22,7 @@ from stocksight.llm.licenses import license_notices
 from stocksight.llm.packing import best_two_fit, pack_documents
 from stocksight.llm.repetition import repetition_rules
 from stocksight.llm.shared_passages import remove_shared_passages
-from stocksight.llm.toxicity import toxicity_scores, train_toxicity
+from stocksight.llm.toxicity import learn_and_score, toxicity_scores, train_toxicity
 
 DRAW = random.Random(5)
 WORDS = ["".join(DRAW.choices("abcdeéß", k=DRAW.randint(1, 9))) for _ in range(300)]
@@ -264,6 +264,16 @@ def test_toxicity_thresholds_rest_on_all_labels(spark):
     assert set(model.thresholds) == {"en", "rare"}
 
 
+def test_long_texts_are_scored_but_not_fitted(spark):
+    # Texts and the insult "blarg" are made up for the test.
+    rows = [(i, prose(4000 if i % 10 < 2 else 30) + (" blarg" if i % 2 else ""), "en", i % 2) for i in range(400)]
+    data = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    scores, _ = learn_and_score(data.drop("toxic"), data.select("doc_id", "toxic"), max_bytes=2000)
+    scores = {r.doc_id: r.score for r in scores.collect()}
+    assert len(scores) == 400
+    assert np.mean([(scores[i] >= 0.5) == bool(i % 2) for i in range(400) if i % 10 < 2]) > 0.95
+
+
 def test_shared_passages_of_short_texts_only(spark):
     rows = [(i, f"short title {i}") for i in range(20)]
     found = remove_shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
