@@ -54,6 +54,14 @@ def test_no_similar_name_is_missed(spark):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+def test_remainders_of_names_are_not_broadcast(spark):
+    owners = [dict(AccountID=i, CustomerID=i) for i in range(3)]
+    texts = [dict(LabelKind="Account", LabelID=i, LanguageID=2, Description=f"shop {i}") for i in range(3)]
+    found = matching.similar_customer_names(tables(spark, account_owner=owners, language_text=texts))
+    assert found.count() == 3
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_deliveries_far_apart_and_at_one_place(spark):
     day, other = ts("2024-05-01 08:00:00"), ts("2024-05-02 08:00:00")
     places = [(1, 0, 179.9999), (2, 0, -179.9999), (3, 89.9, 10), (4, -60, 30), (5, -60, 30), (6, -60, 30),
