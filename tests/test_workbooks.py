@@ -130,3 +130,11 @@ def test_a_very_long_row_is_kept(spark):
     workbooks.write_workbooks(spark.createDataFrame(long, SCHEMA).coalesce(1), path, "S")
     back = workbooks.read_workbooks(spark, path, SCHEMA, "S").collect()
     assert sorted(map(tuple, back)) == long
+
+
+def test_rows_are_read_without_building_elements(tmp_path, monkeypatch):
+    path = str(tmp_path / "made-up.xlsx")
+    workbooks._archive(path, "S", iter(['<row><c><v>1</v></c><c/><c t="inlineStr"><is><t>a</t><t>_x0041_</t></is></c></row>'] * 3))
+    monkeypatch.setattr(workbooks.ElementTree, "iterparse", None)
+    with open(path, "rb") as stream:
+        assert list(workbooks.cell_texts(stream, "S")) == [["1", None, "aA"]] * 3
