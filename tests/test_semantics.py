@@ -193,3 +193,9 @@ def test_latest_versions_laws(spark, odd):
     assert latest.subtract(src).count() == 0
     again = orders.latest_versions(latest.unionByName(src.filter(F.col("OrderID") % 3 == 0)))
     assert again.exceptAll(latest).count() == 0 and latest.exceptAll(again).count() == 0
+
+
+def test_repeated_rows_are_dealt_out_before_they_are_merged(spark):
+    found = cleaning.drop_duplicate_rows(spark.range(90).selectExpr("id % 3 AS `a.b`", "CAST(NULL AS int) AS c").repartition(5))
+    assert sorted(map(tuple, found.collect())) == [(0, None), (1, None), (2, None)]
+    assert "REPARTITION_BY_COL" in found._jdf.queryExecution().executedPlan().toString()
