@@ -81,6 +81,32 @@ def test_deliveries_far_apart_and_at_one_place(spark):
     assert {(r.OrderID, r.Rank, r.Metres, r.NeighbourID) for r in found} == expected and len(found) == len(expected)
 
 
+def test_deliveries_are_searched_in_blocks(spark, monkeypatch):
+    stored, store = [], matching.stored_once
+    monkeypatch.setattr(matching, "stored_once", lambda df, label: (stored.append(df), store(df, label))[1])
+    monkeypatch.setattr(matching, "BLOCK_ORDERS", 8, raising=False)
+    rnd = random.Random(5)
+    days = [ts("2024-05-01 08:00:00"), ts("2024-05-02 08:00:00")]
+    # Towns of very different density, with some orders at one place.
+    orders = [dict(OrderID=i, DesiredDeliveryDate=days[i % 7 == 0],
+                   GPSLatitude=D(str(30 + town + rnd.randint(0, 9) * size)),
+                   GPSlongitude=D(str(31 - town + rnd.randint(0, 9) * size)))
+              for i in range(150) for town, size in [rnd.choice([(0, 0.00001), (0.5, 0.001), (2, 0.1)])]]
+
+    def metres(a, b):
+        p, q, x, y = (math.radians(o[c]) for c in ("GPSLatitude", "GPSlongitude") for o in (a, b))
+        h = math.sin((p - q) / 2) ** 2 + math.cos(p) * math.cos(q) * math.sin((x - y) / 2) ** 2
+        return round(2 * 6_371_000 * math.asin(min(1, math.sqrt(h))))
+
+    expected = {(a["OrderID"], rank, *near) for a in orders for rank, near in enumerate(sorted(
+        (metres(a, b), b["OrderID"]) for b in orders
+        if b is not a and a["DesiredDeliveryDate"] == b["DesiredDeliveryDate"])[:3], 1)}
+    found = matching.nearest_deliveries(tables(spark, sales_order=orders)).collect()
+    assert {(r.OrderID, r.Rank, r.Metres, r.NeighbourID) for r in found} == expected and len(found) == len(expected)
+    # No pass copies every place to all the cubes around it.
+    assert not any("Generate explode" in df._jdf.queryExecution().toString() for df in stored)
+
+
 def plain_levels(values):
     """The best way to cut ``values``, of all ways."""
     n = len(values)
