@@ -5,10 +5,11 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from stocksight.operators import cleaning
 from stocksight.operators.distribution import kernel_density
-from stocksight.plans import approx, charts, customers, forecast, orders, stock
+from stocksight.plans import approx, charts, customers, forecast, orders, quality, stock
 from tests.tables import D, tables, ts
 
 JAN, FEB = ts("2024-01-10 09:00:00"), ts("2024-02-02 10:00:00")
@@ -118,3 +119,15 @@ def test_quantiles_keep_every_digit(spark):
                sales_order=[dict(OrderID=1, OrderDate=JAN, GrossTotal=price)])
     assert {r.Value for r in approx.approx_pack_price_quantiles(t).collect()} == {price}
     assert rows(approx.approx_gross_total_median_monthly(t)) == [("2024-01", price)]
+
+
+def test_more_lines_are_checked_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_LINES", 10, raising=False)
+    lines = [dict(OrderID=i, PackID=1, CustomerID=1, Quantity=D(1), Price=D(2)) for i in range(400)]
+    checked = quality.validated_order_lines(tables(
+        spark, sales_order_detail=lines, sales_order=[dict(OrderID=i) for i in range(0, 400, 2)],
+        pack=[dict(PackID=1)]))
+    rows = checked.groupBy(F.spark_partition_id().alias("task")).agg(
+        F.count("*").alias("lines"), F.count("Reason").alias("rejected")).collect()
+    assert sum(r.lines for r in rows) == 400 and sum(r.rejected for r in rows) == 200
+    assert max(r.lines for r in rows) < 60
