@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
 import tempfile
 import zipfile
@@ -138,3 +139,28 @@ def test_rows_are_read_without_building_elements(tmp_path, monkeypatch):
     monkeypatch.setattr(workbooks.ElementTree, "iterparse", None)
     with open(path, "rb") as stream:
         assert list(workbooks.cell_texts(stream, "S")) == [["1", None, "aA"]] * 3
+
+
+def test_rows_written_plainly_are_not_parsed(tmp_path, monkeypatch):
+    path, parsed = str(tmp_path / "made-up.xlsx"), []
+    workbooks._archive(path, "S", iter(['<row><c><v>1</v></c><c/></row>'] * 9))
+    monkeypatch.setattr(workbooks, "BLOCK", 100)
+    monkeypatch.setattr(workbooks, "_parsed_rows", lambda blocks, _: parsed.append(b"".join(blocks)) or iter(()))
+    with open(path, "rb") as stream:
+        assert list(workbooks.cell_texts(stream, "S")) == [["1", None]] * 9
+    assert b"<row" not in parsed[0]
+
+
+@pytest.mark.parametrize("odd, cells", [  # made-up rows, written in unusual ways
+    ("<!-- </row> --><row><c><v>2</v></c></row>", ["2"]),
+    ('<row><c t="str"><v><![CDATA[</row>&]]></v></c></row>', ["</row>&"]),
+    ('<row r="2"/>', []), ("\n<row ><c ><v>&#50;</v></c></row>", ["2"]),
+    ('<row><c t="str"><f>A1</f><v>2</v></c><c><v></v></c></row>', ["2", ""]),
+    ('<row r="2" ht="9"><c r="B2" s="1" t="b"><v>1</v></c><c r="D2" t="s"><v>0</v></c></row>', [None, "true", None, "sh"]),
+    ('<row><c t="inlineStr"><is><t>&amp;lt;&quot;_x0041_</t></is></c><c t="inlineStr"/></row>', ['&lt;"A', ""])])
+@pytest.mark.parametrize("block", [40, 1 << 18])
+def test_unusual_rows_are_kept_in_place(odd, cells, block, monkeypatch):
+    monkeypatch.setattr(workbooks, "BLOCK", block)
+    plain = '<row><c t="str"><v>a&lt;</v></c><c/></row>'
+    sheet = f'<?xml version="1.0" encoding="UTF-8"?>\n<worksheet xmlns="{workbooks.MAIN}"><sheetData>{plain}{plain}{odd}{plain}</sheetData></worksheet>'
+    assert list(workbooks._sheet_rows(io.BytesIO(sheet.encode()), ["sh"])) == [["a<", None]] * 2 + [cells, ["a<", None]]
