@@ -199,3 +199,12 @@ def test_repeated_rows_are_dealt_out_before_they_are_merged(spark):
     found = cleaning.drop_duplicate_rows(spark.range(90).selectExpr("id % 3 AS `a.b`", "CAST(NULL AS int) AS c").repartition(5))
     assert sorted(map(tuple, found.collect())) == [(0, None), (1, None), (2, None)]
     assert "REPARTITION_BY_COL" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_more_rows_are_compared_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "TASK_ROWS", 10, raising=False)
+    rows = spark.range(1_200).selectExpr("nullif(id % 400, 0) AS `a.b`", "'x' AS c").repartition(5)
+    found = cleaning.drop_duplicate_rows(rows)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(((i or None, "x") for i in range(400)), key=str)
+    tasks = found.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 400 and max(r["count"] for r in tasks) < 40
